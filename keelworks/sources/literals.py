@@ -1,0 +1,15 @@
+"""Rows that are written out in a program or on its command line."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from keelworks.layouts import Layout
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], layout: Layout) -> DataFrame:
+    """A DataFrame of known size. Going through Arrow avoids starting Python workers to read it."""
+    rows = list(rows)
+    columns = {name: [row[at] for row in rows] for at, name in enumerate(layout.columns)}
+    return spark.createDataFrame(pa.table(columns), layout.ddl)

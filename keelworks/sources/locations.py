@@ -1,0 +1,56 @@
+"""Small metadata operations on whichever file system Spark is configured to reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path as Spark resolves it: local, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        given = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(given)
+
+    @property
+    def uri(self) -> str:
+        """The percent-encoded address, with its scheme, that means this path on any machine."""
+        return self._path.toUri().toASCIIString()
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def size(self) -> int:
+        """Bytes in this file, or in all files under this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def children(self) -> list[str]:
+        if not self.exists():
+            return []
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create a file that appears whole or not at all. An existing file is never replaced."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists() or not self._fs.rename(draft, self._path):
+            raise FileExistsError(self.uri)
+
+    def create_temporary_folder(self) -> None:
+        """Create this folder, which must be new, and have it removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(self.uri)
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)

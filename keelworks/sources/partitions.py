@@ -1,0 +1,48 @@
+"""Named range partitions over a time column."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from keelworks.functions.clock import moment
+
+
+@dataclass(frozen=True)
+class RangePartitions:
+    """Partitions of ``column``, each given by its name and its exclusive upper bound, ascending.
+
+    The first partition has no lower bound. There is no catch-all after the last.
+    """
+
+    column: str
+    upper_bounds: Mapping[str, datetime]
+
+    def __post_init__(self) -> None:
+        bounds = list(self.upper_bounds.values())
+        if not bounds or bounds != sorted(set(bounds)):
+            raise ValueError("Partition bounds must be given in strictly ascending order.")
+
+    def partition_name(self) -> Column:
+        """The partition of each row; null where its key is null or beyond the last bound."""
+        key = F.col(self.column)
+        return F.coalesce(
+            *[F.when(key < moment(bound), name) for name, bound in self.upper_bounds.items()]
+        )
+
+    def overlapping(self, start: datetime, end: datetime) -> list[str]:
+        """Names of the partitions that can hold a key from ``start`` up to, but not at, ``end``."""
+        lower_bounds = [datetime.min, *self.upper_bounds.values()]
+        return [
+            name
+            for lower, (name, upper) in zip(lower_bounds, self.upper_bounds.items())
+            if lower < end and start < upper
+        ]
+
+    def between(self, stored: DataFrame, start: datetime, end: datetime) -> DataFrame:
+        """Rows in that key range, with a filter that keeps the scan out of all other partitions."""
+        key = F.col(self.column)
+        in_partitions = F.col("partition_name").isin(self.overlapping(start, end))
+        return stored.where(in_partitions & (key >= moment(start)) & (key < moment(end)))

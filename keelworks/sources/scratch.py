@@ -1,0 +1,58 @@
+"""Intermediate results, kept where they outlive the loss of any executor.
+
+Everything goes into one new folder per application under ``spark.checkpoint.dir``. That folder,
+and nothing else, is removed when the application ends.
+"""
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from keelworks.sources.locations import Location
+
+_SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
+_application_folders: dict[str, str] = {}
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all machines of the session share. Only a local session has a default."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not _SINGLE_MACHINE.fullmatch(context.master):
+        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    return tempfile.gettempdir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in this application's scratch folder."""
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        folder = f"{shared_folder(spark).rstrip('/')}/keelworks-{uuid.uuid4().hex}"
+        Location(spark, folder).create_temporary_folder()
+        _application_folders[application] = folder
+    return f"{_application_folders[application]}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and return them without their lineage.
+
+    A written table serves better than ``checkpoint()`` here: later steps read only the columns
+    they need, and the planner sees the true size instead of an estimate that grows with each join.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    """Materialize rows and, in the same pass, count all of them or those that meet a condition."""
+    observation = Observation()
+    counted = F.count_if(F.lit(True) if where is None else where).alias("rows")
+    stored = materialize(rows.observe(observation, counted))
+    return stored, observation.get["rows"]
