@@ -5,6 +5,8 @@ at its closing tags and then look for an opening tag in each stretch. That takes
 a lazy pattern would search the rest of the text again for every tag that is never closed.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ def pattern_paragraphs(text: ColumnOrName) -> Column:
     """The captures of ``<p>(.*?)</p>``, ignoring case, where the dot stops only at a line feed."""
     stretches = let(F.split(text, "</[pP]>"), _all_but_last)
     last_lines = F.transform(stretches, lambda stretch: F.substring_index(stretch, "\n", -1))
-    return _after_first(last_lines, "<[pP]>")
+    return _after_first(last_lines, "<p>", "<P>")
 
 
 def literal_paragraphs(text: ColumnOrName) -> Column:
@@ -54,11 +56,14 @@ def _closed_stretches(text: Column) -> Column:
     return let(F.split(text, "</p>"), with_upper_case_tail)
 
 
-def _after_first(stretches: Column, opening: str) -> Column:
-    """What follows the first opening tag in each stretch that has one."""
-    return F.array_compact(
-        F.transform(stretches, lambda stretch: F.get(F.split(stretch, opening, 2), 1))
-    )
+def _after_first(stretches: Column, *tags: str) -> Column:
+    """What follows the first of these opening tags, in each stretch that has one."""
+
+    def paragraph(stretch: Column) -> Column:
+        starts = [F.when(stretch.contains(tag), F.instr(stretch, tag) + len(tag)) for tag in tags]
+        return F.substr(stretch, reduce(F.least, starts))
+
+    return F.array_compact(F.transform(stretches, paragraph))
 
 
 def _all_but_last(items: Column) -> Column:

@@ -77,7 +77,7 @@ def insert_values(table: StoredTable, rows: Sequence[tuple]) -> list[tuple]:
     key = list(table.layout.key)
     positions = [list(table.layout.columns).index(name) for name in key]
     offered = literal_rows(table.spark, rows, table.layout)
-    clashes = table.read().join(F.broadcast(offered), key, "left_semi").select(*key).distinct()
+    clashes = table.read().join(offered, key, "left_semi").select(*key).distinct()
     taken = {tuple(row) for row in clashes.collect()}
     accepted, refused = [], []
     for row in rows:
@@ -103,5 +103,6 @@ def _with_generated_ids(calls: DataFrame, list_column: str, greatest_id: int) ->
         F.filter(list_column, lacks_id), F.filter(list_column, lambda element: ~lacks_id(element))
     )
     reordered = calls.select("batch_id", lacking_first.alias(list_column))
-    elements = list_elements(reordered.join(reserved, "batch_id", "left"), list_column, "batch_id", "first_id")
+    with_first_id = reordered.join(reserved, "batch_id", "left")
+    elements = list_elements(with_first_id, list_column, "batch_id", "first_id")
     return elements.withColumn("id", F.coalesce("id", F.col("first_id") + F.col("ordinal") - 1))

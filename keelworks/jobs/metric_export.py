@@ -7,12 +7,13 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keelworks.functions.clock import moment
 from keelworks.layouts import Layout
 from keelworks.operators import segments, statements, system
+from keelworks.sources.inputs import read_input
 from keelworks.sources.scratch import materialize
 from keelworks.sources.stored import StoredTable
 
@@ -40,6 +41,11 @@ class Workload:
     segments: DataFrame
     readings: DataFrame
 
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> "Workload":
+        names = ("sql_stats", "db_segments", "system_readings")
+        return cls(*[read_input(spark, data_dir, name) for name in names])
+
 
 REPORTS: Mapping[str, Callable[[Workload, datetime], DataFrame]] = {
     "latency_percentiles": lambda load, at: statements.latency_percentiles(load.stats, at),

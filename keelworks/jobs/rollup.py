@@ -17,7 +17,6 @@ ROLLUP = Layout(
         "latest_value": "double",
     },
     key=(*SERIES, "bucket_start"),
-    sort_by=("bucket_start",),
 )
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelworks.functions.clock import from_micros, micros
@@ -25,27 +25,35 @@ def counter_rate(
 ) -> DataFrame:
     """The per-second ``rate`` of each series at each ``step_ts`` with two samples in the span before.
 
-    A sample is handed to the windows that it lies in only after the last shuffle, and each window
-    keeps five numbers, not its samples.
+    Between resets, successive gains add up to the last value minus the first. A window therefore
+    needs only its first sample and each *peak*: its last sample and those just before a reset.
+    That is two rows per window as a rule, however long the span, and no shuffle follows them.
     """
-    window = block_window()
-    linked = in_blocks(samples, grid, span).withColumns(
-        {"previous_at": F.lag("at").over(window), "previous_value": F.lag("value").over(window)}
-    )
-    window_start = F.col("step") - micros(span)
+    at, step = F.col("at"), F.col("step")
+    window_start = step - micros(span)
+    is_first = ~(F.col("previous_at") > window_start).eqNullSafe(True)
+    is_peak = ~(F.col("rises_on_at") <= step).eqNullSafe(True)
+    rose_from_zero = (F.col("reset_after") > window_start).eqNullSafe(True)
+
+    def values_of(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("value")).otherwise(0.0))
+
+    first_rise = values_of(is_peak & ~rose_from_zero) - values_of(is_first)
     windows = (
-        linked.select("*", steps_in_block(grid, F.col("at") + micros(span)))
+        _with_neighbors(in_blocks(samples, grid, span))
+        .select("*", steps_in_block(grid, at + micros(span)))
+        .where(is_first | is_peak)
         .groupBy(*SERIES, "block", "step")
         .agg(
-            (F.count("*") - 1).alias("intervals"),
-            F.min("at").alias("first_at"),
-            F.max("at").alias("last_at"),
-            F.min_by("value", "at").alias("first_value"),
-            F.sum(F.when(F.col("previous_at") > window_start, _gain())).alias("increase"),
+            (F.max("position") - F.min("position")).alias("intervals"),
+            F.min(at).alias("first_at"),
+            F.max(at).alias("last_at"),
+            values_of(is_first).alias("first_value"),
+            (first_rise + values_of(is_peak & rose_from_zero)).alias("increase"),
         )
         .where("intervals > 0")
     )
-    rate = _extrapolated_increase(window_start, F.col("step")) / span.total_seconds()
+    rate = _extrapolated_increase(window_start, step) / span.total_seconds()
     return windows.select(*SERIES, from_micros("step").alias("step_ts"), rate.alias("rate"))
 
 
@@ -62,24 +70,37 @@ def sum_rates(
 
 def counter_increase(samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per metric and labels, over all history: ``series_count``, ``increase`` and ``resets``."""
+    was_reset = F.col("value") < F.col("previous_value")
+    gain = F.col("value") - F.when(was_reset, 0.0).otherwise(F.col("previous_value"))
     return (
         with_previous(samples)
         .groupBy("metric", *by)
         .agg(
             F.count_if(F.isnull("previous_ts")).alias("series_count"),
-            F.coalesce(F.sum(_gain()), F.lit(0.0)).alias("increase"),
-            F.count_if(_was_reset()).alias("resets"),
+            F.coalesce(F.sum(gain), F.lit(0.0)).alias("increase"),
+            F.count_if(was_reset).alias("resets"),
         )
     )
 
 
-def _was_reset() -> Column:
-    return F.col("value") < F.col("previous_value")
+def _with_neighbors(blocks: DataFrame) -> DataFrame:
+    """Add each sample's ``position`` and the times of the samples that give it its role.
 
-
-def _gain() -> Column:
-    """What was counted since the previous sample. After a reset, counting began again at zero."""
-    return F.col("value") - F.when(_was_reset(), 0.0).otherwise(F.col("previous_value"))
+    These are the one before it, the one after it unless the counter drops there (``rises_on_at``),
+    and the last one before the counter's most recent reset (``reset_after``).
+    """
+    window, value = block_window(), F.col("value")
+    previous_at = F.lag("at").over(window)
+    linked = blocks.withColumns(
+        {
+            "position": F.row_number().over(window),
+            "previous_at": previous_at,
+            "rises_on_at": F.when(F.lead(value).over(window) >= value, F.lead("at").over(window)),
+            "reset_after": F.when(value < F.lag(value).over(window), previous_at),
+        }
+    )
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return linked.withColumn("reset_after", F.max("reset_after").over(so_far))
 
 
 def _extrapolated_increase(window_start: Column, window_end: Column) -> Column:

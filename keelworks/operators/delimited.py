@@ -4,6 +4,7 @@ Spark's CSV reader repairs stray quotes silently and calls a short record corrup
 opposite on both counts, so records are read as plain lines and split here.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -46,8 +47,8 @@ def parse_records(lines: DataFrame, record_format: RecordFormat) -> DataFrame:
 
 def _fields(record_format: RecordFormat) -> Column:
     """All fields of ``line`` as an array, or null if its quotes are broken."""
-    quote = record_format.quote
-    sep, q = (rf"\x{{{ord(mark):x}}}" for mark in (record_format.separator, quote))
+    separator, quote = record_format.separator, record_format.quote
+    sep, q = (rf"\x{{{ord(mark):x}}}" for mark in (separator, quote))
     field = rf" *+{q}[^{q}]*+(?:{q}{q}[^{q}]*+)*+{q} *+|[^{q}{sep}]*+"
 
     def unwrap(raw: Column) -> Column:
@@ -56,7 +57,9 @@ def _fields(record_format: RecordFormat) -> Column:
         unescaped = F.replace(inside, F.lit(quote * 2), F.lit(quote))
         return F.when(raw.contains(quote), unescaped).otherwise(trimmed)
 
-    terminated = F.concat("line", F.lit(record_format.separator))
+    terminated = F.concat("line", F.lit(separator))
     raw_fields = F.regexp_extract_all(terminated, F.lit(rf"\G({field}){sep}"), 1)
     well_quoted = matches_whole(terminated, rf"(?:(?:{field}){sep})*+")
-    return F.when(~F.col("line").contains(quote) | well_quoted, F.transform(raw_fields, unwrap))
+    plain_fields = F.transform(F.split("line", re.escape(separator)), lambda raw: F.trim(raw))
+    has_quotes = F.col("line").contains(quote)
+    return F.when(~has_quotes, plain_fields).when(well_quoted, F.transform(raw_fields, unwrap))

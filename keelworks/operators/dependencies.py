@@ -22,6 +22,11 @@ CREATION_ORDER = ("depth", "parent", "table_name")
 
 _LEVELS_PER_PASS = 4
 _TRIMMED_LEVELS = 4
+_MAX_PATHS_PER_TABLE = 1024
+
+_NEXT_LEVEL = ("owner", "child AS table_name", "parent", "depth + 1 AS depth")
+_LONGER_PATH = "array_append(path, child) AS path"
+_NOT_YET_VISITED = "NOT array_contains(path, child)"
 
 
 def objects_of_type(objects: DataFrame, object_type: str, name_as: str, *kept: str) -> DataFrame:
@@ -67,8 +72,7 @@ def walk_hierarchy(roots: DataFrame, edges: DataFrame, max_depth: int = MAX_DEPT
     links = materialize(edges.select("owner", "parent", "child"))
 
     def descend(level: DataFrame) -> DataFrame:
-        extended = _follow(level, links).where("NOT array_contains(path, child)")
-        return extended.selectExpr(*_NEXT_LEVEL, "array_append(path, child) AS path")
+        return _follow(level, links).where(_NOT_YET_VISITED).selectExpr(*_NEXT_LEVEL, _LONGER_PATH)
 
     return _all_levels(_root_level(roots), descend, max_depth)
 
@@ -112,23 +116,15 @@ def transitive_dependents(edges: DataFrame, reach: int | None = None) -> DataFra
 def deepest_placement(roots: DataFrame, edges: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Each reached table with its greatest ``depth`` in the walk and its least ``parent`` there.
 
-    Stacked diamonds have exponentially many paths, so these are not listed. A path can only come
-    back to tables of the cycle that it is in; it remembers just those, and paths that agree in all
-    they remember go on as one.
+    Ordinary schemas have a few paths per table, and listing them is the quickest way. Stacked
+    diamonds have exponentially many; the listing gives up on those early, and paths are merged.
     """
-    links = materialize(_mark_cycle_edges(edges, max_depth))
-    remembered = "IF(on_cycle, sort_array(array_append(path, child)), array(child)) AS path"
-
-    def descend(level: DataFrame) -> DataFrame:
-        return (
-            _follow(level, links)
-            .where("NOT array_contains(path, child)")
-            .selectExpr(*_NEXT_LEVEL, remembered)
-            .groupBy("owner", "table_name", "depth", "path")
-            .agg(F.min("parent").alias("parent"))
-        )
-
-    levels = _all_levels(_root_level(roots), descend, max_depth)
+    distinct_edges = edges.where("parent <> child").select("owner", "parent", "child").distinct()
+    fan_in = per_key(distinct_edges, ["owner", "child"], F.count("*").alias("fan_in"))
+    links = materialize(distinct_edges.join(fan_in, ["owner", "child"]))
+    levels = _few_paths(roots, links, max_depth)
+    if levels is None:
+        levels = _merged_paths(roots, links, max_depth)
     return levels.groupBy("owner", "table_name").agg(
         F.min_by("parent", F.struct(-F.col("depth"), "parent")).alias("parent"),
         F.max("depth").alias("depth"),
@@ -150,9 +146,6 @@ def dependency_order(objects: DataFrame, constraints: DataFrame) -> DataFrame:
     )
 
 
-_NEXT_LEVEL = ("owner", "child AS table_name", "parent", "depth + 1 AS depth")
-
-
 def _root_level(roots: DataFrame) -> DataFrame:
     return roots.selectExpr(
         "owner", "table_name", "string(NULL) AS parent", "1 AS depth", "array(table_name) AS path"
@@ -160,7 +153,7 @@ def _root_level(roots: DataFrame) -> DataFrame:
 
 
 def _follow(level: DataFrame, edges: DataFrame) -> DataFrame:
-    ends = level.selectExpr("owner", "table_name AS parent", "depth", "path")
+    ends = level.drop("parent").withColumnRenamed("table_name", "parent")
     return ends.join(edges, ["owner", "parent"])
 
 
@@ -182,13 +175,49 @@ def _all_levels(
     return reduce(DataFrame.unionByName, passes)
 
 
-def _mark_cycle_edges(edges: DataFrame, max_depth: int) -> DataFrame:
-    """Distinct edges between different tables, with ``on_cycle`` true where a route leads back.
+def _few_paths(roots: DataFrame, links: DataFrame, max_depth: int) -> DataFrame | None:
+    """All paths, or ``None`` if there might be too many.
+
+    A path's ``choices`` are the product of the numbers of parents along it. At most ``n`` paths
+    with at most ``n`` choices can end in one table, so stopping the others bounds the work.
+    """
+    affordable = F.col("choices") <= _MAX_PATHS_PER_TABLE
+
+    def descend(level: DataFrame) -> DataFrame:
+        extended = _follow(level.where(affordable), links).where(_NOT_YET_VISITED)
+        return extended.selectExpr(*_NEXT_LEVEL, _LONGER_PATH, "choices * fan_in AS choices")
+
+    paths = _all_levels(_root_level(roots).withColumn("choices", F.lit(1)), descend, max_depth)
+    return None if paths.where(~affordable).count() else paths
+
+
+def _merged_paths(roots: DataFrame, links: DataFrame, max_depth: int) -> DataFrame:
+    """Enough paths to reach every table at every depth that it can have.
+
+    A path can only come back to tables of the cycle that it is in. It remembers just those, and
+    paths that agree in all they remember go on as one.
+    """
+    links = materialize(_mark_cycle_edges(links, max_depth))
+    remembered = "IF(on_cycle, sort_array(array_append(path, child)), array(child)) AS path"
+
+    def descend(level: DataFrame) -> DataFrame:
+        return (
+            _follow(level, links)
+            .where(_NOT_YET_VISITED)
+            .selectExpr(*_NEXT_LEVEL, remembered)
+            .groupBy("owner", "table_name", "depth", "path")
+            .agg(F.min("parent").alias("parent"))
+        )
+
+    return _all_levels(_root_level(roots), descend, max_depth)
+
+
+def _mark_cycle_edges(links: DataFrame, max_depth: int) -> DataFrame:
+    """Add ``on_cycle``, which is true where a route leads back from the child to the parent.
 
     An edge of a cycle has endless walks both into and out of it. Setting aside the edges near a
     root or a leaf first leaves only a small core whose closure has to be computed.
     """
-    links = materialize(edges.where("parent <> child").select("owner", "parent", "child").distinct())
     core = links
     for near, far in (("parent", "child"), ("child", "parent")):
         continued = links

@@ -60,14 +60,14 @@ def diff_strategies(
         return F.when(F.isnotnull(side), description).alias(side)
 
     zipped = F.posexplode(F.arrays_zip(left.split("text"), right.split("text"))).alias("at", "pair")
-    sides = F.stack(F.lit(2), F.lit(left.memo), "left", F.lit(right.memo), "right")
+    by_memo = F.create_map(F.lit(left.memo), "left", F.lit(right.memo), "right")
     return (
         filter_by_length(documents)
         .select("id", zipped)
         .selectExpr("id AS header_id", "at + 1L AS no", "pair.`0` AS left", "pair.`1` AS right")
         .select("header_id", "no", describe("left", left), describe("right", right))
         .where(~F.col("left").eqNullSafe(F.col("right")))
-        .select("header_id", "no", sides.alias("only_in", "description"))
+        .select("header_id", "no", F.explode(by_memo).alias("only_in", "description"))
         .where(F.isnotnull("description"))
         .select("only_in", "header_id", "no", "description.*")
     )

@@ -30,7 +30,7 @@ SALES_PARTITIONS = RangePartitions(
         "sales_mar2023": datetime(2023, 4, 1),
     },
 )
-_SALES_NUMBERS = ("sales_id", "product_id", "quantity_sold", "sale_amount")
+SALES_NUMBERS = ("sales_id", "product_id", "quantity_sold", "sale_amount")
 
 
 def route_rejects(records: DataFrame, reason: Column) -> DataFrame:
@@ -70,13 +70,13 @@ def route_sales(records: DataFrame, partitions: RangePartitions = SALES_PARTITIO
     The reason is the first of 'quoting', 'empty', 'number', 'overflow', 'date' and 'no_partition'
     that applies.
     """
-    typed = {name: F.col(name).try_cast(SALES.columns[name]) for name in _SALES_NUMBERS}
+    typed = {name: F.col(name).try_cast(SALES.columns[name]) for name in SALES_NUMBERS}
     typed["sale_date"] = parse_as("sale_date", DATE_PATTERN, "timestamp_ntz")
     faults = {
         "quoting": F.col("badly_quoted"),
         "empty": F.coalesce(*typed).isNull(),
-        "number": reduce(or_, [~matches_whole(name, NUMBER_PATTERN) for name in _SALES_NUMBERS]),
-        "overflow": reduce(or_, [overflows(name, SALES.columns[name]) for name in _SALES_NUMBERS]),
+        "number": reduce(or_, [~matches_whole(name, NUMBER_PATTERN) for name in SALES_NUMBERS]),
+        "overflow": reduce(or_, [overflows(name, SALES.columns[name]) for name in SALES_NUMBERS]),
         "date": F.isnotnull("sale_date") & typed["sale_date"].isNull(),
     }
     placed = records.withColumns({**typed, "fault": first_that_applies(faults)}).withColumn(

@@ -85,8 +85,10 @@ def select_series(
 
     A missing label reads as the empty string, here and in the result.
     """
+    if isinstance(metrics, str):
+        metrics = [metrics]
     if metrics is not None:
-        samples = samples.where(F.col("metric").isin([metrics] if isinstance(metrics, str) else list(metrics)))
+        samples = samples.where(F.col("metric").isin(*metrics))
     for label, wanted in (equals or {}).items():
         # On the stored column, unlike the filled one, the comparison reaches the scan.
         is_equal = F.col(label) == wanted
@@ -290,7 +292,9 @@ def estimate_cardinality(samples: DataFrame) -> DataFrame:
     """
 
     def estimate(value: Column) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(value, lgConfigK=14))
+        # A merged sketch is estimated from its registers alone, whatever order the rows came in.
+        sketch = F.hll_sketch_agg(value, lgConfigK=14)
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
     return (
         select_series(samples)

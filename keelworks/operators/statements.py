@@ -16,7 +16,7 @@ PERCENTILES = {"p95": 0.95, "p99": 0.99}
 TOP_STATEMENTS = 15
 SHOWN_TEXT_BYTES = 55
 
-_SKETCH_ACCURACY = 10_000
+_SKETCH_SIZE = 16_384
 
 
 def named_percentiles(suffix: str) -> dict[str, float]:
@@ -52,20 +52,23 @@ def row_percentiles(stats: DataFrame, as_of: datetime, span: timedelta = RECENT)
 
 
 def approx_latency_percentiles(stats: DataFrame, bucket: timedelta = RECENT) -> DataFrame:
-    """Fleet-wide percentiles per time bucket, off by at most one position in 10,000.
+    """Fleet-wide percentiles per time bucket, off by some two positions in 10,000 at most.
 
-    Each task sketches its own rows, so only the sketches are shuffled.
+    Each task sketches its own rows, so only the sketches are shuffled. A KLL sketch keeps integers
+    as they are, where ``percentile_approx`` would pass them through a double.
     """
-    fractions = list(LATENCY_PERCENTILES.values())
+    estimates = [
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(fraction)).alias(name)
+        for name, fraction in LATENCY_PERCENTILES.items()
+    ]
     return (
-        stats.dropna(subset=["last_active_time", "elapsed_time"])
+        stats.where(F.isnotnull("last_active_time") & F.isnotnull("elapsed_time"))
         .groupBy(floor_time("last_active_time", bucket).alias("bucket_start"))
         .agg(
             F.count("*").alias("statements"),
-            F.percentile_approx("elapsed_time", fractions, _SKETCH_ACCURACY).alias("estimates"),
+            F.kll_sketch_agg_bigint("elapsed_time", _SKETCH_SIZE).alias("sketch"),
         )
-        .withColumns({name: F.col("estimates")[at] for at, name in enumerate(LATENCY_PERCENTILES)})
-        .drop("estimates")
+        .select("bucket_start", "statements", *estimates)
     )
 
 

@@ -22,8 +22,8 @@ def lookup_terms(index: DataFrame, searches: Mapping[int, str]) -> DataFrame:
     """For each numbered search, the indexed rows that hold all of its terms, with their ``hits``.
 
     Searches are split like the indexed texts. Their terms reach the scan as a literal filter, so
-    an index stored in term order is read only where those terms lie. What is collected and
-    broadcast here is no larger than ``searches`` itself.
+    an index stored in term order is read only where those terms lie. What is collected here is
+    no larger than ``searches`` itself.
     """
     id_columns = [name for name in index.columns if name not in ("term", "hits")]
     wanted = (
@@ -34,7 +34,7 @@ def lookup_terms(index: DataFrame, searches: Mapping[int, str]) -> DataFrame:
     all_terms = sorted({row.term for row in wanted.collect()})
     return (
         index.where(F.col("term").isin(all_terms))
-        .join(F.broadcast(wanted), "term")
+        .join(wanted, "term")
         .groupBy("search_no", "needed", *id_columns)
         .agg(F.count("*").alias("found"), F.sum("hits").alias("hits"))
         .where("found = needed")

@@ -14,7 +14,7 @@ from keelworks.operators.calls import latest_changes
 from keelworks.operators.delimited import parse_records
 from keelworks.operators.routing import MANIFEST_FORMAT, route_manifest
 from keelworks.sources.files import write_files
-from keelworks.sources.inputs import read_input
+from keelworks.sources.inputs import input_path, read_input
 from keelworks.sources.scratch import new_folder
 from keelworks.sources.stored import StoredTable
 from keelworks.streaming.documents import ShredDocuments
@@ -92,6 +92,15 @@ def upsert_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.join(outcomes, "id", "left").fillna({"outcome": "kept"})
 
 
+def update_document_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document table after taking only the text of resubmitted documents, and no new ones."""
+    table = _new_store(spark).documents
+    table.replace(read_input(spark, data_dir, "lob_headers"))
+    changes = latest_changes(read_input(spark, data_dir, "insert_batches"))
+    table.update(changes.selectExpr("id", "text", "false AS measured"))
+    return table.read().select(*DOCUMENTS.columns)
+
+
 def reshred_changed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fragment table after a rebuild and a further split of only the submitted documents."""
     store = _new_store(spark)
@@ -104,7 +113,7 @@ def reshred_changed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_shred_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fragment table after all documents have arrived as a stream."""
     job = ShredDocuments(spark, new_folder(spark, "documents"))
-    return job.backfill(read_input(spark, data_dir, "lob_headers"), "id")
+    return job.catch_up(input_path(data_dir, "lob_headers"))
 
 
 def extract_fragments_pattern(spark: SparkSession, data_dir: str) -> DataFrame:

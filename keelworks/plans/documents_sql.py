@@ -94,6 +94,11 @@ UNION ALL
 SELECT *, 'kept' FROM lob_headers ANTI JOIN {LATEST_CHANGES} USING (id)
 """
 
+REWRITTEN_DOCUMENTS = f"""
+SELECT stored.* REPLACE (if(changes.id IS NULL, stored.text, changes.text) AS text)
+FROM lob_headers stored LEFT JOIN {LATEST_CHANGES} changes ON changes.id = stored.id
+"""
+
 RESHREDDED_FRAGMENTS = f"""
 WITH first_run AS MATERIALIZED ({NUMBERED_FRAGMENTS})
 SELECT * FROM first_run WHERE header_id NOT IN (SELECT id FROM {LATEST_CHANGES})

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelworks import layouts
+from keelworks.functions.parsing import NUMBER_PATTERN, parse_as
 from keelworks.jobs import inserts, linked, sales
 from keelworks.jobs.sequences import SharedSequence
 from keelworks.operators import calls, constraints, numbering
@@ -13,8 +14,8 @@ from keelworks.operators.delimited import parse_records
 from keelworks.operators.fragments import document_stats
 from keelworks.operators.linked import split_tiers
 from keelworks.operators.relational import list_elements
-from keelworks.operators.routing import SALES_FORMAT
-from keelworks.sources.inputs import read_input
+from keelworks.operators.routing import SALES_FORMAT, SALES_NUMBERS
+from keelworks.sources.inputs import input_path, read_input
 from keelworks.sources.scratch import materialize, new_folder
 from keelworks.sources.stored import StoredTable
 from keelworks.sources.text import export_lines
@@ -42,7 +43,7 @@ def insert_record_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_record_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every bulk call when the calls arrive as a stream."""
     job = InsertRecords(spark, new_folder(spark, "records"))
-    return job.backfill(read_input(spark, data_dir, "insert_batches"), "batch_id")
+    return job.catch_up(input_path(data_dir, "insert_batches"))
 
 
 def batch_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def route_sales_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each partition and the rejects hold after the sales lines have arrived as a stream."""
     job = LoadSales(spark, new_folder(spark, "sales"))
-    return job.backfill(read_input(spark, data_dir, "sales_feed"), "line_no")
+    return job.catch_up(input_path(data_dir, "sales_feed"))
 
 
 def load_linked_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +128,14 @@ def check_byte_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_number_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every number in the sales feed that is too large for its column, not just a line's first."""
+    records = parse_records(read_input(spark, data_dir, "sales_feed", spread=True), SALES_FORMAT)
+    numbers = [parse_as(name, NUMBER_PATTERN, "string").alias(name) for name in SALES_NUMBERS]
+    unfit = constraints.check_type_bounds(records.select("line_no", *numbers), layouts.SALES)
+    return unfit.select("line_no", "column_name")
+
+
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, repeated and already stored ids in each submitted list of documents."""
     submitted = read_input(spark, data_dir, "insert_batches")

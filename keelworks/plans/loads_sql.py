@@ -104,6 +104,17 @@ SELECT line_no, line, if(reason = 'empty', 'discarded', 'bad') AS status, reason
 FROM {_SALES} WHERE reason IS NOT NULL
 """
 
+OVERFLOWING_NUMBERS = rf"""
+SELECT line_no, column_name
+FROM (SELECT line_no, unnest(list_select(fields, [1, 2, 5, 6])) AS number,
+             unnest(['sales_id', 'product_id', 'quantity_sold', 'sale_amount']) AS column_name
+      FROM {split_lines("sales_feed")} WHERE well_quoted)
+WHERE regexp_full_match(number, '[+-]?[0-9]+(\.[0-9]+)?')
+  AND CASE column_name WHEN 'quantity_sold' THEN try_cast(number AS DECIMAL(5, 0)) IS NULL
+                       WHEN 'sale_amount' THEN try_cast(number AS DECIMAL(10, 2)) IS NULL
+                       ELSE try_cast(number AS DECIMAL(10, 0)) IS NULL END
+"""
+
 _SALES_SUMS = """
     sum(quantity_sold)::BIGINT AS quantity_sold, sum(sale_amount)::DECIMAL(20, 2) AS sale_amount"""
 

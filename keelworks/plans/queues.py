@@ -4,11 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelworks.functions.clock import to_micros
 from keelworks.jobs.rollup import ROLLUP, store_rollup
 from keelworks.operators import counters, queues, series
 from keelworks.plans.workload import READING_TIME
-from keelworks.sources.inputs import read_input
+from keelworks.sources.inputs import input_path, read_input
 from keelworks.sources.scratch import new_folder
 from keelworks.sources.stored import StoredTable
 from keelworks.streaming import samples as streams
@@ -134,6 +133,11 @@ def stream_backlog_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _streamed(spark, data_dir, streams.BacklogEpisodes)
 
 
+def stream_scrape_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many samples each instance delivered per minute, and how many were late or unusable."""
+    return _streamed(spark, data_dir, streams.ScrapeHealth)
+
+
 def _samples(spark: SparkSession, data_dir: str, *metrics: str) -> DataFrame:
     samples = read_input(spark, data_dir, "metric_samples")
     return series.select_series(samples, metrics) if metrics else samples
@@ -141,4 +145,4 @@ def _samples(spark: SparkSession, data_dir: str, *metrics: str) -> DataFrame:
 
 def _streamed(spark: SparkSession, data_dir: str, job_type: type[StreamJob]) -> DataFrame:
     job = job_type(spark, new_folder(spark, "samples"))
-    return job.backfill(_samples(spark, data_dir), to_micros("received_at"))
+    return job.catch_up(input_path(data_dir, "metric_samples"))

@@ -188,3 +188,10 @@ FROM (SELECT *, count(*) FILTER (value < 80 OR ts >= earlier + INTERVAL 5 MINUTE
             FROM {samples(f"{_ON_TIME} AND metric = 'remained_msgs'")}))
 WHERE value >= 80 GROUP BY {_LABELS}, episode
 """
+
+SCRAPE_HEALTH = f"""
+SELECT inst_id, time_bucket(INTERVAL 1 MINUTE, received_at) AS minute_start, count(*) AS received,
+       count(*) FILTER (NOT {_ON_TIME}) AS late,
+       count(*) FILTER (value IS NULL OR NOT isfinite(value)) AS unusable
+FROM metric_samples GROUP BY ALL
+"""

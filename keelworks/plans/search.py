@@ -7,7 +7,7 @@ from keelworks.layouts import DOCUMENT_INDEX, FRAGMENT_INDEX
 from keelworks.operators.calls import latest_changes
 from keelworks.operators.fragments import LITERAL, extract_fragments
 from keelworks.operators.text_index import lookup_terms
-from keelworks.sources.inputs import read_input
+from keelworks.sources.inputs import input_path, read_input
 from keelworks.sources.scratch import materialize, new_folder
 from keelworks.sources.stored import StoredTable
 from keelworks.streaming.documents import SyncIndex
@@ -54,7 +54,7 @@ def stream_index_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document index after all submissions have arrived as a stream."""
     job = SyncIndex(spark, new_folder(spark, "index"))
     job.seed(read_input(spark, data_dir, "lob_headers", spread=True))
-    return job.backfill(read_input(spark, data_dir, "insert_batches"), "batch_id")
+    return job.catch_up(input_path(data_dir, "insert_batches"))
 
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,27 +4,24 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelworks.functions.clock import to_micros
 from keelworks.jobs.metric_export import EXPORTED_SAMPLES, Workload, export_metrics
 from keelworks.operators import cost_model, segments, statements, system
 from keelworks.operators.health import health_report
 from keelworks.operators.relational import is_recent
-from keelworks.sources.inputs import read_input
+from keelworks.sources.inputs import input_path, read_input
 from keelworks.sources.scratch import new_folder
 from keelworks.sources.stored import StoredTable
 from keelworks.streaming.statements import LatencyPercentiles, TopStatements
 
 READING_TIME = datetime(2024, 3, 1, 0, 25)
-WORKLOAD_TABLES = ("sql_stats", "db_segments", "system_readings")
 
 
 def export_workload_metrics(
     spark: SparkSession, data_dir: str, at: datetime = READING_TIME
 ) -> DataFrame:
     """The sample table after evaluating the standard metrics for every instance."""
-    workload = Workload(*[read_input(spark, data_dir, name) for name in WORKLOAD_TABLES])
     table = StoredTable(spark, new_folder(spark, "samples"), EXPORTED_SAMPLES)
-    export_metrics(workload, at, table)
+    export_metrics(Workload.read(spark, data_dir), at, table)
     return table.read()
 
 
@@ -46,7 +43,7 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact sliding percentiles per instance after all readings have arrived as a stream."""
     job = LatencyPercentiles(spark, new_folder(spark, "latency"))
-    return job.backfill(read_input(spark, data_dir, "sql_stats"), to_micros("collected_at"))
+    return job.catch_up(input_path(data_dir, "sql_stats"))
 
 
 def top_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +54,7 @@ def top_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_top_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same lists after all readings have arrived as a stream."""
     job = TopStatements(spark, new_folder(spark, "statements"))
-    return job.backfill(read_input(spark, data_dir, "sql_stats"), to_micros("collected_at"))
+    return job.catch_up(input_path(data_dir, "sql_stats"))
 
 
 def learn_statement_cost(spark: SparkSession, data_dir: str, at: datetime = READING_TIME) -> DataFrame:
@@ -94,5 +91,5 @@ def instance_health_report(
     spark: SparkSession, data_dir: str, at: datetime = READING_TIME
 ) -> DataFrame:
     """Latency, storage, cache efficiency and queue backlog in one row per instance."""
-    tables = [read_input(spark, data_dir, name) for name in (*WORKLOAD_TABLES, "metric_samples")]
-    return health_report(*tables, at)
+    names = ("sql_stats", "db_segments", "system_readings", "metric_samples")
+    return health_report(*[read_input(spark, data_dir, name) for name in names], at)

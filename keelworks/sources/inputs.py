@@ -35,13 +35,17 @@ def scan_table(
     return rows.select(*columns) if columns else rows
 
 
+def input_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``.
 
     Pass ``spread`` ahead of costly work per row. A table of a few small files has too few row
     groups to occupy all cores, so it is redistributed; a larger table is never shuffled.
     """
-    path = f"{data_dir}/{name}.parquet"
+    path = input_path(data_dir, name)
     rows = scan_table(spark, path, INPUT_LAYOUTS[name])
     if not spread:
         return rows

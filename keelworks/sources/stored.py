@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from keelworks.layouts import Layout
 from keelworks.operators.constraints import conform_to_schema
-from keelworks.operators.keyed import per_key
+from keelworks.operators.keyed import per_key, update_by_key
 from keelworks.sources.locations import Location
 
 Mode = Literal["replace", "append", "upsert", "replace_keys"]
@@ -48,6 +48,9 @@ class StoredTable:
     def exists(self) -> bool:
         return _latest_version(self.spark, self.path)["number"] > 0
 
+    def part_count(self) -> int:
+        return len(_latest_version(self.spark, self.path)["parts"])
+
     @property
     def notes(self) -> dict[str, Any]:
         return _latest_version(self.spark, self.path)["notes"]
@@ -79,6 +82,11 @@ class StoredTable:
         """Add rows in place of the earlier rows with the same key, without rewriting the others."""
         self.publish(self.stage(rows), "upsert", **notes)
 
+    def update(self, changes: DataFrame, **notes: Any) -> None:
+        """Overwrite the columns that ``changes`` has in the rows with its keys, writing only those."""
+        key = list(self.layout.key)
+        self.upsert(update_by_key(self.read().join(changes, key, "left_semi"), changes, key), **notes)
+
     def replace_keys(self, keys: DataFrame, rows: DataFrame, **notes: Any) -> None:
         """Drop the earlier rows that have one of ``keys``, and add ``rows``."""
         part = self.stage(rows)

@@ -1,6 +1,6 @@
 """Continuous loads: sales lines into their partitions, and bulk-insert calls into their table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelworks.jobs.inserts import committed_calls
@@ -48,6 +48,9 @@ class InsertRecords(StreamJob):
         self.records = self.table("records", INSERTED_RECORDS)
         self.log = self.table("log", CALL_LOG)
 
+    def arrival_order(self) -> Column:
+        return F.col("batch_id")
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.isnotnull("records")).select("batch_id", "records")
 

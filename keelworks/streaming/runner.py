@@ -5,18 +5,21 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from keelworks.functions.columns import ColumnOrName, as_column
 from keelworks.layouts import Layout
 from keelworks.operators.numbering import quantile_bounds
+from keelworks.sources.inputs import scan_table
 from keelworks.sources.stored import StoredTable
 
 Trigger = Mapping[str, Any]
 
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
+_TRIGGER_BYTES_PER_CORE = 256 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -47,6 +50,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.target = target
 
+    def arrival_order(self) -> Column | None:
+        """The integer in whose order rows must arrive, or ``None`` if any order will do."""
+        return None
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs in the streaming plan: filters, projections and state."""
         return stream
@@ -79,16 +86,30 @@ class StreamJob(ABC):
         )
 
     def watch(
-        self, inbox: str, trigger: Trigger = UNTIL_CAUGHT_UP, max_files: int | None = None
+        self, inbox: str, trigger: Trigger = UNTIL_CAUGHT_UP, max_bytes: int | None = None
     ) -> StreamingQuery:
-        """Start on the Parquet files that land in a folder, at most ``max_files`` per trigger."""
+        """Start on the Parquet files that land in a folder, about ``max_bytes`` per trigger."""
         reader = self.spark.readStream.schema(self.input_layout.ddl)
-        if max_files is not None:
-            reader = reader.option("maxFilesPerTrigger", max_files)
+        if max_bytes is not None:
+            reader = reader.option("maxBytesPerTrigger", max_bytes)
         return self.start(reader.parquet(inbox), trigger)
 
+    def catch_up(self, path: str) -> DataFrame:
+        """Stream all of a Parquet table through the job, and return the result.
+
+        The table's own files are the stream, a few per core at a time. Only for a job that needs
+        its rows in order, which files need not be in, are they first sorted into waves.
+        """
+        if (arrival := self.arrival_order()) is not None:
+            return self.backfill(scan_table(self.spark, path, self.input_layout), arrival)
+        folder, slash, name = path.rstrip("/").rpartition("/")
+        max_bytes = self.spark.sparkContext.defaultParallelism * _TRIGGER_BYTES_PER_CORE
+        # As a glob, the path may name a single file as well as a folder.
+        self.watch(f"{folder}{slash}{{{name}}}", max_bytes=max_bytes).awaitTermination()
+        return self.result()
+
     def backfill(self, rows: DataFrame, arrival: ColumnOrName, waves: int = 2) -> DataFrame:
-        """Feed a table through the job in order of a non-null integer, and return the result.
+        """Feed rows through the job in order of a non-null integer, and return the result.
 
         The rows land in ``<target>/inbox`` in waves of similar size, each written by many tasks.
         After every wave the job resumes from its checkpoint, catches up and stops.

@@ -6,10 +6,19 @@ property of the row, so which rows count never depends on how the stream is cut
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from keelworks.functions.clock import EPOCH, duration, floor_time, moment
+from keelworks.functions.clock import (
+    EPOCH,
+    MICROSECOND,
+    duration,
+    floor_micros,
+    from_micros,
+    micros,
+    moment,
+    to_micros,
+)
 from keelworks.layouts import LABEL_COLUMNS, SAMPLES, SERIES_COLUMNS, Layout
 from keelworks.operators import queues
 from keelworks.operators.counters import RATE_SPAN, sum_rates
@@ -34,9 +43,10 @@ _SAMPLE = {"ts": "timestamp_ntz", "value": "double"}
 _RUN = {"first_ts": "timestamp_ntz", "last_ts": "timestamp_ntz", "samples": "bigint"}
 
 PLAIN_SAMPLES = Layout({**SERIES_COLUMNS, **_SAMPLE})
-INTERVAL_SAMPLES = Layout(
-    {**SERIES_COLUMNS, "interval_start": "timestamp_ntz", **_SAMPLE}, key=("interval_start",)
-)
+# ``slot`` is the start of the scrape interval in microseconds. Spark skips Parquet row groups by
+# the range of an integer column, but not by that of a ``timestamp_ntz`` one.
+COUNTER_HISTORY = Layout({**PLAIN_SAMPLES.columns, "slot": "bigint"})
+INTERVAL_SAMPLES = Layout({**SERIES_COLUMNS, "slot": "bigint", **_SAMPLE}, key=("slot",))
 CURRENT_VALUES = Layout(
     {**SERIES_COLUMNS, **_SAMPLE, "status": "string", "color": "string"}, key=SERIES
 )
@@ -46,6 +56,18 @@ QUEUE_RATES = Layout(
 )
 EPISODES = Layout({**LABEL_COLUMNS, **_RUN, "peak_depth": "double"}, key=(*LABELS, "first_ts"))
 OPEN_RUNS = Layout({**SERIES_COLUMNS, **_RUN, "peak": "double", "backlogged": "boolean"})
+ARRIVALS = Layout(
+    {
+        "inst_id": "bigint",
+        "minute_start": "timestamp_ntz",
+        "received": "bigint",
+        "late": "bigint",
+        "unusable": "bigint",
+    },
+    key=("inst_id", "minute_start"),
+)
+
+_MAX_UPSERTS_BEFORE_COMPACTION = 16
 
 
 def is_late() -> Column:
@@ -67,24 +89,28 @@ class StoreSamples(StreamJob):
         self.late = self.table("late", SAMPLES)
 
     def apply(self, batch: MicroBatch) -> None:
-        if batch.is_new_to(self.late):
-            self.late.append(batch.rows.where(is_late()), **batch.stamp)
-        new = usable_rows(batch.rows.where(~is_late()))
-        first, last = _time_range(new)
-        if first is None or not batch.is_new_to(self.samples):
+        if not batch.is_new_to(self.samples):
             return
-        reached = F.col("interval_start").between(moment(_interval_start(first)), moment(last))
-        revised = self.samples.read().where(reached)
+        slot, slots = F.when(~is_late(), _slot()), Observation()
+        observed = batch.rows.observe(slots, F.min(slot).alias("first"), F.max(slot).alias("last"))
+        late = self.late.stage(observed.where(is_late()))
+        if batch.is_new_to(self.late):
+            self.late.publish(late, "append", **batch.stamp)
+
+        revised = self.samples.read().where(F.col("slot").between(slots.get["first"], slots.get["last"]))
         latest = (
-            new.union(revised.select(*new.columns))
-            .groupBy(floor_time("ts", SCRAPE_INTERVAL).alias("interval_start"), *SERIES)
+            usable_rows(batch.rows.where(~is_late()))
+            .withColumn("slot", _slot())
+            .unionByName(revised)
+            .groupBy("slot", *SERIES)
             .agg(latest_sample())
             .select("*", "latest.*")
         )
-        self.samples.replace_keys(revised.select("interval_start").distinct(), latest, **batch.stamp)
+        self.samples.replace_keys(revised.select("slot").distinct(), latest, **batch.stamp)
 
     def result(self) -> DataFrame:
-        return self.samples.read()
+        interval_start = from_micros("slot").alias("interval_start")
+        return self.samples.read().select(*SERIES, interval_start, *_SAMPLE)
 
 
 class LatestValues(StreamJob):
@@ -107,6 +133,8 @@ class LatestValues(StreamJob):
     def apply(self, batch: MicroBatch) -> None:
         # Never skipped: the state advances only if the rows are read, and upserting twice is harmless.
         self.current.upsert(batch.rows)
+        if self.current.part_count() > _MAX_UPSERTS_BEFORE_COMPACTION:
+            self.current.compact()
 
     def result(self) -> DataFrame:
         return self.current.read()
@@ -127,7 +155,7 @@ class QueueOverview(StreamJob):
 
     def apply(self, batch: MicroBatch) -> None:
         if batch.is_new_to(self.recent):
-            _, newest = _time_range(batch.rows)
+            newest = batch.rows.agg(F.max("ts")).first()[0]
             if newest is None:
                 return
             now = max(newest, _noted_time(self.recent.notes, "now"))
@@ -152,19 +180,27 @@ class QueueRates(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        self.counters = self.table("counters", PLAIN_SAMPLES)
+        self.counters = self.table("counters", COUNTER_HISTORY)
         self.rates = self.table("rates", QUEUE_RATES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return usable_rows(select_series(stream.where(~is_late()), queues.COUNTERS))
+        counters = select_series(stream.where(~is_late()), queues.COUNTERS)
+        return usable_rows(counters).withColumn("slot", _slot())
 
     def apply(self, batch: MicroBatch) -> None:
-        if batch.is_new_to(self.counters):
-            self.counters.append(batch.rows, **batch.stamp)
-        first, last = _time_range(batch.rows)
+        if not batch.is_new_to(self.counters):
+            return
+        slots = Observation()
+        bounds = F.min("slot").alias("first"), F.max("slot").alias("last")
+        part = self.counters.stage(batch.rows.observe(slots, *bounds))
+        first, last = slots.get["first"], slots.get["last"]
         if first is not None and batch.is_new_to(self.rates):
-            touched = Grid(_interval_start(first), last + RATE_SPAN)
-            self.rates.upsert(sum_rates(self.counters.read(), ["queue_name"], touched), **batch.stamp)
+            last += micros(SCRAPE_INTERVAL + RATE_SPAN)
+            nearby = self.counters.read().where(F.col("slot").between(first - micros(RATE_SPAN), last))
+            touched = Grid(EPOCH + first * MICROSECOND, EPOCH + last * MICROSECOND)
+            rates = sum_rates(self.counters.read_staged(part).union(nearby), ["queue_name"], touched)
+            self.rates.upsert(rates, **batch.stamp)
+        self.counters.publish(part, "append", **batch.stamp)
 
     def result(self) -> DataFrame:
         return self.rates.read()
@@ -187,6 +223,9 @@ class BacklogEpisodes(StreamJob):
         self.open_runs = self.table("open_runs", OPEN_RUNS)
         self.out_of_order = self.table("out_of_order", SAMPLES)
 
+    def arrival_order(self) -> Column:
+        return to_micros("received_at")
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return select_series(stream.where(~is_late() & has_finite_value()), queues.DEPTH)
 
@@ -210,6 +249,43 @@ class BacklogEpisodes(StreamJob):
         return self.episodes.read()
 
 
+class ScrapeHealth(StreamJob):
+    """Counts, per instance and minute of arrival, the rows ``received``, ``late`` and ``unusable``.
+
+    The other jobs leave late and non-finite rows out; this one shows where they come from. The
+    watermark is on the arrival time, and releases the state of a minute soon after it has passed.
+    """
+
+    input_layout = SAMPLES
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, target: str):
+        super().__init__(spark, target)
+        self.arrivals = self.table("arrivals", ARRIVALS)
+
+    def arrival_order(self) -> Column:
+        return to_micros("received_at")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return (
+            stream.withColumn("arrived", F.timestamp_micros(self.arrival_order()))
+            .withWatermark("arrived", f"{SCRAPE_TIMEOUT.seconds} seconds")
+            .groupBy("inst_id", F.window("arrived", "1 minute"))
+            .agg(
+                F.count("*").alias("received"),
+                F.count_if(is_late()).alias("late"),
+                (F.count("*") - F.count_if(has_finite_value())).alias("unusable"),
+            )
+            .withColumn("minute_start", from_micros(F.unix_micros("window.start")))
+        )
+
+    def apply(self, batch: MicroBatch) -> None:
+        self.arrivals.upsert(batch.rows)
+
+    def result(self) -> DataFrame:
+        return self.arrivals.read()
+
+
 def _settle(carried: DataFrame, new: DataFrame, horizon: datetime) -> DataFrame:
     """Merge the runs before the horizon. Later samples stay single, as others may come between."""
     greatest = [F.max(name).alias(name) for name in ("last_ts", "samples", "peak", "backlogged")]
@@ -231,12 +307,8 @@ def _still_open(runs: DataFrame, horizon: datetime) -> DataFrame:
     return runs.where(unsettled).unionByName(last_settled.select(*SERIES, "run.*"))
 
 
-def _time_range(samples: DataFrame) -> tuple[datetime | None, datetime | None]:
-    return tuple(samples.agg(F.min("ts"), F.max("ts")).first())
-
-
-def _interval_start(time: datetime) -> datetime:
-    return time - (time - EPOCH) % SCRAPE_INTERVAL
+def _slot() -> Column:
+    return floor_micros(to_micros("ts"), SCRAPE_INTERVAL)
 
 
 def _noted_time(notes: dict[str, str], name: str) -> datetime:

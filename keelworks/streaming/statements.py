@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keelworks.functions.clock import floor_micros, from_micros, micros, to_micros
 from keelworks.layouts import STATEMENT_STATS, Layout
 from keelworks.operators.keyed import per_key
-from keelworks.operators.percentiles import exact_percentiles
+from keelworks.operators.percentiles import sliding_percentiles
 from keelworks.operators.series import SCRAPE_INTERVAL
 from keelworks.operators.statements import (
     LATENCY_PERCENTILES,
@@ -20,10 +20,7 @@ from keelworks.streaming.runner import MicroBatch, StreamJob
 
 _READING = {"inst_id": "bigint", "sql_id": "string", "elapsed_time": "bigint", "sql_text": "string"}
 SLOWEST_READINGS = Layout({**_READING, "place": "int"})
-ELAPSED_COUNTS = Layout(
-    {"inst_id": "bigint", "slot": "bigint", "elapsed_time": "bigint", "readings": "bigint"},
-    sort_by=("slot",),
-)
+ELAPSED_TIMES = Layout({"inst_id": "bigint", "slot": "bigint", "elapsed_time": "bigint"})
 LATENCY_WINDOWS = Layout(
     {
         "inst_id": "bigint",
@@ -64,8 +61,8 @@ class LatencyPercentiles(StreamJob):
     """Keeps exact percentiles per instance for every window ``[t - span, t)`` on a grid of steps.
 
     A reading may be late by any amount, so no watermark could ever release a window's state.
-    Elapsed times are instead counted per step in a stored table, and each micro-batch recomputes
-    just the windows that its readings fall in.
+    Elapsed times are instead appended to a table, and each micro-batch recomputes, for each of its
+    instances, the windows from its oldest reading to its newest.
     """
 
     input_layout = STATEMENT_STATS
@@ -80,35 +77,43 @@ class LatencyPercentiles(StreamJob):
         if span % step:
             raise ValueError("The span must be a whole number of steps.")
         super().__init__(spark, target)
-        self.counts = self.table("counts", ELAPSED_COUNTS)
+        self.readings = self.table("readings", ELAPSED_TIMES)
         self.windows = self.table("windows", LATENCY_WINDOWS)
-        self.span, self.step = span, step
+        self.step, self.width = step, span // step
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        slot = floor_micros(to_micros("last_active_time"), self.step).alias("slot")
+        start = floor_micros(to_micros("last_active_time"), self.step)
+        slot = F.call_function("div", start, F.lit(micros(self.step))).alias("slot")
         timed = stream.dropna(subset=["last_active_time", "elapsed_time"])
         return timed.select("inst_id", slot, "elapsed_time")
 
     def apply(self, batch: MicroBatch) -> None:
-        if not batch.is_new_to(self.counts):
+        if not batch.is_new_to(self.readings):
             return
         slots = Observation()
-        counted = batch.rows.groupBy(*batch.rows.columns).agg(F.count("*").alias("readings"))
-        part = self.counts.stage(counted.observe(slots, F.min("slot"), F.max("slot")))
-        first, last = slots.get.values()
+        bounds = F.min("slot").alias("first"), F.max("slot").alias("last")
+        part = self.readings.stage(batch.rows.observe(slots, *bounds))
+        first, last = slots.get["first"], slots.get["last"]
         if first is not None and batch.is_new_to(self.windows):
-            span, new = micros(self.span), self.counts.read_staged(part)
-            nearby = self.counts.read().where(F.col("slot").between(first - span, last + span))
-            self.windows.upsert(self._touched_windows(new, nearby), **batch.stamp)
-        self.counts.publish(part, "append", **batch.stamp)
+            nearby = F.col("slot").between(first - self.width, last + self.width)
+            new, earlier = self.readings.read_staged(part), self.readings.read().where(nearby)
+            self.windows.upsert(self._touched_windows(new, earlier), **batch.stamp)
+        self.readings.publish(part, "append", **batch.stamp)
 
     def result(self) -> DataFrame:
         return self.windows.read()
 
     def _touched_windows(self, new: DataFrame, earlier: DataFrame) -> DataFrame:
-        slot, step, window = F.col("slot"), micros(self.step), ["inst_id", "end"]
-        ends = F.explode(F.sequence(slot + step, slot + micros(self.span), F.lit(step))).alias("end")
-        touched = per_key(new.select("inst_id", "slot").distinct().select("inst_id", ends), window)
-        members = new.union(earlier).select("*", ends).join(touched, window, "left_semi")
-        measured = exact_percentiles(members, window, "elapsed_time", LATENCY_PERCENTILES, "readings")
-        return measured.withColumns({"window_end": from_micros("end"), "statements": F.col("count")})
+        reach = per_key(new, ["inst_id"], F.min("slot").alias("first"), F.max("slot").alias("last"))
+        first, last = F.col("first"), F.col("last")
+        shares_a_window = F.col("slot").between(first - self.width, last + self.width)
+        context = earlier.join(reach, "inst_id").where(shares_a_window).select(*new.columns)
+        windows = sliding_percentiles(
+            new.union(context), "inst_id", "elapsed_time", LATENCY_PERCENTILES, self.width
+        )
+        return (
+            windows.join(reach, "inst_id")
+            .where(F.col("end").between(first + 1, last + self.width))
+            .withColumn("window_end", from_micros(F.col("end") * micros(self.step)))
+            .withColumnRenamed("count", "statements")
+        )

@@ -23,6 +23,7 @@ STATED_QUERIES = [
     (documents.write_back_header_totals, documents_sql.UPDATED_TOTALS),
     (documents.resume_fragment_rebuild, documents_sql.FRAGMENT_INVENTORY),
     (documents.upsert_headers, documents_sql.MERGED_DOCUMENTS),
+    (documents.update_document_texts, documents_sql.REWRITTEN_DOCUMENTS),
     (documents.reshred_changed_documents, documents_sql.RESHREDDED_FRAGMENTS),
     (documents.extract_fragments_pattern, documents_sql.PATTERN_FRAGMENTS),
     (documents.extract_fragments_nth, documents_sql.NTH_FRAGMENTS),
@@ -55,6 +56,7 @@ STATED_QUERIES = [
     (loads.fill_identity, loads_sql.FILLED_IDENTITIES),
     (loads.check_not_null, loads_sql.MISSING_VALUES),
     (loads.check_byte_limits, loads_sql.OVERLONG_VALUES),
+    (loads.check_number_precision, loads_sql.OVERFLOWING_NUMBERS),
     (loads.check_primary_keys, loads_sql.PRIMARY_KEY_VIOLATIONS),
     (loads.check_unique_keys, loads_sql.REPEATED_POSITIONS),
     (loads.check_foreign_keys, loads_sql.FOREIGN_KEY_VIOLATIONS),
@@ -102,4 +104,5 @@ STATED_QUERIES = [
     (queues.stream_queue_overview, queues_sql.NEWEST_QUEUE_OVERVIEW),
     (queues.stream_queue_rates, queues_sql.ON_TIME_QUEUE_RATES),
     (queues.stream_backlog_episodes, queues_sql.BACKLOG_EPISODES),
+    (queues.stream_scrape_health, queues_sql.SCRAPE_HEALTH),
 ]

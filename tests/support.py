@@ -1,9 +1,13 @@
 """Helpers for building small DataFrames and comparing results."""
 
+import io
 import os
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -13,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from keelworks.layouts import Layout
+from keelworks.sources.stored import StoredTable
 
 
 def data_dir(name: str) -> str:
@@ -46,8 +51,8 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return pa.table(database.sql(sql).arrow())
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """Require the same columns, types and rows; doubles may differ in their last digits."""
+def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> int:
+    """Require the same columns, types and rows, up to the last digits of doubles; count the rows."""
     actual, expected = result.toArrow(), run_sql(sql, folder)
     assert list(zip(actual.schema.names, actual.schema.types)) == list(
         zip(expected.schema.names, expected.schema.types)
@@ -63,3 +68,30 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     for name in doubles:
         assert actual[name].is_null().equals(expected[name].is_null()), name
         np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-9, err_msg=name)
+    return len(actual)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan in full, as the last adaptive version if the result has been computed."""
+    text = io.StringIO()
+    with redirect_stdout(text):
+        result.explain("formatted")
+    return text.getvalue()
+
+
+class Interrupted(Exception):
+    """Stands for the loss of the application."""
+
+
+@contextmanager
+def interrupt_at_publish(successes: int) -> Iterator[None]:
+    """Let so many writes to stored tables become visible, and stop the job at the next."""
+    publish, attempts = StoredTable.publish, count()
+
+    def publish_or_stop(table: StoredTable, *args, **notes) -> None:
+        if next(attempts) >= successes:
+            raise Interrupted
+        publish(table, *args, **notes)
+
+    with patch.object(StoredTable, "publish", publish_or_stop):
+        yield
