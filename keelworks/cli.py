@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keelworks import layouts
 from keelworks.jobs import documents, indexes, manifest, metric_export, sales, schema_export
 from keelworks.jobs.documents import DocumentStore
-from keelworks.operators import queues, series
+from keelworks.operators import queues, reconcile, series
 from keelworks.operators.fragments import LITERAL, STRATEGIES
 from keelworks.operators.text_index import lookup_terms
 from keelworks.plans.listing import named_queries
@@ -94,6 +94,12 @@ def resume_rebuild(spark: SparkSession, target: str) -> None:
     documents.continue_rebuild(DocumentStore(spark, target))
 
 
+def diff_fragments(spark: SparkSession, left: str, right: str, whole: bool) -> DataFrame:
+    """List the fragments that only one of two stored fragment tables has."""
+    sides = [StoredTable.open(spark, path).read() for path in (left, right)]
+    return reconcile.diff_fragments(*sides, None if whole else reconcile.COMPARED_CHARS)
+
+
 def index_documents(spark: SparkSession, store: str, index: str) -> None:
     """Build the word index of a store's documents."""
     stored = StoredTable.open(spark, DocumentStore(spark, store).documents.path)
@@ -125,9 +131,10 @@ def export_metrics(
     spark: SparkSession, data_dir: str, target: str, at: datetime, definitions: Path | None
 ) -> None:
     """Append the workload metrics of one reading time to a sample table."""
-    chosen = metric_export.DEFAULT_DEFINITIONS
     if definitions:
-        chosen = metric_export.read_definitions(definitions.read_text(encoding="utf-8"))
+        chosen = metric_export.read_definitions(definitions.read_text("utf-8"))
+    else:
+        chosen = metric_export.standard_definitions()
     table = StoredTable(spark, target, metric_export.EXPORTED_SAMPLES)
     metric_export.export_metrics(metric_export.Workload.read(spark, data_dir), at, table, chosen)
 
@@ -210,6 +217,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("--strategy", choices=STRATEGIES, default=LITERAL.memo)
     option("--portions", type=int, default=1, help="commit in this many steps, so as to be resumable")
     command(resume_rebuild, "target")
+    option = command(diff_fragments, "left", "right")
+    option("--whole", action="store_true", help="compare all characters, not only the first 4,000")
     command(index_documents, "store", "index")
     command(search, "index", "words")
     command(load_sales, "source", "target")

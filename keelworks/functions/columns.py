@@ -17,6 +17,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def place_in_partition() -> Column:
+    """The number of each row within its partition, from 0: the low 33 bits of Spark's row id."""
+    return F.monotonically_increasing_id() % 2**33
+
+
 def first_that_applies(conditions: Mapping[str, Column]) -> Column:
     """The name of the first true condition, or null if none is."""
     return F.coalesce(*[F.when(condition, name) for name, condition in conditions.items()])

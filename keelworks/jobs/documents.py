@@ -13,11 +13,10 @@ from keelworks.operators.fragments import (
     STRATEGIES,
     Strategy,
     document_stats,
-    extract_fragments,
     number_fragments,
 )
 from keelworks.operators.numbering import MAX_SEQUENCE_VALUE, IdSequence, quantile_bounds
-from keelworks.operators.reconcile import diff_fragments, null_fragments
+from keelworks.operators.reconcile import diff_strategies
 from keelworks.sources.stored import StoredTable
 
 
@@ -94,10 +93,13 @@ def continue_rebuild(store: DocumentStore, max_portions: int | None = None) -> b
     """Commit the next portions of a begun rebuild, and tell whether it is now complete.
 
     Progress is saved in the same commit as each portion's fragments, so after a stop at any point
-    another call goes on where the last commit ended.
+    another call goes on where the last commit ended. If the documents are stored in id order, as a
+    manifest load leaves them, each portion reads only its own files.
     """
     store.recover()
     progress = store.fragments.notes
+    if "portions_left" not in progress:
+        raise ValueError(f"No rebuild in portions has been begun at {store.path}.")
     strategy, bounds = STRATEGIES[progress["strategy"]], progress["portions_left"]
     documents, lower = store.documents.read(), progress["done_through"]
     for upper in bounds[:max_portions]:
@@ -156,14 +158,15 @@ def cross_check(
 ) -> DataFrame:
     """Each document's totals, its ``empty_count``, and how many fragments only one strategy finds.
 
-    The stored fragments are compared with a fresh split by the other strategy; the two counts are
-    named ``only_<memo>``. A document that was not split has nulls throughout.
+    The last two counts are named ``only_<memo>``. A document that was not split has nulls
+    throughout. Only the findings are shuffled, not the texts.
     """
-    documents, fragments = store.documents.read(), store.fragments.read()
+    documents = store.documents.read()
+    empty = store.fragments.read().where("coalesce(fragment_len, 0) = 0")
     findings = (
-        diff_fragments(extract_fragments(documents, other), fragments)
+        diff_strategies(documents, other, stored)
         .selectExpr("header_id AS id", "concat('only_', lower(only_in)) AS finding")
-        .union(null_fragments(fragments).select("header_id", F.lit("empty_count")))
+        .union(empty.select("header_id", F.lit("empty_count")))
     )
     kinds = ["empty_count", f"only_{other.memo.lower()}", f"only_{stored.memo.lower()}"]
     counts = findings.groupBy("id").agg(

@@ -10,7 +10,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from keelworks.operators.fragments import LITERAL, Strategy, extract_fragments
+from keelworks.operators.keyed import as_lookup
 from keelworks.operators.text_index import build_text_index, lookup_terms
+from keelworks.scratch import materialize_counted
 from keelworks.sources.stored import StoredTable
 
 FRAGMENT_KEY = ["header_id", "no"]
@@ -41,5 +43,6 @@ def search_fragments(
     index: StoredTable, fragments: DataFrame, searches: Mapping[int, str]
 ) -> DataFrame:
     """The ``fragment`` texts that hold all terms of each search, found through the index."""
-    matches = lookup_terms(index.read(), searches)
-    return matches.join(fragments, FRAGMENT_KEY).select("search_no", *FRAGMENT_KEY, "fragment")
+    matches, count = materialize_counted(lookup_terms(index.read(), searches))
+    found = fragments.join(as_lookup(matches, count), FRAGMENT_KEY)
+    return found.select("search_no", *FRAGMENT_KEY, "fragment")

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from keelworks.operators.calls import judge_calls
 from keelworks.operators.constraints import check_primary_key, check_type_bounds, require_none
+from keelworks.operators.literals import literal_rows
 from keelworks.operators.numbering import IdSequence, assign_sequence
 from keelworks.operators.relational import list_elements
-from keelworks.sources.literals import literal_rows
-from keelworks.sources.scratch import materialize
+from keelworks.scratch import materialize
 from keelworks.sources.stored import StoredTable
 
 # The rows that a new installation starts with.
@@ -55,7 +55,9 @@ def bulk_insert_structs(
 
 
 def committed_calls(calls: DataFrame, outcomes: DataFrame) -> DataFrame:
-    return calls.join(outcomes.where("outcome = 'committed'"), "batch_id", "left_semi")
+    """The calls that did not fail. Failures are the smaller side, so payloads rarely have to move."""
+    failed = materialize(outcomes.where("outcome <> 'committed'").select("batch_id"))
+    return calls.join(failed, "batch_id", "left_anti")
 
 
 def append_all_or_nothing(rows: DataFrame, table: StoredTable, **notes: Any) -> None:
@@ -95,10 +97,9 @@ def _with_generated_ids(calls: DataFrame, list_column: str, greatest_id: int) ->
     def lacks_id(element: Column) -> Column:
         return element["id"].isNull()
 
-    wanted = F.size(F.filter(F.col(list_column)["id"], F.isnull)).alias("wanted")
-    needs = calls.select("batch_id", wanted).where("wanted > 0")
+    wanted = F.size(F.filter(F.col(list_column)["id"], F.isnull))
     sequence = IdSequence(greatest_id, max_value=_MAX_IDENTITY)
-    reserved, _ = assign_sequence(needs, ["batch_id"], sequence, "wanted", "first_id")
+    reserved, _ = assign_sequence(calls.where(wanted > 0), "batch_id", sequence, wanted)
     lacking_first = F.concat(
         F.filter(list_column, lacks_id), F.filter(list_column, lambda element: ~lacks_id(element))
     )

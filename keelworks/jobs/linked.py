@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from keelworks.layouts import QUARANTINED_ROWS, STAGED_ROWS
 from keelworks.operators.linked import TIERS, judge_linked_rows
 from keelworks.operators.numbering import fill_identity
-from keelworks.sources.scratch import materialize
+from keelworks.scratch import materialize
 from keelworks.sources.stored import StoredTable
 
 

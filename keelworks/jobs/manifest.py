@@ -8,11 +8,13 @@ from keelworks.jobs.documents import DocumentStore, cross_check, rebuild_fragmen
 from keelworks.operators.delimited import parse_records
 from keelworks.operators.numbering import fill_identity
 from keelworks.operators.routing import MANIFEST_FORMAT, route_manifest
+from keelworks.scratch import materialize
 from keelworks.sources.files import load_files_by_manifest, mark_existing
-from keelworks.sources.scratch import materialize
 from keelworks.sources.stored import StoredTable
 from keelworks.sources.text import write_lines
 
+FILES_PER_TASK = 5000
+
 
 def load_documents(manifest: DataFrame, folder: str, documents: StoredTable) -> str:
     """Replace the document table by one row per accepted manifest line, with the file as its text.
@@ -22,7 +24,8 @@ def load_documents(manifest: DataFrame, folder: str, documents: StoredTable) ->
     returned. Files are opened only in the last stage, so their content is never shuffled.
     """
     # A manifest is tiny next to the files that it names, so its own splits are too few.
-    tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cores = manifest.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, manifest.count() // FILES_PER_TASK)
     entries = parse_records(manifest.repartition(tasks, "line_no"), MANIFEST_FORMAT)
     located = materialize(mark_existing(entries, folder, "file_name", into="file_found"))
     routed = materialize(route_manifest(located))
@@ -33,7 +36,8 @@ def load_documents(manifest: DataFrame, folder: str, documents: StoredTable) ->
 
     accepted = routed.where("status = 'accepted'").select("line_no", "id", "file_name")
     keyed = fill_identity(accepted, "id", ["line_no"]).select("id", "file_name")
-    loaded = load_files_by_manifest(keyed.repartition(tasks, "id"), folder, "file_name", into="text")
+    in_order = keyed.repartitionByRange(tasks, "id").sortWithinPartitions("id")
+    loaded = load_files_by_manifest(in_order, folder, "file_name", into="text")
     documents.replace(loaded, rejects=rejects)
     return rejects
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import reduce
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from keelworks.functions.clock import moment
 from keelworks.layouts import Layout
 from keelworks.operators import segments, statements, system
+from keelworks.scratch import materialize
 from keelworks.sources.inputs import read_input
-from keelworks.sources.scratch import materialize
 from keelworks.sources.stored import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -86,49 +87,16 @@ class MetricDefinition:
         return {f"{self.context}_{name}": column for name, column in self.values.items()}
 
 
-def _size_list(scope: str, segment_type: str) -> MetricDefinition:
-    return MetricDefinition(
-        f"size_{scope}_segments_top{segments.TOP_SEGMENTS}",
-        "top_segments",
-        values={f"{segment_type.lower().replace(' ', '_')}_bytes": "total_bytes"},
-        labels={"segment_name": "segment_name"},
-        where=f"scope = '{scope}' AND segment_type = '{segment_type}'",
-    )
-
-
-def _system_value(context: str, label: str, allow_empty: bool = False) -> MetricDefinition:
-    where = f"label_name = '{label}'"
-    labels = {label: "label_value"}
-    return MetricDefinition(context, "system_metrics", {"value": "value"}, labels, where, allow_empty)
-
-
-def _percentiles(context: str, report: str, unit: str) -> MetricDefinition:
-    return MetricDefinition(context, report, {name: name for name in statements.named_percentiles(unit)})
-
-
-# The standard metrics, under the names that existing dashboards and alerts expect.
-DEFAULT_DEFINITIONS = (
-    _percentiles("slow_queries", "latency_percentiles", "time_usecs"),
-    _percentiles("big_queries", "ordinal_percentiles", "rows"),
-    *[_size_list(scope, name) for scope, types in segments.RANKED_TYPES.items() for name in types],
-    _system_value("db_system", "name"),
-    _system_value("db_platform", "platform_name"),
-    MetricDefinition(
-        "top_sql",
-        "top_statements",
-        values={"elapsed": "elapsed"},
-        labels={"sql_id": "sql_id", "sql_text": "sql_text"},
-        allow_empty=True,
-    ),
-    _system_value("cache_hit_ratio", "cache_hit_type", allow_empty=True),
-)
-
-
 def read_definitions(toml_text: str) -> list[MetricDefinition]:
     """Definitions from TOML: one ``[[definition]]`` table each, with the fields of the class."""
     return [MetricDefinition(**entry) for entry in tomllib.loads(toml_text)["definition"]]
 
 
+def standard_definitions() -> list[MetricDefinition]:
+    """The eleven definitions that come with the library."""
+    return read_definitions(files("keelworks.jobs").joinpath("standard_metrics.toml").read_text("utf-8"))
+
+
 def rows_to_samples(
     report: DataFrame, definitions: Sequence[MetricDefinition], at: datetime
 ) -> DataFrame:
@@ -153,10 +121,7 @@ def rows_to_samples(
 
 
 def export_metrics(
-    workload: Workload,
-    at: datetime,
-    table: StoredTable,
-    definitions: Sequence[MetricDefinition] = DEFAULT_DEFINITIONS,
+    workload: Workload, at: datetime, table: StoredTable, definitions: Sequence[MetricDefinition]
 ) -> list[str]:
     """Append the samples for a reading time, except any that are stored already.
 

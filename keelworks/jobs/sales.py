@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keelworks.layouts import ROUTED_LINES, SALES
 from keelworks.operators.routing import SALES_FORMAT, SALES_PARTITIONS, route_sales
-from keelworks.sources.scratch import materialize
+from keelworks.scratch import materialize
 from keelworks.sources.stored import StoredTable
 from keelworks.sources.text import CRLF, load_delimited
 

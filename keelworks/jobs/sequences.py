@@ -28,7 +28,7 @@ class SharedSequence:
 
     def reserve(self, target: str, demands: DataFrame) -> None:
         """Reserve ``draws`` ids for each ``source_id``, in that order, on behalf of a table."""
-        reserved, advanced = assign_sequence(demands, ["source_id"], self.state, "draws", "first_id")
+        reserved, advanced = assign_sequence(demands, "source_id", self.state, F.col("draws"))
         self._ledger.append(reserved.withColumn("target", F.lit(target)), sequence=asdict(advanced))
 
     def ids(self) -> DataFrame:

@@ -9,7 +9,7 @@ class Location:
     """A path as Spark resolves it: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        given = spark._jvm.org.apache.hadoop.fs.Path(path)
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
 

@@ -13,7 +13,7 @@ from keelworks.functions.columns import first_that_applies
 from keelworks.operators.constraints import exceeds_byte_limits
 from keelworks.operators.keyed import per_key
 from keelworks.operators.relational import list_elements
-from keelworks.sources.scratch import materialize, materialize_counted
+from keelworks.scratch import materialize, materialize_counted
 
 CHUNK_SIZE = 100
 CLAIMS_PER_SWEEP = 200_000

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelworks.layouts import Layout
-from keelworks.sources.literals import literal_rows
+from keelworks.operators.literals import literal_rows
 
 WORK_COUNTERS = ("executions", "buffer_gets", "disk_reads", "rows_processed")
 COST_MODEL = Layout({name: "double" for name in ("intercept", *WORK_COUNTERS)})

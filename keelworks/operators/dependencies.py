@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keelworks.operators.keyed import per_key
 from keelworks.operators.numbering import number_rows
 from keelworks.operators.relational import exclude_by_pattern
-from keelworks.sources.scratch import materialize, materialize_counted
+from keelworks.scratch import materialize, materialize_counted
 
 MAX_DEPTH = 100
 # Tables that a text index makes for itself.

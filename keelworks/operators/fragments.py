@@ -88,10 +88,9 @@ def number_fragments(
     each document then splits itself and counts on from the first id reserved for it.
     """
     with_fragments = measured.where(F.col("measured") & (F.col("fragment_count") > 0))
-    counts = with_fragments.select("id", "fragment_count")
-    reserved, advanced = assign_sequence(counts, ["id"], sequence, "fragment_count", "first_id")
+    reserved, advanced = assign_sequence(with_fragments, "id", sequence, F.col("fragment_count"))
     fragments = (
-        with_fragments.join(reserved.select("id", "first_id"), "id")
+        with_fragments.join(reserved, "id")
         .select("id", "first_id", _explode(strategy.split("text")))
         .select(
             (F.col("first_id") + F.col("at") * sequence.step).alias("id"),

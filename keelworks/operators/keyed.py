@@ -5,6 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def as_lookup(narrow: DataFrame, row_count: int) -> DataFrame:
+    """Mark a counted table of a few numeric columns as the side that a join holds in memory.
+
+    Up to ``MAX_BROADCAST_ROWS`` it is broadcast, and the wide side does not move. Beyond that it is
+    hashed partition by partition, so the wide side is shuffled but still not sorted.
+    """
+    return F.broadcast(narrow) if row_count <= MAX_BROADCAST_ROWS else narrow.hint("shuffle_hash")
+
 
 def per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per key, with any aggregates, to serve as the lookup side of a join on that key.

@@ -4,16 +4,16 @@ Rows are cut into sorted ranges of similar size. Each range counts on its own, a
 of the ranges are added up in order.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelworks.functions.columns import ColumnOrName
-from keelworks.operators.keyed import per_key
-from keelworks.sources.scratch import materialize
+from keelworks.functions.columns import ColumnOrName, place_in_partition
+from keelworks.operators.keyed import as_lookup, per_key
+from keelworks.scratch import materialize
 
 MAX_SEQUENCE_VALUE = 9_999_999_999
 
@@ -34,58 +34,49 @@ class IdSequence:
         last_value = self.last_value + draws * self.step
         if last_value > self.max_value:
             raise SequenceExhausted(f"Id {last_value:,} would pass the limit of {self.max_value:,}.")
-        return IdSequence(last_value, self.step, self.max_value)
+        return replace(self, last_value=last_value)
 
 
 def number_rows(
-    rows: DataFrame,
-    order: Sequence[ColumnOrName],
-    partition: Sequence[str] = (),
-    into: str = "ordinal",
+    rows: DataFrame, order: Sequence[ColumnOrName], partition: Sequence[str] = (), into: str = "ordinal"
 ) -> DataFrame:
     """Add each row's position from 1 in ``order``, overall or within its partition."""
-    return _count_up(_sorted_ranges(rows, [*partition, *order]), partition, into).drop(*_PLACE)
+    ranged = _sorted_ranges(rows, [*partition, *order])
+    if not partition:
+        return ranged.select(*rows.columns, _overall_ordinal(ranged).alias(into))
+    ordinal = F.col("_before") + F.col("_place") - F.col("_first_place") + 1
+    return _with_group_starts(ranged, partition).select(*rows.columns, ordinal.alias(into))
 
 
 def number_overall_and_within(
-    rows: DataFrame,
-    order: Sequence[ColumnOrName],
-    partition: Sequence[str],
-    overall: str,
-    within: str,
+    rows: DataFrame, order: Sequence[ColumnOrName], partition: Sequence[str], overall: str, within: str
 ) -> DataFrame:
     """Add both positions from one sort, so that they rise together even among equal rows."""
     ranged = _sorted_ranges(rows, order)
-    in_range = Window.partitionBy("_range", "_group").orderBy("_place")
-    numbered = (
-        _count_up(ranged, (), overall)
-        .withColumn("_group", F.struct(*partition))
-        .withColumn("_local", F.row_number().over(in_range))
-        .join(_group_starts(ranged, partition), ["_range", "_group"])
+    in_range = F.row_number().over(Window.partitionBy("_range", "_group").orderBy("_place"))
+    return _with_group_starts(ranged, partition).select(
+        *rows.columns, _overall_ordinal(ranged).alias(overall), (F.col("_before") + in_range).alias(within)
     )
-    return numbered.select(*rows.columns, overall, (F.col("_before") + F.col("_local")).alias(within))
 
 
 def assign_sequence(
-    rows: DataFrame,
-    order: Sequence[ColumnOrName],
-    sequence: IdSequence,
-    draws: ColumnOrName | None = None,
-    into: str = "id",
+    rows: DataFrame, key: str, sequence: IdSequence, draws: Column | int = 1
 ) -> tuple[DataFrame, IdSequence]:
-    """Hand out ids in ``order`` and return the rows with the advanced sequence.
+    """Reserve ``draws`` consecutive ids per row, in order of a unique numeric key.
 
-    With ``draws``, each row reserves that many consecutive ids and gets the first of them. So the
-    children of a parent can be numbered from their count, without sorting the children.
+    Returns the key with ``draws`` and ``first_id``, ready to be joined back, and the advanced
+    sequence. Children can thus be numbered from their count, without sorting what they hold.
     """
-    ranged = _sorted_ranges(rows, order)
-    draws = F.lit(1) if draws is None else draws
-    totals = dict(ranged.groupBy("_range").agg(F.sum(draws)).collect())
-    starts = list(accumulate((totals.get(at, 0) for at in _ranges(totals)), initial=0))
-    earlier = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
-    drawn = _by_range(starts) + F.coalesce(F.sum(draws).over(earlier), F.lit(0))
-    first_id = sequence.last_value + (drawn + 1) * sequence.step
-    return ranged.withColumn(into, first_id).drop(*_PLACE), sequence.after(starts[-1])
+    ranged = _sorted_ranges(rows.select(key, F.lit(draws).alias("draws")), [key])
+    totals = ranged.groupBy("_range").agg(F.sum("draws"), F.count("*")).collect()
+    drawn_so_far = F.sum("draws").over(Window.partitionBy("_range").orderBy("_place"))
+    drawn_before = _total_before({at: drawn for at, drawn, _ in totals}) + drawn_so_far - F.col("draws")
+    first_id = sequence.last_value + (drawn_before + 1) * sequence.step
+    reserved = ranged.select(key, "draws", first_id.alias("first_id"))
+    return (
+        as_lookup(reserved, row_count=sum(size for _, _, size in totals)),
+        sequence.after(sum(drawn for _, drawn, _ in totals)),
+    )
 
 
 def fill_identity(
@@ -98,7 +89,7 @@ def fill_identity(
     """Keep supplied ids, generate the null ones in ``order``, and add ``is_generated``.
 
     In each partition, generated ids run on from the greatest id of ``taken``, by default the rows
-    themselves, or from 1 if there is none.
+    themselves, or from 1 if there is none. Rows that have an id are not shuffled.
     """
     taken = rows if taken is None else taken
     greatest = F.max(id_column).alias("_greatest")
@@ -123,11 +114,8 @@ def quantile_bounds(rows: DataFrame, value: ColumnOrName, portions: int) -> list
     return [] if greatest is None else sorted({min(cut, greatest) for cut in cuts[:-1]} | {greatest})
 
 
-_PLACE = ("_range", "_place")
-
-
 def _sorted_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Rows with their ``_range`` and a ``_place`` that rises by one from row to row within it.
+    """Rows with the number of their ``_range`` and their ``_place`` in it, both from 0.
 
     The source partition breaks ties, so that a mass of equal rows spreads over several ranges.
     Spark picks range bounds by sampling; the result is written out so that they are picked once.
@@ -137,39 +125,27 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
         .repartitionByRange(*order, "_source")
         .sortWithinPartitions(*order)
     )
-    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    places = {"_range": F.spark_partition_id(), "_place": place_in_partition()}
     return materialize(ranged.withColumns(places).drop("_source"))
 
 
-def _count_up(ranged: DataFrame, partition: Sequence[str], into: str) -> DataFrame:
-    """Turn places into ordinals. The rows of each partition must be adjacent in the ranges."""
-    if partition:
-        starts = _group_starts(ranged, partition)
-        joined = ranged.withColumn("_group", F.struct(*partition)).join(starts, ["_range", "_group"])
-        ordinal = F.col("_before") + F.col("_place") - F.col("_first_place") + 1
-        return joined.select(*ranged.columns, ordinal.alias(into))
-    summary = ranged.groupBy("_range").agg(F.min("_place"), F.count("*")).collect()
-    shifts, before = {}, 0
-    for at, first_place, size in sorted(summary):
-        shifts[at] = before + 1 - first_place
-        before += size
-    shift = _by_range([shifts.get(at, 0) for at in _ranges(shifts)])
-    return ranged.withColumn(into, F.col("_place") + shift)
-
-
-def _group_starts(ranged: DataFrame, partition: Sequence[str]) -> DataFrame:
-    """For each group and range, its first place there and its rows in earlier ranges."""
-    sizes = ranged.groupBy("_range", F.struct(*partition).alias("_group")).agg(
-        F.min("_place").alias("_first_place"), F.count("*").alias("_size")
-    )
-    through = F.sum("_size").over(Window.partitionBy("_group").orderBy("_range"))
-    return sizes.withColumn("_before", through - F.col("_size")).drop("_size")
+def _overall_ordinal(ranged: DataFrame) -> Column:
+    return _total_before(dict(ranged.groupBy("_range").count().collect())) + F.col("_place") + 1
 
 
-def _ranges(by_range: dict[int, int]) -> range:
-    return range(max(by_range, default=0) + 1)
+def _total_before(totals: Mapping[int, int]) -> Column:
+    """The sum of the totals of all ranges before a row's own. There is one per shuffle partition."""
+    sums = accumulate((totals.get(at, 0) for at in range(max(totals, default=0))), initial=0)
+    return F.expr(f"array({', '.join(f'{total}L' for total in sums)})[_range]")
 
 
-def _by_range(values: Sequence[int]) -> Column:
-    """Look up a row's range in a list that has one number per shuffle partition."""
-    return F.expr(f"array({', '.join(f'{value}L' for value in values)})[_range]")
+def _with_group_starts(ranged: DataFrame, partition: Sequence[str]) -> DataFrame:
+    """Add a row's ``_group``, the group's ``_first_place`` in the range and its rows ``_before`` it."""
+    grouped = ranged.withColumn("_group", F.struct(*partition))
+    through = F.sum("_size").over(Window.partitionBy("_group").orderBy("_range"))
+    starts = (
+        grouped.groupBy("_range", "_group")
+        .agg(F.min("_place").alias("_first_place"), F.count("*").alias("_size"))
+        .withColumn("_before", through - F.col("_size"))
+    )
+    return grouped.join(starts, ["_range", "_group"])

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelworks.functions.columns import ColumnOrName, as_column
-from keelworks.sources.scratch import materialize_counted
+from keelworks.scratch import materialize_counted
 
 _BUCKETS_PER_DOUBLING = 64
 _MAX_GATHERED_VALUES = 100_000

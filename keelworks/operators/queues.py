@@ -26,6 +26,7 @@ from keelworks.operators.series import (
     range_values,
     select_series,
     sum_series,
+    usable_rows,
 )
 
 # The scraped metrics, and the dashboard's column names for their values and rates.
@@ -144,13 +145,13 @@ def status_periods(samples: DataFrame) -> DataFrame:
 
 
 def depth_runs(samples: DataFrame, threshold: float = RED_THRESHOLD) -> DataFrame:
-    """Each depth sample as a run, in the state ``backlogged`` or not."""
-    depths = single_runs(distinct_samples(select_series(samples, DEPTH)))
+    """Each usable depth row as a run, in the state ``backlogged`` or not."""
+    depths = single_runs(usable_rows(select_series(samples, DEPTH)))
     return depths.withColumn("backlogged", F.col("peak") >= threshold)
 
 
 def backlog_episodes(runs: DataFrame) -> DataFrame:
-    """Merge ``depth_runs`` into episodes. One ends when the depth falls or the series goes stale."""
+    """Merge distinct ``depth_runs`` into episodes, which end when the depth falls or goes stale."""
     episodes = merge_runs(runs, ["backlogged"], LOOKBACK).where("backlogged")
     return episodes.selectExpr(*LABELS, "first_ts", "last_ts", "samples", "peak AS peak_depth")
 

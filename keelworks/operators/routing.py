@@ -14,7 +14,7 @@ from keelworks.layouts import SALES
 from keelworks.operators.constraints import overflows
 from keelworks.operators.delimited import RecordFormat
 from keelworks.operators.keyed import mark_repeats
-from keelworks.sources.partitions import RangePartitions
+from keelworks.operators.partitions import RangePartitions
 
 MANIFEST_FORMAT = RecordFormat(("id", "file_name"))
 SALES_FORMAT = RecordFormat(

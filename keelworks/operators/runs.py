@@ -16,7 +16,7 @@ from keelworks.operators.series import BLOCK, SERIES
 
 
 def single_runs(samples: DataFrame) -> DataFrame:
-    """Each of these distinct samples as a run of its own."""
+    """Each sample as a run of its own."""
     return samples.selectExpr(
         *SERIES, "ts AS first_ts", "ts AS last_ts", "1L AS samples", "value AS peak"
     )

@@ -22,7 +22,7 @@ from keelworks.operators.dependencies import (
 )
 from keelworks.operators.numbering import number_rows
 from keelworks.operators.relational import exclude_by_pattern
-from keelworks.sources.scratch import materialize
+from keelworks.scratch import materialize
 
 # What the SQL client expects: the first line, the start of a prompt, and the line that runs a statement.
 OPENING_LINE = "SET TERMOUT ON"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keelworks.functions.text import term_counts, terms
 from keelworks.layouts import Layout
-from keelworks.sources.literals import literal_rows
+from keelworks.operators.literals import literal_rows
 
 _SEARCHES = Layout({"search_no": "int", "text": "string"})
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelworks.jobs import schema_export
 from keelworks.operators import definitions, dependencies
+from keelworks.scratch import new_folder
 from keelworks.sources.inputs import read_input
-from keelworks.sources.scratch import new_folder
 
 
 def export_schema_script(spark: SparkSession, data_dir: str) -> DataFrame:

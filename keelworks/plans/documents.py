@@ -13,9 +13,9 @@ from keelworks.operators import fragments, reconcile
 from keelworks.operators.calls import latest_changes
 from keelworks.operators.delimited import parse_records
 from keelworks.operators.routing import MANIFEST_FORMAT, route_manifest
+from keelworks.scratch import new_folder
 from keelworks.sources.files import write_files
 from keelworks.sources.inputs import input_path, read_input
-from keelworks.sources.scratch import new_folder
 from keelworks.sources.stored import StoredTable
 from keelworks.streaming.documents import ShredDocuments
 

@@ -1,11 +1,6 @@
 """What the document queries return, in DuckDB's SQL."""
 
-from keelworks.plans.shared_sql import (
-    LATEST_CHANGES,
-    literal_fragments,
-    pattern_fragments,
-    split_lines,
-)
+from keelworks.plans.shared_sql import LATEST_CHANGES, literal_fragments, pattern_fragments, split_lines
 
 
 def _disagreements(documents: str) -> str:

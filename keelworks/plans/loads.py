@@ -15,8 +15,8 @@ from keelworks.operators.fragments import document_stats
 from keelworks.operators.linked import split_tiers
 from keelworks.operators.relational import list_elements
 from keelworks.operators.routing import SALES_FORMAT, SALES_NUMBERS
+from keelworks.scratch import materialize, new_folder
 from keelworks.sources.inputs import input_path, read_input
-from keelworks.sources.scratch import materialize, new_folder
 from keelworks.sources.stored import StoredTable
 from keelworks.sources.text import export_lines
 from keelworks.streaming.loads import InsertRecords, LoadSales

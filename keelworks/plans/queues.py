@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from keelworks.jobs.rollup import ROLLUP, store_rollup
 from keelworks.operators import counters, queues, series
 from keelworks.plans.workload import READING_TIME
+from keelworks.scratch import new_folder
 from keelworks.sources.inputs import input_path, read_input
-from keelworks.sources.scratch import new_folder
 from keelworks.sources.stored import StoredTable
 from keelworks.streaming import samples as streams
 from keelworks.streaming.runner import StreamJob

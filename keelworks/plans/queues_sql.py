@@ -1,13 +1,6 @@
 """What the time-series and dashboard queries return, in DuckDB's SQL."""
 
-from keelworks.plans.shared_sql import (
-    LABELLED_ROWS,
-    READING_TIME,
-    SERIES,
-    on_grid,
-    samples,
-    values_at,
-)
+from keelworks.plans.shared_sql import LABELLED_ROWS, READING_TIME, SERIES, on_grid, samples, values_at
 
 _LABELS = "inst_id, queue_name, subscriber_name, other_label"
 _IN_SERIES = f"(PARTITION BY {SERIES} ORDER BY ts)"

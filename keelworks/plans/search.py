@@ -7,8 +7,8 @@ from keelworks.layouts import DOCUMENT_INDEX, FRAGMENT_INDEX
 from keelworks.operators.calls import latest_changes
 from keelworks.operators.fragments import LITERAL, extract_fragments
 from keelworks.operators.text_index import lookup_terms
+from keelworks.scratch import materialize, new_folder
 from keelworks.sources.inputs import input_path, read_input
-from keelworks.sources.scratch import materialize, new_folder
 from keelworks.sources.stored import StoredTable
 from keelworks.streaming.documents import SyncIndex
 

@@ -4,12 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelworks.jobs.metric_export import EXPORTED_SAMPLES, Workload, export_metrics
+from keelworks.jobs.metric_export import EXPORTED_SAMPLES, Workload, export_metrics, standard_definitions
 from keelworks.operators import cost_model, segments, statements, system
 from keelworks.operators.health import health_report
 from keelworks.operators.relational import is_recent
+from keelworks.scratch import new_folder
 from keelworks.sources.inputs import input_path, read_input
-from keelworks.sources.scratch import new_folder
 from keelworks.sources.stored import StoredTable
 from keelworks.streaming.statements import LatencyPercentiles, TopStatements
 
@@ -21,7 +21,7 @@ def export_workload_metrics(
 ) -> DataFrame:
     """The sample table after evaluating the standard metrics for every instance."""
     table = StoredTable(spark, new_folder(spark, "samples"), EXPORTED_SAMPLES)
-    export_metrics(Workload.read(spark, data_dir), at, table)
+    export_metrics(Workload.read(spark, data_dir), at, table, standard_definitions())
     return table.read()
 
 

@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from keelworks.sources.locations import Location
+from keelworks.locations import Location
 
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 _application_folders: dict[str, str] = {}

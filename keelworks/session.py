@@ -13,9 +13,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # One text cell may hold tens of megabytes, and a reader batch has to fit in memory.
+    # Hash the narrow side of a join where it turns out to fit, so that texts need not be sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One text cell may hold tens of megabytes, and batches and pages have to fit in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.hadoop.parquet.page.size.row.check.min": "4",
+    # Loops and streams run the same plans again and again; this keeps their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression doubles the time to build one.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -32,8 +37,10 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.files.openCostInBytes": "256k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
             "spark.buffer.pageSize": "2m",
             "spark.ui.showConsoleProgress": "false",
             **(settings or {}),

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, DataType, StructField, StructType
 
-from keelworks.sources.locations import Location
+from keelworks.locations import Location
 
 Batches = Iterator[pa.RecordBatch]
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelworks import layouts
 from keelworks.layouts import Layout
-from keelworks.sources.locations import Location
+from keelworks.locations import Location
 
 INPUT_LAYOUTS = {
     "lob_files": layouts.FILES,

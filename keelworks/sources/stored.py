@@ -11,20 +11,28 @@ may write a table that it also reads. A table has one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from functools import reduce
-from typing import Any, Literal
+from typing import Any, Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelworks.layouts import Layout
+from keelworks.locations import Location
 from keelworks.operators.constraints import conform_to_schema
 from keelworks.operators.keyed import per_key, update_by_key
-from keelworks.sources.locations import Location
 
 Mode = Literal["replace", "append", "upsert", "replace_keys"]
 
 
+class _Version(NamedTuple):
+    number: int
+    layout: dict[str, Any]
+    parts: dict[str, Mode]
+    notes: dict[str, Any]
+
+
 class StoredTable:
     """A table at ``path`` with a declared layout.
 
@@ -41,23 +49,23 @@ class StoredTable:
     def open(cls, spark: SparkSession, path: str) -> "StoredTable":
         """An existing table, with the layout that it was written with."""
         version = _latest_version(spark, path)
-        if not version["number"]:
+        if not version.number:
             raise FileNotFoundError(f"No stored table at {path}")
-        return cls(spark, path, Layout(**version["layout"]))
+        return cls(spark, path, Layout(**version.layout))
 
     def exists(self) -> bool:
-        return _latest_version(self.spark, self.path)["number"] > 0
+        return self._latest().number > 0
 
     def part_count(self) -> int:
-        return len(_latest_version(self.spark, self.path)["parts"])
+        return len(self._latest().parts)
 
     @property
     def notes(self) -> dict[str, Any]:
-        return _latest_version(self.spark, self.path)["notes"]
+        return self._latest().notes
 
     def read(self) -> DataFrame:
         """The current rows, unaffected by later writes. A table never written is empty."""
-        parts = _latest_version(self.spark, self.path)["parts"]
+        parts = self._latest().parts
         if not parts:
             return conform_to_schema(self.spark.range(0).limit(0), self.layout)
         rows = self._scan("rows", list(parts))
@@ -96,7 +104,7 @@ class StoredTable:
 
     def truncate(self, **notes: Any) -> None:
         """Create the table empty, or empty it."""
-        self._save_version(_latest_version(self.spark, self.path)["number"] + 1, {}, notes)
+        self._save_version(self._latest().number + 1, {}, notes)
 
     def compact(self) -> None:
         """Rewrite the table as one part, so that reading it needs no join."""
@@ -105,7 +113,7 @@ class StoredTable:
     def stage(self, rows: DataFrame) -> str:
         """Write rows as a part that readers do not see yet, and return its name."""
         layout = self.layout
-        number = _latest_version(self.spark, self.path)["number"] + 1
+        number = self._latest().number + 1
         part = f"{number:010d}-{uuid.uuid4().hex}"
         rows = conform_to_schema(rows, layout)
         if layout.sort_by:
@@ -120,17 +128,17 @@ class StoredTable:
         """Make a staged part visible. This fails if the table has changed since it was staged."""
         parts = {part: mode}
         if mode != "replace":
-            latest = _latest_version(self.spark, self.path)
-            parts, notes = {**latest["parts"], **parts}, {**latest["notes"], **notes}
+            latest = self._latest()
+            parts, notes = {**latest.parts, **parts}, {**latest.notes, **notes}
         self._save_version(_version_of(part), parts, notes)
 
     def awaits(self, part: str) -> bool:
         """Whether a staged part is still next in line to be published."""
-        return _version_of(part) > _latest_version(self.spark, self.path)["number"]
+        return _version_of(part) > self._latest().number
 
     def unused_folders(self) -> list[str]:
         """Parts that the current version does not need, for a retention job to remove."""
-        live = {f"part={name}" for name in _latest_version(self.spark, self.path)["parts"]}
+        live = {f"part={name}" for name in self._latest().parts}
         return [
             f"{self.path}/{folder}/{child}"
             for folder in ("rows", "keys")
@@ -138,10 +146,12 @@ class StoredTable:
             if child not in live
         ]
 
+    def _latest(self) -> _Version:
+        return _latest_version(self.spark, self.path)
+
     def _save_version(self, number: int, parts: dict[str, Mode], notes: dict[str, Any]) -> None:
-        version = {"number": number, "layout": vars(self.layout), "parts": parts, "notes": notes}
-        version_file = Location(self.spark, f"{self.path}/versions/{number:010d}.json")
-        version_file.create_text(json.dumps(version, indent=1))
+        version = _Version(number, vars(self.layout), parts, notes)
+        _version_file(self.spark, self.path, number).create_text(json.dumps(version._asdict(), indent=1))
 
     def _scan(self, folder: str, parts: list[str]) -> DataFrame:
         base = f"{self.path}/{folder}"
@@ -160,9 +170,20 @@ def _version_of(part: str) -> int:
     return int(part.partition("-")[0])
 
 
-def _latest_version(spark: SparkSession, path: str) -> dict[str, Any]:
-    folder = f"{path}/versions"
-    names = [name for name in Location(spark, folder).children() if name.endswith(".json")]
-    if not names:
-        return {"number": 0, "parts": {}, "notes": {}}
-    return json.loads(Location(spark, f"{folder}/{max(names)}").read_text())
+def _version_file(spark: SparkSession, path: str, number: int) -> Location:
+    return Location(spark, f"{path}/versions/{number:010d}.json")
+
+
+def _latest_version(spark: SparkSession, path: str) -> _Version:
+    """Versions are numbered without gaps, so bisection finds the last without listing them all."""
+
+    def is_missing(number: int) -> bool:
+        return not _version_file(spark, path, number).exists()
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+    if number == 0:
+        return _Version(0, {}, {}, {})
+    return _Version(**json.loads(_version_file(spark, path, number).read_text()))

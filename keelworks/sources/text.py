@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelworks.functions.columns import place_in_partition
 from keelworks.operators.delimited import RecordFormat, parse_records
 from keelworks.operators.numbering import number_rows
 
@@ -53,7 +54,7 @@ def export_lines(lines: DataFrame, path: str) -> str:
     """
     line = F.col("line")
     terminator = CRLF if lines.where(line.contains(CRLF)).isEmpty() else f"<{uuid.uuid4()}>{CRLF}"
-    opens_file = F.monotonically_increasing_id() % 2**33 == 0
+    opens_file = place_in_partition() == 0
     guarded = F.when(opens_file & line.startswith(BOM), F.concat(F.lit(BOM), line)).otherwise(line)
     write_lines(lines.select(guarded.alias("line")), path, terminator)
     return terminator
@@ -68,7 +69,7 @@ def write_ordered_text(
     values are URL-encoded because not every file system takes every character in a folder name.
     """
     keys = [*partition_by, *order]
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = lines.sparkSession.sparkContext.defaultParallelism
     encoded = lines.withColumns({name: F.url_encode(name) for name in partition_by})
     in_order = encoded.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
     write_lines(in_order, path, "\n", partition_by)

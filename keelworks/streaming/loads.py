@@ -10,7 +10,7 @@ from keelworks.operators.calls import judge_calls
 from keelworks.operators.delimited import parse_records
 from keelworks.operators.relational import list_elements
 from keelworks.operators.routing import SALES_FORMAT
-from keelworks.sources.scratch import materialize
+from keelworks.scratch import materialize
 from keelworks.streaming.runner import MicroBatch, StreamJob
 
 

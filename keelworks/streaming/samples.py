@@ -36,7 +36,7 @@ from keelworks.operators.series import (
     select_series,
     usable_rows,
 )
-from keelworks.sources.scratch import materialize
+from keelworks.scratch import materialize
 from keelworks.streaming.runner import MicroBatch, StreamJob
 
 _SAMPLE = {"ts": "timestamp_ntz", "value": "double"}
@@ -242,7 +242,8 @@ class BacklogEpisodes(StreamJob):
         carried = self.open_runs.read()
         runs = materialize(_settle(carried, queues.depth_runs(batch.rows.where(~behind)), horizon))
         if batch.is_new_to(self.episodes):
-            self.episodes.replace_keys(carried, queues.backlog_episodes(runs), **batch.stamp)
+            were_open = carried.where("backlogged")
+            self.episodes.replace_keys(were_open, queues.backlog_episodes(runs), **batch.stamp)
         self.open_runs.replace(_still_open(runs, horizon), horizon=horizon.isoformat(), **batch.stamp)
 
     def result(self) -> DataFrame:

@@ -10,12 +10,7 @@ from keelworks.layouts import STATEMENT_STATS, Layout
 from keelworks.operators.keyed import per_key
 from keelworks.operators.percentiles import sliding_percentiles
 from keelworks.operators.series import SCRAPE_INTERVAL
-from keelworks.operators.statements import (
-    LATENCY_PERCENTILES,
-    RECENT,
-    present_statements,
-    slowest_readings,
-)
+from keelworks.operators.statements import LATENCY_PERCENTILES, RECENT, present_statements, slowest_readings
 from keelworks.streaming.runner import MicroBatch, StreamJob
 
 _READING = {"inst_id": "bigint", "sql_id": "string", "elapsed_time": "bigint", "sql_text": "string"}

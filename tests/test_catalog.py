@@ -6,7 +6,12 @@ import pytest
 from keelworks.jobs.schema_export import export_definitions
 from keelworks.layouts import CATALOG_CONSTRAINTS, CATALOG_OBJECTS
 from keelworks.operators import dependencies
-from keelworks.operators.dependencies import deepest_placement, flag_cycles, transitive_dependents, walk_hierarchy
+from keelworks.operators.dependencies import (
+    deepest_placement,
+    flag_cycles,
+    transitive_dependents,
+    walk_hierarchy,
+)
 from keelworks.operators.scripts import schema_script
 from tests.support import frame, rows_of
 

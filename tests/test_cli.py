@@ -24,6 +24,7 @@ def run(spark, tmp_path):
         "query top_segments data",
         "load-shred-verify manifest files store --terminator lf",
         "resume-rebuild store",
+        "diff-fragments one other --whole",
         "load-sales feed store",
         "export-schema objects constraints out --no-drops",
         "export-metrics data samples --at 2024-03-01T00:25",

@@ -137,4 +137,4 @@ def test_exported_metrics_follow_their_definitions_and_are_stored_once(spark, aw
 
 
 def test_there_are_eleven_standard_definitions():
-    assert len(metric_export.DEFAULT_DEFINITIONS) == 11
+    assert len(metric_export.standard_definitions()) == 11

@@ -38,18 +38,18 @@ def test_a_mass_of_equal_rows_is_numbered_by_several_tasks(spark):
 def test_each_row_reserves_as_many_ids_as_it_draws(spark):
     draws = [n % 4 for n in range(200)]
     rows = frame(spark, list(enumerate(draws))[::-1], "n int, draws int")
-    reserved, advanced = assign_sequence(rows, ["n"], IdSequence(last_value=100, step=10), "draws")
+    reserved, advanced = assign_sequence(rows, "n", IdSequence(last_value=100, step=10), F.col("draws"))
     before = list(accumulate(draws, initial=0))
-    assert rows_of(reserved, "n", "id") == [(n, 110 + 10 * before[n]) for n in range(200)]
+    assert rows_of(reserved, "n", "first_id") == [(n, 110 + 10 * before[n]) for n in range(200)]
     assert advanced.last_value == 100 + 10 * sum(draws)
 
 
 def test_a_sequence_reaches_its_maximum_but_never_passes_it(spark):
     nearly_spent = IdSequence(last_value=9_999_999_997)
-    numbered, _ = assign_sequence(spark.range(2), ["id"], nearly_spent, into="key")
-    assert rows_of(numbered) == [(0, 9_999_999_998), (1, 9_999_999_999)]
+    numbered, _ = assign_sequence(spark.range(2), "id", nearly_spent)
+    assert rows_of(numbered, "id", "first_id") == [(0, 9_999_999_998), (1, 9_999_999_999)]
     with pytest.raises(SequenceExhausted):
-        assign_sequence(spark.range(3), ["id"], nearly_spent, into="key")
+        assign_sequence(spark.range(3), "id", nearly_spent)
 
 
 def test_a_shared_sequence_goes_on_from_its_stored_value(spark, tmp_path):

@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from keelworks.layouts import Layout
-from keelworks.sources.scratch import materialize, shared_folder
+from keelworks.scratch import materialize, shared_folder
 from keelworks.sources.stored import StoredTable
 from tests.support import frame, plan_of, rows_of
 
