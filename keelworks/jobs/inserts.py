@@ -1,13 +1,19 @@
 """Inserts into keyed tables: bulk calls, whole DataFrames and literal rows."""
 
-from collections.abc import Sequence
-from typing import Any
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelworks.operators.calls import judge_calls
-from keelworks.operators.constraints import check_primary_key, check_type_bounds, require_none
+from keelworks.operators.constraints import (
+    check_foreign_key,
+    check_not_null,
+    check_primary_key,
+    check_type_bounds,
+    check_unique,
+    require_none,
+)
 from keelworks.operators.literals import literal_rows
 from keelworks.operators.numbering import IdSequence, assign_sequence
 from keelworks.operators.relational import list_elements
@@ -60,15 +66,25 @@ def committed_calls(calls: DataFrame, outcomes: DataFrame) -> DataFrame:
     return calls.join(failed, "batch_id", "left_anti")
 
 
-def append_all_or_nothing(rows: DataFrame, table: StoredTable, **notes: Any) -> None:
-    """Append rows if all fit the layout and have new keys; otherwise raise and change nothing."""
-    rows = materialize(rows)
-    key = table.layout.key
-    unfit = check_type_bounds(rows, table.layout).select(*key, "column_name")
-    require_none(unfit, "Values do not fit their column")
+def append_all_or_nothing(
+    rows: DataFrame, table: StoredTable, parents: Mapping[str, StoredTable] | None = None
+) -> None:
+    """Append rows if they keep every rule of the table's layout; otherwise raise and change nothing.
+
+    ``parents`` maps each foreign-key column to the table whose key it refers to.
+    """
+    layout, rows, stored = table.layout, materialize(rows), table.read()
+    require_none(check_type_bounds(rows, layout), "Values do not fit their column")
     part = table.stage(rows)
-    require_none(check_primary_key(table.read_staged(part), key, table.read()), "Keys are not new")
-    table.publish(part, "append", **notes)
+    new = table.read_staged(part)
+    require_none(check_not_null(new, [*layout.key, *layout.required]), "Required values are missing")
+    require_none(check_primary_key(new, layout.key, stored), "Keys are not new")
+    for key in layout.unique:
+        require_none(check_unique(new.union(stored), key), "Unique keys repeat")
+    for column, parent in (parents or {}).items():
+        [parent_key] = parent.layout.key
+        require_none(check_foreign_key(new, parent.read(), {column: parent_key}), "Parents are missing")
+    table.publish(part, "append")
 
 
 def insert_values(table: StoredTable, rows: Sequence[tuple]) -> list[tuple]:

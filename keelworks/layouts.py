@@ -9,13 +9,16 @@ class Layout:
     """The columns of a table, by name and Spark SQL type, and the rules that go with them.
 
     ``key`` names the columns by which a later write supersedes earlier rows. ``byte_limits``
-    gives the most UTF-8 bytes that a text column may hold. Stored files are split into folders by
-    ``partition_by`` and sorted by ``sort_by``, so that readers can skip most of them.
+    gives the most UTF-8 bytes that a text column may hold, ``required`` the columns that need a
+    value, and ``unique`` further keys. Stored files are split into folders by ``partition_by`` and
+    sorted by ``sort_by``, so that readers can skip most of them.
     """
 
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     byte_limits: Mapping[str, int] = field(default_factory=dict)
+    required: tuple[str, ...] = ()
+    unique: tuple[tuple[str, ...], ...] = ()
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
 

@@ -1,5 +1,6 @@
 """Table rules that Parquet does not enforce. Each check returns the violations as rows."""
 
+import reprlib
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -12,6 +13,8 @@ from keelworks.functions.columns import all_that_apply, first_that_applies
 from keelworks.layouts import Layout
 from keelworks.operators.keyed import per_key
 
+_BRIEF = reprlib.Repr(maxdict=100, maxstring=60)
+
 
 class ConstraintViolation(RuntimeError):
     """Rows break a rule of their table."""
@@ -21,7 +24,7 @@ def require_none(violations: DataFrame, rule: str) -> None:
     """Raise, with a few examples, if a check found anything."""
     examples = violations.take(3)
     if examples:
-        raise ConstraintViolation(f"{rule}: {[row.asDict() for row in examples]}")
+        raise ConstraintViolation(f"{rule}: {_BRIEF.repr([row.asDict() for row in examples])}")
 
 
 def conform_to_schema(rows: DataFrame, layout: Layout) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelworks.functions.clock import duration, floor_micros, to_micros
-from keelworks.operators.series import BLOCK, SERIES
+from keelworks.operators.series import BLOCK, SERIES, SORTABLE_SERIES
 
 
 def single_runs(samples: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def _merge_within(
     runs: DataFrame, state: Sequence[str], max_gap: timedelta | None, origin: str
 ) -> DataFrame:
     """Merge per series and ``scope``. Runs of equal ``origin`` are already known to be separate."""
-    window = Window.partitionBy(*SERIES, "scope").orderBy("first_ts")
+    window = Window.partitionBy(*SORTABLE_SERIES, "scope").orderBy("first_ts")
 
     def previous(name: str) -> Column:
         return F.lag(name).over(window)

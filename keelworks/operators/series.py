@@ -28,6 +28,8 @@ from keelworks.layouts import LABEL_COLUMNS, SERIES_COLUMNS
 
 LABELS = tuple(LABEL_COLUMNS)
 SERIES = tuple(SERIES_COLUMNS)
+# Spark sorts fastest on the first key, so that should be one with many values.
+SORTABLE_SERIES = (*LABELS, "metric")
 
 # How often samples are taken, how long one may be under way, and how long one stays current.
 SCRAPE_INTERVAL = timedelta(seconds=15)
@@ -122,7 +124,7 @@ def latest_sample(where: Column | None = None) -> Column:
 def instant_values(samples: DataFrame, at: datetime, lookback: timedelta = LOOKBACK) -> DataFrame:
     """Each series with its latest sample in ``(at - lookback, at]``."""
     current = usable_rows(Grid.at(at).within_reach(samples, lookback))
-    return current.groupBy(*SERIES).agg(latest_sample()).select(*SERIES, "latest.*")
+    return current.groupBy(*SORTABLE_SERIES).agg(latest_sample()).select(*SERIES, "latest.*")
 
 
 def in_blocks(samples: DataFrame, grid: Grid, span: timedelta) -> DataFrame:
@@ -141,7 +143,7 @@ def in_blocks(samples: DataFrame, grid: Grid, span: timedelta) -> DataFrame:
 
 
 def block_window(order: str = "at") -> WindowSpec:
-    return Window.partitionBy(*SERIES, "block").orderBy(order)
+    return Window.partitionBy(*SORTABLE_SERIES, "block").orderBy(order)
 
 
 def steps_in_block(grid: Grid, before: Column) -> Column:
@@ -185,7 +187,7 @@ def with_previous(samples: DataFrame) -> DataFrame:
         F.max("ts").alias("last_ts"),
         F.max_by("value", "ts").alias("last_value"),
     )
-    across = Window.partitionBy(*SERIES).orderBy("block")
+    across = Window.partitionBy(*SORTABLE_SERIES).orderBy("block")
     carried = [F.lag(name).over(across) for name in ("last_ts", "last_value")]
     return inner.union(ends.select(*SERIES, "first_ts", "first_value", *carried))
 

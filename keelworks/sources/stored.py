@@ -12,6 +12,7 @@ may write a table that it also reads. A table has one writer at a time.
 import json
 import uuid
 from bisect import bisect_left
+from collections.abc import Container
 from functools import reduce
 from typing import Any, Literal, NamedTuple
 
@@ -63,9 +64,9 @@ class StoredTable:
     def notes(self) -> dict[str, Any]:
         return self._latest().notes
 
-    def read(self) -> DataFrame:
+    def read(self, skipped_parts: Container[str] = ()) -> DataFrame:
         """The current rows, unaffected by later writes. A table never written is empty."""
-        parts = self._latest().parts
+        parts = {name: mode for name, mode in self._latest().parts.items() if name not in skipped_parts}
         if not parts:
             return conform_to_schema(self.spark.range(0).limit(0), self.layout)
         rows = self._scan("rows", list(parts))
@@ -107,7 +108,15 @@ class StoredTable:
         self._save_version(self._latest().number + 1, {}, notes)
 
     def compact(self) -> None:
-        """Rewrite the table as one part, so that reading it needs no join."""
+        """Rewrite the table as one part, so that reading it needs no join.
+
+        This refuses to overtake a part that an interrupted job has staged and may yet publish.
+        """
+        number = self._latest().number
+        for part in self._parts_on_disk("rows"):
+            folder = f"{self.path}/rows/part={part}"
+            if _version_of(part) > number and Location(self.spark, f"{folder}/_SUCCESS").exists():
+                raise RuntimeError(f"Run the interrupted job on this table again first; it left {folder}.")
         self.replace(self.read(), **self.notes)
 
     def stage(self, rows: DataFrame) -> str:
@@ -137,15 +146,19 @@ class StoredTable:
         return _version_of(part) > self._latest().number
 
     def unused_folders(self) -> list[str]:
-        """Parts that the current version does not need, for a retention job to remove."""
-        live = {f"part={name}" for name in self._latest().parts}
+        """Parts that were superseded or abandoned, for a retention job to remove."""
+        latest = self._latest()
         return [
-            f"{self.path}/{folder}/{child}"
+            f"{self.path}/{folder}/part={part}"
             for folder in ("rows", "keys")
-            for child in sorted(Location(self.spark, f"{self.path}/{folder}").children())
-            if child not in live
+            for part in self._parts_on_disk(folder)
+            if part not in latest.parts and _version_of(part) <= latest.number
         ]
 
+    def _parts_on_disk(self, folder: str) -> list[str]:
+        children = Location(self.spark, f"{self.path}/{folder}").children()
+        return sorted(name.removeprefix("part=") for name in children if name.startswith("part="))
+
     def _latest(self) -> _Version:
         return _latest_version(self.spark, self.path)
 

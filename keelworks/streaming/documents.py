@@ -54,8 +54,8 @@ class SyncIndex(StreamJob):
             self.documents.replace(documents)
             build_document_index(self.documents.read(), self.index)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("batch_id", "headers")
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        return rows.select("batch_id", "headers")
 
     def apply(self, batch: MicroBatch) -> None:
         if not batch.is_new_to(self.documents):

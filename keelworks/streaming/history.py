@@ -1,0 +1,45 @@
+"""Tables that grow with time, of which a micro-batch needs only a short stretch."""
+
+from typing import Any
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from keelworks.layouts import Layout
+from keelworks.sources.stored import Mode, StoredTable
+
+Slots = tuple[int, int]
+
+
+class History(StoredTable):
+    """A table with an integer time column ``slot``, which notes the first and last slot of each part.
+
+    Reading a stretch opens no other parts, so its cost does not grow with the table. Within a
+    compacted part Spark skips row groups by ``slot``, which it cannot do by a ``timestamp_ntz``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+        super().__init__(spark, path, layout)
+        self.staged_slots: Slots | None = None
+
+    def stage(self, rows: DataFrame) -> str:
+        """Also sets ``staged_slots`` to the range of these rows, or to ``None`` if there are none."""
+        seen = Observation()
+        part = super().stage(rows.observe(seen, F.min("slot").alias("first"), F.max("slot").alias("last")))
+        first, last = seen.get["first"], seen.get["last"]
+        self.staged_slots = None if first is None else (first, last)
+        return part
+
+    def publish(self, part: str, mode: Mode, **notes: Any) -> None:
+        """Publish the part that was staged last."""
+        earlier = {} if mode == "replace" else self.notes.get("slots", {})
+        super().publish(part, mode, **{**notes, "slots": {**earlier, part: self.staged_slots}})
+
+    def between(self, first: int, last: int) -> DataFrame:
+        """The current rows from slot ``first`` through ``last``."""
+        elsewhere = {
+            part
+            for part, slots in self.notes.get("slots", {}).items()
+            if slots is None or slots[1] < first or slots[0] > last
+        }
+        return self.read(skipped_parts=elsewhere).where(F.col("slot").between(first, last))

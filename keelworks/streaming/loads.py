@@ -51,8 +51,8 @@ class InsertRecords(StreamJob):
     def arrival_order(self) -> Column:
         return F.col("batch_id")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.isnotnull("records")).select("batch_id", "records")
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.isnotnull("records")).select("batch_id", "records")
 
     def apply(self, batch: MicroBatch) -> None:
         if batch.is_new_to(self.records):

@@ -54,8 +54,12 @@ class StreamJob(ABC):
         """The integer in whose order rows must arrive, or ``None`` if any order will do."""
         return None
 
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Just the input rows and columns that the job uses."""
+        return rows
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that runs in the streaming plan: filters, projections and state."""
+        """The part of the job that runs in the streaming plan, including any stateful step."""
         return stream
 
     @abstractmethod
@@ -77,7 +81,7 @@ class StreamJob(ABC):
             self.apply(MicroBatch(rows, f"{query_id}/{batch_id}"))
 
         return (
-            self.prepare(stream)
+            self.prepare(self.narrow(stream))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.target}/checkpoint")
             .trigger(**trigger)
@@ -114,7 +118,8 @@ class StreamJob(ABC):
         The rows land in ``<target>/inbox`` in waves of similar size, each written by many tasks.
         After every wave the job resumes from its checkpoint, catches up and stops.
         """
-        inbox, arrival, waiting = f"{self.target}/inbox", as_column(arrival), rows
+        inbox, arrival = f"{self.target}/inbox", as_column(arrival)
+        rows = waiting = self.narrow(rows)
         for bound in quantile_bounds(rows, arrival, waves):
             waiting.where(arrival <= bound).write.mode("append").parquet(inbox)
             waiting = rows.where(arrival > bound)

@@ -29,6 +29,7 @@ from keelworks.operators.series import (
     SCRAPE_INTERVAL,
     SCRAPE_TIMEOUT,
     SERIES,
+    SORTABLE_SERIES,
     Grid,
     classify_values,
     has_finite_value,
@@ -37,14 +38,14 @@ from keelworks.operators.series import (
     usable_rows,
 )
 from keelworks.scratch import materialize
+from keelworks.streaming.history import History
 from keelworks.streaming.runner import MicroBatch, StreamJob
 
 _SAMPLE = {"ts": "timestamp_ntz", "value": "double"}
 _RUN = {"first_ts": "timestamp_ntz", "last_ts": "timestamp_ntz", "samples": "bigint"}
 
 PLAIN_SAMPLES = Layout({**SERIES_COLUMNS, **_SAMPLE})
-# ``slot`` is the start of the scrape interval in microseconds. Spark skips Parquet row groups by
-# the range of an integer column, but not by that of a ``timestamp_ntz`` one.
+# ``slot`` is the start of the scrape interval in microseconds.
 COUNTER_HISTORY = Layout({**PLAIN_SAMPLES.columns, "slot": "bigint"})
 INTERVAL_SAMPLES = Layout({**SERIES_COLUMNS, "slot": "bigint", **_SAMPLE}, key=("slot",))
 CURRENT_VALUES = Layout(
@@ -85,7 +86,7 @@ class StoreSamples(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        self.samples = self.table("samples", INTERVAL_SAMPLES)
+        self.samples = History(spark, f"{target}/samples", INTERVAL_SAMPLES)
         self.late = self.table("late", SAMPLES)
 
     def apply(self, batch: MicroBatch) -> None:
@@ -96,8 +97,10 @@ class StoreSamples(StreamJob):
         late = self.late.stage(observed.where(is_late()))
         if batch.is_new_to(self.late):
             self.late.publish(late, "append", **batch.stamp)
+        if slots.get["first"] is None:
+            return
 
-        revised = self.samples.read().where(F.col("slot").between(slots.get["first"], slots.get["last"]))
+        revised = self.samples.between(**slots.get)
         latest = (
             usable_rows(batch.rows.where(~is_late()))
             .withColumn("slot", _slot())
@@ -127,7 +130,7 @@ class LatestValues(StreamJob):
         self.current = self.table("current", CURRENT_VALUES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        latest = select_series(stream).groupBy(*SERIES).agg(latest_sample(has_finite_value()))
+        latest = select_series(stream).groupBy(*SORTABLE_SERIES).agg(latest_sample(has_finite_value()))
         return classify_values(latest.select(*SERIES, "latest.*"))
 
     def apply(self, batch: MicroBatch) -> None:
@@ -180,7 +183,7 @@ class QueueRates(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        self.counters = self.table("counters", COUNTER_HISTORY)
+        self.counters = History(spark, f"{target}/counters", COUNTER_HISTORY)
         self.rates = self.table("rates", QUEUE_RATES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -190,13 +193,11 @@ class QueueRates(StreamJob):
     def apply(self, batch: MicroBatch) -> None:
         if not batch.is_new_to(self.counters):
             return
-        slots = Observation()
-        bounds = F.min("slot").alias("first"), F.max("slot").alias("last")
-        part = self.counters.stage(batch.rows.observe(slots, *bounds))
-        first, last = slots.get["first"], slots.get["last"]
-        if first is not None and batch.is_new_to(self.rates):
+        part = self.counters.stage(batch.rows)
+        if self.counters.staged_slots and batch.is_new_to(self.rates):
+            first, last = self.counters.staged_slots
             last += micros(SCRAPE_INTERVAL + RATE_SPAN)
-            nearby = self.counters.read().where(F.col("slot").between(first - micros(RATE_SPAN), last))
+            nearby = self.counters.between(first - micros(RATE_SPAN), last)
             touched = Grid(EPOCH + first * MICROSECOND, EPOCH + last * MICROSECOND)
             rates = sum_rates(self.counters.read_staged(part).union(nearby), ["queue_name"], touched)
             self.rates.upsert(rates, **batch.stamp)
@@ -226,8 +227,8 @@ class BacklogEpisodes(StreamJob):
     def arrival_order(self) -> Column:
         return to_micros("received_at")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return select_series(stream.where(~is_late() & has_finite_value()), queues.DEPTH)
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        return select_series(rows.where(~is_late() & has_finite_value()), queues.DEPTH)
 
     def apply(self, batch: MicroBatch) -> None:
         oldest, arrived = batch.rows.agg(F.min("ts"), F.max("received_at")).first()

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelworks.functions.clock import floor_micros, from_micros, micros, to_micros
@@ -11,6 +11,7 @@ from keelworks.operators.keyed import per_key
 from keelworks.operators.percentiles import sliding_percentiles
 from keelworks.operators.series import SCRAPE_INTERVAL
 from keelworks.operators.statements import LATENCY_PERCENTILES, RECENT, present_statements, slowest_readings
+from keelworks.streaming.history import History
 from keelworks.streaming.runner import MicroBatch, StreamJob
 
 _READING = {"inst_id": "bigint", "sql_id": "string", "elapsed_time": "bigint", "sql_text": "string"}
@@ -40,8 +41,8 @@ class TopStatements(StreamJob):
         super().__init__(spark, target)
         self.slowest = self.table("slowest", SLOWEST_READINGS)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*_READING)
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*_READING)
 
     def apply(self, batch: MicroBatch) -> None:
         if batch.is_new_to(self.slowest):
@@ -72,7 +73,7 @@ class LatencyPercentiles(StreamJob):
         if span % step:
             raise ValueError("The span must be a whole number of steps.")
         super().__init__(spark, target)
-        self.readings = self.table("readings", ELAPSED_TIMES)
+        self.readings = History(spark, f"{target}/readings", ELAPSED_TIMES)
         self.windows = self.table("windows", LATENCY_WINDOWS)
         self.step, self.width = step, span // step
 
@@ -85,13 +86,11 @@ class LatencyPercentiles(StreamJob):
     def apply(self, batch: MicroBatch) -> None:
         if not batch.is_new_to(self.readings):
             return
-        slots = Observation()
-        bounds = F.min("slot").alias("first"), F.max("slot").alias("last")
-        part = self.readings.stage(batch.rows.observe(slots, *bounds))
-        first, last = slots.get["first"], slots.get["last"]
-        if first is not None and batch.is_new_to(self.windows):
-            nearby = F.col("slot").between(first - self.width, last + self.width)
-            new, earlier = self.readings.read_staged(part), self.readings.read().where(nearby)
+        part = self.readings.stage(batch.rows)
+        if self.readings.staged_slots and batch.is_new_to(self.windows):
+            first, last = self.readings.staged_slots
+            new = self.readings.read_staged(part)
+            earlier = self.readings.between(first - self.width, last + self.width)
             self.windows.upsert(self._touched_windows(new, earlier), **batch.stamp)
         self.readings.publish(part, "append", **batch.stamp)
 

@@ -5,6 +5,7 @@ import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
+from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from keelworks.layouts import Layout
+from keelworks.layouts import SAMPLES, Layout
 from keelworks.sources.stored import StoredTable
 
 
@@ -36,6 +37,17 @@ def frame(spark: SparkSession, rows: Iterable[Sequence | dict], schema: Layout |
     return spark.createDataFrame(arrow_table(rows, ddl), ddl)
 
 
+def at(seconds: float) -> datetime:
+    """A time relative to one fixed midnight."""
+    return datetime(2024, 3, 1) + timedelta(seconds=seconds)
+
+
+def one_series(spark: SparkSession, readings: Iterable[tuple], metric: str = "enqueued_msgs") -> DataFrame:
+    """Samples from pairs of seconds and value, each received at once."""
+    rows = [(metric, 1, "Q", None, None, at(second), float(value), at(second)) for second, value in readings]
+    return frame(spark, rows, SAMPLES)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in ascending order, nulls first."""
     rows = [tuple(row) for row in (result.select(*columns) if columns else result).collect()]

@@ -70,6 +70,18 @@ def test_one_bad_row_keeps_a_whole_append_out(spark, tmp_path):
     assert rows_of(table.read()) == [(1, "éé", Decimal("99.99"))]
 
 
+def test_an_append_keeps_required_unique_and_foreign_key_rules(spark, tmp_path):
+    columns = {"id": "bigint", "price_id": "bigint", "no": "int"}
+    lines = Layout(columns, key=("id",), required=("no",), unique=(("price_id", "no"),))
+    table, prices = StoredTable(spark, str(tmp_path / "lines"), lines), StoredTable(spark, str(tmp_path), PRICES)
+    prices.replace(frame(spark, [(1,)], PRICES))
+    inserts.append_all_or_nothing(frame(spark, [(1, 1, 1), (2, None, 1)], lines), table, {"price_id": prices})
+    for bad_row, complaint in [((3, 1, None), "Required"), ((3, 1, 1), "Unique"), ((3, 2, 1), "Parents")]:
+        with pytest.raises(ConstraintViolation, match=complaint):
+            inserts.append_all_or_nothing(frame(spark, [bad_row], lines), table, {"price_id": prices})
+    assert table.read().count() == 2
+
+
 def test_type_bounds_name_every_unfit_column(spark):
     rows = frame(spark, [(1, "abcde", 100.0), (2, None, None), (3, "abcd", -99.99)], RAW_PRICES)
     assert rows_of(check_type_bounds(rows, PRICES), "id", "column_name") == [(1, "name"), (1, "price")]

@@ -1,32 +1,21 @@
-from datetime import datetime, timedelta
+from datetime import timedelta
 from random import Random
 
 import pytest
 
 from keelworks.jobs import metric_export
 from keelworks.jobs.rollup import ROLLUP, store_rollup
-from keelworks.layouts import SAMPLES
 from keelworks.operators import series
 from keelworks.operators.counters import counter_rate
 from keelworks.operators.percentiles import exact_percentiles, sliding_percentiles
 from keelworks.operators.queues import status_periods
 from keelworks.operators.series import Grid
 from keelworks.sources.stored import StoredTable
-from tests.support import frame, plan_of, rows_of
+from tests.support import at, frame, one_series, plan_of, rows_of
 
-MIDNIGHT = datetime(2024, 3, 1)
 EVERY_STEP = range(-165, 1, 15)
 
 
-def at(seconds):
-    return MIDNIGHT + timedelta(seconds=seconds)
-
-
-def one_series(spark, readings, metric="enqueued_msgs"):
-    rows = [(metric, 1, "Q", None, None, at(second), float(value), at(second)) for second, value in readings]
-    return frame(spark, rows, SAMPLES)
-
-
 def percentile(values, percent):
     return sorted(values)[-(-percent * len(values) // 100) - 1]
 
@@ -43,7 +32,7 @@ def percentile(values, percent):
     ],
 )
 def test_rate_of_a_counter(spark, readings, rates):
-    found = counter_rate(one_series(spark, readings), Grid.at(MIDNIGHT))
+    found = counter_rate(one_series(spark, readings), Grid.at(at(0)))
     assert [row.rate for row in found.collect()] == pytest.approx(rates)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keelworks.layouts import Layout
 from keelworks.scratch import materialize, shared_folder
 from keelworks.sources.stored import StoredTable
+from keelworks.streaming.history import History
 from tests.support import frame, plan_of, rows_of
 
 ITEMS = Layout({"id": "bigint", "name": "string", "size": "int"}, key=("id",))
@@ -76,6 +77,25 @@ def test_a_part_staged_before_another_write_cannot_be_published(spark, table):
     assert table.read().isEmpty()
 
 
+def test_maintenance_leaves_a_part_that_may_yet_be_published_alone(spark, table):
+    waiting = table.stage(frame(spark, [(8,)], ITEMS))
+    with pytest.raises(RuntimeError, match="interrupted"):
+        table.compact()
+    assert table.unused_folders() == []
+    table.publish(waiting, "append")
+    assert table.read().count() == 4
+
+
+def test_reading_a_stretch_of_history_opens_only_its_parts(spark, tmp_path):
+    history = History(spark, str(tmp_path), Layout({"slot": "bigint"}))
+    for slots in ([1, 2], [], [3, 5], [6]):
+        history.append(frame(spark, [(slot,) for slot in slots], history.layout).repartition(1))
+    assert rows_of(history.between(4, 5)) == [(5,)]
+    assert len(history.between(4, 5).inputFiles()) == 1
+    StoredTable.open(spark, history.path).compact()
+    assert rows_of(history.between(2, 3)) == [(2,), (3,)]
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)

@@ -13,8 +13,15 @@ from keelworks.operators.numbering import quantile_bounds
 from keelworks.plans import documents_sql, loads_sql, queues_sql, search_sql, workload_sql
 from keelworks.sources.inputs import read_input
 from keelworks.streaming import documents, loads, samples, statements
-from tests.support import Interrupted, assert_matches_sql, frame, interrupt_at_publish, rows_of
-from tests.test_monitoring import at, one_series
+from tests.support import (
+    Interrupted,
+    assert_matches_sql,
+    at,
+    frame,
+    interrupt_at_publish,
+    one_series,
+    rows_of,
+)
 
 JOBS = [
     (documents.ShredDocuments, "lob_headers", documents_sql.LITERAL_FRAGMENTS),
