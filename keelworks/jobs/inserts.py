@@ -103,7 +103,7 @@ def insert_values(table: StoredTable, rows: Sequence[tuple]) -> list[tuple]:
         (refused if row_key in taken or None in row_key else accepted).append(row)
         taken.add(row_key)
     if accepted:
-        table.append(literal_rows(table.spark, accepted, table.layout).coalesce(1))
+        table.append(literal_rows(table.spark, accepted, table.layout).hint("rebalance"))
     return refused
 
 

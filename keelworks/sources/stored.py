@@ -68,7 +68,7 @@ class StoredTable:
         """The current rows, unaffected by later writes. A table never written is empty."""
         parts = {name: mode for name, mode in self._latest().parts.items() if name not in skipped_parts}
         if not parts:
-            return conform_to_schema(self.spark.range(0).limit(0), self.layout)
+            return conform_to_schema(self.spark.range(0).where("false"), self.layout)
         rows = self._scan("rows", list(parts))
         revisions = [
             self._scan(folder, names).select(*self.layout.key, "part")

@@ -255,30 +255,33 @@ class ScrapeHealth(StreamJob):
     """Counts, per instance and minute of arrival, the rows ``received``, ``late`` and ``unusable``.
 
     The other jobs leave late and non-finite rows out; this one shows where they come from. The
-    watermark is on the arrival time, and releases the state of a minute soon after it has passed.
+    watermark is on the arrival time, and closes a minute once ``allowed_disorder`` has passed.
     """
 
     input_layout = SAMPLES
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, target: str):
+    def __init__(self, spark: SparkSession, target: str, allowed_disorder: str = "10 minutes"):
         super().__init__(spark, target)
         self.arrivals = self.table("arrivals", ARRIVALS)
+        self.allowed_disorder = allowed_disorder
 
     def arrival_order(self) -> Column:
         return to_micros("received_at")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        # A watermark starts at the epoch and drops what lies before, so count from the year 1.
+        shift = micros(EPOCH - datetime.min)
         return (
-            stream.withColumn("arrived", F.timestamp_micros(self.arrival_order()))
-            .withWatermark("arrived", f"{SCRAPE_TIMEOUT.seconds} seconds")
+            stream.withColumn("arrived", F.timestamp_micros(self.arrival_order() + shift))
+            .withWatermark("arrived", self.allowed_disorder)
             .groupBy("inst_id", F.window("arrived", "1 minute"))
             .agg(
                 F.count("*").alias("received"),
                 F.count_if(is_late()).alias("late"),
                 (F.count("*") - F.count_if(has_finite_value())).alias("unusable"),
             )
-            .withColumn("minute_start", from_micros(F.unix_micros("window.start")))
+            .withColumn("minute_start", from_micros(F.unix_micros("window.start") - shift))
         )
 
     def apply(self, batch: MicroBatch) -> None:

@@ -251,6 +251,5 @@ def _samples(random: Random) -> list[tuple]:
             value = _mostly(random, value + random.choice([0, 0, 0.5, 10]), 0.0, 0.5, 79.0, 80.0, -4.0, 1e7, share=0.08)
             reading = _mostly(random, value, None, float("nan"), float("inf"), float("-inf"), share=0.05)
             delay = _mostly(random, random.uniform(0, 10), 10, 10.000001, 900, -7200)
-            received = max(ts + timedelta(seconds=delay), datetime(1970, 1, 1))
-            rows.append((metric, *labels, ts, reading, received))
+            rows.append((metric, *labels, ts, reading, ts + timedelta(seconds=delay)))
     return [*rows, *rows[:50], ("silent", 11, None, None, None, NOW, None, NOW)]
