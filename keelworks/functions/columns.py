@@ -17,6 +17,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def computed_once(value: Column) -> Column:
+    """The value as a generator of one row, so that later filters test it instead of recomputing it."""
+    return F.explode(F.array(value))
+
+
 def place_in_partition() -> Column:
     """The number of each row within its partition, from 0: the low 33 bits of Spark's row id."""
     return F.monotonically_increasing_id() % 2**33

@@ -74,15 +74,10 @@ def check_byte_limits(rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     return rows.select("*", F.inline(F.array(*sizes))).where("actual_bytes > max_bytes")
 
 
-def overflows(name: str, data_type: str) -> Column:
-    """Whether a column has a value that the type cannot hold, after rounding to its scale."""
-    return F.isnotnull(name) & F.col(name).try_cast(data_type).isNull()
-
-
 def check_type_bounds(rows: DataFrame, layout: Layout) -> DataFrame:
     """Each row once per ``column_name`` whose value does not fit its declared type or size."""
     unfit = {
-        name: overflows(name, data_type)
+        name: F.isnotnull(name) & F.col(name).try_cast(data_type).isNull()
         for name, data_type in layout.columns.items()
         if name in rows.columns
     }

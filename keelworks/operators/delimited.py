@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelworks.functions.columns import computed_once
 from keelworks.functions.text import matches_whole, null_if_empty
 
 
@@ -35,8 +36,7 @@ def parse_records(lines: DataFrame, record_format: RecordFormat) -> DataFrame:
     spaces stay and a doubled quote means one. Any other quote spoils the line, and all its fields
     are null. Empty and missing fields are null too, and surplus fields are ignored.
     """
-    # As the output of a generator the fields are split once, not again in every filter on them.
-    split = lines.select("*", F.explode(F.array(_fields(record_format))).alias("_fields"))
+    split = lines.withColumn("_fields", computed_once(_fields(record_format)))
     wanted = [
         null_if_empty(F.get("_fields", at)).alias(name)
         for at, name in enumerate(record_format.fields)

@@ -25,9 +25,8 @@ class RangePartitions:
         if not bounds or bounds != sorted(set(bounds)):
             raise ValueError("Partition bounds must be given in strictly ascending order.")
 
-    def partition_name(self) -> Column:
-        """The partition of each row; null where its key is null or beyond the last bound."""
-        key = F.col(self.column)
+    def name_of(self, key: Column) -> Column:
+        """The partition that holds a key; null if the key is null or beyond the last bound."""
         return F.coalesce(
             *[F.when(key < moment(bound), name) for name, bound in self.upper_bounds.items()]
         )

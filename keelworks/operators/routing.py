@@ -7,11 +7,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelworks.functions.columns import first_that_applies
+from keelworks.functions.columns import computed_once, first_that_applies
 from keelworks.functions.parsing import DATE_PATTERN, ID_PATTERN, NUMBER_PATTERN, parse_as
 from keelworks.functions.text import matches_whole
 from keelworks.layouts import SALES
-from keelworks.operators.constraints import overflows
 from keelworks.operators.delimited import RecordFormat
 from keelworks.operators.keyed import mark_repeats
 from keelworks.operators.partitions import RangePartitions
@@ -40,7 +39,7 @@ def route_rejects(records: DataFrame, reason: Column) -> DataFrame:
         .when(F.col("reason") == "empty", "discarded")
         .otherwise("bad")
     )
-    return records.withColumn("reason", reason).withColumn("status", status)
+    return records.withColumn("reason", computed_once(reason)).withColumn("status", status)
 
 
 def route_manifest(entries: DataFrame) -> DataFrame:
@@ -70,17 +69,24 @@ def route_sales(records: DataFrame, partitions: RangePartitions = SALES_PARTITIO
     The reason is the first of 'quoting', 'empty', 'number', 'overflow', 'date' and 'no_partition'
     that applies.
     """
-    typed = {name: F.col(name).try_cast(SALES.columns[name]) for name in SALES_NUMBERS}
-    typed["sale_date"] = parse_as("sale_date", DATE_PATTERN, "timestamp_ntz")
+    values = [F.col(name).try_cast(SALES.columns[name]).alias(name) for name in SALES_NUMBERS]
+    date = parse_as("sale_date", DATE_PATTERN, "timestamp_ntz").alias("sale_date")
+    fields = (*SALES_NUMBERS, "sale_date")
+    typed = F.col("typed")
+
+    def was_lost(name: str) -> Column:
+        return F.isnotnull(name) & typed[name].isNull()
+
     faults = {
         "quoting": F.col("badly_quoted"),
-        "empty": F.coalesce(*typed).isNull(),
+        "empty": F.coalesce(*fields).isNull(),
         "number": reduce(or_, [~matches_whole(name, NUMBER_PATTERN) for name in SALES_NUMBERS]),
-        "overflow": reduce(or_, [overflows(name, SALES.columns[name]) for name in SALES_NUMBERS]),
-        "date": F.isnotnull("sale_date") & typed["sale_date"].isNull(),
+        "overflow": reduce(or_, map(was_lost, SALES_NUMBERS)),
+        "date": was_lost("sale_date"),
+        "no_partition": F.isnull("partition_name"),
     }
-    placed = records.withColumns({**typed, "fault": first_that_applies(faults)}).withColumn(
-        "partition_name", partitions.partition_name()
+    placed = records.withColumn("typed", F.struct(*values, date)).withColumn(
+        "partition_name", partitions.name_of(typed["sale_date"])
     )
-    reason = F.coalesce("fault", F.when(F.isnull("partition_name"), "no_partition"))
-    return route_rejects(placed, reason).drop("fault", "badly_quoted")
+    routed = route_rejects(placed, first_that_applies(faults))
+    return routed.withColumns({name: typed[name] for name in fields}).drop("typed", "badly_quoted")

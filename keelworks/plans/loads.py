@@ -14,7 +14,7 @@ from keelworks.operators.delimited import parse_records
 from keelworks.operators.fragments import document_stats
 from keelworks.operators.linked import split_tiers
 from keelworks.operators.relational import list_elements
-from keelworks.operators.routing import SALES_FORMAT, SALES_NUMBERS
+from keelworks.operators.routing import SALES_FORMAT, SALES_NUMBERS, route_sales
 from keelworks.scratch import materialize, new_folder
 from keelworks.sources.inputs import input_path, read_input
 from keelworks.sources.stored import StoredTable
@@ -75,9 +75,8 @@ def read_sales_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_sales_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales lines that cannot be loaded, each with its first fault."""
     lines = read_input(spark, data_dir, "sales_feed", spread=True)
-    _, rejected = sales.sort_out_sales(parse_records(lines, SALES_FORMAT))
     rejects = sales.SalesStore(spark, new_folder(spark, "sales")).rejects
-    rejects.replace(rejected)
+    rejects.replace(route_sales(parse_records(lines, SALES_FORMAT)).where("status <> 'accepted'"))
     return rejects.read()
 
 

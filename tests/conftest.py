@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 
 from keelworks.session import local_session
 from tests.awkward_data import write_tables
+from tests.support import plans_of_large_data
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +17,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={scratch}",
             "spark.sql.session.timeZone": "America/New_York",
         },
     )
@@ -36,15 +37,6 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Plan small inputs like large ones: nothing is broadcast, and no shuffle shrinks to one task."""
-    monkeypatch.setattr("keelworks.operators.keyed.MAX_BROADCAST_ROWS", 0)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with plans_of_large_data(spark):
+        yield

@@ -91,6 +91,23 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def plans_of_large_data(spark: SparkSession) -> Iterator[None]:
+    """Plan small inputs like large ones: nothing is broadcast, and no shuffle shrinks to one task."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        with patch("keelworks.operators.keyed.MAX_BROADCAST_ROWS", 0):
+            yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 class Interrupted(Exception):
     """Stands for the loss of the application."""
 

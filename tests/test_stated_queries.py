@@ -1,21 +1,51 @@
-"""Each query against the SQL that states its result."""
+"""Each query against the SQL that states its result.
+
+Small queries leave most cores idle, so the comparisons of a class run side by side and each test
+waits for its own.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.stated_queries import STATED_QUERIES
-from tests.support import assert_matches_sql, data_dir
+from tests.support import assert_matches_sql, data_dir, plans_of_large_data
+
+SQL_OF = dict(STATED_QUERIES)
+
+each_query = pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
+
+
+def compare_selected_queries(request, spark, folder):
+    """Yield, for the queries that this run selected, a future of the number of matching rows."""
+
+    def compare(query):
+        return assert_matches_sql(query(spark, folder), SQL_OF[query], folder)
+
+    selected = [item.callspec.params["query"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(3)
+    yield {query: pool.submit(compare, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="class")
+def on_sample_data(request, spark):
+    yield from compare_selected_queries(request, spark, data_dir("sf0.01"))
+
 
-each_query = pytest.mark.parametrize(
-    "query, sql", STATED_QUERIES, ids=[query.__name__ for query, _ in STATED_QUERIES]
-)
+@pytest.fixture(scope="class")
+def on_awkward_data(request, spark, awkward_dir):
+    with plans_of_large_data(spark):
+        yield from compare_selected_queries(request, spark, awkward_dir)
 
 
-@each_query
-def test_on_sample_data(spark, query, sql):
-    folder = data_dir("sf0.001")
-    assert_matches_sql(query(spark, folder), sql, folder)
+class TestSampleData:
+    @each_query
+    def test_query_matches_its_sql(self, on_sample_data, query):
+        assert on_sample_data[query].result() > 0
 
 
-@each_query
-def test_on_awkward_data_with_the_plans_of_large_data(spark, as_if_large, awkward_dir, query, sql):
-    assert assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir) > 0
+class TestAwkwardDataWithThePlansOfLargeData:
+    @each_query
+    def test_query_matches_its_sql(self, on_awkward_data, query):
+        assert on_awkward_data[query].result() > 0
