@@ -1,5 +1,6 @@
 """Inserts into keyed tables: bulk calls, whole DataFrames and literal rows."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,8 @@ from keelworks.operators.relational import list_elements
 from keelworks.scratch import materialize
 from keelworks.sources.stored import StoredTable
 
+logger = logging.getLogger(__name__)
+
 # The rows that a new installation starts with.
 SEED_ROWS = (
     ("111", "2221", "3331"),
@@ -107,6 +110,19 @@ def insert_values(table: StoredTable, rows: Sequence[tuple]) -> list[tuple]:
     return refused
 
 
+def seed_table(table: StoredTable, initial: DataFrame, seeds: Sequence[tuple] = SEED_ROWS) -> list[tuple]:
+    """The startup job, harmless at every restart: create the table if it is absent, and add the seeds.
+
+    Returns, and logs, the seed rows that were refused.
+    """
+    if not table.exists():
+        table.replace(initial)
+    refused = insert_values(table, seeds)
+    for row in refused:
+        logger.info("Seed row %s was refused by %s.", row, table.path)
+    return refused
+
+
 def _with_generated_ids(calls: DataFrame, list_column: str, greatest_id: int) -> DataFrame:
     """The elements of these calls, with ids reserved per call so that no payload gets sorted."""
 

@@ -71,7 +71,7 @@ def judge_calls(
         )
     )
     claims = checked.where(F.isnull("fault")).select("batch_id", F.explode("ids").alias("id"))
-    blocked = claims.join(stored_ids.select("id"), "id", "left_semi").select("batch_id").distinct()
+    blocked = claims.join(stored_ids.select("id"), "id").select("batch_id").distinct()
     refused = blocked.union(outrun_calls(claims.join(blocked, "batch_id", "left_anti")))
     outcome = F.coalesce("fault", "conflict", F.lit("committed")).alias("outcome")
     conflicts = refused.withColumn("conflict", F.lit("stored_key"))

@@ -29,6 +29,15 @@ def per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFra
     return reduced.select("_key.*", *reduced.columns[1:])
 
 
+def matching(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose key occurs in a batch.
+
+    An outer or anti join from the batch could broadcast only the table, and so would shuffle all of
+    it. Here Spark can broadcast the batch's keys when they are few, and the table is only scanned.
+    """
+    return table.join(batch.select(key).distinct(), key, "left_semi")
+
+
 def mark_repeats(rows: DataFrame, key: Column, arrival: str, into: str) -> DataFrame:
     """Add a boolean column: does a row that arrived earlier have the same non-null key?
 

@@ -57,8 +57,9 @@ class StoredTable:
     def exists(self) -> bool:
         return self._latest().number > 0
 
-    def part_count(self) -> int:
-        return len(self._latest().parts)
+    @property
+    def parts(self) -> list[str]:
+        return list(self._latest().parts)
 
     @property
     def notes(self) -> dict[str, Any]:

@@ -8,6 +8,7 @@ from keelworks.jobs.indexes import build_document_index, refresh_document_index
 from keelworks.layouts import DOCUMENT_INDEX, DOCUMENTS, INSERT_CALLS, INSERTED_DOCUMENTS
 from keelworks.operators.calls import latest_changes
 from keelworks.operators.fragments import LITERAL, Strategy
+from keelworks.operators.keyed import matching
 from keelworks.streaming.runner import MicroBatch, StreamJob
 
 
@@ -60,10 +61,11 @@ class SyncIndex(StreamJob):
     def apply(self, batch: MicroBatch) -> None:
         if not batch.is_new_to(self.documents):
             return
-        written_by = self.documents.read().select("id", F.col("batch_id").alias("written_by"))
+        submitted = batch.rows.select(F.explode("headers.id").alias("id"))
+        stored = matching(self.documents.read().where(F.isnotnull("batch_id")), submitted, "id")
         newer = (
             latest_changes(batch.rows)
-            .join(written_by.where(F.isnotnull("written_by")), "id", "left")
+            .join(stored.selectExpr("id", "batch_id AS written_by"), "id", "left")
             .where("written_by IS NULL OR written_by < batch_id")
         )
         # The documents are published last, so that a second attempt finds the same changes.

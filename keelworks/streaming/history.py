@@ -32,8 +32,9 @@ class History(StoredTable):
 
     def publish(self, part: str, mode: Mode, **notes: Any) -> None:
         """Publish the part that was staged last."""
-        earlier = {} if mode == "replace" else self.notes.get("slots", {})
-        super().publish(part, mode, **{**notes, "slots": {**earlier, part: self.staged_slots}})
+        noted = self.notes.get("slots", {})
+        notes["slots"] = {name: noted[name] for name in self.parts if name in noted} | {part: self.staged_slots}
+        super().publish(part, mode, **notes)
 
     def between(self, first: int, last: int) -> DataFrame:
         """The current rows from slot ``first`` through ``last``."""

@@ -8,6 +8,7 @@ from keelworks.jobs.sales import SalesStore, load_summary, sort_out_sales
 from keelworks.layouts import CALL_LOG, INSERT_CALLS, INSERTED_RECORDS, LINES
 from keelworks.operators.calls import judge_calls
 from keelworks.operators.delimited import parse_records
+from keelworks.operators.keyed import matching
 from keelworks.operators.relational import list_elements
 from keelworks.operators.routing import SALES_FORMAT
 from keelworks.scratch import materialize
@@ -56,8 +57,8 @@ class InsertRecords(StreamJob):
 
     def apply(self, batch: MicroBatch) -> None:
         if batch.is_new_to(self.records):
-            unseen = batch.rows.join(self.log.read(), "batch_id", "left_anti")
-            calls = materialize(unseen.dropDuplicates(["batch_id"]))
+            logged = matching(self.log.read(), batch.rows, "batch_id")
+            calls = materialize(batch.rows.join(logged, "batch_id", "left_anti").dropDuplicates(["batch_id"]))
             limits = INSERTED_RECORDS.byte_limits
             outcomes = self.log.stage(judge_calls(calls, "records", limits, self.records.read()))
             committed = committed_calls(calls, self.log.read_staged(outcomes))

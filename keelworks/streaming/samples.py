@@ -136,7 +136,7 @@ class LatestValues(StreamJob):
     def apply(self, batch: MicroBatch) -> None:
         # Never skipped: the state advances only if the rows are read, and upserting twice is harmless.
         self.current.upsert(batch.rows)
-        if self.current.part_count() > _MAX_UPSERTS_BEFORE_COMPACTION:
+        if len(self.current.parts) > _MAX_UPSERTS_BEFORE_COMPACTION:
             self.current.compact()
 
     def result(self) -> DataFrame:

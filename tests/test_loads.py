@@ -100,8 +100,9 @@ def test_seed_rows_are_refused_one_by_one_and_never_added_twice(spark, tmp_path)
     table = StoredTable(spark, str(tmp_path), SEED_TABLE)
     odd_rows = [("113", "kept", None), ("113", "again", None), (None, "keyless", None)]
     assert inserts.insert_values(table, odd_rows) == odd_rows[1:]
-    assert inserts.insert_values(table, inserts.SEED_ROWS) == [("113", "2223", "3333")]
-    assert inserts.insert_values(table, inserts.SEED_ROWS) == list(inserts.SEED_ROWS)
+    unused = frame(spark, [("only for a new table",)], SEED_TABLE)
+    assert inserts.seed_table(table, unused) == [("113", "2223", "3333")]
+    assert inserts.seed_table(table, unused) == list(inserts.SEED_ROWS)
     assert rows_of(table.read()) == [*inserts.SEED_ROWS[:2], odd_rows[0], *inserts.SEED_ROWS[3:]]
 
 

@@ -117,4 +117,4 @@ def test_a_table_of_many_files_is_streamed_in_several_batches(spark, tmp_path, m
     job = samples.LatestValues(spark, str(tmp_path / "job"))
     assert rows_of(job.catch_up(str(tmp_path / "in")), "ts", "value") == [(at(29), 29)]
     assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]"))) == 3
-    assert job.current.part_count() == 1
+    assert len(job.current.parts) == 1
