@@ -22,15 +22,9 @@ from keelworks.sources.stored import StoredTable
 from keelworks.sources.text import CRLF, read_numbered_lines
 from keelworks.streaming.documents import ShredDocuments, SyncIndex
 from keelworks.streaming.loads import InsertRecords, LoadSales
+from keelworks.streaming.queues import BacklogEpisodes, QueueOverview, QueueRates
 from keelworks.streaming.runner import UNTIL_CAUGHT_UP
-from keelworks.streaming.samples import (
-    BacklogEpisodes,
-    LatestValues,
-    QueueOverview,
-    QueueRates,
-    ScrapeHealth,
-    StoreSamples,
-)
+from keelworks.streaming.samples import LatestValues, ScrapeHealth, StoreSamples
 from keelworks.streaming.statements import LatencyPercentiles, TopStatements
 
 TERMINATORS = {"crlf": CRLF, "lf": "\n"}

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelworks.layouts import ROUTED_LINES, SALES
+from keelworks.operators.relational import stack
 from keelworks.operators.routing import SALES_FORMAT, SALES_PARTITIONS, route_sales
 from keelworks.scratch import materialize
 from keelworks.sources.stored import StoredTable
@@ -45,7 +46,7 @@ def sales_per_product(store: SalesStore, start: datetime, end: datetime) -> Data
 def load_summary(store: SalesStore) -> DataFrame:
     """Totals per ``destination``, which is a partition or 'rejected'. Every line counts once."""
     rejected = store.rejects.read().select(F.lit("rejected").alias("partition_name"))
-    lines = store.sales.read().unionByName(rejected, allowMissingColumns=True)
+    lines = stack([store.sales.read(), rejected])
     return lines.groupBy(F.col("partition_name").alias("destination")).agg(*_totals("line_count"))
 
 

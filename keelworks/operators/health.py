@@ -1,12 +1,12 @@
 """One line per instance from all four kinds of monitoring data."""
 
 from datetime import datetime
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelworks.operators.queues import DEPTH
+from keelworks.operators.relational import stack
 from keelworks.operators.series import instant_values, select_series
 from keelworks.operators.statements import latency_percentiles
 from keelworks.operators.system import select_metric_ids
@@ -27,8 +27,7 @@ def health_report(
         readings.select("inst_id"),
         samples.select("inst_id"),
     ]
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), measures)
-    return stacked.groupBy("inst_id").agg(
+    return stack(measures).groupBy("inst_id").agg(
         F.max("p95_time_usecs").alias("p95_time_usecs"),
         F.sum("bytes").alias("total_bytes"),
         F.min("cache_ratio").alias("lowest_cache_ratio"),

@@ -2,15 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelworks.functions.status import RED_THRESHOLD
 from keelworks.layouts import Layout
-from keelworks.operators.constraints import conform_to_schema
 from keelworks.operators.counters import counter_rate
+from keelworks.operators.relational import stack
 from keelworks.operators.runs import merge_runs, single_runs
 from keelworks.operators.series import (
     LABELS,
@@ -60,9 +59,6 @@ OVERVIEW = Layout(
         "drain_ratio": "double",
     }
 )
-_SELECTOR_OPTIONS = Layout(
-    {"selector": "string", "inst_id": "bigint", "queue_name": "string", "label_value": "string"}
-)
 
 
 def dashboard_grid(at: datetime, span: timedelta = DASHBOARD_SPAN) -> Grid:
@@ -75,7 +71,7 @@ def queue_overview(samples: DataFrame, at: datetime) -> DataFrame:
     values = instant_values(select_series(samples, QUEUE_METRICS), at)
     rates = counter_rate(select_series(samples, COUNTERS), Grid.at(at))
     return (
-        values.unionByName(rates, allowMissingColumns=True)
+        stack([values, rates])
         .groupBy("queue_name")
         .agg(*_sum_per_metric("value", VALUE_NAMES), *_sum_per_metric("rate", RATE_NAMES))
         .withColumn("drain_ratio", _drain_ratio())
@@ -102,7 +98,7 @@ def subscriber_panels(samples: DataFrame, grid: Grid) -> DataFrame:
     values = range_values(select_series(samples, metrics), grid)
     rates = counter_rate(select_series(samples, COUNTERS), grid)
     return (
-        values.unionByName(rates, allowMissingColumns=True)
+        stack([values, rates])
         .groupBy(*LABELS, "step_ts")
         .agg(*_sum_per_metric("value", dict(zip(metrics, metrics))), *_sum_per_metric("rate", RATE_NAMES))
     )
@@ -130,11 +126,8 @@ def selector_options(samples: DataFrame) -> DataFrame:
         "asm": label_values(samples, "asm_diskgroup_free", "name"),
         "wait_class": label_values(samples, "wait_class_total_waits", "wait_class"),
     }
-    options = [
-        conform_to_schema(values.withColumn("selector", F.lit(selector)), _SELECTOR_OPTIONS)
-        for selector, values in lookups.items()
-    ]
-    return reduce(DataFrame.union, options)
+    options = stack([values.withColumn("selector", F.lit(name)) for name, values in lookups.items()])
+    return options.select("selector", "inst_id", "queue_name", "label_value")
 
 
 def status_periods(samples: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,11 @@ from keelworks.functions.columns import ColumnOrName
 from keelworks.operators.numbering import number_rows
 
 
+def stack(tables: Sequence[DataFrame]) -> DataFrame:
+    """All rows of these tables, with columns matched by name and null where a table lacks one."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
 def exclude_by_pattern(rows: DataFrame, column: str, patterns: Sequence[str]) -> DataFrame:
     """Drop the rows whose column is null or like any of the SQL patterns."""
     for pattern in patterns:

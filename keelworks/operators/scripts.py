@@ -1,6 +1,8 @@
-"""Whole-schema scripts: the statements of every owner, numbered in the order they must run."""
+"""Whole-schema scripts: the statements of every owner, numbered in the order they must run.
 
-from functools import partial, reduce
+Each section of a script is a DataFrame with just the sort columns that it needs. The sections are
+stacked and numbered in one distributed sort, so a large owner is no single task's work.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from keelworks.operators.dependencies import (
     root_nodes,
 )
 from keelworks.operators.numbering import number_rows
-from keelworks.operators.relational import exclude_by_pattern
+from keelworks.operators.relational import exclude_by_pattern, stack
 from keelworks.scratch import materialize
 
 # What the SQL client expects: the first line, the start of a prompt, and the line that runs a statement.
@@ -29,8 +31,6 @@ OPENING_LINE = "SET TERMOUT ON"
 PROMPT = "PROM > "
 RUN_LINE = "/"
 
-_union_sections = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
-
 
 def schema_script(
     objects: DataFrame, constraints: DataFrame, drops: bool = True, prompts: bool = True
@@ -40,75 +40,22 @@ def schema_script(
     It drops the sequences, drops the tables children first, creates the sequences, and creates the
     tables parents first, each followed by its indexes and comments.
     """
-
-    def entry(*, prompt: Column | None = None, statement: Column) -> Column:
-        announced = [F.concat(F.lit(PROMPT), prompt)] if prompts and prompt is not None else []
-        lines = F.array(*announced, statement, F.when(statement.isNotNull(), RUN_LINE))
-        return F.posexplode(F.array_compact(lines)).alias("at", "line")
-
-    def about(template: str, name: str) -> Column:
-        return F.format_string(template, name)
-
-    def section(rows: DataFrame, phase: int, *columns: Column | str) -> DataFrame:
-        return rows.select("owner", F.lit(phase).alias("phase"), *columns)
-
-    roots, edges = root_nodes(objects, constraints), reference_edges(constraints)
-    tables = materialize(deepest_placement(roots, edges))
+    placed = deepest_placement(root_nodes(objects, constraints), reference_edges(constraints))
+    tables = materialize(placed.select(*TABLE_KEY, F.struct(*CREATION_ORDER).alias("parents_first")))
     sequences = user_sequences(objects)
-    by_name = F.col("sequence_name").alias("name")
-    placement = F.struct(*CREATION_ORDER)
-    drop_sequence = about("DROP SEQUENCE %s", "sequence_name")
+    phases = [_drop_sequences(sequences), _drop_tables(tables)] if drops else []
+    phases += [_create_sequences(sequences), _create_tables(tables, objects, constraints)]
+    entries = stack([rows.withColumn("phase", F.lit(phase)) for phase, rows in enumerate(phases, start=1)])
 
-    def table_section(rows: DataFrame, kind: int, *columns: Column | str) -> DataFrame:
-        return section(rows, 4, placement.alias("forward"), F.lit(kind).alias("kind"), *columns)
+    prompt = F.concat(F.lit(PROMPT), "prompt") if prompts else F.lit(None)
+    entry_lines = F.array(prompt, "statement", F.when(F.isnotnull("statement"), RUN_LINE))
+    body = entries.select("*", F.posexplode(entry_lines).alias("at", "line")).drop("prompt", "statement")
+    opening = objects.select("owner").distinct().withColumns({"phase": F.lit(0), "line": F.lit(OPENING_LINE)})
+    lines = materialize(stack([opening, body.where(F.isnotnull("line"))]))
 
-    sections = [
-        section(objects.select("owner").distinct(), 0, F.lit(OPENING_LINE).alias("line")),
-        section(
-            sequences.where(F.lit(drops)),
-            1,
-            by_name,
-            entry(prompt=drop_sequence, statement=drop_sequence),
-        ),
-        section(
-            tables.where(F.lit(drops)),
-            2,
-            placement.alias("backward"),
-            entry(
-                prompt=about("DROP TABLE %s", "table_name"),
-                statement=about("DROP TABLE %s CASCADE CONSTRAINTS", "table_name"),
-            ),
-        ),
-        section(
-            sequences,
-            3,
-            by_name,
-            entry(
-                prompt=about("CREATE SEQUENCE %s", "sequence_name"),
-                statement=reset_sequence_start(clean_text("ddl")),
-            ),
-        ),
-        table_section(
-            tables.join(render_ddl(objects, constraints), TABLE_KEY, "left"),
-            0,
-            entry(prompt=about("CREATE TABLE %s", "table_name"), statement=F.col("definition")),
-        ),
-        table_section(
-            tables.join(standalone_indexes(objects, constraints), TABLE_KEY),
-            1,
-            F.col("index_name").alias("name"),
-            entry(statement=clean_text("ddl")),
-        ),
-        table_section(
-            tables.join(comment_statements(objects), TABLE_KEY),
-            2,
-            "ordinal",
-            entry(statement=F.col("statement")),
-        ),
-    ]
-    order = ["phase", F.desc("backward"), "forward", "kind", "name", "ordinal", "at"]
-    numbered = number_rows(materialize(_union_sections(sections)), order, ["owner"], "line_no")
-    return numbered.select("owner", "line_no", "line")
+    children_first = [F.desc("dropped_table")] if drops else []
+    order = ["phase", "sequence_name", *children_first, "parents_first", "kind", "index_name", "ordinal", "at"]
+    return number_rows(lines, order, ["owner"], "line_no").select("owner", "line_no", "line")
 
 
 def object_definitions(objects: DataFrame, constraints: DataFrame) -> DataFrame:
@@ -126,15 +73,49 @@ def object_definitions(objects: DataFrame, constraints: DataFrame) -> DataFrame:
             *keys,
         )
 
-    tables, indexes = (
-        exclude_by_pattern(rows, "table_name", GENERATED_TABLES)
-        for rows in (render_ddl(objects, constraints), standalone_indexes(objects, constraints))
-    )
+    tables = exclude_by_pattern(render_ddl(objects, constraints), "table_name", GENERATED_TABLES)
+    indexes = exclude_by_pattern(standalone_indexes(objects, constraints), "table_name", GENERATED_TABLES)
     sections = [
         section(user_sequences(objects), "SEQUENCE", "sequence_name", reset_sequence_start("ddl")),
         section(tables, "TABLE", "table_name", F.col("definition"), "table_name"),
         section(indexes, "INDEX", "index_name", F.col("ddl"), "table_name"),
     ]
     order = [F.asc_nulls_first("table_name"), F.col("object_type") == "INDEX", "object_name"]
-    numbered = number_rows(materialize(_union_sections(sections)), order, ["owner"])
+    numbered = number_rows(materialize(stack(sections)), order, ["owner"])
     return numbered.select("owner", "ordinal", "object_type", "object_name", "statement")
+
+
+def _drop_sequences(sequences: DataFrame) -> DataFrame:
+    drop = F.format_string("DROP SEQUENCE %s", "sequence_name")
+    return sequences.select("owner", "sequence_name", drop.alias("prompt"), drop.alias("statement"))
+
+
+def _drop_tables(tables: DataFrame) -> DataFrame:
+    return tables.select(
+        "owner",
+        F.col("parents_first").alias("dropped_table"),
+        F.format_string("DROP TABLE %s", "table_name").alias("prompt"),
+        F.format_string("DROP TABLE %s CASCADE CONSTRAINTS", "table_name").alias("statement"),
+    )
+
+
+def _create_sequences(sequences: DataFrame) -> DataFrame:
+    return sequences.select(
+        "owner",
+        "sequence_name",
+        F.format_string("CREATE SEQUENCE %s", "sequence_name").alias("prompt"),
+        reset_sequence_start(clean_text("ddl")).alias("statement"),
+    )
+
+
+def _create_tables(tables: DataFrame, objects: DataFrame, constraints: DataFrame) -> DataFrame:
+    """Each table's prompt and then whichever it has of a definition, indexes and comments."""
+    prompt = F.format_string("CREATE TABLE %s", "table_name")
+    kinds = [
+        render_ddl(objects, constraints).withColumnRenamed("definition", "statement"),
+        standalone_indexes(objects, constraints).withColumn("statement", clean_text("ddl")).drop("ddl"),
+        comment_statements(objects),
+    ]
+    statements = stack([rows.withColumn("kind", F.lit(kind)) for kind, rows in enumerate(kinds, start=1)])
+    prompts = tables.withColumns({"kind": F.lit(0), "prompt": prompt})
+    return stack([prompts, tables.join(statements, TABLE_KEY)]).drop("table_name")

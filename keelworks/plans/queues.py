@@ -10,8 +10,9 @@ from keelworks.plans.workload import READING_TIME
 from keelworks.scratch import new_folder
 from keelworks.sources.inputs import input_path, read_input
 from keelworks.sources.stored import StoredTable
-from keelworks.streaming import samples as streams
+from keelworks.streaming.queues import BacklogEpisodes, QueueOverview, QueueRates
 from keelworks.streaming.runner import StreamJob
+from keelworks.streaming.samples import LatestValues, ScrapeHealth, StoreSamples
 
 
 def queue_overview(spark: SparkSession, data_dir: str, at: datetime = READING_TIME) -> DataFrame:
@@ -110,32 +111,32 @@ def approx_series_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_store_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sample per series and scrape interval, stored as the samples arrive."""
-    return _streamed(spark, data_dir, streams.StoreSamples)
+    return _streamed(spark, data_dir, StoreSamples)
 
 
 def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current value and status of each series after all samples have arrived."""
-    return _streamed(spark, data_dir, streams.LatestValues)
+    return _streamed(spark, data_dir, LatestValues)
 
 
 def stream_queue_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-queue table as of the newest sample that arrived in time."""
-    return _streamed(spark, data_dir, streams.QueueOverview)
+    return _streamed(spark, data_dir, QueueOverview)
 
 
 def stream_queue_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rates of each queue through time, stored as the samples arrive."""
-    return _streamed(spark, data_dir, streams.QueueRates)
+    return _streamed(spark, data_dir, QueueRates)
 
 
 def stream_backlog_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The episodes of high queue depth, tracked as the samples arrive."""
-    return _streamed(spark, data_dir, streams.BacklogEpisodes)
+    return _streamed(spark, data_dir, BacklogEpisodes)
 
 
 def stream_scrape_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many samples each instance delivered per minute, and how many were late or unusable."""
-    return _streamed(spark, data_dir, streams.ScrapeHealth)
+    return _streamed(spark, data_dir, ScrapeHealth)
 
 
 def _samples(spark: SparkSession, data_dir: str, *metrics: str) -> DataFrame:

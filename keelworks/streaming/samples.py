@@ -9,54 +9,28 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from keelworks.functions.clock import (
-    EPOCH,
-    MICROSECOND,
-    duration,
-    floor_micros,
-    from_micros,
-    micros,
-    moment,
-    to_micros,
-)
-from keelworks.layouts import LABEL_COLUMNS, SAMPLES, SERIES_COLUMNS, Layout
-from keelworks.operators import queues
-from keelworks.operators.counters import RATE_SPAN, sum_rates
-from keelworks.operators.runs import merge_runs
+from keelworks.functions.clock import EPOCH, duration, floor_micros, from_micros, micros, to_micros
+from keelworks.layouts import SAMPLES, SERIES_COLUMNS, Layout
 from keelworks.operators.series import (
-    LABELS,
-    LOOKBACK,
     SCRAPE_INTERVAL,
     SCRAPE_TIMEOUT,
     SERIES,
     SORTABLE_SERIES,
-    Grid,
     classify_values,
     has_finite_value,
     latest_sample,
     select_series,
     usable_rows,
 )
-from keelworks.scratch import materialize
 from keelworks.streaming.history import History
 from keelworks.streaming.runner import MicroBatch, StreamJob
 
 _SAMPLE = {"ts": "timestamp_ntz", "value": "double"}
-_RUN = {"first_ts": "timestamp_ntz", "last_ts": "timestamp_ntz", "samples": "bigint"}
 
-PLAIN_SAMPLES = Layout({**SERIES_COLUMNS, **_SAMPLE})
-# ``slot`` is the start of the scrape interval in microseconds.
-COUNTER_HISTORY = Layout({**PLAIN_SAMPLES.columns, "slot": "bigint"})
 INTERVAL_SAMPLES = Layout({**SERIES_COLUMNS, "slot": "bigint", **_SAMPLE}, key=("slot",))
 CURRENT_VALUES = Layout(
     {**SERIES_COLUMNS, **_SAMPLE, "status": "string", "color": "string"}, key=SERIES
 )
-QUEUE_RATES = Layout(
-    {"metric": "string", "queue_name": "string", "step_ts": "timestamp_ntz", "rate": "double"},
-    key=("step_ts",),
-)
-EPISODES = Layout({**LABEL_COLUMNS, **_RUN, "peak_depth": "double"}, key=(*LABELS, "first_ts"))
-OPEN_RUNS = Layout({**SERIES_COLUMNS, **_RUN, "peak": "double", "backlogged": "boolean"})
 ARRIVALS = Layout(
     {
         "inst_id": "bigint",
@@ -75,6 +49,11 @@ def is_late() -> Column:
     return F.col("received_at") > F.col("ts") + duration(SCRAPE_TIMEOUT)
 
 
+def scrape_slot() -> Column:
+    """The start of a sample's scrape interval, in microseconds."""
+    return floor_micros(to_micros("ts"), SCRAPE_INTERVAL)
+
+
 class StoreSamples(StreamJob):
     """Stores the latest sample of each series and scrape interval, and the late rows apart.
 
@@ -92,7 +71,7 @@ class StoreSamples(StreamJob):
     def apply(self, batch: MicroBatch) -> None:
         if not batch.is_new_to(self.samples):
             return
-        slot, slots = F.when(~is_late(), _slot()), Observation()
+        slot, slots = F.when(~is_late(), scrape_slot()), Observation()
         observed = batch.rows.observe(slots, F.min(slot).alias("first"), F.max(slot).alias("last"))
         late = self.late.stage(observed.where(is_late()))
         if batch.is_new_to(self.late):
@@ -103,7 +82,7 @@ class StoreSamples(StreamJob):
         revised = self.samples.between(**slots.get)
         latest = (
             usable_rows(batch.rows.where(~is_late()))
-            .withColumn("slot", _slot())
+            .withColumn("slot", scrape_slot())
             .unionByName(revised)
             .groupBy("slot", *SERIES)
             .agg(latest_sample())
@@ -143,114 +122,6 @@ class LatestValues(StreamJob):
         return self.current.read()
 
 
-class QueueOverview(StreamJob):
-    """Keeps the per-queue table as of the newest sample. Its state is the last five minutes."""
-
-    input_layout = SAMPLES
-
-    def __init__(self, spark: SparkSession, target: str):
-        super().__init__(spark, target)
-        self.recent = self.table("recent", PLAIN_SAMPLES)
-        self.overview = self.table("overview", queues.OVERVIEW)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return usable_rows(stream.where(~is_late()))
-
-    def apply(self, batch: MicroBatch) -> None:
-        if batch.is_new_to(self.recent):
-            newest = batch.rows.agg(F.max("ts")).first()[0]
-            if newest is None:
-                return
-            now = max(newest, _noted_time(self.recent.notes, "now"))
-            known = select_series(batch.rows, queues.QUEUE_METRICS).union(self.recent.read())
-            current = Grid.at(now).within_reach(known, LOOKBACK)
-            self.recent.replace(current.hint("rebalance"), now=now.isoformat(), **batch.stamp)
-        now = _noted_time(self.recent.notes, "now")
-        self.overview.replace(queues.queue_overview(self.recent.read(), now), now=now.isoformat())
-
-    def result(self) -> DataFrame:
-        return self.overview.read()
-
-
-class QueueRates(StreamJob):
-    """Keeps the enqueue and dequeue rate of every queue at every step, open windows included.
-
-    Counter samples are appended to a table of their own. Each micro-batch recomputes the steps
-    that its samples bear on, from the few minutes of that table around them.
-    """
-
-    input_layout = SAMPLES
-
-    def __init__(self, spark: SparkSession, target: str):
-        super().__init__(spark, target)
-        self.counters = History(spark, f"{target}/counters", COUNTER_HISTORY)
-        self.rates = self.table("rates", QUEUE_RATES)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        counters = select_series(stream.where(~is_late()), queues.COUNTERS)
-        return usable_rows(counters).withColumn("slot", _slot())
-
-    def apply(self, batch: MicroBatch) -> None:
-        if not batch.is_new_to(self.counters):
-            return
-        part = self.counters.stage(batch.rows)
-        if self.counters.staged_slots and batch.is_new_to(self.rates):
-            first, last = self.counters.staged_slots
-            last += micros(SCRAPE_INTERVAL + RATE_SPAN)
-            nearby = self.counters.between(first - micros(RATE_SPAN), last)
-            touched = Grid(EPOCH + first * MICROSECOND, EPOCH + last * MICROSECOND)
-            rates = sum_rates(self.counters.read_staged(part).union(nearby), ["queue_name"], touched)
-            self.rates.upsert(rates, **batch.stamp)
-        self.counters.publish(part, "append", **batch.stamp)
-
-    def result(self) -> DataFrame:
-        return self.rates.read()
-
-
-class BacklogEpisodes(StreamJob):
-    """Keeps the open and closed episodes in which a subscriber's depth stays in the red.
-
-    Rows arrive in order of ``received_at``, so no sample can still come for a time more than the
-    scrape timeout before the newest arrival: the *horizon*. The state is, per series, the samples
-    since the horizon and the one run that reaches up to it. A row that does turn up behind the
-    horizon, from a source that broke the order, is kept in the table ``out_of_order``.
-    """
-
-    input_layout = SAMPLES
-
-    def __init__(self, spark: SparkSession, target: str):
-        super().__init__(spark, target)
-        self.episodes = self.table("episodes", EPISODES)
-        self.open_runs = self.table("open_runs", OPEN_RUNS)
-        self.out_of_order = self.table("out_of_order", SAMPLES)
-
-    def arrival_order(self) -> Column:
-        return to_micros("received_at")
-
-    def narrow(self, rows: DataFrame) -> DataFrame:
-        return select_series(rows.where(~is_late() & has_finite_value()), queues.DEPTH)
-
-    def apply(self, batch: MicroBatch) -> None:
-        oldest, arrived = batch.rows.agg(F.min("ts"), F.max("received_at")).first()
-        if arrived is None or not batch.is_new_to(self.open_runs):
-            return
-        passed = _noted_time(self.open_runs.notes, "horizon")
-        horizon = max(passed, arrived - SCRAPE_TIMEOUT)
-        behind = F.col("ts") < moment(passed)
-        if oldest < passed and batch.is_new_to(self.out_of_order):
-            self.out_of_order.append(batch.rows.where(behind), **batch.stamp)
-
-        carried = self.open_runs.read()
-        runs = materialize(_settle(carried, queues.depth_runs(batch.rows.where(~behind)), horizon))
-        if batch.is_new_to(self.episodes):
-            were_open = carried.where("backlogged")
-            self.episodes.replace_keys(were_open, queues.backlog_episodes(runs), **batch.stamp)
-        self.open_runs.replace(_still_open(runs, horizon), horizon=horizon.isoformat(), **batch.stamp)
-
-    def result(self) -> DataFrame:
-        return self.episodes.read()
-
-
 class ScrapeHealth(StreamJob):
     """Counts, per instance and minute of arrival, the rows ``received``, ``late`` and ``unusable``.
 
@@ -289,32 +160,3 @@ class ScrapeHealth(StreamJob):
 
     def result(self) -> DataFrame:
         return self.arrivals.read()
-
-
-def _settle(carried: DataFrame, new: DataFrame, horizon: datetime) -> DataFrame:
-    """Merge the runs before the horizon. Later samples stay single, as others may come between."""
-    greatest = [F.max(name).alias(name) for name in ("last_ts", "samples", "peak", "backlogged")]
-    runs = new.unionByName(carried).groupBy(*SERIES, "first_ts").agg(*greatest)
-    unsettled_at = F.when(F.col("first_ts") >= moment(horizon), F.col("first_ts"))
-    marked = runs.withColumn("unsettled_at", unsettled_at)
-    return merge_runs(marked, ["backlogged", "unsettled_at"], LOOKBACK).select(*OPEN_RUNS.columns)
-
-
-def _still_open(runs: DataFrame, horizon: datetime) -> DataFrame:
-    """The unsettled samples, and each series' last settled run unless it has gone stale."""
-    unsettled = F.col("first_ts") >= moment(horizon)
-    run = F.struct(*[name for name in OPEN_RUNS.columns if name not in SERIES])
-    last_settled = (
-        runs.where(~unsettled & (F.col("last_ts") > moment(horizon - LOOKBACK)))
-        .groupBy(*SERIES)
-        .agg(F.max_by(run, "first_ts").alias("run"))
-    )
-    return runs.where(unsettled).unionByName(last_settled.select(*SERIES, "run.*"))
-
-
-def _slot() -> Column:
-    return floor_micros(to_micros("ts"), SCRAPE_INTERVAL)
-
-
-def _noted_time(notes: dict[str, str], name: str) -> datetime:
-    return datetime.fromisoformat(notes[name]) if name in notes else datetime.min

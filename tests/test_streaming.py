@@ -12,7 +12,7 @@ from keelworks.layouts import INSERT_CALLS
 from keelworks.operators.numbering import quantile_bounds
 from keelworks.plans import documents_sql, loads_sql, queues_sql, search_sql, workload_sql
 from keelworks.sources.inputs import read_input
-from keelworks.streaming import documents, loads, samples, statements
+from keelworks.streaming import documents, loads, queues, samples, statements
 from tests.support import (
     Interrupted,
     assert_matches_sql,
@@ -30,9 +30,9 @@ JOBS = [
     (loads.InsertRecords, "insert_batches", loads_sql.RECORD_CALL_LOG),
     (samples.StoreSamples, "metric_samples", queues_sql.INTERVAL_SAMPLES),
     (samples.LatestValues, "metric_samples", queues_sql.LATEST_VALUES),
-    (samples.QueueOverview, "metric_samples", queues_sql.NEWEST_QUEUE_OVERVIEW),
-    (samples.QueueRates, "metric_samples", queues_sql.ON_TIME_QUEUE_RATES),
-    (samples.BacklogEpisodes, "metric_samples", queues_sql.BACKLOG_EPISODES),
+    (queues.QueueOverview, "metric_samples", queues_sql.NEWEST_QUEUE_OVERVIEW),
+    (queues.QueueRates, "metric_samples", queues_sql.ON_TIME_QUEUE_RATES),
+    (queues.BacklogEpisodes, "metric_samples", queues_sql.BACKLOG_EPISODES),
     (samples.ScrapeHealth, "metric_samples", queues_sql.SCRAPE_HEALTH),
     (statements.TopStatements, "sql_stats", workload_sql.TOP_STATEMENTS),
     (statements.LatencyPercentiles, "sql_stats", workload_sql.SLIDING_LATENCY_PERCENTILES),
@@ -94,7 +94,7 @@ def deliver(job, rows):
 
 
 def test_a_sample_just_in_time_splits_an_open_episode_and_one_out_of_order_is_kept_apart(spark, tmp_path):
-    job = samples.BacklogEpisodes(spark, str(tmp_path))
+    job = queues.BacklogEpisodes(spark, str(tmp_path))
     deliver(job, one_series(spark, [(0, 90), (15, 95), (30, 85)], "remained_msgs"))
     assert rows_of(job.result(), "first_ts", "samples", "peak_depth") == [(at(0), 3, 95)]
     deliver(job, one_series(spark, [(5, 0), (25, 0), (30, 99)], "remained_msgs"))
