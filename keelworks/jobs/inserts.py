@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelworks.operators.calls import judge_calls
+from keelworks.operators.calls import call_outcomes
 from keelworks.operators.constraints import (
     check_foreign_key,
     check_not_null,
@@ -51,7 +51,7 @@ def bulk_insert_structs(
     """
     stored = table.read()
     limits = table.layout.byte_limits
-    outcomes = log.stage(judge_calls(calls, list_column, limits, stored, not generate_ids))
+    outcomes = log.stage(call_outcomes(calls, list_column, limits, stored, not generate_ids))
     committed = committed_calls(calls, log.read_staged(outcomes))
     if generate_ids:
         submitted = calls.select(F.array_max(F.col(list_column)["id"]))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelworks.layouts import QUARANTINED_ROWS, STAGED_ROWS
-from keelworks.operators.linked import TIERS, judge_linked_rows
+from keelworks.operators.linked import TIERS, classify_linked_rows
 from keelworks.operators.numbering import fill_identity
 from keelworks.scratch import materialize
 from keelworks.sources.stored import StoredTable
@@ -28,10 +28,10 @@ class LinkedTables:
 
 def load_linked_tables(staged: DataFrame, tables: LinkedTables) -> None:
     """Replace the tables by the staged rows that pass, generating ids above all supplied ones."""
-    judged = materialize(judge_linked_rows(staged, list(tables.tiers)))
-    loaded = judged.where("status = 'loaded'")
-    keyless = fill_identity(loaded.where(F.isnull("id")), "id", ["row_no"], ["tier"], taken=judged)
+    classified = materialize(classify_linked_rows(staged, list(tables.tiers)))
+    loaded = classified.where("status = 'loaded'")
+    keyless = fill_identity(loaded.where(F.isnull("id")), "id", ["row_no"], ["tier"], taken=classified)
     keyed = loaded.where(F.isnotnull("id")).union(materialize(keyless.drop("is_generated")))
     for tier, table in tables.tiers.items():
         table.replace(keyed.where(F.col("tier") == tier))
-    tables.quarantine.replace(judged.where("status <> 'loaded'"))
+    tables.quarantine.replace(classified.where("status <> 'loaded'"))

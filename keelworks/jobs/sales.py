@@ -23,7 +23,7 @@ class SalesStore:
 
 
 def sort_out_sales(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The accepted rows and the rejected lines among parsed records, judging each only once."""
+    """The accepted rows and the rejected lines among parsed records, checking each only once."""
     rejected = F.col("status") != "accepted"
     routed = materialize(route_sales(records).withColumn("line", F.when(rejected, F.col("line"))))
     return routed.where(~rejected), routed.where(rejected)

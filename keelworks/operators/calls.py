@@ -41,7 +41,7 @@ def batch_boundaries(calls: DataFrame, list_column: str, size: int = CHUNK_SIZE)
     )
 
 
-def judge_calls(
+def call_outcomes(
     calls: DataFrame,
     list_column: str,
     byte_limits: Mapping[str, int],

@@ -31,9 +31,9 @@ def counter_rate(
     """
     at, step = F.col("at"), F.col("step")
     window_start = step - micros(span)
-    is_first = ~(F.col("previous_at") > window_start).eqNullSafe(True)
-    is_peak = ~(F.col("rises_on_at") <= step).eqNullSafe(True)
-    rose_from_zero = (F.col("reset_after") > window_start).eqNullSafe(True)
+    is_first = F.isnull("previous_at") | (F.col("previous_at") <= window_start)
+    is_peak = F.isnull("rises_on_at") | (F.col("rises_on_at") > step)
+    rose_from_zero = F.isnotnull("reset_after") & (F.col("reset_after") > window_start)
 
     def values_of(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("value")).otherwise(0.0))

@@ -1,7 +1,7 @@
 """Admission of rows to a chain of tables in which each refers to the one before."""
 
 from collections.abc import Sequence
-from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,32 +10,42 @@ from keelworks.functions.columns import first_that_applies
 from keelworks.layouts import STAGED_ROWS
 from keelworks.operators.constraints import exceeds_byte_limits
 from keelworks.operators.keyed import mark_repeats, per_key
+from keelworks.operators.relational import stack
 
 TIERS = (1, 2, 3)
 
+_PARENT_KEY = ["tier", "parent_id"]
+
 
 def split_tiers(staged: DataFrame, tiers: Sequence[int] = TIERS) -> list[DataFrame]:
     return [staged.where(F.col("tier") == tier) for tier in tiers]
 
 
-def judge_linked_rows(staged: DataFrame, tiers: Sequence[int] = TIERS) -> DataFrame:
+def classify_linked_rows(staged: DataFrame, tiers: Sequence[int] = TIERS) -> DataFrame:
     """The rows of those tiers with a ``status``: 'too_long', 'no_parent', 'repeated_id' or 'loaded'.
 
     Rejects cascade, because only a loaded row can be a parent. Which of several rows with one id
     is loaded makes no difference to their children, so repeats are settled once, at the end.
     """
-    too_long = exceeds_byte_limits(F.struct(*STAGED_ROWS.byte_limits), STAGED_ROWS.byte_limits)
-    checked = []
-    for rows in split_tiers(staged, tiers):
-        faults = {"too_long": too_long}
-        if checked:
-            loaded = checked[-1].where(F.isnull("fault")).select(F.col("id").alias("parent_id"))
-            parents = per_key(loaded, ["parent_id"]).withColumn("has_parent", F.lit(True))
-            rows = rows.join(parents, "parent_id", "left")
-            faults["no_parent"] = F.isnotnull("parent_id") & F.isnull("has_parent")
-        checked.append(rows.select(*staged.columns, first_that_applies(faults).alias("fault")))
+    parents = [staged.selectExpr("tier", "id AS parent_id").where("false")]
+    for tier, next_tier in pairwise(tiers):
+        loadable = _with_fault(staged.where(F.col("tier") == tier), parents[-1], tiers[0]).where("fault IS NULL")
+        referable = loadable.select(F.lit(next_tier).alias("tier"), F.col("id").alias("parent_id"))
+        parents.append(per_key(referable, _PARENT_KEY))
 
+    checked = _with_fault(staged.where(F.col("tier").isin(*tiers)), stack(parents), tiers[0])
     key = F.when(F.isnull("fault") & F.isnotnull("id"), F.struct("tier", "id"))
-    marked = mark_repeats(reduce(DataFrame.union, checked), key, "row_no", "repeated")
+    marked = mark_repeats(checked, key, "row_no", "repeated")
     status = F.coalesce("fault", F.when(F.col("repeated"), "repeated_id").otherwise("loaded"))
     return marked.select(*staged.columns, status.alias("status"))
+
+
+def _with_fault(rows: DataFrame, parents: DataFrame, first_tier: int) -> DataFrame:
+    """Add the ``fault`` that a row has whatever other rows share its id."""
+    limits = STAGED_ROWS.byte_limits
+    faults = {
+        "too_long": exceeds_byte_limits(F.struct(*limits), limits),
+        "no_parent": (F.col("tier") != first_tier) & F.isnotnull("parent_id") & F.isnull("has_parent"),
+    }
+    joined = rows.join(parents.withColumn("has_parent", F.lit(True)), _PARENT_KEY, "left")
+    return joined.select(*rows.columns, first_that_applies(faults).alias("fault"))

@@ -39,10 +39,11 @@ def exact_percentiles(
     """
     number = F.col(value)
     magnitude = F.floor(F.log2(F.abs(number.cast("double")) + 1) * _BUCKETS_PER_DOUBLING)
-    bucket = F.when(number < 0, -magnitude).otherwise(magnitude)
+    # With no nullable key the join adds no filter, so both its sides share the shuffle below.
+    bucket = F.coalesce(F.when(number < 0, -magnitude), magnitude, F.lit(0))
     bucketed = (
         rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in (*group, value)))
-        .groupBy(*group, F.coalesce(bucket, F.lit(0)).alias("bucket"), number.alias("value"))
+        .groupBy(*group, bucket.alias("bucket"), number.alias("value"))
         .agg(F.sum(F.lit(1) if weight is None else weight).alias("weight"))
     )
     place = [*group, "bucket"]
@@ -64,10 +65,10 @@ def sliding_percentiles(
     width: int,
     max_gathered: int = _MAX_GATHERED_VALUES,
 ) -> DataFrame:
-    """``exact_percentiles`` per key for the ``width`` integer ``slot``s before every ``end``.
+    """``exact_percentiles`` per key and ``end``, over rows with ``end - width <= slot < end``.
 
-    A row lies in ``width`` windows. For keys whose windows are shown to hold ``max_gathered`` values
-    at most, whole slots are copied as arrays, which is far cheaper than copying their rows.
+    A row lies in ``width`` windows. Where a count shows that no window of a key can exceed
+    ``max_gathered`` values, its slots are copied as arrays, which is far cheaper than copying rows.
     """
     rows = rows.where(F.isnotnull(value))
     ends = F.explode(F.sequence(F.col("slot") + 1, F.col("slot") + width)).alias("end")

@@ -14,6 +14,7 @@ from keelworks.operators.runs import merge_runs, single_runs
 from keelworks.operators.series import (
     LABELS,
     LOOKBACK,
+    SERIES,
     WHOLE_HISTORY,
     Grid,
     classify_values,
@@ -27,6 +28,7 @@ from keelworks.operators.series import (
     sum_series,
     usable_rows,
 )
+from keelworks.scratch import materialize
 
 # The scraped metrics, and the dashboard's column names for their values and rates.
 ENQUEUED = "enqueued_msgs"
@@ -35,6 +37,8 @@ DEPTH = "remained_msgs"
 LATENCY = "message_latency_1"
 QUEUE_COUNT = "total_queues"
 SUBSCRIBER_COUNT = "total_subscribers"
+DISK_GROUP_SPACE = "asm_diskgroup_free"
+WAITS = "wait_class_total_waits"
 VALUE_NAMES = {
     DEPTH: "queue_depth",
     LATENCY: "message_latency",
@@ -117,14 +121,19 @@ def drain_ratio(samples: DataFrame, by: Sequence[str], grid: Grid = WHOLE_HISTOR
 
 
 def selector_options(samples: DataFrame) -> DataFrame:
-    """The choices of the dashboard's five selectors, each per choice of those that it follows."""
-    with_queue = samples.where("queue_name <> ''")
+    """The choices of the dashboard's five selectors, each per choice of those that it follows.
+
+    The samples are scanned once, for their distinct series; all five lookups read those.
+    """
+    wanted = select_series(samples, [ENQUEUED, DISK_GROUP_SPACE, WAITS])
+    known = materialize(wanted.select(*SERIES).distinct())
+    with_queue = known.where("queue_name <> ''")
     lookups = {
-        "instance": label_values(samples, ENQUEUED, "inst_id"),
-        "queue": label_values(samples, ENQUEUED, "queue_name", ["inst_id"]),
+        "instance": label_values(known, ENQUEUED, "inst_id"),
+        "queue": label_values(known, ENQUEUED, "queue_name", ["inst_id"]),
         "subscriber": label_values(with_queue, ENQUEUED, "subscriber_name", ["inst_id", "queue_name"]),
-        "asm": label_values(samples, "asm_diskgroup_free", "name"),
-        "wait_class": label_values(samples, "wait_class_total_waits", "wait_class"),
+        "asm": label_values(known, DISK_GROUP_SPACE, "name"),
+        "wait_class": label_values(known, WAITS, "wait_class"),
     }
     options = stack([values.withColumn("selector", F.lit(name)) for name, values in lookups.items()])
     return options.select("selector", "inst_id", "queue_name", "label_value")

@@ -1,4 +1,4 @@
-"""Verdicts on raw lines: 'accepted', 'bad' or 'discarded', with the reason."""
+"""Routing of raw lines: 'accepted', 'bad' or 'discarded', with the reason."""
 
 from datetime import datetime
 from functools import reduce
@@ -43,7 +43,7 @@ def route_rejects(records: DataFrame, reason: Column) -> DataFrame:
 
 
 def route_manifest(entries: DataFrame) -> DataFrame:
-    """Judge manifest records that have a ``line_no`` and the flag ``file_found``; type their id.
+    """Route manifest records that have a ``line_no`` and the flag ``file_found``; type their id.
 
     The reason is the first of 'quoting', 'empty', 'id', 'file' and 'repeated_id' that applies. Of
     otherwise sound lines with equal ids the first is accepted, so a bad line blocks no later one.
@@ -64,7 +64,7 @@ def route_manifest(entries: DataFrame) -> DataFrame:
 
 
 def route_sales(records: DataFrame, partitions: RangePartitions = SALES_PARTITIONS) -> DataFrame:
-    """Judge sales records, type their fields and give them a ``partition_name``. No shuffle.
+    """Route sales records, type their fields and give them a ``partition_name``. No shuffle.
 
     The reason is the first of 'quoting', 'empty', 'number', 'overflow', 'date' and 'no_partition'
     that applies.

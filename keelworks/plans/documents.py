@@ -41,7 +41,7 @@ def load_documents_from_manifest(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def route_manifest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every manifest line with its status and reason, judged by the list of files alone."""
+    """Every manifest line with its status and reason, going by the list of files alone."""
     entries = parse_records(read_input(spark, data_dir, "lob_manifest"), MANIFEST_FORMAT)
     listed = read_input(spark, data_dir, "lob_files").selectExpr("file_name", "true AS file_found")
     routed = StoredTable(spark, new_folder(spark, "manifest"), ROUTED_LINES)

@@ -23,8 +23,8 @@ def _outcomes(list_column: str, own_faults: str, stored_ids: str) -> str:
         SELECT 0::BIGINT, NULL::VARCHAR, coalesce({stored_ids}, [])::BIGINT[]
         UNION ALL
         SELECT calls.turn,
-               coalesce(fault, if(list_has_any(taken, ids), 'stored_key', 'committed')) AS verdict,
-               if(verdict = 'committed', taken || ids, taken)
+               coalesce(fault, if(list_has_any(taken, ids), 'stored_key', 'committed')) AS decided,
+               if(decided = 'committed', taken || ids, taken)
         FROM applied JOIN calls ON calls.turn = applied.turn + 1)
     SELECT batch_id, submitted, outcome FROM applied JOIN calls USING (turn))"""
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keelworks.jobs.inserts import committed_calls
 from keelworks.jobs.sales import SalesStore, load_summary, sort_out_sales
 from keelworks.layouts import CALL_LOG, INSERT_CALLS, INSERTED_RECORDS, LINES
-from keelworks.operators.calls import judge_calls
+from keelworks.operators.calls import call_outcomes
 from keelworks.operators.delimited import parse_records
 from keelworks.operators.keyed import matching
 from keelworks.operators.relational import list_elements
@@ -60,7 +60,7 @@ class InsertRecords(StreamJob):
             logged = matching(self.log.read(), batch.rows, "batch_id")
             calls = materialize(batch.rows.join(logged, "batch_id", "left_anti").dropDuplicates(["batch_id"]))
             limits = INSERTED_RECORDS.byte_limits
-            outcomes = self.log.stage(judge_calls(calls, "records", limits, self.records.read()))
+            outcomes = self.log.stage(call_outcomes(calls, "records", limits, self.records.read()))
             committed = committed_calls(calls, self.log.read_staged(outcomes))
             rows = list_elements(committed, "records", "batch_id")
             self.records.append(rows, outcomes=outcomes, **batch.stamp)

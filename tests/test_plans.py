@@ -4,7 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelworks.operators.constraints import check_foreign_key
+from keelworks.operators.fragments import LITERAL, document_stats, number_fragments
+from keelworks.operators.numbering import IdSequence
 from keelworks.plans import catalog, documents, loads, queues, search, workload
+from keelworks.scratch import materialize
+from keelworks.sources.inputs import read_input
 from tests.support import plan_of
 
 
@@ -48,6 +52,19 @@ def test_key_checks_read_no_payload(spark, awkward_dir, query):
     assert "array<struct<id:bigint>>>" in plan_of(query(spark, awkward_dir))
 
 
+@pytest.mark.parametrize("query", [workload.latency_percentiles, queues.counter_increase_totals], ids=name_of)
+def test_two_passes_over_the_same_rows_share_one_scan_and_shuffle(spark, as_if_large, awkward_dir, query):
+    result = query(spark, awkward_dir)
+    result.collect()
+    assert "ReusedExchange" in plan_of(result)
+
+
+def test_ids_are_joined_back_to_documents_without_sorting_them(spark, as_if_large, awkward_dir):
+    measured = materialize(document_stats(read_input(spark, awkward_dir, "lob_headers")))
+    plan = plan_of(number_fragments(measured, LITERAL, IdSequence())[0])
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_a_lookup_on_a_hot_key_is_split_among_tasks(spark):
     settings = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
