@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keelworks.functions.columns import ColumnOrName, as_column
 from keelworks.layouts import Layout
+from keelworks.locations import Location
 from keelworks.operators.numbering import quantile_bounds
 from keelworks.sources.inputs import scan_table
 from keelworks.sources.stored import StoredTable
@@ -19,6 +20,7 @@ Trigger = Mapping[str, Any]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
 _TRIGGER_BYTES_PER_CORE = 256 * 1024 * 1024
+_CATCH_UP_BATCHES = 4
 
 
 @dataclass(frozen=True)
@@ -101,13 +103,17 @@ class StreamJob(ABC):
     def catch_up(self, path: str) -> DataFrame:
         """Stream all of a Parquet table through the job, and return the result.
 
-        The table's own files are the stream, a few per core at a time. Only for a job that needs
-        its rows in order, which files need not be in, are they first sorted into waves.
+        The table's own files are the stream. They need not be in order, so each micro-batch may
+        revise the results of all earlier ones; taking only a few keeps the total work linear. For
+        a job that depends on the order, the rows are first sorted into waves.
         """
         if (arrival := self.arrival_order()) is not None:
             return self.backfill(scan_table(self.spark, path, self.input_layout), arrival)
         folder, slash, name = path.rstrip("/").rpartition("/")
-        max_bytes = self.spark.sparkContext.defaultParallelism * _TRIGGER_BYTES_PER_CORE
+        max_bytes = max(
+            self.spark.sparkContext.defaultParallelism * _TRIGGER_BYTES_PER_CORE,
+            Location(self.spark, path).size() // _CATCH_UP_BATCHES,
+        )
         # As a glob, the path may name a single file as well as a folder.
         self.watch(f"{folder}{slash}{{{name}}}", max_bytes=max_bytes).awaitTermination()
         return self.result()
