@@ -18,7 +18,8 @@ _LINE_UP_TO_PARAGRAPH = r"(?idm)^(?>.*?<p>)(?=.*?</p>)"
 
 def pattern_paragraphs(text: ColumnOrName) -> Column:
     """The captures of ``<p>(.*?)</p>``, ignoring case, where the dot stops only at a line feed."""
-    stretches = let(F.split(text, "</[pP]>"), _all_but_last)
+    one_closing_tag = F.replace(text, F.lit("</P>"), F.lit("</p>"))
+    stretches = let(F.split(one_closing_tag, "</p>"), _all_but_last)
     last_lines = F.transform(stretches, lambda stretch: F.substring_index(stretch, "\n", -1))
     return _after_first(last_lines, "<p>", "<P>")
 
