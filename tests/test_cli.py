@@ -1,9 +1,11 @@
 import inspect
+import shutil
 
 import pytest
 
 from keelworks import cli
-from keelworks.plans import queues_sql
+from keelworks.plans import queues_sql, workload_sql
+from keelworks.streaming.statements import TopStatements
 from tests.support import assert_matches_sql, rows_of
 
 
@@ -64,3 +66,25 @@ def test_monitoring_commands_take_time_and_labels(run, awkward_dir):
     labels = ["--equals", "inst_id=11", "--matches", "queue_name="]
     chosen = run("select-series", samples, "silent", *labels, output="chosen")
     assert rows_of(chosen, "inst_id", "queue_name") == [(11, "")]
+
+
+def test_two_stores_split_by_different_strategies_are_compared(run, tmp_path):
+    (tmp_path / "a.html").write_text("<p>two\nlines</p>")
+    (tmp_path / "manifest.dat").write_text(",a.html\n")
+    load = (tmp_path / "manifest.dat", tmp_path)
+    report = run("load-shred-verify", *load, tmp_path / "literal", "--terminator", "lf", output="report")
+    assert rows_of(report) == [(1, 16, 1, 0, 0, 1)]
+    run("load-documents", *load, tmp_path / "pattern", "--terminator", "lf")
+    run("rebuild-fragments", tmp_path / "pattern", "--strategy", "ADD2")
+    tables = [tmp_path / store / "fragments" for store in ("literal", "pattern")]
+    assert rows_of(run("diff-fragments", *tables, output="diff")) == [("ADD3", 1, 1, "two\nlines", 9)]
+    with pytest.raises(ValueError, match="No rebuild in portions"):
+        run("resume-rebuild", tmp_path / "pattern")
+
+
+def test_the_stream_command_catches_up_and_stops(spark, run, awkward_dir, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(f"{awkward_dir}/sql_stats.parquet", tmp_path / "inbox")
+    run("stream", "top-statements", tmp_path / "inbox", tmp_path / "job")
+    stored = TopStatements(spark, str(tmp_path / "job")).result()
+    assert_matches_sql(stored, workload_sql.TOP_STATEMENTS, awkward_dir)
