@@ -165,7 +165,7 @@ class StoredTable:
 
     def _save_version(self, number: int, parts: dict[str, Mode], notes: dict[str, Any]) -> None:
         version = _Version(number, vars(self.layout), parts, notes)
-        _version_file(self.spark, self.path, number).create_text(json.dumps(version._asdict(), indent=1))
+        _version_file(self.spark, self.path, number).create(json.dumps(version._asdict(), indent=1).encode())
 
     def _scan(self, folder: str, parts: list[str]) -> DataFrame:
         base = f"{self.path}/{folder}"
