@@ -1,0 +1,70 @@
+"""Connected components of a graph of documents: within a task, and across the cluster."""
+
+from itertools import count
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from keelworks.operators.keyed import as_lookup, per_key
+from keelworks.scratch import materialize, materialize_counted
+
+LINKS = "doc_id long, partner_id long"
+
+_ROUNDS_IN_ID_ORDER = 3
+
+
+def local_components(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``size`` nodes, the smallest node that the links ``left[i]``, ``right[i]`` lead to."""
+    roots = np.arange(size)
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Every ``doc_id`` that a link names, with the smallest id reachable from it as ``component_id``.
+
+    In each round every node merges into its first neighbour, until no link is left. The first rounds
+    go by id, which collapses stars at once. The later ones go by a fresh hash, which shrinks any graph
+    by a constant factor, so the rounds grow with the logarithm of the largest component.
+    """
+    links, merges = materialize(links), []
+    for number in count():
+        leaders, nodes = materialize_counted(_leaders(links, number))
+        merges.append(leaders)
+        links, remaining = materialize_counted(between_classes(links, as_lookup(leaders, nodes)))
+        if not remaining:
+            break
+    classes = merges.pop()
+    for earlier in reversed(merges):
+        classes = renamed(earlier, "component_id", classes)
+    classes = materialize(classes)
+    smallest = per_key(classes, ["component_id"], F.min("doc_id").alias("smallest"))
+    return materialize(classes.join(smallest, "component_id").select("doc_id", F.col("smallest").alias("component_id")))
+
+
+def between_classes(links: DataFrame, classes: DataFrame) -> DataFrame:
+    """The distinct links that remain when each document is replaced by its ``component_id``."""
+    moved = renamed(renamed(links, "doc_id", classes), "partner_id", classes).where("doc_id != partner_id")
+    ends = ["doc_id", "partner_id"]
+    return moved.select(F.greatest(*ends).alias("doc_id"), F.least(*ends).alias("partner_id")).distinct()
+
+
+def renamed(rows: DataFrame, column: str, classes: DataFrame) -> DataFrame:
+    """Replace the ids in a column by their ``component_id``. An id without a class stays."""
+    names = classes.select(F.col("doc_id").alias(column), F.col("component_id").alias("new_id"))
+    return rows.join(names, column, "left").withColumn(column, F.coalesce("new_id", column)).select(*rows.columns)
+
+
+def _leaders(links: DataFrame, round_number: int) -> DataFrame:
+    def rank(end: str) -> Column:
+        draw = F.lit(0) if round_number < _ROUNDS_IN_ID_ORDER else F.xxhash64(F.lit(round_number), end)
+        return F.struct(draw.alias("draw"), F.col(end).alias("id"))
+
+    first = F.least(rank("doc_id"), rank("partner_id")).alias("first")
+    ends = links.select(F.explode(F.array("doc_id", "partner_id")).alias("doc_id"), first)
+    return ends.groupBy("doc_id").agg(F.min("first")["id"].alias("component_id"))

@@ -33,10 +33,10 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     repeated = rows.groupBy(key).count().where("count > 1").select(key)
     if not repeated.count():
         return rows
-    packed = rows.select(key, F.struct(*_columns(rows)).alias("row")).join(repeated, key, "left_semi")
+    packed = rows.select(key, F.struct(*quoted_columns(rows)).alias("row")).join(repeated, key, "left_semi")
     greatest = F.max_by("row", F.struct(F.col("row")[content], F.to_json("row"))).alias("row")
     chosen = packed.groupBy(key).agg(greatest).select("row.*")
-    return chosen.union(rows.join(repeated, key, "left_anti").select(*_columns(rows)))
+    return chosen.union(rows.join(repeated, key, "left_anti").select(*quoted_columns(rows)))
 
 
 def whole_texts(docs: DataFrame) -> DataFrame:
@@ -52,8 +52,9 @@ def whole_texts(docs: DataFrame) -> DataFrame:
 def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Every document whose id is not in ``dropped``, once and with all its columns."""
     ids, count = materialize_counted(dropped.select("doc_id"))
-    return one_row_per_id(docs).join(as_lookup(ids, count), "doc_id", "left_anti").select(*_columns(docs))
+    return one_row_per_id(docs).join(as_lookup(ids, count), "doc_id", "left_anti").select(*quoted_columns(docs))
 
 
-def _columns(rows: DataFrame) -> list[Column]:
+def quoted_columns(rows: DataFrame) -> list[Column]:
+    """All columns, even those with dots or backticks in their names."""
     return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]

@@ -1,13 +1,18 @@
 """Ready-made queries over the corpus tables of a data folder. Each takes ``(spark, data_dir)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelworks.llm.corpus import read_corpus_table, whole_texts
 from keelworks.llm.exact_duplicates import exact_duplicates, lower_ascii
+from keelworks.llm.licenses import scan_licenses
+from keelworks.llm.mixing import mix_documents
+from keelworks.llm.near_duplicates import near_duplicates
 from keelworks.llm.packing import pack_documents
 from keelworks.llm.token_files import TokenFiles
 from keelworks.llm.tokenizing import DocumentEncoder, tokenizer_path, with_checksums
+from keelworks.llm.top_k import quantize, top_inner_products
+from keelworks.llm.toxicity import score_toxicity, train_toxicity
 from keelworks.scratch import new_folder
 
 
@@ -16,7 +21,31 @@ def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     digests = whole_texts(docs).select("doc_id", F.sha2(lower_ascii(F.col("text")), 256).alias("text_sha256"))
     found = exact_duplicates(docs).join(digests, "doc_id")
-    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256", "identity")
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its group of near copies, at a Jaccard similarity of 0.75 on shingles of five words."""
+    return near_duplicates(read_corpus_table(spark, data_dir, "documents"))
+
+
+def classify_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from four fifths of the labels; score every document and locate its offending sentences."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = train_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~_is_held_out()))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted, "offending")
+
+
+def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the licence that it is, the licence notices that it has, and their strictest category."""
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its rate and whether it is drawn, for half the tokens in shares that favour small groups."""
+    return mix_documents(read_corpus_table(spark, data_dir, "documents"))
 
 
 def write_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +62,14 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     packing = pack_documents(read_corpus_table(spark, data_dir, "documents"), encoder)
     placed = packing.place(with_checksums(packing.pieces))
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the greatest inner product, in steps of 1/64."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize(F.col("embedding"), 64).alias("vector"))
+    return top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
