@@ -1,6 +1,8 @@
 """Small metadata operations on whichever file system Spark is configured to reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -50,7 +52,19 @@ class Location:
 
     def create_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
+        self._create_folder()
+        self._fs.deleteOnExit(self._path)
+
+    @contextmanager
+    def passing_folder(self) -> Iterator[None]:
+        """Create this folder, which must be new, for the length of a block."""
+        self._create_folder()
+        try:
+            yield
+        finally:
+            self._fs.delete(self._path, True)
+
+    def _create_folder(self) -> None:
         if self.exists():
             raise FileExistsError(self.uri)
         self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)

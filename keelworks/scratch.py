@@ -7,6 +7,9 @@ and nothing else, is removed when the application ends.
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +18,7 @@ from keelworks.locations import Location
 
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 _application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,14 +32,31 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's scratch folder."""
+def application_folder(spark: SparkSession) -> str:
+    """This application's own folder in the shared one."""
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
         folder = f"{shared_folder(spark).rstrip('/')}/keelworks-{uuid.uuid4().hex}"
         Location(spark, folder).create_temporary_folder()
         _application_folders[application] = folder
-    return f"{_application_folders[application]}/{label}-{uuid.uuid4().hex}"
+    return _application_folders[application]
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the innermost ``scratch_scope``, or else in the application's folder."""
+    return f"{_scope_folder.get() or application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release what a block materializes as soon as it ends, so that a long-running job does not pile it up."""
+    folder = new_folder(spark, "scope")
+    with Location(spark, folder).passing_folder():
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -56,3 +77,12 @@ def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[D
     counted = F.count_if(F.lit(True) if where is None else where).alias("rows")
     stored = materialize(rows.observe(observation, counted))
     return stored, observation.get["rows"]
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows, in their partitions and order, for the several actions of a block."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

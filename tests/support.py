@@ -13,6 +13,7 @@ from unittest.mock import patch
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +23,9 @@ from keelworks.sources.stored import StoredTable
 
 
 def data_dir(name: str) -> str:
+    """A folder of sample data. Without any, the test that asks for it is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
@@ -91,6 +95,22 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """Compute a result, and count the rows that its file scans read before any filter saw them."""
+
+    def scanned_below(node) -> int:
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return scanned_below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return scanned_below(node.plan())
+        return sum(scanned_below(node.children().apply(at)) for at in range(node.children().size()))
+
+    result.collect()
+    return scanned_below(result._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def plans_of_large_data(spark: SparkSession) -> Iterator[None]:
     """Plan small inputs like large ones: nothing is broadcast, and no shuffle shrinks to one task."""
