@@ -1,10 +1,10 @@
 """The chosen-path search for similar sets (Christiani, Pagh and Sivertsen, 2018).
 
-Every tree starts with all documents in its root. A node draws some positions of the MinHash
-signature, ``1 / threshold`` on average, and sends each of its documents to one child per position,
-named by the document's token there. A pair at the threshold thus stays together in one child on
-average, and less similar pairs part. Small nodes stop branching and compare the sketches of all their
-documents. Independent trees are added until a pair at the threshold is found as often as asked for.
+The root of each tree divides all documents by their token at one position of the MinHash signature.
+Every node below draws positions of its own, ``1 / threshold`` on average, and sends each of its documents
+to one child per position, named by the token there. A pair at the threshold thus stays together in one
+child on average, and less similar pairs part. Small nodes stop branching and compare the sketches of all
+their documents. Independent trees are added until a pair at the threshold is found as often as asked for.
 
 All trees grow together, a level at a time, as rows of two integers. No node is gathered in a task
 before it is known to be small.
@@ -17,14 +17,15 @@ from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelworks.llm.batches import Batches, flat_bytes, map_groups
-from keelworks.llm.components import local_components
+from keelworks.llm.batches import flat_bytes, map_groups
 from keelworks.llm.shingles import MINWISE_TOKENS, TOKEN_BYTES
+from keelworks.operators.components import local_components
 from keelworks.operators.keyed import as_lookup, per_key
 from keelworks.scratch import materialize_counted
+from keelworks.tasks import Batches
 
 _DRAWS = 2**20
 
@@ -65,9 +66,10 @@ class Forest:
         """The chance that a pair at the threshold shares a path of full depth and passes the sketch test."""
         agreement = np.linspace(0, 1, MINWISE_TOKENS + 1)
         survival = np.ones_like(agreement)
-        for _ in range(self.max_depth):
+        for _ in range(self.max_depth - 1):
             survival = 1 - np.prod([1 - chance * agreement * survival for chance in self.branch_chances], axis=0)
-        return float((self._match_chances * (1 - (1 - survival) ** trees))[self.least_matches :].sum())
+        in_some_tree = 1 - (1 - agreement * survival) ** trees
+        return float((self._match_chances * in_some_tree)[self.least_matches :].sum())
 
     @cached_property
     def _match_chances(self) -> np.ndarray:
@@ -94,19 +96,18 @@ def suspect_groups(signed: DataFrame, forest: Forest) -> DataFrame:
 
 def _grow(signed: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
     """The members of the small nodes of all levels, and of the large nodes of the last."""
-    roots = F.transform(F.sequence(F.lit(1), F.lit(forest.trees)), lambda tree: F.xxhash64(F.lit(forest.seed), tree))
-    branching = signed.withColumn("node", F.explode(roots))
+    in_roots = signed.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(forest.trees))))
+    children = in_roots.select(F.xxhash64("tree", _token_at(F.col("tree"))).alias("node"), "doc_id")
     is_large = F.col("size") > forest.leaf_size
     levels = []
     for _ in range(forest.max_depth):
-        children = _children(branching, forest)
         sizes = per_key(children, ["node"], F.count("*").alias("size")).where("size > 1")
         level, in_large_nodes = materialize_counted(children.join(sizes, "node"), is_large)
         levels.append(level)
         large = level.where(is_large).drop("size")
         if not in_large_nodes:
             break
-        branching = signed.join(as_lookup(large, in_large_nodes), "doc_id")
+        children = _children(signed.join(as_lookup(large, in_large_nodes), "doc_id"), forest)
     return reduce(DataFrame.union, levels).where(~is_large).drop("size"), large
 
 
@@ -115,11 +116,14 @@ def _children(members: DataFrame, forest: Forest) -> DataFrame:
     chances = F.array(*[F.lit(chance) for chance in forest.branch_chances])
     branches = members.select("*", F.posexplode(chances).alias("branch", "chance"))
     is_taken = F.pmod(F.xxhash64(F.lit("take"), "node", "branch"), F.lit(_DRAWS)) < F.col("chance") * _DRAWS
-    position = F.pmod(F.xxhash64(F.lit("position"), "node", "branch"), F.lit(MINWISE_TOKENS)).cast("int")
-    token = F.substring("tokens", position * TOKEN_BYTES + 1, TOKEN_BYTES)
+    token = _token_at(F.xxhash64(F.lit("position"), "node", "branch"))
     return branches.where(is_taken).select(F.xxhash64("node", "branch", token).alias("node"), "doc_id")
 
 
+def _token_at(position: Column) -> Column:
+    return F.substring("tokens", F.pmod(position, F.lit(MINWISE_TOKENS)).cast("int") * TOKEN_BYTES + 1, TOKEN_BYTES)
+
+
 def _compare_sketches(leaves: pa.RecordBatch, least_matches: int) -> Batches:
     """Compare within all nodes of a batch at once: first neighbouring rows, then those two apart, and so on."""
     nodes, doc_ids = leaves["node"].to_numpy(), leaves["doc_id"].to_numpy()

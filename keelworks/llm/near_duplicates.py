@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelworks.llm.chosen_path import Forest, suspect_groups
-from keelworks.llm.components import renamed
 from keelworks.llm.corpus import whole_texts, without_documents
 from keelworks.llm.set_links import confirm_groups
 from keelworks.llm.shingles import full_sets, signatures
+from keelworks.operators.components import renamed
 from keelworks.operators.keyed import as_lookup, per_key
 from keelworks.scratch import materialize, materialize_counted
 

@@ -20,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelworks.llm.batches import Batches, map_groups, runs
-from keelworks.llm.components import LINKS, between_classes, connected_components, local_components, renamed
+from keelworks.llm.batches import map_groups, runs
+from keelworks.operators.components import between_classes, connected_components, local_components, renamed
 from keelworks.operators.keyed import per_key
 from keelworks.scratch import materialize, materialize_counted
+from keelworks.tasks import Batches
 
 BLOCK_DOCUMENTS = 128
 
@@ -36,7 +37,7 @@ _MATRIX_CELLS = 2**22
 def confirm_groups(
     members: DataFrame, sets: DataFrame, threshold: float, block_documents: int = BLOCK_DOCUMENTS
 ) -> DataFrame:
-    """``doc_id`` and ``component_id`` of every document that is linked with another of one of its groups.
+    """Every document that is linked with another of one of its groups, as a ``node`` with its ``component_id``.
 
     ``members`` has ``group_id``, ``doc_id`` and ``n_shingles``; ``sets`` has ``doc_id`` and ``shingles``.
     """
@@ -121,7 +122,7 @@ def _links_in_tiles(members: DataFrame, sets: DataFrame, least: Fraction) -> Dat
         yield pa.record_batch({"doc_id": doc_ids[linked], "partner_id": partner_ids[linked]})
 
     dealt = sets.join(members, "doc_id").select(F.explode("tiles").alias("tile"), "doc_id", "shingles")
-    return map_groups(dealt, "tile", "doc_id", link, LINKS)
+    return map_groups(dealt, "tile", "doc_id", link, "doc_id long, partner_id long")
 
 
 def _classes(shingles: np.ndarray, sizes: np.ndarray, least: Fraction) -> np.ndarray:

@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keelworks.llm.batches import Batches, map_batches, text_portions
+from keelworks.llm.batches import text_portions
 from keelworks.llm.corpus import whole_texts
 from keelworks.llm.tokenizing import DocumentEncoder
+from keelworks.tasks import Batches, map_batches
 
 _ENCODED = "doc_id long, start_in_shard long, n_tokens long, token_ids array<int>"
 _SHARDS = "shard int, first_doc_id long, last_doc_id long, documents long, tokens long, tokens_before long"
