@@ -3,25 +3,33 @@
 import os
 import zlib
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import batched, pairwise
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from keelworks.llm.batches import Batches, cut_texts, flat_bytes, map_batches
+from keelworks.llm.batches import cut_texts, flat_bytes
 from keelworks.locations import Location
+from keelworks.tasks import Batches, map_batches
 
-WORD_CACHE_BYTES = 160 * 1024 * 1024
+# Beyond this a worker forgets the later half of its words, which are the rarer ones.
+WORD_CACHE_BYTES = 48 * 1024 * 1024
 
-_BYTES_PER_CACHE_ENTRY = 150
-_WORDS_PER_CALL = 2048
-_SPACING_PROBE = "It's  one, two \n three\t 45 6 ... 'été'  ΟΔΟΣ ́x \n\n end  "
+_NO_WORDS = pa.record_batch({"word": pa.array([], pa.large_string()), "ids": pa.array([], pa.large_binary())})
+_WORDS_PER_CALL = 256
+_SPACING_PROBE = "It's  one, two \n three\t 45 6 ... 'été', e.g. a.com,é.\nΟΔΟΣ. \u0301x:\n\n end.  "
 
 # In UTF-8, every white-space character beyond ASCII has one of these as its last byte but one.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
+# The characters that start with the byte C3 are letters, except for the two that end with these.
+_LATIN_1_SIGNS = ("×".encode()[-1], "÷".encode()[-1])
+_ASCII_LETTERS = tuple(ascii_letters.encode())
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
@@ -61,8 +69,8 @@ def with_checksums(rows: DataFrame) -> DataFrame:
 class _WordEncoder:
     """Gives the tokenizer each distinct word once, and puts the ids of texts together from those.
 
-    That equals encoding whole texts if no token reaches from a word into the space after it, as in
-    byte-level and word-end BPE. A tokenizer that fails a probe for this is given whole texts.
+    That equals encoding whole texts if no token reaches from a word into the space or punctuation after
+    it, as in byte-level and word-end BPE. A tokenizer that fails a probe for this is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -70,34 +78,35 @@ class _WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._known = _NO_WORDS
         words = cut_texts(pa.array([_SPACING_PROBE]), _word_ends).values.to_pylist()
-        keeps_words_apart = [b"".join(self._packed_ids(words))] == self._packed_ids([_SPACING_PROBE])
+        keeps_words_apart = b"".join(self._packed_ids(words)) == next(self._packed_ids([_SPACING_PROBE]))
         self._find_cuts = _word_ends if keeps_words_apart else lambda data: np.zeros(0, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which those of a text start and end."""
         split = cut_texts(texts, self._find_cuts)
         words = split.values.dictionary_encode()
-        packed = pa.array(self._look_up(words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        data, word_bounds = flat_bytes(packed.take(words.indices))
+        data, word_bounds = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         return data.view(np.int32), word_bounds[split.offsets.to_numpy()] // 4
 
-    def _look_up(self, words: np.ndarray) -> list[bytes]:
-        if self._known_bytes > WORD_CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, words))
-        for places in batched([at for at, ids in enumerate(found) if ids is None], _WORDS_PER_CALL):
-            new_words = [words[at] for at in places]
-            for at, word, ids in zip(places, new_words, self._packed_ids(new_words)):
-                found[at] = self._known[word] = ids
-                self._known_bytes += _BYTES_PER_CACHE_ENTRY + len(word) + len(ids)
-        return found
-
-    def _packed_ids(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("i", encoding.ids).tobytes() for encoding in encodings]
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. Those met for the first time are encoded and remembered."""
+        if self._known.nbytes > WORD_CACHE_BYTES:
+            self._known = self._known.slice(0, len(self._known) // 2)
+        places = pc.index_in(self._known["word"], words)
+        known_places = places.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(words)), known_places)
+        new_words = words.take(new_places)
+        new_ids = pa.array(self._packed_ids(new_words.to_pylist()), pa.large_binary())
+        ids = pa.concat_arrays([self._known["ids"].filter(places.is_valid()), new_ids])
+        self._known = pa.concat_batches([self._known, pa.record_batch({"word": new_words, "ids": new_ids})])
+        return ids.take(np.argsort(np.concatenate([known_places, new_places])))
+
+    def _packed_ids(self, texts: list[str]) -> Iterator[bytes]:
+        for some in batched(texts, _WORDS_PER_CALL):
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield array("i", encoding.ids).tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -108,8 +117,17 @@ def _word_encoder(definition: str) -> _WordEncoder:
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The offsets of the spaces that surely follow something other than white space."""
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-    last, before_last = data[spaces - 1], data[spaces - 2]
-    may_be_wide_space = (last >= 0x80) & np.isin(before_last, _WIDE_SPACE_BYTES)
-    return spaces[(last > ord(" ")) & ~may_be_wide_space]
+    """The offsets of each space or line feed after other than white space, and of each stop or comma after a letter.
+
+    Where the bytes before leave any doubt, there is no cut. That only makes a word longer.
+    """
+
+    def places_of(first: str, second: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        places = np.flatnonzero((data[2:] == ord(first)) | (data[2:] == ord(second))) + 2
+        return places, data[places - 1], data[places - 2]
+
+    blanks, last, before_last = places_of(" ", "\n")
+    follows_blank = (last <= ord(" ")) | (last >= 0x80) & np.isin(before_last, _WIDE_SPACE_BYTES)
+    marks, last, before_last = places_of(".", ",")
+    follows_letter = np.isin(last, _ASCII_LETTERS) | (before_last == 0xC3) & ~np.isin(last, _LATIN_1_SIGNS)
+    return np.concatenate([blanks[~follows_blank], marks[follows_letter]])
