@@ -3,15 +3,17 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keelworks import layouts
-from keelworks.jobs import documents, indexes, manifest, metric_export, sales, schema_export
+from keelworks.jobs import audit, documents, indexes, inserts, manifest, merges, metric_export, sales, schema_export
 from keelworks.jobs.documents import DocumentStore
+from keelworks.jobs.sequences import SharedSequence
 from keelworks.operators import queues, reconcile, series
+from keelworks.operators.dashboard import Selection, dashboard
 from keelworks.operators.fragments import LITERAL, STRATEGIES
 from keelworks.operators.text_index import lookup_terms
 from keelworks.plans.listing import named_queries
@@ -23,7 +25,7 @@ from keelworks.sources.text import CRLF, read_numbered_lines
 from keelworks.streaming.documents import ShredDocuments, SyncIndex
 from keelworks.streaming.loads import InsertRecords, LoadSales
 from keelworks.streaming.queues import BacklogEpisodes, QueueOverview, QueueRates
-from keelworks.streaming.runner import UNTIL_CAUGHT_UP
+from keelworks.streaming.runner import BYTES_PER_TRIGGER, UNTIL_CAUGHT_UP
 from keelworks.streaming.samples import LatestValues, ScrapeHealth, StoreSamples
 from keelworks.streaming.statements import LatencyPercentiles, TopStatements
 
@@ -65,10 +67,10 @@ def load_shred_verify(
 
 
 def rebuild_fragments(
-    spark: SparkSession, target: str, source: str | None, strategy: str, portions: int
+    spark: SparkSession, target: str, source: str | None, strategy: str, portions: int, sequence: str | None
 ) -> None:
     """Split all documents again and write their totals back."""
-    store = DocumentStore(spark, target)
+    store = _store_with_sequence(spark, target, sequence)
     if source:
         rows = scan_table(spark, source, layouts.DOCUMENTS)
     else:
@@ -83,9 +85,32 @@ def rebuild_fragments(
     documents.continue_rebuild(store)
 
 
-def resume_rebuild(spark: SparkSession, target: str) -> None:
+def resume_rebuild(spark: SparkSession, target: str, sequence: str | None) -> None:
     """Finish a rebuild in portions that was stopped."""
-    documents.continue_rebuild(DocumentStore(spark, target))
+    documents.continue_rebuild(_store_with_sequence(spark, target, sequence))
+
+
+def append_records(spark: SparkSession, calls: str, table: str, sequence: str) -> None:
+    """Append the records of bulk calls, numbered from a sequence that rebuilds may share."""
+    submitted = scan_table(spark, calls, layouts.INSERT_CALLS)
+    records = StoredTable(spark, table, layouts.NUMBERED_RECORDS)
+    inserts.append_with_new_ids(submitted, "records", records, SharedSequence(spark, sequence))
+
+
+def append(spark: SparkSession, rows: str, table: str, parents: list[tuple[str, str]]) -> None:
+    """Append Parquet rows to a stored table if all keep its rules; otherwise fail and store none."""
+    referred = {column: StoredTable.open(spark, path) for column, path in parents}
+    inserts.append_all_or_nothing(spark.read.parquet(rows), StoredTable.open(spark, table), referred)
+
+
+def audit_fragments(
+    spark: SparkSession, fragments: str, totals: str, report: str, strategy: str, compared_with: str | None
+) -> DataFrame:
+    """Check a stored fragment table against itself and the stored totals of its documents."""
+    counted, written = StoredTable.open(spark, totals).read(), audit.AuditReport(spark, report)
+    current = counted.where("measured") if "measured" in counted.columns else counted
+    audit.audit_fragments(StoredTable.open(spark, fragments).read(), current, written, strategy, compared_with)
+    return written.findings.read()
 
 
 def diff_fragments(spark: SparkSession, left: str, right: str, whole: bool) -> DataFrame:
@@ -112,6 +137,14 @@ def load_sales(spark: SparkSession, source: str, target: str, terminator: str) -
     return sales.load_summary(store)
 
 
+def roll_sales(spark: SparkSession, target: str, added: str, upper_bound: datetime, archived: str) -> DataFrame:
+    """Add a sales partition, load the rejects that waited for it, and archive the oldest."""
+    store = sales.SalesStore(spark, target)
+    StoredTable.open(spark, store.sales.path)
+    sales.roll_partitions(store, added, upper_bound, archived)
+    return sales.load_summary(store)
+
+
 def export_schema(
     spark: SparkSession, objects: str, constraints: str, target: str, drops: bool, prompts: bool
 ) -> None:
@@ -138,6 +171,14 @@ def queue_overview(spark: SparkSession, samples: str, at: datetime) -> DataFrame
     return queues.queue_overview(scan_table(spark, samples, layouts.SAMPLES), at)
 
 
+def queue_dashboard(
+    spark: SparkSession, samples: str, at: datetime, minutes: int, instance: str, queue: str, subscriber: str
+) -> DataFrame:
+    """Evaluate all panels of the queue dashboard for chosen instances, queues and subscribers."""
+    grid = queues.dashboard_grid(at, timedelta(minutes=minutes))
+    return dashboard(scan_table(spark, samples, layouts.SAMPLES), Selection(instance, queue, subscriber), grid)
+
+
 def select_series(
     spark: SparkSession,
     samples: str,
@@ -162,10 +203,10 @@ def read_database(
     return read_jdbc_query(spark, url, sql, split_column, ranges, dict(properties))
 
 
-def stream(spark: SparkSession, job: str, inbox: str, target: str, every: str | None) -> None:
+def stream(spark: SparkSession, job: str, inbox: str, target: str, every: str | None, bytes_per_trigger: int) -> None:
     """Run a streaming job on the Parquet files that land in a folder."""
     trigger = {"processingTime": every} if every else UNTIL_CAUGHT_UP
-    STREAM_JOBS[job](spark, target).watch(inbox, trigger).awaitTermination()
+    STREAM_JOBS[job](spark, target).watch(inbox, trigger, bytes_per_trigger).awaitTermination()
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
@@ -174,9 +215,9 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, table: str) -> None:
-    """Rewrite a stored table as one part, and list the folders that it no longer needs."""
+    """Rewrite a stored table as one write, and list the folders that it no longer needs."""
     stored = StoredTable.open(spark, table)
-    stored.compact()
+    merges.compact(stored)
     print(*stored.unused_folders(), sep="\n")
 
 
@@ -210,18 +251,33 @@ def build_parser() -> argparse.ArgumentParser:
     option("--source", help="Parquet documents to take in place of the stored ones")
     option("--strategy", choices=STRATEGIES, default=LITERAL.memo)
     option("--portions", type=int, default=1, help="commit in this many steps, so as to be resumable")
-    command(resume_rebuild, "target")
+    option("--sequence", help="folder of a lasting sequence to draw ids from, in place of restarting at 1")
+    option = command(resume_rebuild, "target")
+    option("--sequence", help="the one that the rebuild was begun with")
+    command(append_records, "calls", "table", "sequence")
+    option = command(append, "rows", "table")
+    option("--parent", dest="parents", help="a foreign-key column and the table that it refers to", **pairs)
+    option = command(audit_fragments, "fragments", "totals", "report")
+    option("--strategy", choices=STRATEGIES, default=LITERAL.memo, help="the one that the totals count")
+    option("--compared-with", choices=STRATEGIES, help="another one whose rows the table holds")
     option = command(diff_fragments, "left", "right")
     option("--whole", action="store_true", help="compare all characters, not only the first 4,000")
     command(index_documents, "store", "index")
     command(search, "index", "words")
     command(load_sales, "source", "target")
+    option = command(roll_sales, "target", "added")
+    option("upper_bound", type=datetime.fromisoformat)
+    option("archived")
     option = command(export_schema, "objects", "constraints", "target")
     option("--drops", action=argparse.BooleanOptionalAction, default=True)
     option("--prompts", action=argparse.BooleanOptionalAction, default=True)
     option = command(export_metrics, "data_dir", "target")
     option("--definitions", type=Path, help="TOML file to use in place of the standard metrics")
     command(queue_overview, "samples")
+    option = command(queue_dashboard, "samples")
+    option("--minutes", type=int, default=15, help="of history up to that time")
+    for label in ("instance", "queue", "subscriber"):
+        option(f"--{label}", default=".*", metavar="PATTERN")
     option = command(select_series, "samples", "metric")
     option("--equals", **pairs)
     option("--matches", **pairs)
@@ -233,6 +289,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("inbox")
     option("target")
     option("--every", help="keep running at this interval, such as '5 seconds'; else stop when caught up")
+    option("--bytes-per-trigger", type=int, default=BYTES_PER_TRIGGER, help="about how much input a micro-batch takes")
     command(read_table, "table")
     command(compact, "table")
     return parser
@@ -248,6 +305,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
+def _store_with_sequence(spark: SparkSession, target: str, sequence: str | None) -> DocumentStore:
+    return DocumentStore(spark, target, shared=SharedSequence(spark, sequence) if sequence else None)
+
+
 def _name_and_value(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:

@@ -36,6 +36,11 @@ def literal_paragraphs(text: ColumnOrName) -> Column:
     return F.concat(_after_first(_closed_stretches(text), "<p>"), _after_first(unclaimed, "<P>"))
 
 
+def only_tags(text: ColumnOrName) -> Column:
+    """A text cut down to its paragraph tags and line feeds. It has as many paragraphs, all without content."""
+    return F.array_join(F.regexp_extract_all(text, F.lit("</?[pP]>|\n"), 0), "")
+
+
 def find_paragraph(text: ColumnOrName, start: Column | int) -> Column:
     """Where the first pattern paragraph at or after ``start`` opens; 0 if none, null for null."""
     text = as_column(text)

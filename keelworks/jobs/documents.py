@@ -1,10 +1,13 @@
 """Jobs that keep a table of documents and the table of their fragments in step."""
 
+from bisect import bisect_right
 from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelworks.jobs.merges import replace_keys, stage_merge
+from keelworks.jobs.sequences import SharedSequence
 from keelworks.layouts import FRAGMENTS, STORED_DOCUMENTS
 from keelworks.operators.constraints import check_foreign_key, check_unique, require_none
 from keelworks.operators.fragments import (
@@ -17,56 +20,51 @@ from keelworks.operators.fragments import (
 )
 from keelworks.operators.numbering import MAX_SEQUENCE_VALUE, IdSequence, quantile_bounds
 from keelworks.operators.reconcile import diff_strategies
-from keelworks.sources.stored import StoredTable
+from keelworks.scratch import materialize
+from keelworks.sources.stored import StoredTable, Write
+
+# Which documents get split: all, those without fragments yet, or changed ones, which lose theirs.
+Scope = Literal["all", "unsplit", "changed"]
+
+_LEAST_ID = -(2**63)
 
 
 class DocumentStore:
-    """The tables ``documents`` and ``fragments`` under one folder, with the fragment sequence."""
+    """The tables ``documents`` and ``fragments`` under one folder, both partitioned by ranges of document ids.
+
+    Fragment ids come from ``shared`` if that is given, and are then never used again. Otherwise the store has
+    a sequence of its own, which every rebuild restarts.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, max_id: int = MAX_SEQUENCE_VALUE):
+    def __init__(
+        self, spark: SparkSession, path: str, max_id: int = MAX_SEQUENCE_VALUE, shared: SharedSequence | None = None
+    ):
         self.path = path
         self.documents = StoredTable(spark, f"{path}/documents", STORED_DOCUMENTS)
         self.fragments = StoredTable(spark, f"{path}/fragments", FRAGMENTS)
         self.max_id = max_id
+        self.shared = shared
 
-    def shred(
-        self,
-        documents: DataFrame,
-        strategy: Strategy,
-        scope: Literal["all", "unsplit", "changed"],
-        **notes: Any,
-    ) -> None:
-        """Store these documents with fresh totals, and their fragments with new ids.
+    def commit(self, totals: Write, measured: DataFrame, strategy: Strategy, scope: Scope, **notes: Any) -> None:
+        """Store the fragments of ``measured`` documents with new ids, and publish the staged ``totals``.
 
-        ``scope`` says what they are: 'all' documents, replacing both tables and restarting the
-        sequence; 'unsplit' ones, which have no fragments yet; or 'changed' ones, which lose theirs.
-
-        Both tables are written before either is published. Publishing the fragments, along with
-        the sequence's last value and ``notes``, is the commit; ``recover`` completes the rest.
+        Both tables are written before either is published. Publishing the fragments, along with the
+        sequence's last value and ``notes``, is the commit; ``recover`` completes the rest.
         """
-        self.recover()
-        last_id = 0 if scope == "all" else self.fragments.notes.get("last_id", 0)
-        part = self.documents.stage(document_stats(documents, strategy))
-        measured = self.documents.read_staged(part)
-        sequence = IdSequence(last_id, max_value=self.max_id)
-        fragments, sequence = number_fragments(measured, strategy, sequence)
-        notes |= {
-            "last_id": sequence.last_value,
-            "totals": {"part": part, "mode": "replace" if scope == "all" else "upsert"},
-        }
-        if scope == "all":
-            self.fragments.replace(fragments, **notes)
-        elif scope == "unsplit":
-            self.fragments.append(fragments, **notes)
+        own = IdSequence(0 if scope == "all" else self.fragments.notes.get("last_id", 0), max_value=self.max_id)
+        rows, sequence = number_fragments(measured, strategy, self.shared.state if self.shared else own)
+        if scope == "changed":
+            fragments = stage_merge(self.fragments, measured.selectExpr("id AS header_id"), rows)
         else:
-            self.fragments.replace_keys(measured.selectExpr("id AS header_id"), fragments, **notes)
+            fragments = self.fragments.stage(rows, "replace" if scope == "all" else "append")
+        if self.shared:
+            self.shared.advance_to(sequence)
+        self.fragments.publish(fragments, last_id=sequence.last_value, totals=totals, **notes)
         self.recover()
 
     def recover(self) -> None:
         """Publish the totals of the last committed fragments, if a stop came between the two."""
-        totals = self.fragments.notes.get("totals")
-        if totals and self.documents.awaits(totals["part"]):
-            self.documents.publish(totals["part"], totals["mode"])
+        self.documents.finish(self.fragments.notes.get("totals"))
 
 
 def rebuild_fragments(source: DataFrame, store: DocumentStore, strategy: Strategy = LITERAL) -> None:
@@ -74,55 +72,72 @@ def rebuild_fragments(source: DataFrame, store: DocumentStore, strategy: Strateg
 
     ``source`` may be the store's own document table.
     """
-    store.shred(source, strategy, "all")
+    store.recover()
+    totals = store.documents.stage(document_stats(source, strategy), "replace")
+    store.commit(totals, store.documents.read_staged(totals), strategy, "all")
+
+
+def add_documents(new: DataFrame, store: DocumentStore, strategy: Strategy = LITERAL, **notes: Any) -> None:
+    """Append documents whose ids the store does not have yet, and their fragments."""
+    store.recover()
+    totals = store.documents.stage(document_stats(new, strategy), "append")
+    store.commit(totals, store.documents.read_staged(totals), strategy, "unsplit", **notes)
 
 
 def reshred_documents(changes: DataFrame, store: DocumentStore, strategy: Strategy = LITERAL) -> None:
-    """Store added or rewritten documents and replace their fragments, touching no others."""
-    store.shred(changes, strategy, "changed")
+    """Store added or rewritten documents and replace their fragments, splitting no others."""
+    store.recover()
+    measured = materialize(document_stats(changes, strategy))
+    store.commit(stage_merge(store.documents, measured, measured), measured, strategy, "changed")
 
 
 def begin_rebuild(store: DocumentStore, portions: int, strategy: Strategy = LITERAL) -> None:
     """Empty the fragment table and plan its rebuild as ranges of document ids of similar size."""
     store.recover()
     bounds = quantile_bounds(store.documents.read(), "id", portions)
-    store.fragments.truncate(strategy=strategy.memo, portions_left=bounds, done_through=None)
+    store.fragments.truncate(strategy=strategy.memo, portions_left=bounds, next_id=_LEAST_ID)
 
 
 def continue_rebuild(store: DocumentStore, max_portions: int | None = None) -> bool:
     """Commit the next portions of a begun rebuild, and tell whether it is now complete.
 
     Progress is saved in the same commit as each portion's fragments, so after a stop at any point
-    another call goes on where the last commit ended. If the documents are stored in id order, as a
-    manifest load leaves them, each portion reads only its own files.
+    another call goes on where the last commit ended. A portion reads and rewrites only the partitions
+    that its ids lie in.
     """
     store.recover()
     progress = store.fragments.notes
     if "portions_left" not in progress:
         raise ValueError(f"No rebuild in portions has been begun at {store.path}.")
-    strategy, bounds = STRATEGIES[progress["strategy"]], progress["portions_left"]
-    documents, lower = store.documents.read(), progress["done_through"]
-    for upper in bounds[:max_portions]:
-        portion = documents.where(F.col("id") <= upper)
-        if lower is not None:
-            portion = portion.where(F.col("id") > lower)
-        bounds, lower = bounds[1:], upper
-        store.shred(portion, strategy, "unsplit", portions_left=bounds, done_through=upper)
+    strategy, bounds, first = STRATEGIES[progress["strategy"]], progress["portions_left"], progress["next_id"]
+    for last in bounds[:max_portions]:
+        partitions, in_portion = partitions_between(store.documents, first, last), F.col("id").between(first, last)
+        nearby = store.documents.read(partitions)
+        rewritten = document_stats(nearby.where(in_portion), strategy).union(nearby.where(~in_portion.eqNullSafe(True)))
+        totals = store.documents.stage(rewritten, partitions, clustered=True)
+        bounds, first = bounds[1:], last + 1
+        portion = store.documents.read_staged(totals).where(in_portion)
+        store.commit(totals, portion, strategy, "unsplit", portions_left=bounds, next_id=first)
     return not bounds
 
 
+def partitions_between(table: StoredTable, first: int, last: int) -> list[str]:
+    """The id ranges of a table that can hold an id from ``first`` through ``last``."""
+    starts = sorted(map(int, table.partitions))
+    return [str(start) for start in starts[max(bisect_right(starts, first) - 1, 0) : bisect_right(starts, last)]]
+
+
 def write_back_totals(documents: StoredTable, strategy: Strategy = LITERAL) -> None:
     """Refresh the totals of stored documents. Each row measures itself, so no text is shuffled."""
-    documents.replace(document_stats(documents.read(), strategy))
+    documents.publish(documents.stage(document_stats(documents.read(), strategy), "replace", clustered=True))
 
 
 def merge_documents(documents: StoredTable, changes: DataFrame) -> DataFrame:
     """Upsert changes by ``id``, and return for each the ``outcome`` 'updated' or 'inserted'."""
     known = documents.read().select("id", F.lit("updated").alias("outcome"))
-    part = documents.stage(changes)
-    documents.publish(part, "upsert")
-    changed = documents.read_staged(part).select("id")
-    return changed.join(known, "id", "left").fillna({"outcome": "inserted"})
+    changes = materialize(changes)
+    replace_keys(documents, changes, changes)
+    return changes.select("id").join(known, "id", "left").fillna({"outcome": "inserted"})
 
 
 def verify_store(store: DocumentStore) -> None:

@@ -1,7 +1,8 @@
 """Building, refreshing and searching stored word indexes.
 
-A refresh writes only the postings of the changed documents and their ids. Its cost follows the
-size of the change, not that of the index.
+An index is partitioned by ranges of document ids and then by a hash of the term. A refresh indexes only the
+changed documents and rewrites only their ranges. A search opens one bucket per term in each range, so even
+the postings of a very common term spread over many tasks.
 """
 
 from collections.abc import Mapping
@@ -9,6 +10,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from keelworks.jobs.merges import replace_keys
 from keelworks.operators.fragments import LITERAL, Strategy, extract_fragments
 from keelworks.operators.keyed import as_lookup
 from keelworks.operators.text_index import build_text_index, lookup_terms
@@ -24,7 +26,7 @@ def build_document_index(documents: DataFrame, index: StoredTable) -> None:
 
 def refresh_document_index(changes: DataFrame, index: StoredTable, **notes: Any) -> None:
     """Replace the postings of these documents. One without terms is left with none."""
-    index.replace_keys(changes, build_text_index(changes, ["id"], "text"), **notes)
+    replace_keys(index, changes, build_text_index(changes, ["id"], "text"), **notes)
 
 
 def build_fragment_index(fragments: DataFrame, index: StoredTable) -> None:
@@ -36,7 +38,7 @@ def refresh_fragment_index(
 ) -> None:
     """Replace the postings of all fragments of these documents by those of their new texts."""
     postings = build_text_index(extract_fragments(changes, strategy), FRAGMENT_KEY, "fragment")
-    index.replace_keys(changes.selectExpr("id AS header_id"), postings)
+    replace_keys(index, changes.selectExpr("id AS header_id"), postings)
 
 
 def search_fragments(

@@ -6,19 +6,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelworks.jobs.sequences import SharedSequence
 from keelworks.operators.calls import call_outcomes
-from keelworks.operators.constraints import (
-    check_foreign_key,
-    check_not_null,
-    check_primary_key,
-    check_type_bounds,
-    check_unique,
-    require_none,
-)
+from keelworks.operators.constraints import ConstraintViolation, with_violations
+from keelworks.operators.keyed import matching
 from keelworks.operators.literals import literal_rows
 from keelworks.operators.numbering import IdSequence, assign_sequence
 from keelworks.operators.relational import list_elements
-from keelworks.scratch import materialize
+from keelworks.scratch import materialize, materialize_counted
 from keelworks.sources.stored import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -37,6 +32,15 @@ SEED_ROWS = (
 _MAX_IDENTITY = 2**63 - 1
 
 
+class AppendRefused(ConstraintViolation):
+    """An append was rolled back. ``report`` holds every submitted row with its ``violations``."""
+
+    def __init__(self, table: StoredTable, report: DataFrame):
+        counts = report.select(F.explode("violations").alias("violation")).groupBy("violation").count()
+        super().__init__(f"{table.path} refused the rows: {dict(sorted(counts.collect()))}")
+        self.report = report
+
+
 def bulk_insert_structs(
     calls: DataFrame,
     list_column: str,
@@ -48,46 +52,55 @@ def bulk_insert_structs(
 
     With ``generate_ids`` a null id is no error. Such elements are numbered in call and list order,
     above every id that is stored or was submitted.
+
+    The commit of the rows notes the staged outcomes, and calls that are in the log are passed over. So the
+    same calls can be given again, after a stop or not, and each keeps its outcome and is stored once.
     """
+    log.finish(table.notes.get("outcomes"))
     stored = table.read()
+    fresh = calls.join(matching(log.read(), calls, "batch_id"), "batch_id", "left_anti")
+    if log.exists() and fresh.where(F.isnotnull(list_column)).isEmpty():
+        return
     limits = table.layout.byte_limits
-    outcomes = log.stage(call_outcomes(calls, list_column, limits, stored, not generate_ids))
-    committed = committed_calls(calls, log.read_staged(outcomes))
+    outcomes = log.stage(call_outcomes(fresh, list_column, limits, stored, not generate_ids), "append")
+    # Failures are the smaller side, so payloads rarely have to move.
+    failed = materialize(log.read_staged(outcomes).where("outcome <> 'committed'").select("batch_id"))
+    committed = fresh.join(failed, "batch_id", "left_anti")
     if generate_ids:
         submitted = calls.select(F.array_max(F.col(list_column)["id"]))
         greatest = stored.select("id").union(submitted).agg(F.max("id")).first()[0]
         rows = _with_generated_ids(committed, list_column, greatest or 0)
     else:
         rows = list_elements(committed, list_column, "batch_id")
-    table.append(rows)
-    log.publish(outcomes, "append")
+    table.append(rows, outcomes=outcomes)
+    log.finish(outcomes)
 
 
-def committed_calls(calls: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The calls that did not fail. Failures are the smaller side, so payloads rarely have to move."""
-    failed = materialize(outcomes.where("outcome <> 'committed'").select("batch_id"))
-    return calls.join(failed, "batch_id", "left_anti")
+def append_with_new_ids(calls: DataFrame, list_column: str, table: StoredTable, sequence: SharedSequence) -> None:
+    """Append all elements unchecked, each with an id from the sequence in place of its own, in call and list order."""
+    size = F.size(F.col(list_column)["id"])
+    reserved, drawn = assign_sequence(calls.where(size > 0), "batch_id", sequence.state, size)
+    elements = list_elements(calls.join(reserved, "batch_id"), list_column, "batch_id", "first_id")
+    write = table.stage(elements.withColumn("id", F.col("first_id") + (F.col("ordinal") - 1) * drawn.step), "append")
+    sequence.advance_to(drawn)
+    table.publish(write)
 
 
 def append_all_or_nothing(
     rows: DataFrame, table: StoredTable, parents: Mapping[str, StoredTable] | None = None
-) -> None:
-    """Append rows if they keep every rule of the table's layout; otherwise raise and change nothing.
+) -> DataFrame:
+    """Append rows if they keep every rule of the table's layout; otherwise raise ``AppendRefused`` and change nothing.
 
-    ``parents`` maps each foreign-key column to the table whose key it refers to.
+    ``parents`` maps each foreign-key column to the table whose key it refers to. Returns the report that the
+    error would have held.
     """
-    layout, rows, stored = table.layout, materialize(rows), table.read()
-    require_none(check_type_bounds(rows, layout), "Values do not fit their column")
-    part = table.stage(rows)
-    new = table.read_staged(part)
-    require_none(check_not_null(new, [*layout.key, *layout.required]), "Required values are missing")
-    require_none(check_primary_key(new, layout.key, stored), "Keys are not new")
-    for key in layout.unique:
-        require_none(check_unique(new.union(stored), key), "Unique keys repeat")
-    for column, parent in (parents or {}).items():
-        [parent_key] = parent.layout.key
-        require_none(check_foreign_key(new, parent.read(), {column: parent_key}), "Parents are missing")
-    table.publish(part, "append")
+    referable = {column: parent.read().select(*parent.layout.key) for column, parent in (parents or {}).items()}
+    checked = with_violations(materialize(rows), table.layout, table.read(), referable)
+    report, bad_rows = materialize_counted(checked, F.size("violations") > 0)
+    if bad_rows:
+        raise AppendRefused(table, report)
+    table.append(report)
+    return report
 
 
 def insert_values(table: StoredTable, rows: Sequence[tuple]) -> list[tuple]:

@@ -9,7 +9,7 @@ from keelworks.operators.delimited import parse_records
 from keelworks.operators.numbering import fill_identity
 from keelworks.operators.routing import MANIFEST_FORMAT, route_manifest
 from keelworks.scratch import materialize
-from keelworks.sources.files import load_files_by_manifest, mark_existing
+from keelworks.sources.files import load_files_by_manifest, mark_text_files
 from keelworks.sources.stored import StoredTable
 from keelworks.sources.text import write_lines
 
@@ -21,13 +21,14 @@ def load_documents(manifest: DataFrame, folder: str, documents: StoredTable) ->
 
     ``manifest`` has ``line_no`` and ``line``. Missing ids are generated in line order. Bad and
     discarded lines go unchanged to ``status=bad`` and ``status=discarded`` in the folder that is
-    returned. Files are opened only in the last stage, so their content is never shuffled.
+    returned. A file that is absent or not UTF-8 makes its line bad. Files are checked where they lie and loaded
+    only in the last stage, so their content is never shuffled.
     """
     # A manifest is tiny next to the files that it names, so its own splits are too few.
     cores = manifest.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, manifest.count() // FILES_PER_TASK)
     entries = parse_records(manifest.repartition(tasks, "line_no"), MANIFEST_FORMAT)
-    located = materialize(mark_existing(entries, folder, "file_name", into="file_found"))
+    located = materialize(mark_text_files(entries, folder, "file_name", into="file_is_text"))
     routed = materialize(route_manifest(located))
 
     rejects = f"{documents.path}/rejects/{uuid.uuid4().hex}"
@@ -38,7 +39,7 @@ def load_documents(manifest: DataFrame, folder: str, documents: StoredTable) ->
     keyed = fill_identity(accepted, "id", ["line_no"]).select("id", "file_name")
     in_order = keyed.repartitionByRange(tasks, "id").sortWithinPartitions("id")
     loaded = load_files_by_manifest(in_order, folder, "file_name", into="text")
-    documents.replace(loaded, rejects=rejects)
+    documents.publish(documents.stage(loaded, "replace", clustered=True), rejects=rejects)
     return rejects
 
 

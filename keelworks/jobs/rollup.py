@@ -1,8 +1,11 @@
 """Storing coarse rollups of time series."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
-from keelworks.layouts import SERIES_COLUMNS, Layout
+from keelworks.jobs.merges import upsert
+from keelworks.layouts import SERIES_COLUMNS, Layout, time_ranges
 from keelworks.operators.series import SERIES, downsample
 from keelworks.sources.stored import StoredTable
 
@@ -17,6 +20,7 @@ ROLLUP = Layout(
         "latest_value": "double",
     },
     key=(*SERIES, "bucket_start"),
+    section=time_ranges("bucket_start", timedelta(days=1)),
 )
 
 
@@ -25,4 +29,4 @@ def store_rollup(samples: DataFrame, rollup: StoredTable) -> None:
 
     Other buckets stay, so the job can be run on any stretch of history made of whole buckets.
     """
-    rollup.upsert(downsample(samples))
+    upsert(rollup, downsample(samples))

@@ -1,4 +1,4 @@
-"""Loading and reading the range-partitioned sales table."""
+"""Loading, rolling and reading the range-partitioned sales table."""
 
 from datetime import datetime
 
@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelworks.layouts import ROUTED_LINES, SALES
+from keelworks.operators.delimited import parse_records
+from keelworks.operators.partitions import RangePartitions
 from keelworks.operators.relational import stack
 from keelworks.operators.routing import SALES_FORMAT, SALES_PARTITIONS, route_sales
 from keelworks.scratch import materialize
@@ -14,32 +16,75 @@ from keelworks.sources.text import CRLF, load_delimited
 
 
 class SalesStore:
-    """The table ``sales``, a folder per month, and the ``rejects`` that did not get into it."""
+    """The table ``sales``, a folder per month, the ``rejects`` that did not get into it, and its ``archive``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self.sales = StoredTable(spark, f"{path}/sales", SALES)
         self.rejects = StoredTable(spark, f"{path}/rejects", ROUTED_LINES)
+        self.archive = StoredTable(spark, f"{path}/archive", SALES)
 
+    @property
+    def partitions(self) -> RangePartitions:
+        """The bounds that are kept with the table, or the initial ones."""
+        noted = self.sales.notes.get("bounds", {})
+        bounds = {name: datetime.fromisoformat(bound) for name, bound in noted.items()}
+        return RangePartitions(SALES_PARTITIONS.column, bounds) if bounds else SALES_PARTITIONS
 
-def sort_out_sales(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def recover(self) -> None:
+        """Take the lines that a roll has loaded out of the rejects, if a stop came between the two."""
+        self.rejects.finish(self.sales.notes.get("remaining_rejects"))
+
+
+def sort_out_sales(records: DataFrame, partitions: RangePartitions) -> tuple[DataFrame, DataFrame]:
     """The accepted rows and the rejected lines among parsed records, checking each only once."""
     rejected = F.col("status") != "accepted"
-    routed = materialize(route_sales(records).withColumn("line", F.when(rejected, F.col("line"))))
+    routed = materialize(route_sales(records, partitions).withColumn("line", F.when(rejected, F.col("line"))))
     return routed.where(~rejected), routed.where(rejected)
 
 
 def load_sales(source: str, store: SalesStore, terminator: str = CRLF) -> None:
     """Replace the table and its rejects by the records of delimited text files. No shuffle."""
     records = load_delimited(store.sales.spark, source, SALES_FORMAT, terminator)
-    accepted, rejected = sort_out_sales(records)
+    partitions = store.partitions
+    accepted, rejected = sort_out_sales(records, partitions)
     store.rejects.replace(rejected)
-    store.sales.replace(accepted)
+    store.sales.replace(accepted, bounds=_as_note(partitions))
+
+
+def roll_partitions(store: SalesStore, added: str, upper_bound: datetime, archived: str) -> None:
+    """Add a partition, load the rejects that waited for it, and move the oldest partition to the archive.
+
+    Each step changes the table's bounds in the commit that completes it. So the same call finishes a roll
+    that was stopped, and changes nothing after one that was not.
+    """
+    store.recover()
+    widened = store.partitions.with_last(added, upper_bound)
+    narrowed = widened.without_first(archived)
+    if widened != store.partitions:
+        waiting = parse_records(store.rejects.read().select("line_no", "line"), SALES_FORMAT)
+        accepted, rejected = sort_out_sales(waiting, widened)
+        remaining = store.rejects.stage(rejected, store.rejects.partitions)
+        store.sales.append(accepted, bounds=_as_note(widened), remaining_rejects=remaining)
+        store.recover()
+    if narrowed != widened:
+        store.archive.replace_partitions([archived], store.sales.read([archived]))
+        store.sales.replace_partitions([archived], store.sales.read([]), bounds=_as_note(narrowed))
+
+
+def whereabouts(store: SalesStore) -> DataFrame:
+    """Every line loaded so far with its ``place``: as a row of the 'table' or the 'archive', or 'rejected'."""
+    places = {
+        "table": store.sales.read(),
+        "archive": store.archive.read(),
+        "rejected": store.rejects.read().select("line", "reason"),
+    }
+    return stack([rows.select(F.lit(place).alias("place"), "*") for place, rows in places.items()])
 
 
 def sales_per_product(store: SalesStore, start: datetime, end: datetime) -> DataFrame:
     """Totals per partition and product in ``[start, end)``, reading only the months it touches."""
-    in_range = SALES_PARTITIONS.between(store.sales.read(), start, end)
+    in_range = store.partitions.between(store.sales.read(), start, end)
     return in_range.groupBy("partition_name", "product_id").agg(*_totals("sale_count"))
 
 
@@ -50,6 +95,10 @@ def load_summary(store: SalesStore) -> DataFrame:
     return lines.groupBy(F.col("partition_name").alias("destination")).agg(*_totals("line_count"))
 
 
+def _as_note(partitions: RangePartitions) -> dict[str, str]:
+    return {name: bound.isoformat() for name, bound in partitions.upper_bounds.items()}
+
+
 def _totals(count_name: str) -> list[Column]:
     return [
         F.count("*").alias(count_name),

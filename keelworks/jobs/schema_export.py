@@ -2,17 +2,19 @@
 
 from pyspark.sql import DataFrame
 
+from keelworks.operators.numbering import number_sorted
 from keelworks.operators.scripts import object_definitions, schema_script
-from keelworks.sources.text import write_ordered_text
+from keelworks.scratch import persisted
+from keelworks.sources.text import write_ordered_text, write_sorted_text
 
 
 def export_script(
     objects: DataFrame, constraints: DataFrame, target: str, drops: bool = True, prompts: bool = True
 ) -> DataFrame:
-    """Write each owner's rebuild script and return its lines."""
-    lines = schema_script(objects, constraints, drops, prompts)
-    write_ordered_text(lines, ["line_no"], target, partition_by=["owner"])
-    return lines
+    """Write each owner's rebuild script and return its lines with their ``line_no``, both from one sort."""
+    with persisted(schema_script(objects, constraints, drops, prompts)) as lines:
+        write_sorted_text(lines, target, partition_by=["owner"])
+        return number_sorted(lines, ["owner"], "line_no").select("owner", "line_no", "line")
 
 
 def export_definitions(objects: DataFrame, constraints: DataFrame, target: str) -> DataFrame:

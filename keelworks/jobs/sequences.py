@@ -15,7 +15,7 @@ _RESERVATIONS = Layout(
 
 
 class SharedSequence:
-    """A ledger of reserved id ranges. The sequence's last value is saved with each entry."""
+    """A sequence that outlives the rows numbered from it, with a ledger for ranges reserved in advance."""
 
     def __init__(self, spark: SparkSession, path: str, initial: IdSequence = IdSequence()):
         self._ledger = StoredTable(spark, path, _RESERVATIONS)
@@ -26,6 +26,10 @@ class SharedSequence:
         saved = self._ledger.notes.get("sequence")
         return IdSequence(**saved) if saved else self._initial
 
+    def advance_to(self, drawn: IdSequence) -> None:
+        """Save how far a job has drawn, before its rows are visible: a stop may skip ids, but reuses none."""
+        self._ledger.note(sequence=asdict(drawn))
+
     def reserve(self, target: str, demands: DataFrame) -> None:
         """Reserve ``draws`` ids for each ``source_id``, in that order, on behalf of a table."""
         reserved, advanced = assign_sequence(demands, "source_id", self.state, F.col("draws"))

@@ -2,23 +2,25 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import timedelta
 
 
 @dataclass(frozen=True)
 class Layout:
     """The columns of a table, by name and Spark SQL type, and the rules that go with them.
 
-    ``key`` names the columns by which a later write supersedes earlier rows. ``byte_limits``
-    gives the most UTF-8 bytes that a text column may hold, ``required`` the columns that need a
-    value, and ``unique`` further keys. Stored files are split into folders by ``partition_by`` and
-    sorted by ``sort_by``, so that readers can skip most of them.
+    ``key`` names the columns by which a change replaces stored rows. ``byte_limits`` gives the most UTF-8
+    bytes that a text column may hold, ``required`` the columns that need a value, and ``unique`` further
+    keys by name. Stored files lie in folders by ``section``, an integer SQL expression, and then by
+    ``partition_by``. They are sorted by ``sort_by``. Readers and changes can thus skip most of them.
     """
 
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     byte_limits: Mapping[str, int] = field(default_factory=dict)
     required: tuple[str, ...] = ()
-    unique: tuple[tuple[str, ...], ...] = ()
+    unique: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+    section: str | None = None
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
 
@@ -26,6 +28,25 @@ class Layout:
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {data_type}" for name, data_type in self.columns.items())
 
+    @property
+    def folder_columns(self) -> list[str]:
+        return ["section", *self.partition_by] if self.section else list(self.partition_by)
+
+
+def id_ranges(column: str, least_bits: int = 10) -> str:
+    """Sections of consecutive ids, each named by its first.
+
+    One spans at least ``2 ** least_bits`` ids. They widen as ids grow, to 128 sections per doubling, so that
+    neither a huge table nor sparse ids make more than some thousands.
+    """
+    bits = f"greatest(length(bin({column})) - 8, {least_bits})"
+    return f"shiftleft(shiftright({column}, {bits}), {bits})"
+
+
+def time_ranges(column: str, span: timedelta = timedelta(minutes=15)) -> str:
+    """Sections of a ``timestamp_ntz`` column, numbered from the epoch."""
+    return f"({column} - TIMESTAMP_NTZ '1970-01-01') div INTERVAL '{int(span.total_seconds())}' SECOND"
+
 
 # Documents
 
@@ -34,7 +55,7 @@ DOCUMENTS = Layout(
     key=("id",),
 )
 # ``measured`` is true where the totals were computed from the text as it now stands.
-STORED_DOCUMENTS = Layout({**DOCUMENTS.columns, "measured": "boolean"}, key=("id",))
+STORED_DOCUMENTS = Layout({**DOCUMENTS.columns, "measured": "boolean"}, key=("id",), section=id_ranges("id"))
 FRAGMENTS = Layout(
     {
         "id": "bigint",
@@ -45,13 +66,20 @@ FRAGMENTS = Layout(
         "memo": "string",
     },
     key=("header_id",),
+    section=id_ranges("header_id"),
 )
 DOCUMENT_INDEX = Layout(
-    {"term": "string", "id": "bigint", "hits": "bigint"}, key=("id",), sort_by=("term",)
+    {"term": "string", "id": "bigint", "hits": "bigint", "term_bucket": "int"},
+    key=("id",),
+    section=id_ranges("id", least_bits=16),
+    partition_by=("term_bucket",),
+    sort_by=("term",),
 )
 FRAGMENT_INDEX = Layout(
-    {"term": "string", "header_id": "bigint", "no": "bigint", "hits": "bigint"},
+    {"term": "string", "header_id": "bigint", "no": "bigint", "hits": "bigint", "term_bucket": "int"},
     key=("header_id",),
+    section=id_ranges("header_id", least_bits=16),
+    partition_by=("term_bucket",),
     sort_by=("term",),
 )
 PAGES = Layout({"page_id": "bigint", "url": "string", "html": "string"})
@@ -96,10 +124,11 @@ INSERT_CALLS = Layout(
         "records": f"array<struct<{RECORDS.ddl}>>",
     }
 )
-INSERTED_DOCUMENTS = Layout({**DOCUMENTS.columns, "batch_id": "bigint"}, key=("id",))
+INSERTED_DOCUMENTS = Layout({**DOCUMENTS.columns, "batch_id": "bigint"}, key=("id",), section=id_ranges("id"))
 INSERTED_RECORDS = Layout(
     {**RECORDS.columns, "batch_id": "bigint"}, key=("id",), byte_limits=RECORDS.byte_limits
 )
+NUMBERED_RECORDS = Layout({**INSERTED_RECORDS.columns, "ordinal": "bigint"}, key=("id",))
 CALL_LOG = Layout({"batch_id": "bigint", "submitted": "bigint", "outcome": "string"})
 STAGED_ROWS = Layout(
     {
@@ -112,6 +141,7 @@ STAGED_ROWS = Layout(
     },
     key=("id",),
     byte_limits={"payload": 255},
+    unique={"position": ("parent_id", "seq_no")},
 )
 QUARANTINED_ROWS = Layout({**STAGED_ROWS.columns, "status": "string"})
 SEED_TABLE = Layout({"col1": "string", "col2": "string", "col3": "string"}, key=("col1",))

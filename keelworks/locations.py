@@ -50,6 +50,12 @@ class Location:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self.uri)
 
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder another, unused path on the same file system."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(target.uri)
+
     def create_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         self._create_folder()

@@ -1,7 +1,6 @@
 """Bulk-insert calls: rows with a ``batch_id`` and a list of records to store all or nothing."""
 
-from collections.abc import Iterator, Mapping
-from functools import reduce
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import groupby
 from operator import itemgetter
 
@@ -10,21 +9,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelworks.functions.columns import first_that_applies
+from keelworks.operators.components import connected_components
 from keelworks.operators.constraints import exceeds_byte_limits
 from keelworks.operators.keyed import per_key
 from keelworks.operators.relational import list_elements
-from keelworks.scratch import materialize, materialize_counted
+from keelworks.scratch import materialize
+from keelworks.tasks import Batches, map_batches
 
 CHUNK_SIZE = 100
-CLAIMS_PER_SWEEP = 200_000
 
 
 def latest_changes(calls: DataFrame, list_column: str = "headers") -> DataFrame:
-    """Per non-null ``id`` the last element submitted, by ``batch_id`` and then list position."""
-    elements = list_elements(calls, list_column, "batch_id").where(F.isnotnull("id"))
-    fields = [name for name in elements.columns if name not in ("id", "ordinal")]
-    last = F.max_by(F.struct(*fields), F.struct("batch_id", "ordinal")).alias("last")
-    return elements.groupBy("id").agg(last).select("id", "last.*")
+    """Per non-null ``id`` the last element submitted, by ``batch_id`` and then list position.
+
+    The winners are picked on ids alone and then fetched, so no payload is sorted.
+    """
+    ids = calls.select("batch_id", F.posexplode(F.col(list_column)["id"]).alias("at", "id")).where(F.isnotnull("id"))
+    place = F.struct("batch_id", (F.col("at") + 1).alias("ordinal"))
+    winners = ids.groupBy("id").agg(F.max(place).alias("last")).select("last.*").hint("shuffle_hash")
+    elements = list_elements(calls, list_column, "batch_id")
+    return elements.join(winners, ["batch_id", "ordinal"], "left_semi").drop("ordinal")
 
 
 def batch_boundaries(calls: DataFrame, list_column: str, size: int = CHUNK_SIZE) -> DataFrame:
@@ -78,23 +82,18 @@ def call_outcomes(
     return checked.join(conflicts, "batch_id", "left").select("batch_id", "submitted", "ids", outcome)
 
 
-def outrun_calls(claims: DataFrame, claims_per_sweep: int = CLAIMS_PER_SWEEP) -> DataFrame:
+def outrun_calls(claims: DataFrame) -> DataFrame:
     """The ``batch_id`` of each call that finds one of its ids taken by an earlier successful call.
 
-    Whether the earlier call succeeded can hinge on a still earlier one, so this takes passes over
-    the ids that several calls claim. Each pass refuses, in parallel, every call that is behind one
-    with no rival ahead of it; that settles hot ids and retries at once. A long chain would yield
-    only a link at a time that way, so each pass also sweeps, in order, through at most
-    ``claims_per_sweep`` of the earliest claims. Once the rest fits in one sweep, that ends it.
+    Whether the earlier call succeeded can hinge on a still earlier one. A parallel pass first refuses every
+    call that is behind one with no rival ahead of it, which settles hot ids and retries at once. The calls
+    that still compete fall into connected groups, and each group is applied in order by itself.
     """
-    refused = []
-    while True:
-        contested, size = materialize_counted(_contested(claims))
-        if size <= claims_per_sweep:
-            return reduce(DataFrame.union, refused, _sweep(contested))
-        earliest = contested.orderBy("batch_id", "id").limit(claims_per_sweep)
-        refused.append(materialize(_behind_a_leader(contested).union(_sweep(earliest)).distinct()))
-        claims = contested.join(refused[-1], "batch_id", "left_anti")
+    contested = materialize(_contested(claims))
+    beaten = _behind_a_leader(contested).distinct()
+    tangled = materialize(_contested(contested.join(beaten, "batch_id", "left_anti")))
+    groups = connected_components(tangled.select("batch_id", "first_call")).toDF("batch_id", "group")
+    return beaten.union(_apply_in_order(tangled.join(groups, "batch_id")))
 
 
 def _contested(claims: DataFrame) -> DataFrame:
@@ -114,19 +113,23 @@ def _behind_a_leader(contested: DataFrame) -> DataFrame:
     return contested.where(~is_first).join(leaders, "first_call", "left_semi").select("batch_id")
 
 
-def _sweep(claims: DataFrame) -> DataFrame:
-    """Apply a bounded number of claims one call after the other, and return the calls that fail."""
+def _apply_in_order(claims: DataFrame) -> DataFrame:
+    """The calls that fail when those of each ``group`` apply one after the other."""
 
-    def refuse_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
-        taken, failed = set(), []
-        for call, its_claims in groupby(pairs, itemgetter(0)):
-            ids = [claimed for _, claimed in its_claims]
-            if taken.isdisjoint(ids):
-                taken.update(ids)
-            else:
-                failed.append(call)
+    def refuse(batches: Batches) -> Batches:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        failed = (call for _, group in groupby(rows, itemgetter(0)) for call in _failing_calls(group))
         yield pa.record_batch({"batch_id": pa.array(failed, pa.int64())})
 
-    in_order = claims.select("batch_id", "id").coalesce(1).sortWithinPartitions("batch_id")
-    return in_order.mapInArrow(refuse_in_order, "batch_id bigint")
+    in_order = claims.select("group", "batch_id", "id").repartition("group").sortWithinPartitions("group", "batch_id")
+    return map_batches(in_order, refuse, "batch_id bigint")
+
+
+def _failing_calls(claims: Iterable[tuple[int, int, int]]) -> Iterator[int]:
+    taken = set()
+    for call, its_claims in groupby(claims, itemgetter(1)):
+        ids = [claimed for _, _, claimed in its_claims]
+        if taken.isdisjoint(ids):
+            taken.update(ids)
+        else:
+            yield call

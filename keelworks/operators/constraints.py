@@ -1,7 +1,7 @@
 """Table rules that Parquet does not enforce. Each check returns the violations as rows."""
 
 import reprlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -57,8 +57,7 @@ def check_not_null(
 
 def exceeds_byte_limits(record: Column, limits: Mapping[str, int]) -> Column:
     """Whether any text field of a struct has more UTF-8 bytes than its limit. Never null."""
-    too_long = [F.octet_length(record[name]) > limit for name, limit in limits.items()]
-    return reduce(or_, too_long, F.lit(False)).eqNullSafe(True)
+    return _any(F.octet_length(record[name]) > limit for name, limit in limits.items()).eqNullSafe(True)
 
 
 def check_byte_limits(rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:
@@ -98,7 +97,7 @@ def check_primary_key(
     in which the key is unique.
     """
     counts = rows.groupBy(*within, *key).agg(F.count("*").alias("occurrences"))
-    has_null = reduce(or_, [F.isnull(name) for name in key])
+    has_null = _any(map(F.isnull, key))
     faults = {"null_key": has_null, "repeated": ~has_null & (F.col("occurrences") > 1)}
     if existing is not None:
         counts = counts.join(existing.select(*key, F.lit(True).alias("_stored")), list(key), "left")
@@ -129,6 +128,37 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, on: Mapping[str, str]
     return orphans.select(*child.columns)
 
 
+def with_violations(rows: DataFrame, layout: Layout, stored: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the array ``violations``: every rule of a layout that a row would break if all joined the stored ones.
+
+    In order these are 'null_key', 'missing_value', 'too_long', 'wrong_type', 'repeated_<key columns>',
+    'repeated_<name>' for each further unique key, and 'no_parent'. ``parents`` maps each foreign-key column
+    to the values that it may refer to. All rows that share a key break its rule, not just the later ones.
+    """
+    typed = {name: F.col(name).try_cast(layout.columns[name]) for name in layout.columns if name in rows.columns}
+    values = {name: typed.get(name, F.lit(None).cast(data_type)) for name, data_type in layout.columns.items()}
+    as_stored = F.struct(*[value.alias(name) for name, value in values.items()])
+    faults = {
+        "null_key": _any(values[name].isNull() for name in layout.key),
+        "missing_value": _any(F.coalesce(values[name].cast("string"), F.lit("")) == "" for name in layout.required),
+        "too_long": exceeds_byte_limits(as_stored, layout.byte_limits),
+        "wrong_type": _any(F.isnotnull(name) & value.isNull() for name, value in typed.items()),
+    }
+    checked = rows
+    keys = {"_".join(layout.key): layout.key, **layout.unique} if layout.key else layout.unique
+    for name, key in keys.items():
+        parts, flag = [values[column].alias(column) for column in key], f"_repeated_{name}"
+        repeated = check_unique(rows.select(*parts).union(stored.select(*key)), key)
+        lookup = repeated.select(F.struct(*key).alias("_key"), F.lit(True).alias(flag))
+        checked = checked.withColumn("_key", F.struct(*parts)).join(lookup, "_key", "left")
+        faults[f"repeated_{name}"] = F.col(flag)
+    for column, referable in parents.items():
+        known = per_key(referable.toDF(f"_parent_{column}"), [f"_parent_{column}"])
+        checked = checked.join(known, values[column] == F.col(f"_parent_{column}"), "left")
+    faults["no_parent"] = _any(values[column].isNotNull() & F.isnull(f"_parent_{column}") for column in parents)
+    return checked.select(*rows.columns, all_that_apply(faults).alias("violations"))
+
+
 def check_foreign_key_chain(tiers: Sequence[DataFrame], key: str, parent_key: str) -> DataFrame:
     """Violations along tables of one layout in which each refers to the one before it.
 
@@ -148,3 +178,7 @@ def check_foreign_key_chain(tiers: Sequence[DataFrame], key: str, parent_key: st
         joined = tier.join(parents, parent_key, "left")
         checked.append(joined.select(*tier.columns, violation.alias("violation")))
     return reduce(DataFrame.union, checked).where(F.isnotnull("violation"))
+
+
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))

@@ -22,7 +22,6 @@ CREATION_ORDER = ("depth", "parent", "table_name")
 
 _LEVELS_PER_PASS = 4
 _TRIMMED_LEVELS = 4
-_MAX_PATHS_PER_TABLE = 1024
 
 _NEXT_LEVEL = ("owner", "child AS table_name", "parent", "depth + 1 AS depth")
 _LONGER_PATH = "array_append(path, child) AS path"
@@ -78,9 +77,12 @@ def walk_hierarchy(roots: DataFrame, edges: DataFrame, max_depth: int = MAX_DEPT
 
 
 def flag_cycles(roots: DataFrame, edges: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """Each step of the walk onto a table already on its path, with the whole ``route`` as text."""
-    paths = walk_hierarchy(roots, edges, max_depth - 1)
-    closing = _follow(paths, edges).where("array_contains(path, child)")
+    """Each step of the walk onto a table already on its path, with the whole ``route`` as text.
+
+    Only edges from which a cycle can be reached are walked, so the paths of the rest are never listed.
+    """
+    links = _leading_to_cycles(edges.select("owner", "parent", "child"))
+    closing = _follow(walk_hierarchy(roots, links, max_depth - 1), links).where("array_contains(path, child)")
     return closing.selectExpr(*_NEXT_LEVEL, "concat_ws('>', path, child) AS route")
 
 
@@ -116,15 +118,23 @@ def transitive_dependents(edges: DataFrame, reach: int | None = None) -> DataFra
 def deepest_placement(roots: DataFrame, edges: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Each reached table with its greatest ``depth`` in the walk and its least ``parent`` there.
 
-    Ordinary schemas have a few paths per table, and listing them is the quickest way. Stacked
-    diamonds have exponentially many; the listing gives up on those early, and paths are merged.
+    A path can only come back to tables of the cycle that it is in. It remembers just those, and paths that
+    agree in all they remember go on as one, so stacked diamonds do not multiply the work.
     """
-    distinct_edges = edges.where("parent <> child").select("owner", "parent", "child").distinct()
-    fan_in = per_key(distinct_edges, ["owner", "child"], F.count("*").alias("fan_in"))
-    links = materialize(distinct_edges.join(fan_in, ["owner", "child"]))
-    levels = _few_paths(roots, links, max_depth)
-    if levels is None:
-        levels = _merged_paths(roots, links, max_depth)
+    distinct_edges = materialize(edges.where("parent <> child").select("owner", "parent", "child").distinct())
+    links = materialize(_mark_cycle_edges(distinct_edges, max_depth))
+    remembered = "IF(on_cycle, sort_array(array_append(path, child)), array(child)) AS path"
+
+    def descend(level: DataFrame) -> DataFrame:
+        return (
+            _follow(level, links)
+            .where(_NOT_YET_VISITED)
+            .selectExpr(*_NEXT_LEVEL, remembered)
+            .groupBy("owner", "table_name", "depth", "path")
+            .agg(F.min("parent").alias("parent"))
+        )
+
+    levels = _all_levels(_root_level(roots), descend, max_depth)
     return levels.groupBy("owner", "table_name").agg(
         F.min_by("parent", F.struct(-F.col("depth"), "parent")).alias("parent"),
         F.max("depth").alias("depth"),
@@ -142,7 +152,7 @@ def dependency_order(objects: DataFrame, constraints: DataFrame) -> DataFrame:
     return (
         ranked.join(sizes, "owner")
         .selectExpr(*ranked.columns, "tables + 1 - create_rank AS drop_rank")
-        .join(user_tables(objects), ["owner", "table_name"], "full")
+        .join(user_tables(objects).distinct(), ["owner", "table_name"], "full")
     )
 
 
@@ -175,57 +185,33 @@ def _all_levels(
     return reduce(DataFrame.unionByName, passes)
 
 
-def _few_paths(roots: DataFrame, links: DataFrame, max_depth: int) -> DataFrame | None:
-    """All paths, or ``None`` if there might be too many.
-
-    A path's ``choices`` are the product of the numbers of parents along it. At most ``n`` paths
-    with at most ``n`` choices can end in one table, so stopping the others bounds the work.
-    """
-    affordable = F.col("choices") <= _MAX_PATHS_PER_TABLE
-
-    def descend(level: DataFrame) -> DataFrame:
-        extended = _follow(level.where(affordable), links).where(_NOT_YET_VISITED)
-        return extended.selectExpr(*_NEXT_LEVEL, _LONGER_PATH, "choices * fan_in AS choices")
-
-    paths = _all_levels(_root_level(roots).withColumn("choices", F.lit(1)), descend, max_depth)
-    return None if paths.where(~affordable).count() else paths
-
-
-def _merged_paths(roots: DataFrame, links: DataFrame, max_depth: int) -> DataFrame:
-    """Enough paths to reach every table at every depth that it can have.
-
-    A path can only come back to tables of the cycle that it is in. It remembers just those, and
-    paths that agree in all they remember go on as one.
-    """
-    links = materialize(_mark_cycle_edges(links, max_depth))
-    remembered = "IF(on_cycle, sort_array(array_append(path, child)), array(child)) AS path"
-
-    def descend(level: DataFrame) -> DataFrame:
-        return (
-            _follow(level, links)
-            .where(_NOT_YET_VISITED)
-            .selectExpr(*_NEXT_LEVEL, remembered)
-            .groupBy("owner", "table_name", "depth", "path")
-            .agg(F.min("parent").alias("parent"))
-        )
-
-    return _all_levels(_root_level(roots), descend, max_depth)
+def _leading_to_cycles(links: DataFrame) -> DataFrame:
+    """Peel off the edges into tables that nothing refers to, until there are none."""
+    links, remaining = materialize_counted(links)
+    while remaining:
+        before = remaining
+        links, remaining = materialize_counted(_continued(links, "child", "parent"))
+        if remaining == before:
+            break
+    return links
 
 
 def _mark_cycle_edges(links: DataFrame, max_depth: int) -> DataFrame:
     """Add ``on_cycle``, which is true where a route leads back from the child to the parent.
 
     An edge of a cycle has endless walks both into and out of it. Setting aside the edges near a
-    root or a leaf first leaves only a small core whose closure has to be computed.
+    leaf or a root first leaves only a small core whose closure has to be computed.
     """
-    core = links
-    for near, far in (("parent", "child"), ("child", "parent")):
-        continued = links
-        for _ in range(_TRIMMED_LEVELS):
-            ends = per_key(continued.select("owner", F.col(far).alias(near)), ["owner", near])
-            continued = links.join(ends, ["owner", near], "left_semi")
-        core = core.join(ends, ["owner", near], "left_semi")
+    core = _continued(materialize(_continued(links, "child", "parent")), "parent", "child")
     leads_back = transitive_dependents(core, reach=max_depth).selectExpr(
         "owner", "dependent AS parent", "table_name AS child", "true AS on_cycle"
     )
     return links.join(leads_back, ["owner", "parent", "child"], "left")
+
+
+def _continued(links: DataFrame, end: str, start: str) -> DataFrame:
+    """The edges from whose ``end`` a walk goes on for ``_TRIMMED_LEVELS`` more edges."""
+    continued = links
+    for _ in range(_TRIMMED_LEVELS):
+        continued = links.join(continued.select("owner", F.col(start).alias(end)), ["owner", end], "left_semi")
+    return continued

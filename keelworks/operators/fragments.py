@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelworks.functions.columns import ColumnOrName
-from keelworks.functions.paragraphs import literal_paragraphs, pattern_paragraphs
+from keelworks.functions.columns import ColumnOrName, let
+from keelworks.functions.paragraphs import literal_paragraphs, only_tags, pattern_paragraphs
 from keelworks.functions.text import fits_length, null_if_empty, text_length
 from keelworks.operators.numbering import IdSequence, assign_sequence
 
@@ -70,10 +70,11 @@ def extract_with_each(
 def document_stats(documents: DataFrame, strategy: Strategy = LITERAL) -> DataFrame:
     """Documents with fresh ``text_len`` and ``fragment_count``, and the flag ``measured``.
 
-    A document that does not get split keeps the totals that it came with. No shuffle.
+    A document that does not get split keeps the totals that it came with. Paragraphs are counted by
+    their tags, without being built. No shuffle.
     """
     measured = F.col("measured")
-    totals = {"text_len": text_length("text"), "fragment_count": F.size(strategy.split("text"))}
+    totals = {"text_len": text_length("text"), "fragment_count": F.size(let(only_tags("text"), strategy.split))}
     return documents.withColumn("measured", fits_length("text", MAX_DOCUMENT_CHARS)).withColumns(
         {name: F.when(measured, total).otherwise(F.col(name)) for name, total in totals.items()}
     )

@@ -41,7 +41,18 @@ def number_rows(
     rows: DataFrame, order: Sequence[ColumnOrName], partition: Sequence[str] = (), into: str = "ordinal"
 ) -> DataFrame:
     """Add each row's position from 1 in ``order``, overall or within its partition."""
-    ranged = _sorted_ranges(rows, [*partition, *order])
+    return number_sorted(sort_into_ranges(rows, [*partition, *order]), partition, into)
+
+
+def sort_into_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Sort rows, with the source partition breaking ties, so that a mass of equal rows spreads over several tasks."""
+    ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source")
+    return ranged.sortWithinPartitions(*order).drop("_source")
+
+
+def number_sorted(rows: DataFrame, partition: Sequence[str] = (), into: str = "ordinal") -> DataFrame:
+    """``number_rows`` for rows that come straight from a sort, first by ``partition``."""
+    ranged = _with_places(rows)
     if not partition:
         return ranged.select(*rows.columns, _overall_ordinal(ranged).alias(into))
     ordinal = F.col("_before") + F.col("_place") - F.col("_first_place") + 1
@@ -52,7 +63,7 @@ def number_overall_and_within(
     rows: DataFrame, order: Sequence[ColumnOrName], partition: Sequence[str], overall: str, within: str
 ) -> DataFrame:
     """Add both positions from one sort, so that they rise together even among equal rows."""
-    ranged = _sorted_ranges(rows, order)
+    ranged = _with_places(sort_into_ranges(rows, order))
     in_range = F.row_number().over(Window.partitionBy("_range", "_group").orderBy("_place"))
     return _with_group_starts(ranged, partition).select(
         *rows.columns, _overall_ordinal(ranged).alias(overall), (F.col("_before") + in_range).alias(within)
@@ -67,7 +78,7 @@ def assign_sequence(
     Returns the key with ``draws`` and ``first_id``, ready to be joined back, and the advanced
     sequence. Children can thus be numbered from their count, without sorting what they hold.
     """
-    ranged = _sorted_ranges(rows.select(key, F.lit(draws).alias("draws")), [key])
+    ranged = _with_places(sort_into_ranges(rows.select(key, F.lit(draws).alias("draws")), [key]))
     totals = ranged.groupBy("_range").agg(F.sum("draws"), F.count("*")).collect()
     drawn_so_far = F.sum("draws").over(Window.partitionBy("_range").orderBy("_place"))
     drawn_before = _total_before({at: drawn for at, drawn, _ in totals}) + drawn_so_far - F.col("draws")
@@ -114,19 +125,12 @@ def quantile_bounds(rows: DataFrame, value: ColumnOrName, portions: int) -> list
     return [] if greatest is None else sorted({min(cut, greatest) for cut in cuts[:-1]} | {greatest})
 
 
-def _sorted_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Rows with the number of their ``_range`` and their ``_place`` in it, both from 0.
+def _with_places(in_order: DataFrame) -> DataFrame:
+    """Sorted rows with the number of their ``_range`` and their ``_place`` in it, both from 0.
 
-    The source partition breaks ties, so that a mass of equal rows spreads over several ranges.
     Spark picks range bounds by sampling; the result is written out so that they are picked once.
     """
-    ranged = (
-        rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*order, "_source")
-        .sortWithinPartitions(*order)
-    )
-    places = {"_range": F.spark_partition_id(), "_place": place_in_partition()}
-    return materialize(ranged.withColumns(places).drop("_source"))
+    return materialize(in_order.withColumns({"_range": F.spark_partition_id(), "_place": place_in_partition()}))
 
 
 def _overall_ordinal(ranged: DataFrame) -> Column:

@@ -24,6 +24,20 @@ class RangePartitions:
         bounds = list(self.upper_bounds.values())
         if not bounds or bounds != sorted(set(bounds)):
             raise ValueError("Partition bounds must be given in strictly ascending order.")
+        if not all(name.isidentifier() for name in self.upper_bounds):
+            raise ValueError("Partition names may hold only letters, digits and underscores.")
+
+    def with_last(self, name: str, upper_bound: datetime) -> "RangePartitions":
+        """These partitions and one more after them, unless it is there already."""
+        if self.upper_bounds.get(name, upper_bound) != upper_bound:
+            raise ValueError(f"The partition {name} exists with another bound.")
+        return RangePartitions(self.column, {**self.upper_bounds, name: upper_bound})
+
+    def without_first(self, name: str) -> "RangePartitions":
+        """These partitions without the oldest, unless that is gone already. The next one then takes its keys."""
+        if name in list(self.upper_bounds)[1:]:
+            raise ValueError(f"The partition {name} is not the oldest.")
+        return RangePartitions(self.column, {kept: bound for kept, bound in self.upper_bounds.items() if kept != name})
 
     def name_of(self, key: Column) -> Column:
         """The partition that holds a key; null if the key is null or beyond the last bound."""

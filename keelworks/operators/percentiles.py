@@ -7,10 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelworks.functions.columns import ColumnOrName, as_column
-from keelworks.scratch import materialize_counted
 
 _BUCKETS_PER_DOUBLING = 64
-_MAX_GATHERED_VALUES = 100_000
 
 
 def discrete_rank(fraction: float, count: ColumnOrName) -> Column:
@@ -57,42 +55,14 @@ def exact_percentiles(
     return candidates.groupBy(*group, "count").agg(*percentiles)
 
 
-def sliding_percentiles(
-    rows: DataFrame,
-    key: str,
-    value: str,
-    fractions: Mapping[str, float],
-    width: int,
-    max_gathered: int = _MAX_GATHERED_VALUES,
-) -> DataFrame:
+def sliding_percentiles(rows: DataFrame, key: str, value: str, fractions: Mapping[str, float], width: int) -> DataFrame:
     """``exact_percentiles`` per key and ``end``, over rows with ``end - width <= slot < end``.
 
-    A row lies in ``width`` windows. Where a count shows that no window of a key can exceed
-    ``max_gathered`` values, its slots are copied as arrays, which is far cheaper than copying rows.
+    Equal values of a slot are counted before they are copied into its ``width`` windows.
     """
-    rows = rows.where(F.isnotnull(value))
-    ends = F.explode(F.sequence(F.col("slot") + 1, F.col("slot") + width)).alias("end")
-    crowded = rows.groupBy(key, "slot").count().where(F.col("count") * width > max_gathered)
-    busy, any_busy = materialize_counted(crowded.select(key).distinct())
-
-    count = F.size("values").cast("bigint")
-    percentiles = [
-        F.element_at("values", discrete_rank(fraction, count).cast("int")).alias(name)
-        for name, fraction in fractions.items()
-    ]
-    quiet_windows = (
-        (rows.join(busy, key, "left_anti") if any_busy else rows)
-        .groupBy(key, "slot")
-        .agg(F.collect_list(value).alias("values"))
-        .select(key, ends, "values")
-        .groupBy(key, "end")
-        .agg(F.sort_array(F.flatten(F.collect_list("values"))).alias("values"))
-        .select(key, "end", count.alias("count"), *percentiles)
-    )
-    if not any_busy:
-        return quiet_windows
-    members = rows.groupBy(key, "slot", value).count().join(busy, key, "left_semi").select("*", ends)
-    return quiet_windows.union(exact_percentiles(members, [key, "end"], value, fractions, "count"))
+    ends = F.explode(F.sequence(F.col("slot") + 1, F.col("slot") + width))
+    members = rows.groupBy(key, "slot", value).count().withColumn("end", ends)
+    return exact_percentiles(members, [key, "end"], value, fractions, "count")
 
 
 def _target_buckets(

@@ -1,11 +1,12 @@
 """Audits of fragment tables, and comparisons between extraction strategies."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelworks.functions.columns import ColumnOrName, as_column
+from keelworks.functions.columns import ColumnOrName, all_that_apply, as_column
 from keelworks.functions.text import null_if_empty, text_length
 from keelworks.operators.fragments import LITERAL, PATTERN, Strategy, filter_by_length
+from keelworks.operators.relational import stack
 
 COMPARED_CHARS = 4000
 
@@ -23,6 +24,44 @@ def fragment_counts(fragments: DataFrame) -> DataFrame:
     )
 
 
+def fragment_findings(fragments: DataFrame, totals: DataFrame, counted: str, compared_with: str | None) -> DataFrame:
+    """What is wrong at each position (``memo``, ``header_id``, ``no``) of a stored fragment table.
+
+    ``totals`` gives each document ``id`` its ``fragment_count`` under the memo ``counted``. A ``finding`` is
+    'empty' or 'lost_text' for a null fragment of zero or positive length, 'wrong_length', 'repeated', 'missing'
+    for a counted position without a row, or 'unmatched' for a row of ``counted`` or ``compared_with`` that has
+    no equal under the other. It comes with the position's ``stored_rows`` and their greatest ``fragment_len``.
+
+    Texts are compared by a digest of their first 4,000 characters, so none is shuffled.
+    """
+    text, length, memo = F.col("fragment"), F.col("fragment_len"), F.col("memo")
+    own_faults = {
+        "empty": text.isNull() & (length == 0),
+        "lost_text": text.isNull() & (length > 0),
+        "wrong_length": text.isNotNull() & ~text_length(text).eqNullSafe(length),
+    }
+    digest = F.sha2(F.substring(text, 1, COMPARED_CHARS), 256).alias("digest")
+    versions = fragments.groupBy("memo", "header_id", "no", "fragment_len", digest).agg(
+        F.count("*").alias("copies"), *[F.bool_or(fault).alias(name) for name, fault in own_faults.items()]
+    )
+    alike = Window.partitionBy("header_id", "no", "fragment_len", "digest")
+    is_compared = memo.isin(counted, compared_with) if compared_with else F.lit(False)
+    stored = versions.withColumn("unmatched", is_compared & (F.count_if(is_compared).over(alike) == 1))
+
+    numbers = F.explode(F.sequence(F.lit(1), "fragment_count")).alias("no")
+    split = totals.where("fragment_count > 0").withColumnRenamed("id", "header_id")
+    expected = split.select(F.lit(counted).alias("memo"), "header_id", numbers)
+    positions = stack([stored, expected]).groupBy("memo", "header_id", "no").agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("stored_rows"),
+        F.max(length).alias("fragment_len"),
+        *[F.bool_or(name).alias(name) for name in (*own_faults, "unmatched")],
+    )
+    findings = {name: F.col(name) for name in (*own_faults, "unmatched")}
+    findings |= {"repeated": F.col("stored_rows") > 1, "missing": F.col("stored_rows") == 0}
+    finding = F.explode(all_that_apply(findings)).alias("finding")
+    return positions.select("memo", "header_id", "no", finding, "stored_rows", "fragment_len")
+
+
 def diff_fragments(
     left: DataFrame, right: DataFrame, compared_chars: int | None = COMPARED_CHARS
 ) -> DataFrame:

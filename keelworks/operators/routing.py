@@ -43,9 +43,9 @@ def route_rejects(records: DataFrame, reason: Column) -> DataFrame:
 
 
 def route_manifest(entries: DataFrame) -> DataFrame:
-    """Route manifest records that have a ``line_no`` and the flag ``file_found``; type their id.
+    """Route manifest records that have a ``line_no`` and ``file_is_text``, null for an absent file; type their id.
 
-    The reason is the first of 'quoting', 'empty', 'id', 'file' and 'repeated_id' that applies. Of
+    The reason is the first of 'quoting', 'empty', 'id', 'file', 'encoding' and 'repeated_id' that applies. Of
     otherwise sound lines with equal ids the first is accepted, so a bad line blocks no later one.
     """
     number = parse_as("id", ID_PATTERN, "bigint")
@@ -53,7 +53,8 @@ def route_manifest(entries: DataFrame) -> DataFrame:
         "quoting": F.col("badly_quoted"),
         "empty": F.isnull("id") & F.isnull("file_name"),
         "id": F.isnotnull("id") & number.isNull(),
-        "file": F.isnotnull("file_name") & ~F.col("file_found").eqNullSafe(True),
+        "file": F.isnotnull("file_name") & F.isnull("file_is_text"),
+        "encoding": ~F.col("file_is_text"),
     }
     checked = entries.select(
         "line_no", "line", number.alias("id"), "file_name", first_that_applies(faults).alias("fault")

@@ -22,7 +22,7 @@ from keelworks.operators.dependencies import (
     reference_edges,
     root_nodes,
 )
-from keelworks.operators.numbering import number_rows
+from keelworks.operators.numbering import number_rows, sort_into_ranges
 from keelworks.operators.relational import exclude_by_pattern, stack
 from keelworks.scratch import materialize
 
@@ -35,10 +35,11 @@ RUN_LINE = "/"
 def schema_script(
     objects: DataFrame, constraints: DataFrame, drops: bool = True, prompts: bool = True
 ) -> DataFrame:
-    """Each owner's rebuild script as ``owner``, ``line_no`` and ``line``.
+    """Each owner's rebuild script as sorted rows of ``owner`` and ``line``.
 
     It drops the sequences, drops the tables children first, creates the sequences, and creates the
-    tables parents first, each followed by its indexes and comments.
+    tables parents first, each followed by its indexes and comments. Statements are sorted first and
+    unfolded into lines afterwards.
     """
     placed = deepest_placement(root_nodes(objects, constraints), reference_edges(constraints))
     tables = materialize(placed.select(*TABLE_KEY, F.struct(*CREATION_ORDER).alias("parents_first")))
@@ -47,15 +48,14 @@ def schema_script(
     phases += [_create_sequences(sequences), _create_tables(tables, objects, constraints)]
     entries = stack([rows.withColumn("phase", F.lit(phase)) for phase, rows in enumerate(phases, start=1)])
 
-    prompt = F.concat(F.lit(PROMPT), "prompt") if prompts else F.lit(None)
-    entry_lines = F.array(prompt, "statement", F.when(F.isnotnull("statement"), RUN_LINE))
-    body = entries.select("*", F.posexplode(entry_lines).alias("at", "line")).drop("prompt", "statement")
-    opening = objects.select("owner").distinct().withColumns({"phase": F.lit(0), "line": F.lit(OPENING_LINE)})
-    lines = materialize(stack([opening, body.where(F.isnotnull("line"))]))
-
+    opening = objects.select("owner").distinct().withColumns({"phase": F.lit(0), "opening": F.lit(OPENING_LINE)})
     children_first = [F.desc("dropped_table")] if drops else []
-    order = ["phase", "sequence_name", *children_first, "parents_first", "kind", "index_name", "ordinal", "at"]
-    return number_rows(lines, order, ["owner"], "line_no").select("owner", "line_no", "line")
+    order = ["owner", "phase", "sequence_name", *children_first, "parents_first", "kind", "index_name", "ordinal"]
+    in_order = sort_into_ranges(materialize(stack([opening, entries])), order)
+
+    prompt = F.concat(F.lit(PROMPT), "prompt") if prompts else F.lit(None)
+    lines = F.array("opening", prompt, "statement", F.when(F.isnotnull("statement"), RUN_LINE))
+    return in_order.select("owner", F.explode(F.array_compact(lines)).alias("line"))
 
 
 def object_definitions(objects: DataFrame, constraints: DataFrame) -> DataFrame:

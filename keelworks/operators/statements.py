@@ -75,19 +75,15 @@ def approx_latency_percentiles(stats: DataFrame, bucket: timedelta = RECENT) ->
 def slowest_readings(stats: DataFrame, k: int = TOP_STATEMENTS) -> DataFrame:
     """The slowest reading of each of an instance's ``k`` slowest statements, with its ``place``.
 
-    Among equally slow readings the smallest text wins, nulls last. The result can be put back in
-    with newer readings to bring the list up to date.
+    Statements are ranked without their texts, which are fetched for the winners. Among equally slow
+    readings the smallest text wins, nulls last. The result can be put back in with newer readings to
+    bring the list up to date.
     """
-    slowest_first = F.struct(F.bitwise_not("elapsed_time"), F.isnull("sql_text"), "sql_text")
-    statements = (
-        stats.where(F.isnotnull("elapsed_time"))
-        .groupBy("inst_id", "sql_id")
-        .agg(
-            F.max("elapsed_time").alias("elapsed_time"),
-            F.min(slowest_first)["sql_text"].alias("sql_text"),
-        )
-    )
-    return top_per_group(statements, ["inst_id"], [F.desc("elapsed_time"), "sql_id"], k)
+    key = ["inst_id", "sql_id", "elapsed_time"]
+    times = stats.where(F.isnotnull("elapsed_time")).groupBy(*key[:2]).agg(F.max("elapsed_time").alias("elapsed_time"))
+    ranked = top_per_group(times, ["inst_id"], [F.desc("elapsed_time"), "sql_id"], k)
+    readings = stats.join(ranked.hint("shuffle_hash"), key)
+    return readings.groupBy(*key, "place").agg(F.min("sql_text").alias("sql_text"))
 
 
 def present_statements(slowest: DataFrame) -> DataFrame:

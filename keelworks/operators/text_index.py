@@ -2,41 +2,52 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelworks.functions.text import term_counts, terms
 from keelworks.layouts import Layout
 from keelworks.operators.literals import literal_rows
 
+TERM_BUCKETS = 16
+
 _SEARCHES = Layout({"search_no": "int", "text": "string"})
 
 
 def build_text_index(rows: DataFrame, id_columns: Sequence[str], text_column: str) -> DataFrame:
-    """One posting per ``term`` and row that holds it, with its ``hits`` there. No shuffle."""
-    postings = rows.select(*id_columns, F.inline(term_counts(text_column)))
-    return postings.select("term", *id_columns, "hits")
+    """One posting per ``term`` and row that holds it, with its ``hits`` there and its ``term_bucket``. No shuffle."""
+    counted = rows.select(*id_columns, F.inline(term_counts(text_column)))
+    return counted.select("term", *id_columns, "hits", _term_bucket())
+
+
+def postings(index: DataFrame) -> DataFrame:
+    """An index without the column that only says where a term is stored."""
+    return index.drop("term_bucket")
 
 
 def lookup_terms(index: DataFrame, searches: Mapping[int, str]) -> DataFrame:
     """For each numbered search, the indexed rows that hold all of its terms, with their ``hits``.
 
-    Searches are split like the indexed texts. Their terms reach the scan as a literal filter, so
-    an index stored in term order is read only where those terms lie. What is collected here is
-    no larger than ``searches`` itself.
+    Searches are split like the indexed texts. Their terms and buckets reach the scan as literal filters, so
+    a stored index opens only the folders of those buckets, and reads their sorted files only where the terms
+    lie. What is collected here is no larger than ``searches`` itself.
     """
-    id_columns = [name for name in index.columns if name not in ("term", "hits")]
+    id_columns = [name for name in postings(index).columns if name not in ("term", "hits")]
     wanted = (
         literal_rows(index.sparkSession, searches.items(), _SEARCHES)
         .select("search_no", F.array_distinct(terms("text")).alias("terms"))
         .select("search_no", F.size("terms").alias("needed"), F.explode("terms").alias("term"))
     )
-    all_terms = sorted({row.term for row in wanted.collect()})
+    buckets = dict(wanted.select("term", _term_bucket()).collect())
     return (
-        index.where(F.col("term").isin(all_terms))
+        index.where(F.col("term_bucket").isin(sorted(set(buckets.values()))) & F.col("term").isin(sorted(buckets)))
         .join(wanted, "term")
         .groupBy("search_no", "needed", *id_columns)
         .agg(F.count("*").alias("found"), F.sum("hits").alias("hits"))
         .where("found = needed")
         .select("search_no", *id_columns, "hits")
     )
+
+
+def _term_bucket() -> Column:
+    return F.pmod(F.xxhash64("term"), F.lit(TERM_BUCKETS)).cast("int").alias("term_bucket")

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from keelworks.functions.paragraphs import find_paragraph
 from keelworks.functions.sql import register_sql_functions
 from keelworks.functions.text import find_from, fits_length, safe_substring, text_length
-from keelworks.jobs import documents, manifest
+from keelworks.jobs import documents, inserts, manifest, merges
 from keelworks.jobs.documents import DocumentStore
-from keelworks.layouts import DOCUMENTS, ROUTED_LINES
+from keelworks.jobs.sequences import SharedSequence
+from keelworks.layouts import CALL_LOG, DOCUMENTS, NUMBERED_RECORDS, ROUTED_LINES
 from keelworks.operators import fragments, reconcile
 from keelworks.operators.calls import latest_changes
 from keelworks.operators.delimited import parse_records
@@ -43,7 +44,7 @@ def load_documents_from_manifest(spark: SparkSession, data_dir: str) -> DataFram
 def route_manifest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every manifest line with its status and reason, going by the list of files alone."""
     entries = parse_records(read_input(spark, data_dir, "lob_manifest"), MANIFEST_FORMAT)
-    listed = read_input(spark, data_dir, "lob_files").selectExpr("file_name", "true AS file_found")
+    listed = read_input(spark, data_dir, "lob_files").selectExpr("file_name", "true AS file_is_text")
     routed = StoredTable(spark, new_folder(spark, "manifest"), ROUTED_LINES)
     routed.replace(route_manifest(entries.join(listed, "file_name", "left")))
     return routed.read()
@@ -62,6 +63,25 @@ def rebuild_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.fragments.read()
 
 
+def rebuild_with_shared_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All fragments and records after a rebuild, bulk inserts and another rebuild that drew from one sequence."""
+    folder, calls = new_folder(spark, "store"), read_input(spark, data_dir, "insert_batches")
+    sequence = SharedSequence(spark, f"{folder}/sequence")
+    store = DocumentStore(spark, folder, shared=sequence)
+    records = StoredTable(spark, f"{folder}/records", NUMBERED_RECORDS)
+    log = StoredTable(spark, f"{folder}/log", CALL_LOG)
+
+    documents.rebuild_fragments(read_input(spark, data_dir, "lob_headers"), store)
+    inserts.append_with_new_ids(calls, "records", records, sequence)
+    inserts.bulk_insert_structs(calls, "headers", store.documents, log, generate_ids=True)
+    documents.rebuild_fragments(store.documents.read(), store)
+
+    stored = store.fragments.read().selectExpr(
+        "id", "'fragment' AS target", "header_id AS source_id", "no AS ordinal", "fragment AS content"
+    )
+    return stored.union(records.read().selectExpr("id", "'record'", "batch_id", "ordinal", "item1"))
+
+
 def write_back_header_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of the stored documents after an update, and which documents it reached."""
     table = _new_store(spark).documents
@@ -97,7 +117,7 @@ def update_document_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _new_store(spark).documents
     table.replace(read_input(spark, data_dir, "lob_headers"))
     changes = latest_changes(read_input(spark, data_dir, "insert_batches"))
-    table.update(changes.selectExpr("id", "text", "false AS measured"))
+    merges.update(table, changes.selectExpr("id", "text", "false AS measured"))
     return table.read().select(*DOCUMENTS.columns)
 
 

@@ -72,9 +72,16 @@ def read_sales_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sales_per_product(_loaded_sales(spark, data_dir), *SALES_RANGE)
 
 
+def roll_sales_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every sales line is once April has been added, its rejects loaded and January archived."""
+    store = _loaded_sales(spark, data_dir)
+    sales.roll_partitions(store, "sales_apr2023", datetime(2023, 5, 1), archived="sales_jan2023")
+    return sales.whereabouts(store)
+
+
 def route_sales_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales lines that cannot be loaded, each with its first fault."""
-    lines = read_input(spark, data_dir, "sales_feed", spread=True)
+    lines = read_input(spark, data_dir, "sales_feed")
     rejects = sales.SalesStore(spark, new_folder(spark, "sales")).rejects
     rejects.replace(route_sales(parse_records(lines, SALES_FORMAT)).where("status <> 'accepted'"))
     return rejects.read()
@@ -129,7 +136,7 @@ def check_byte_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_number_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every number in the sales feed that is too large for its column, not just a line's first."""
-    records = parse_records(read_input(spark, data_dir, "sales_feed", spread=True), SALES_FORMAT)
+    records = parse_records(read_input(spark, data_dir, "sales_feed"), SALES_FORMAT)
     numbers = [parse_as(name, NUMBER_PATTERN, "string").alias(name) for name in SALES_NUMBERS]
     unfit = constraints.check_type_bounds(records.select("line_no", *numbers), layouts.SALES)
     return unfit.select("line_no", "column_name")

@@ -72,6 +72,17 @@ FROM (SELECT 'fragment' AS target, header_id AS source_id, "no" AS ordinal
       SELECT 'record', batch_id, ordinal FROM {_elements("records")})
 """
 
+_ENLARGED_DOCUMENTS = f"(SELECT id, text FROM lob_headers UNION ALL SELECT id, text FROM ({INSERTED_HEADERS}))"
+
+TWICE_REBUILT_STORE = f"""
+SELECT (SELECT count(*) FROM {literal_fragments("lob_headers")})
+           + row_number() OVER (ORDER BY target DESC, source_id, ordinal) AS id, *
+FROM (SELECT 'fragment' AS target, header_id AS source_id, "no" AS ordinal, fragment AS content
+      FROM {literal_fragments(_ENLARGED_DOCUMENTS)}
+      UNION ALL
+      SELECT 'record', batch_id, ordinal, item1 FROM {_elements("records")})
+"""
+
 _SALES = rf"""(
     SELECT line_no, line,
            try_cast(fields[1] AS DECIMAL(10, 0)) AS sales_id,
@@ -104,6 +115,17 @@ SELECT line_no, line, if(reason = 'empty', 'discarded', 'bad') AS status, reason
 FROM {_SALES} WHERE reason IS NOT NULL
 """
 
+ROLLED_SALES = f"""
+WITH rolled AS (
+    SELECT *, reason IS NULL OR (reason = 'no_partition' AND sale_date < '2023-05-01') IS TRUE AS loaded FROM {_SALES})
+SELECT if(partition_name = 'sales_jan2023', 'archive', 'table') AS place,
+       sales_id, product_id, sale_date, quantity_sold, sale_amount,
+       coalesce(partition_name, 'sales_apr2023') AS partition_name
+FROM rolled WHERE loaded
+UNION ALL BY NAME
+SELECT 'rejected' AS place, line, reason FROM rolled WHERE NOT loaded
+"""
+
 OVERFLOWING_NUMBERS = rf"""
 SELECT line_no, column_name
 FROM (SELECT line_no, unnest(list_select(fields, [1, 2, 5, 6])) AS number,

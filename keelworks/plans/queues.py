@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelworks.jobs.rollup import ROLLUP, store_rollup
 from keelworks.operators import counters, queues, series
+from keelworks.operators.dashboard import Selection, dashboard
+from keelworks.operators.relational import stack
 from keelworks.plans.workload import READING_TIME
 from keelworks.scratch import new_folder
 from keelworks.sources.inputs import input_path, read_input
@@ -14,6 +16,11 @@ from keelworks.streaming.queues import BacklogEpisodes, QueueOverview, QueueRate
 from keelworks.streaming.runner import StreamJob
 from keelworks.streaming.samples import LatestValues, ScrapeHealth, StoreSamples
 
+SELECTIONS = {
+    1: Selection("1", "ORDER_EVENTS", "(SUB_)?0"),
+    2: Selection("[0-9]+", "(ORDER|BILLING)_[A-Z0-9_]+", "(SUB_[0-9]+)?"),
+}
+
 
 def queue_overview(spark: SparkSession, data_dir: str, at: datetime = READING_TIME) -> DataFrame:
     """Depth, latency, rates, totals and drain ratio of each queue."""
@@ -30,6 +37,14 @@ def subscriber_panels(spark: SparkSession, data_dir: str, at: datetime = READING
     return queues.subscriber_panels(_samples(spark, data_dir), queues.dashboard_grid(at))
 
 
+def dashboard_for_selection(spark: SparkSession, data_dir: str, at: datetime = READING_TIME) -> DataFrame:
+    """The points of all panels for each of ``SELECTIONS``, over the 15 minutes up to ``at``."""
+    samples, grid = _samples(spark, data_dir), queues.dashboard_grid(at)
+    return stack(
+        [dashboard(samples, chosen, grid).selectExpr(f"{no} AS selection_no", "*") for no, chosen in SELECTIONS.items()]
+    )
+
+
 def instance_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enqueue and dequeue rate of each instance through time."""
     return queues.throughput(_samples(spark, data_dir), ["inst_id"])

@@ -188,3 +188,24 @@ SELECT inst_id, time_bucket(INTERVAL 1 MINUTE, received_at) AS minute_start, cou
        count(*) FILTER (value IS NULL OR NOT isfinite(value)) AS unusable
 FROM metric_samples GROUP BY ALL
 """
+
+SELECTED_DASHBOARDS = f"""
+WITH selections(selection_no, instances, queues, subscribers) AS (
+    VALUES (1, '1', 'ORDER_EVENTS', '(SUB_)?0'), (2, '[0-9]+', '(ORDER|BILLING)_[A-Z0-9_]+', '(SUB_[0-9]+)?')),
+points AS MATERIALIZED (
+    SELECT * FROM (SELECT {SERIES}, step_ts, value FROM ({GRID_VALUES})
+                   UNION ALL
+                   SELECT replace(metric, 'd_msgs', '_rate'), {_LABELS}, step_ts, rate FROM ({COUNTER_RATES}))
+    JOIN selections ON regexp_full_match(inst_id::VARCHAR, instances) WHERE {_SHOWN})
+SELECT selection_no, metric AS panel, {_LABELS}, step_ts, value FROM points
+WHERE metric IN ('enqueued_msgs', 'dequeued_msgs', 'remained_msgs', 'enqueue_rate', 'dequeue_rate')
+  AND regexp_full_match(queue_name, queues) AND regexp_full_match(subscriber_name, subscribers)
+UNION ALL
+SELECT selection_no, metric, {_LABELS}, max(step_ts), arg_max(value, step_ts) FROM points
+WHERE metric IN ('total_queues', 'total_subscribers') GROUP BY ALL
+UNION ALL
+SELECT selection_no, 'overall_' || metric, NULL, NULL, NULL, NULL, step_ts, sum(value) FROM points
+WHERE metric IN ('enqueued_msgs', 'dequeued_msgs', 'enqueue_rate', 'dequeue_rate')
+GROUP BY selection_no, metric, step_ts
+QUALIFY metric LIKE '%rate' OR step_ts = max(step_ts) OVER (PARTITION BY selection_no, metric)
+"""

@@ -6,7 +6,7 @@ from keelworks.jobs import indexes
 from keelworks.layouts import DOCUMENT_INDEX, FRAGMENT_INDEX
 from keelworks.operators.calls import latest_changes
 from keelworks.operators.fragments import LITERAL, extract_fragments
-from keelworks.operators.text_index import lookup_terms
+from keelworks.operators.text_index import lookup_terms, postings
 from keelworks.scratch import materialize, new_folder
 from keelworks.sources.inputs import input_path, read_input
 from keelworks.sources.stored import StoredTable
@@ -17,14 +17,14 @@ SEARCHES = {1: "velmora", 2: "Velmora DRUSKEL", 3: "MÜRVÉX, velmora velmora",
 
 def build_document_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored postings of whole documents."""
-    return _document_index(spark, data_dir).read()
+    return postings(_document_index(spark, data_dir).read())
 
 
 def refresh_document_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document index after replacing the postings of the submitted documents."""
     index = _document_index(spark, data_dir)
     indexes.refresh_document_index(_changes(spark, data_dir), index)
-    return index.read()
+    return postings(index.read())
 
 
 def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,14 +34,14 @@ def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_fragment_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored postings of paragraphs."""
-    return _fragment_index(_fragments(spark, data_dir)).read()
+    return postings(_fragment_index(_fragments(spark, data_dir)).read())
 
 
 def refresh_fragment_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paragraph index after replacing the postings of the submitted documents."""
     index = _fragment_index(_fragments(spark, data_dir))
     indexes.refresh_fragment_index(_changes(spark, data_dir), index)
-    return index.read()
+    return postings(index.read())
 
 
 def search_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,21 +53,21 @@ def search_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_index_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document index after all submissions have arrived as a stream."""
     job = SyncIndex(spark, new_folder(spark, "index"))
-    job.seed(read_input(spark, data_dir, "lob_headers", spread=True))
+    job.seed(read_input(spark, data_dir, "lob_headers"))
     return job.catch_up(input_path(data_dir, "insert_batches"))
 
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_changes(read_input(spark, data_dir, "insert_batches"))
+    return materialize(latest_changes(read_input(spark, data_dir, "insert_batches")))
 
 
 def _fragments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract_fragments(read_input(spark, data_dir, "lob_headers", spread=True), LITERAL)
+    return extract_fragments(read_input(spark, data_dir, "lob_headers"), LITERAL)
 
 
 def _document_index(spark: SparkSession, data_dir: str) -> StoredTable:
     index = StoredTable(spark, new_folder(spark, "index"), DOCUMENT_INDEX)
-    indexes.build_document_index(read_input(spark, data_dir, "lob_headers", spread=True), index)
+    indexes.build_document_index(read_input(spark, data_dir, "lob_headers"), index)
     return index
 
 

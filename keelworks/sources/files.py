@@ -2,79 +2,74 @@
 
 Spark's own file sources list the whole folder first and pass over empty files and names that start
 with ``_`` or ``.``. Opening the named files directly has none of these limits, and it lets a load
-finish all its shuffles before any content is read.
+finish all its shuffles before any content moves.
 
-The task functions are nested so that Spark ships them by value: executors need PyArrow, but not
-this package.
+A name is a path relative to the folder. One that would leave the folder, or that no file system could
+hold, is looked up only under its SHA-256, which is where ``write_files`` puts such a file.
 """
 
+import codecs
+import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, DataType, StructField, StructType
 
 from keelworks.locations import Location
-
-Batches = Iterator[pa.RecordBatch]
+from keelworks.tasks import Batches, map_batches
 
 _CONTENT_BYTES_PER_BATCH = 32 * 1024 * 1024
+_BYTES_PER_READ = 1024 * 1024
+_FILES_AT_ONCE = 8
 _MAX_NAME_BYTES = 255
-_DISK_NAME = "_disk_name"
 
 
-def mark_existing(rows: DataFrame, folder: str, name_column: str, into: str) -> DataFrame:
-    """Add a boolean column that tells whether the folder has a file of exactly that name."""
+def mark_text_files(rows: DataFrame, folder: str, name_column: str, into: str) -> DataFrame:
+    """Add a boolean column that tells whether the named file is valid UTF-8. It is null if there is no such file."""
     uri = _arrow_uri(rows, folder)
 
     def look_up(batches: Batches) -> Batches:
-        store, root = fs.FileSystem.from_uri(uri)
+        files = _Folder(uri)
         for batch in batches:
-            names = batch.column(_DISK_NAME).to_pylist()
-            wanted = list(set(names) - {None})
-            infos = store.get_file_info([f"{root}/{name}" for name in wanted])
-            present = {name for name, info in zip(wanted, infos) if info.is_file}
-            found = pa.array([name in present for name in names], pa.bool_())
-            yield batch.drop_columns(_DISK_NAME).append_column(into, found)
+            names = batch.column(name_column).to_pylist()
+            distinct = list(set(names))
+            is_text = dict(zip(distinct, _side_by_side(files.is_text, distinct)))
+            yield batch.append_column(into, pa.array(map(is_text.get, names), pa.bool_()))
 
-    named = rows.withColumn(_DISK_NAME, _disk_name(name_column))
-    return named.mapInArrow(look_up, _extended(rows, into, BooleanType()))
+    return map_batches(rows, look_up, _extended(rows, into, BooleanType()))
 
 
 def load_files_by_manifest(rows: DataFrame, folder: str, name_column: str, into: str) -> DataFrame:
-    """Add the whole UTF-8 content of the file that each row names, null where it names none."""
+    """Add the whole content of the file that each row names, null where it names none.
+
+    A file that is absent or not UTF-8 fails the job; ``mark_text_files`` finds those beforehand.
+    """
     uri = _arrow_uri(rows, folder)
 
     def read(batches: Batches) -> Batches:
-        store, root = fs.FileSystem.from_uri(uri)
-
-        def content_of(name: str | None) -> bytes | None:
-            if name is None:
-                return None
-            with store.open_input_stream(f"{root}/{name}", compression=None) as stream:
-                return stream.read()
-
+        files = _Folder(uri)
         for batch in batches:
-            kept = batch.drop_columns(_DISK_NAME)
             contents, size = [], 0
-            for end, name in enumerate(batch.column(_DISK_NAME).to_pylist(), start=1):
-                contents.append(content_of(name))
-                size += len(contents[-1] or b"")
+            for end, content in enumerate(_side_by_side(files.read, batch.column(name_column).to_pylist()), start=1):
+                contents.append(content)
+                size += len(content or b"")
                 if size >= _CONTENT_BYTES_PER_BATCH or end == len(batch):
-                    done = kept.slice(end - len(contents), len(contents))
+                    done = batch.slice(end - len(contents), len(contents))
                     yield done.append_column(into, pa.array(contents, pa.binary()))
                     contents, size = [], 0
 
-    named = rows.withColumn(_DISK_NAME, _disk_name(name_column))
-    loaded = named.mapInArrow(read, _extended(rows, into, BinaryType()))
-    return loaded.withColumn(into, F.make_valid_utf8(F.col(into).cast("string")))
+    loaded = map_batches(rows, read, _extended(rows, into, BinaryType()))
+    return loaded.withColumn(into, F.validate_utf8(F.col(into).cast("string")))
 
 
 def write_files(files: DataFrame, folder: str) -> None:
-    """Unpack a table of ``file_name`` and ``content`` into a new folder, one file per row."""
+    """Unpack a table of ``file_name`` and ``content`` into a new, flat folder, one file per row."""
     if Location(files.sparkSession, folder).exists():
         raise FileExistsError(folder)
     uri = _arrow_uri(files, folder)
@@ -83,20 +78,59 @@ def write_files(files: DataFrame, folder: str) -> None:
         store, root = fs.FileSystem.from_uri(uri)
         store.create_dir(root)
         for batch in batches:
-            for name, content in zip(*batch.columns):
-                with store.open_output_stream(f"{root}/{name}", compression=None) as stream:
+            for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
+                path = f"{root}/{name if _is_plain(name) else _digest(name)}"
+                with store.open_output_stream(path, compression=None) as stream:
                     stream.write(content.as_buffer())
-            yield batch.select([_DISK_NAME])
+            yield batch.select(["file_name"])
+
+    encoded = files.select("file_name", F.col("content").cast("binary"))
+    map_batches(encoded, write, "file_name string").write.format("noop").mode("append").save()
+
+
+class _Folder:
+    def __init__(self, uri: str):
+        self._store, self._root = fs.FileSystem.from_uri(uri)
+
+    def is_text(self, name: str | None) -> bool | None:
+        if name is None or not (path := self._locate(name)):
+            return None
+        with self._store.open_input_stream(path, compression=None) as stream:
+            try:
+                for _ in codecs.iterdecode(iter(lambda: stream.read(_BYTES_PER_READ), b""), "utf-8"):
+                    pass
+            except UnicodeDecodeError:
+                return False
+        return True
+
+    def read(self, name: str | None) -> bytes | None:
+        if name is None:
+            return None
+        if not (path := self._locate(name)):
+            raise FileNotFoundError(f"{self._root} has no file {name!r}.")
+        with self._store.open_input_stream(path, compression=None) as stream:
+            return stream.read()
+
+    def _locate(self, name: str) -> str | None:
+        as_given = [name] if all(map(_is_plain, name.split("/"))) else []
+        paths = [f"{self._root}/{place}" for place in (as_given if _is_plain(name) else [*as_given, _digest(name)])]
+        return next((path for path in paths if self._store.get_file_info(path).is_file), None)
+
+
+def _side_by_side[T](action: Callable[[str | None], T], names: list[str | None]) -> Iterator[T]:
+    """Work on a few files at once, since an object store takes far longer to open a file than to send it."""
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        for some in batched(names, _FILES_AT_ONCE):
+            yield from pool.map(action, some)
+
 
-    named = files.select(_disk_name("file_name").alias(_DISK_NAME), F.col("content").cast("binary"))
-    named.mapInArrow(write, f"{_DISK_NAME} string").write.format("noop").mode("append").save()
+def _is_plain(name: str) -> bool:
+    """Whether a name can be that of an entry of a folder."""
+    return name not in ("", ".", "..") and not re.search(r"[/\x00]", name) and len(name.encode()) <= _MAX_NAME_BYTES
 
 
-def _disk_name(name_column: str) -> Column:
-    """The name itself, or a digest in place of one that could leave the folder or cannot exist."""
-    name = F.col(name_column)
-    unfit = name.rlike(r"[/\x00]|\A\.{0,2}\z") | (F.octet_length(name) > _MAX_NAME_BYTES)
-    return F.when(unfit, F.sha2(name, 256)).otherwise(name)
+def _digest(name: str) -> str:
+    return hashlib.sha256(name.encode()).hexdigest()
 
 
 def _arrow_uri(rows: DataFrame, folder: str) -> str:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelworks import layouts
 from keelworks.layouts import Layout
-from keelworks.locations import Location
 
 INPUT_LAYOUTS = {
     "lob_files": layouts.FILES,
@@ -24,8 +23,6 @@ INPUT_LAYOUTS = {
     "metric_samples": layouts.SAMPLES,
 }
 
-_SMALL_INPUT_BYTES_PER_CORE = 2 * 1024 * 1024
-
 
 def scan_table(
     spark: SparkSession, path: str, layout: Layout, columns: Sequence[str] | None = None
@@ -39,19 +36,6 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``.
-
-    Pass ``spread`` ahead of costly work per row. A table of a few small files has too few row
-    groups to occupy all cores, so it is redistributed; a larger table is never shuffled.
-    """
-    path = input_path(data_dir, name)
-    rows = scan_table(spark, path, INPUT_LAYOUTS[name])
-    if not spread:
-        return rows
-    cores = spark.sparkContext.defaultParallelism
-    small = (
-        len(rows.inputFiles()) < cores
-        and Location(spark, path).size() < cores * _SMALL_INPUT_BYTES_PER_CORE
-    )
-    return rows.repartition(cores, rows.columns[0]) if small else rows
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``."""
+    return scan_table(spark, input_path(data_dir, name), INPUT_LAYOUTS[name])

@@ -1,19 +1,16 @@
-"""Parquet tables whose writes become visible all at once.
+"""Parquet tables that change by writing a new folder and then switching a pointer.
 
-Every write goes to a new folder, a *part*, and then a small JSON file names the parts that make up
-the table. Nothing is overwritten, so a failed write leaves the earlier table readable and a job
-may write a table that it also reads. A table has one writer at a time.
+    <path>/rows/write=<n>/     the files of one write, in a subfolder per partition
+    <path>/versions/<k>.json   the pointer: which folders are the table, and the notes saved with them
 
-    <path>/rows/part=<name>/   rows of one write
-    <path>/keys/part=<name>/   keys whose earlier rows that write supersedes
-    <path>/versions/<n>.json   the live parts, and the notes that were saved with them
+A read is a plain scan of those folders. Nothing is overwritten, so a failed write leaves the earlier
+table readable and a job may write a table that it also reads. A table has one writer at a time.
 """
 
 import json
-import uuid
 from bisect import bisect_left
-from collections.abc import Container
-from functools import reduce
+from collections.abc import Collection
+from itertools import count
 from typing import Any, Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,20 +19,35 @@ from pyspark.sql import functions as F
 from keelworks.layouts import Layout
 from keelworks.locations import Location
 from keelworks.operators.constraints import conform_to_schema
-from keelworks.operators.keyed import per_key, update_by_key
 
-Mode = Literal["replace", "append", "upsert", "replace_keys"]
+# What a write takes the place of: the whole table, nothing, or the partitions listed.
+Mode = Literal["replace", "append"] | list[str]
 
 
-class _Version(NamedTuple):
+class Write(NamedTuple):
+    """A folder of rows that readers see once it is published."""
+
     number: int
+    mode: Mode
+
+
+class _Pointer(NamedTuple):
+    """Appended writes are held as ranges of numbers, so a pointer does not grow with their count."""
+
+    version: int
     layout: dict[str, Any]
-    parts: dict[str, Mode]
     notes: dict[str, Any]
+    last_write: int
+    partitions: dict[str, list[int]]
+    appended: list[tuple[int, int]]
+
+    @property
+    def appended_writes(self) -> list[int]:
+        return [number for first, last in self.appended for number in range(first, last + 1)]
 
 
 class StoredTable:
-    """A table at ``path`` with a declared layout.
+    """A table at ``path`` with a declared layout. Its partitions are those of the first folder column.
 
     Keyword arguments of a write are saved with it as *notes*, such as the last value of a
     sequence. They stay until a later write changes them or replaces the table.
@@ -49,155 +61,158 @@ class StoredTable:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "StoredTable":
         """An existing table, with the layout that it was written with."""
-        version = _latest_version(spark, path)
-        if not version.number:
+        pointer = _latest_pointer(spark, path)
+        if not pointer.version:
             raise FileNotFoundError(f"No stored table at {path}")
-        return cls(spark, path, Layout(**version.layout))
+        return cls(spark, path, Layout(**pointer.layout))
 
     def exists(self) -> bool:
-        return self._latest().number > 0
-
-    @property
-    def parts(self) -> list[str]:
-        return list(self._latest().parts)
+        return self._pointer().version > 0
 
     @property
     def notes(self) -> dict[str, Any]:
-        return self._latest().notes
+        return self._pointer().notes
 
-    def read(self, skipped_parts: Container[str] = ()) -> DataFrame:
-        """The current rows, unaffected by later writes. A table never written is empty."""
-        parts = {name: mode for name, mode in self._latest().parts.items() if name not in skipped_parts}
-        if not parts:
-            return conform_to_schema(self.spark.range(0).where("false"), self.layout)
-        rows = self._scan("rows", list(parts))
-        revisions = [
-            self._scan(folder, names).select(*self.layout.key, "part")
-            for folder, mode in (("rows", "upsert"), ("keys", "replace_keys"))
-            if (names := [name for name in list(parts)[1:] if parts[name] == mode])
-        ]
-        if revisions:
-            rows = self._drop_superseded(rows, reduce(DataFrame.union, revisions))
-        return rows.select(*self.layout.columns)
+    @property
+    def partitions(self) -> list[str]:
+        return list(self._writes_by_partition(self._pointer()))
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """Those of the table's partitions into which these rows, or keys, would fall."""
+        if not (existing := self.partitions):
+            return []
+        wanted = self._with_section(rows).select(F.col(self.layout.folder_columns[0]).cast("string")).distinct()
+        return sorted({name for (name,) in wanted.collect()}.intersection(existing))
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows of all or some partitions, unaffected by later writes. A table never written is empty."""
+        pointer = self._pointer()
+        if partitions is None:
+            appended = map(self._folder, pointer.appended_writes)
+            return self._scan([*self._partition_folders(pointer.partitions), *appended])
+        writes = self._writes_by_partition(pointer)
+        return self._scan(self._partition_folders({name: writes[name] for name in partitions if name in writes}))
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make these rows the whole table."""
-        self.publish(self.stage(rows), "replace", **notes)
+        self.publish(self.stage(rows, "replace"), **notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows and keep all earlier ones."""
-        self.publish(self.stage(rows), "append", **notes)
-
-    def upsert(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows in place of the earlier rows with the same key, without rewriting the others."""
-        self.publish(self.stage(rows), "upsert", **notes)
-
-    def update(self, changes: DataFrame, **notes: Any) -> None:
-        """Overwrite the columns that ``changes`` has in the rows with its keys, writing only those."""
-        key = list(self.layout.key)
-        self.upsert(update_by_key(self.read().join(changes, key, "left_semi"), changes, key), **notes)
+        self.publish(self.stage(rows, "append"), **notes)
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, **notes: Any) -> None:
-        """Drop the earlier rows that have one of ``keys``, and add ``rows``."""
-        part = self.stage(rows)
-        keys = conform_to_schema(keys, self.layout).select(*self.layout.key)
-        keys.write.parquet(f"{self.path}/keys/part={part}")
-        self.publish(part, "replace_keys", **notes)
+    def replace_partitions(self, partitions: Collection[str], rows: DataFrame, **notes: Any) -> None:
+        """Drop these partitions and add the rows. The files of other partitions are not touched."""
+        self.publish(self.stage(rows, list(partitions)), **notes)
 
     def truncate(self, **notes: Any) -> None:
         """Create the table empty, or empty it."""
-        self._save_version(self._latest().number + 1, {}, notes)
-
-    def compact(self) -> None:
-        """Rewrite the table as one part, so that reading it needs no join.
-
-        This refuses to overtake a part that an interrupted job has staged and may yet publish.
-        """
-        number = self._latest().number
-        for part in self._parts_on_disk("rows"):
-            folder = f"{self.path}/rows/part={part}"
-            if _version_of(part) > number and Location(self.spark, f"{folder}/_SUCCESS").exists():
-                raise RuntimeError(f"Run the interrupted job on this table again first; it left {folder}.")
-        self.replace(self.read(), **self.notes)
-
-    def stage(self, rows: DataFrame) -> str:
-        """Write rows as a part that readers do not see yet, and return its name."""
-        layout = self.layout
-        number = self._latest().number + 1
-        part = f"{number:010d}-{uuid.uuid4().hex}"
-        rows = conform_to_schema(rows, layout)
+        self._switch(self._pointer()._replace(notes=notes, last_write=self._next_write(), partitions={}, appended=[]))
+
+    def note(self, **notes: Any) -> None:
+        """Save notes without changing a row."""
+        pointer = self._pointer()
+        self._switch(pointer._replace(notes=pointer.notes | notes))
+
+    def stage(self, rows: DataFrame, mode: Mode, clustered: bool = False) -> Write:
+        """Write rows that readers do not see yet. Unless already ``clustered``, they are shuffled by section."""
+        layout, write = self.layout, Write(self._next_write(), mode)
+        rows = self._with_section(conform_to_schema(rows, layout))
+        if layout.section and not clustered:
+            rows = rows.hint("rebalance", *layout.folder_columns)
         if layout.sort_by:
-            rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
-        rows.write.partitionBy(*layout.partition_by).parquet(f"{self.path}/rows/part={part}")
-        return part
-
-    def read_staged(self, part: str) -> DataFrame:
-        return self._scan("rows", [part]).select(*self.layout.columns)
-
-    def publish(self, part: str, mode: Mode, **notes: Any) -> None:
-        """Make a staged part visible. This fails if the table has changed since it was staged."""
-        parts = {part: mode}
-        if mode != "replace":
-            latest = self._latest()
-            parts, notes = {**latest.parts, **parts}, {**latest.notes, **notes}
-        self._save_version(_version_of(part), parts, notes)
-
-    def awaits(self, part: str) -> bool:
-        """Whether a staged part is still next in line to be published."""
-        return _version_of(part) > self._latest().number
+            rows = rows.sortWithinPartitions(*layout.folder_columns, *layout.sort_by)
+        rows.write.partitionBy(*layout.folder_columns).parquet(self._folder(write.number))
+        return write
+
+    def read_staged(self, write: Write) -> DataFrame:
+        return self._scan([self._folder(write.number)])
+
+    def publish(self, write: Write, **notes: Any) -> None:
+        """Switch the pointer. This fails if a later write has been published meanwhile."""
+        pointer, number = self._pointer(), write.number
+        if number <= pointer.last_write:
+            raise FileExistsError(f"{self.path} has changed since write {number} was staged.")
+        if write.mode == "replace":
+            pointer = pointer._replace(notes={}, partitions={}, appended=[])
+        if write.mode == "append" or not self.layout.folder_columns:
+            continues = pointer.appended and pointer.appended[-1][1] == number - 1
+            pointer.appended.append((pointer.appended.pop()[0] if continues else number, number))
+        else:
+            kept = {name: held for name, held in self._writes_by_partition(pointer).items() if name not in write.mode}
+            with_new = self._writes_by_partition(pointer._replace(partitions=kept, appended=[(number, number)]))
+            pointer = pointer._replace(partitions=with_new, appended=[])
+        self._switch(pointer._replace(notes=pointer.notes | notes, last_write=number))
+
+    def finish(self, noted: Write | None) -> None:
+        """Publish a write that another table's commit has noted, unless that has been done."""
+        if noted and noted[0] > self._pointer().last_write:
+            self.publish(Write(*noted))
+
+    def has_unpublished_write(self) -> bool:
+        """Whether an interrupted job has left a complete write that it may yet publish."""
+        waiting = range(self._pointer().last_write + 1, self._next_write())
+        return any(Location(self.spark, f"{self._folder(number)}/_SUCCESS").exists() for number in waiting)
 
     def unused_folders(self) -> list[str]:
-        """Parts that were superseded or abandoned, for a retention job to remove."""
-        latest = self._latest()
-        return [
-            f"{self.path}/{folder}/part={part}"
-            for folder in ("rows", "keys")
-            for part in self._parts_on_disk(folder)
-            if part not in latest.parts and _version_of(part) <= latest.number
-        ]
-
-    def _parts_on_disk(self, folder: str) -> list[str]:
-        children = Location(self.spark, f"{self.path}/{folder}").children()
-        return sorted(name.removeprefix("part=") for name in children if name.startswith("part="))
-
-    def _latest(self) -> _Version:
-        return _latest_version(self.spark, self.path)
-
-    def _save_version(self, number: int, parts: dict[str, Mode], notes: dict[str, Any]) -> None:
-        version = _Version(number, vars(self.layout), parts, notes)
-        _version_file(self.spark, self.path, number).create(json.dumps(version._asdict(), indent=1).encode())
-
-    def _scan(self, folder: str, parts: list[str]) -> DataFrame:
-        base = f"{self.path}/{folder}"
-        reader = self.spark.read.schema(f"{self.layout.ddl}, part string").option("basePath", base)
-        return reader.parquet(*[f"{base}/part={part}" for part in parts])
-
-    def _drop_superseded(self, rows: DataFrame, revisions: DataFrame) -> DataFrame:
-        key = self.layout.key
-        newest = per_key(revisions, key, F.max("part").alias("part")).alias("newest")
-        same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"newest.{name}")) for name in key]
-        outdated = F.col("old.part") < F.col("newest.part")
-        return rows.alias("old").join(newest, [*same_key, outdated], "left_anti")
-
-
-def _version_of(part: str) -> int:
-    return int(part.partition("-")[0])
+        """Writes that were wholly superseded or abandoned, for a retention job to remove."""
+        pointer = self._pointer()
+        used = set(pointer.appended_writes).union(*pointer.partitions.values())
+        unused = [self._folder(number) for number in range(1, pointer.last_write + 1) if number not in used]
+        return [folder for folder in unused if Location(self.spark, folder).exists()]
+
+    def _pointer(self) -> _Pointer:
+        return _latest_pointer(self.spark, self.path)
+
+    def _switch(self, pointer: _Pointer) -> None:
+        pointer = pointer._replace(version=pointer.version + 1, layout=vars(self.layout))
+        _pointer_file(self.spark, self.path, pointer.version).create(json.dumps(pointer._asdict()).encode())
+
+    def _next_write(self) -> int:
+        later = count(self._pointer().last_write + 1)
+        return next(number for number in later if not Location(self.spark, self._folder(number)).exists())
+
+    def _folder(self, write: int) -> str:
+        return f"{self.path}/rows/write={write}"
+
+    def _partition_folders(self, writes: dict[str, list[int]]) -> list[str]:
+        return [f"{self._folder(n)}/{self.layout.folder_columns[0]}={name}" for name in writes for n in writes[name]]
+
+    def _writes_by_partition(self, pointer: _Pointer) -> dict[str, list[int]]:
+        if not self.layout.folder_columns:
+            raise ValueError(f"The layout of {self.path} has no partitions.")
+        writes = dict(pointer.partitions)
+        for number in pointer.appended_writes:
+            for child in Location(self.spark, self._folder(number)).children():
+                if name := child.partition("=")[2]:
+                    writes[name] = [*writes.get(name, []), number]
+        return writes
+
+    def _with_section(self, rows: DataFrame) -> DataFrame:
+        section = self.layout.section
+        return rows.withColumn("section", F.expr(f"bigint(coalesce({section}, 0))")) if section else rows
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return conform_to_schema(self.spark.range(0).where("false"), self.layout)
+        reader = self.spark.read.schema(f"{self.layout.ddl}, write bigint, section bigint")
+        return reader.option("basePath", f"{self.path}/rows").parquet(*folders).select(*self.layout.columns)
 
 
-def _version_file(spark: SparkSession, path: str, number: int) -> Location:
-    return Location(spark, f"{path}/versions/{number:010d}.json")
+def _pointer_file(spark: SparkSession, path: str, version: int) -> Location:
+    return Location(spark, f"{path}/versions/{version:010d}.json")
 
 
-def _latest_version(spark: SparkSession, path: str) -> _Version:
+def _latest_pointer(spark: SparkSession, path: str) -> _Pointer:
     """Versions are numbered without gaps, so bisection finds the last without listing them all."""
 
-    def is_missing(number: int) -> bool:
-        return not _version_file(spark, path, number).exists()
+    def is_missing(version: int) -> bool:
+        return not _pointer_file(spark, path, version).exists()
 
     beyond = 1
     while not is_missing(beyond):
         beyond *= 2
-    number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
-    if number == 0:
-        return _Version(0, {}, {}, {})
-    return _Version(**json.loads(_version_file(spark, path, number).read_text()))
+    version = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+    if version == 0:
+        return _Pointer(0, {}, {}, 0, {}, [])
+    return _Pointer(**json.loads(_pointer_file(spark, path, version).read_text()))

@@ -65,11 +65,17 @@ def write_ordered_text(
 ) -> None:
     """Write each ``line`` so that a folder's files, taken by name, hold the lines in order.
 
-    The lines are range-partitioned, so a large folder is written by several tasks. Partition
-    values are URL-encoded because not every file system takes every character in a folder name.
+    The lines are range-partitioned, so a large folder is written by several tasks.
     """
     keys = [*partition_by, *order]
     tasks = lines.sparkSession.sparkContext.defaultParallelism
-    encoded = lines.withColumns({name: F.url_encode(name) for name in partition_by})
-    in_order = encoded.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
-    write_lines(in_order, path, "\n", partition_by)
+    write_sorted_text(lines.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys), path, partition_by)
+
+
+def write_sorted_text(lines: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """``write_ordered_text`` for lines that come straight from a sort. No shuffle.
+
+    Partition values are URL-encoded because not every file system takes every character in a folder name.
+    """
+    encoded = lines.withColumns({"_place": place_in_partition(), **{name: F.url_encode(name) for name in partition_by}})
+    write_lines(encoded.sortWithinPartitions(*partition_by, "_place"), path, "\n", partition_by)

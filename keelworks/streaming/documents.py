@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelworks.jobs.documents import DocumentStore
+from keelworks.jobs.documents import DocumentStore, add_documents
 from keelworks.jobs.indexes import build_document_index, refresh_document_index
+from keelworks.jobs.merges import replace_keys
 from keelworks.layouts import DOCUMENT_INDEX, DOCUMENTS, INSERT_CALLS, INSERTED_DOCUMENTS
 from keelworks.operators.calls import latest_changes
 from keelworks.operators.fragments import LITERAL, Strategy
 from keelworks.operators.keyed import matching
+from keelworks.operators.text_index import postings
+from keelworks.scratch import materialize
 from keelworks.streaming.runner import MicroBatch, StreamJob
 
 
@@ -27,7 +30,7 @@ class ShredDocuments(StreamJob):
 
     def apply(self, batch: MicroBatch) -> None:
         if batch.is_new_to(self.store.fragments):
-            self.store.shred(batch.rows, self.strategy, "unsplit", **batch.stamp)
+            add_documents(batch.rows, self.store, self.strategy, **batch.stamp)
         else:
             self.store.recover()
 
@@ -62,17 +65,17 @@ class SyncIndex(StreamJob):
         if not batch.is_new_to(self.documents):
             return
         submitted = batch.rows.select(F.explode("headers.id").alias("id"))
-        stored = matching(self.documents.read().where(F.isnotnull("batch_id")), submitted, "id")
-        newer = (
+        nearby = self.documents.read(self.documents.partitions_of(submitted))
+        stored = matching(nearby.where(F.isnotnull("batch_id")), submitted, "id")
+        newer = materialize(
             latest_changes(batch.rows)
             .join(stored.selectExpr("id", "batch_id AS written_by"), "id", "left")
             .where("written_by IS NULL OR written_by < batch_id")
         )
-        # The documents are published last, so that a second attempt finds the same changes.
-        part = self.documents.stage(newer)
+        # The documents change last, so that a second attempt finds the same changes.
         if batch.is_new_to(self.index):
-            refresh_document_index(self.documents.read_staged(part), self.index, **batch.stamp)
-        self.documents.publish(part, "upsert", **batch.stamp)
+            refresh_document_index(newer, self.index, **batch.stamp)
+        replace_keys(self.documents, newer, newer, **batch.stamp)
 
     def result(self) -> DataFrame:
-        return self.index.read()
+        return postings(self.index.read())

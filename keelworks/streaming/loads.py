@@ -3,13 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelworks.jobs.inserts import committed_calls
+from keelworks.jobs.inserts import bulk_insert_structs
 from keelworks.jobs.sales import SalesStore, load_summary, sort_out_sales
 from keelworks.layouts import CALL_LOG, INSERT_CALLS, INSERTED_RECORDS, LINES
-from keelworks.operators.calls import call_outcomes
 from keelworks.operators.delimited import parse_records
-from keelworks.operators.keyed import matching
-from keelworks.operators.relational import list_elements
 from keelworks.operators.routing import SALES_FORMAT
 from keelworks.scratch import materialize
 from keelworks.streaming.runner import MicroBatch, StreamJob
@@ -28,9 +25,10 @@ class LoadSales(StreamJob):
         return parse_records(stream, SALES_FORMAT)
 
     def apply(self, batch: MicroBatch) -> None:
-        for table, rows in zip((self.store.sales, self.store.rejects), sort_out_sales(batch.rows)):
-            if batch.is_new_to(table):
-                table.append(rows, **batch.stamp)
+        self.store.recover()
+        accepted, rejected = sort_out_sales(batch.rows, self.store.partitions)
+        batch.append_once(self.store.sales, accepted)
+        batch.append_once(self.store.rejects, rejected)
 
     def result(self) -> DataFrame:
         return load_summary(self.store)
@@ -56,16 +54,7 @@ class InsertRecords(StreamJob):
         return rows.where(F.isnotnull("records")).select("batch_id", "records")
 
     def apply(self, batch: MicroBatch) -> None:
-        if batch.is_new_to(self.records):
-            logged = matching(self.log.read(), batch.rows, "batch_id")
-            calls = materialize(batch.rows.join(logged, "batch_id", "left_anti").dropDuplicates(["batch_id"]))
-            limits = INSERTED_RECORDS.byte_limits
-            outcomes = self.log.stage(call_outcomes(calls, "records", limits, self.records.read()))
-            committed = committed_calls(calls, self.log.read_staged(outcomes))
-            rows = list_elements(committed, "records", "batch_id")
-            self.records.append(rows, outcomes=outcomes, **batch.stamp)
-        if batch.is_new_to(self.log):
-            self.log.publish(self.records.notes["outcomes"], "append", **batch.stamp)
+        bulk_insert_structs(materialize(batch.rows.dropDuplicates(["batch_id"])), "records", self.records, self.log)
 
     def result(self) -> DataFrame:
         """The log, with the number of rows that the table holds from each call."""

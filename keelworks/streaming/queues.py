@@ -1,12 +1,13 @@
 """The queue dashboard, kept current from a stream of samples. Late samples are left out."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelworks.functions.clock import EPOCH, MICROSECOND, micros, moment, to_micros
-from keelworks.layouts import LABEL_COLUMNS, SAMPLES, SERIES_COLUMNS, Layout
+from keelworks.functions.clock import moment, to_micros
+from keelworks.jobs.merges import replace_keys
+from keelworks.layouts import LABEL_COLUMNS, SAMPLES, SERIES_COLUMNS, Layout, time_ranges
 from keelworks.operators import queues
 from keelworks.operators.counters import RATE_SPAN, sum_rates
 from keelworks.operators.runs import merge_runs
@@ -22,19 +23,23 @@ from keelworks.operators.series import (
     usable_rows,
 )
 from keelworks.scratch import materialize
-from keelworks.streaming.history import History
 from keelworks.streaming.runner import MicroBatch, StreamJob
-from keelworks.streaming.samples import is_late, scrape_slot
+from keelworks.streaming.samples import is_late
+from keelworks.streaming.windows import SlidingWindowJob
 
 _RUN = {"first_ts": "timestamp_ntz", "last_ts": "timestamp_ntz", "samples": "bigint"}
 
 PLAIN_SAMPLES = Layout({**SERIES_COLUMNS, "ts": "timestamp_ntz", "value": "double"})
-COUNTER_HISTORY = Layout({**PLAIN_SAMPLES.columns, "slot": "bigint"})
 QUEUE_RATES = Layout(
     {"metric": "string", "queue_name": "string", "step_ts": "timestamp_ntz", "rate": "double"},
-    key=("step_ts",),
+    key=("metric", "queue_name", "step_ts"),
+    section=time_ranges("step_ts"),
+)
+EPISODES = Layout(
+    {**LABEL_COLUMNS, **_RUN, "peak_depth": "double"},
+    key=(*LABELS, "first_ts"),
+    section=time_ranges("first_ts", timedelta(days=1)),
 )
-EPISODES = Layout({**LABEL_COLUMNS, **_RUN, "peak_depth": "double"}, key=(*LABELS, "first_ts"))
 OPEN_RUNS = Layout({**SERIES_COLUMNS, **_RUN, "peak": "double", "backlogged": "boolean"})
 
 
@@ -67,39 +72,21 @@ class QueueOverview(StreamJob):
         return self.overview.read()
 
 
-class QueueRates(StreamJob):
-    """Keeps the enqueue and dequeue rate of every queue at every step, open windows included.
-
-    Counter samples are appended to a table of their own. Each micro-batch recomputes the steps
-    that its samples bear on, from the few minutes of that table around them.
-    """
+class QueueRates(SlidingWindowJob):
+    """Keeps the enqueue and dequeue rate of every queue at every step, open windows included."""
 
     input_layout = SAMPLES
 
     def __init__(self, spark: SparkSession, target: str):
-        super().__init__(spark, target)
-        self.counters = History(spark, f"{target}/counters", COUNTER_HISTORY)
-        self.rates = self.table("rates", QUEUE_RATES)
+        super().__init__(spark, target, PLAIN_SAMPLES, QUEUE_RATES, RATE_SPAN, SCRAPE_INTERVAL)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        counters = select_series(stream.where(~is_late()), queues.COUNTERS)
-        return usable_rows(counters).withColumn("slot", scrape_slot())
+        counters = usable_rows(select_series(stream.where(~is_late()), queues.COUNTERS))
+        # A rate's window includes its end, so a sample on the grid belongs to the slot before.
+        return counters.withColumn("slot", self.slot_of(to_micros("ts") - 1))
 
-    def apply(self, batch: MicroBatch) -> None:
-        if not batch.is_new_to(self.counters):
-            return
-        part = self.counters.stage(batch.rows)
-        if self.counters.staged_slots and batch.is_new_to(self.rates):
-            first, last = self.counters.staged_slots
-            last += micros(SCRAPE_INTERVAL + RATE_SPAN)
-            nearby = self.counters.between(first - micros(RATE_SPAN), last)
-            touched = Grid(EPOCH + first * MICROSECOND, EPOCH + last * MICROSECOND)
-            rates = sum_rates(self.counters.read_staged(part).union(nearby), ["queue_name"], touched)
-            self.rates.upsert(rates, **batch.stamp)
-        self.counters.publish(part, "append", **batch.stamp)
-
-    def result(self) -> DataFrame:
-        return self.rates.read()
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        return sum_rates(rows, ["queue_name"])
 
 
 class BacklogEpisodes(StreamJob):
@@ -132,14 +119,14 @@ class BacklogEpisodes(StreamJob):
         passed = _noted_time(self.open_runs.notes, "horizon")
         horizon = max(passed, arrived - SCRAPE_TIMEOUT)
         behind = F.col("ts") < moment(passed)
-        if oldest < passed and batch.is_new_to(self.out_of_order):
-            self.out_of_order.append(batch.rows.where(behind), **batch.stamp)
+        if oldest < passed:
+            batch.append_once(self.out_of_order, batch.rows.where(behind))
 
         carried = self.open_runs.read()
         runs = materialize(_settle(carried, queues.depth_runs(batch.rows.where(~behind)), horizon))
         if batch.is_new_to(self.episodes):
             were_open = carried.where("backlogged")
-            self.episodes.replace_keys(were_open, queues.backlog_episodes(runs), **batch.stamp)
+            replace_keys(self.episodes, were_open, queues.backlog_episodes(runs), **batch.stamp)
         self.open_runs.replace(_still_open(runs, horizon), horizon=horizon.isoformat(), **batch.stamp)
 
     def result(self) -> DataFrame:

@@ -1,17 +1,20 @@
 """Reading files as they arrive, and applying each micro-batch to stored tables exactly once."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
+from math import ceil
 from typing import Any, ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keelworks.functions.columns import ColumnOrName, as_column
+from keelworks.functions.columns import ColumnOrName
 from keelworks.layouts import Layout
 from keelworks.locations import Location
-from keelworks.operators.numbering import quantile_bounds
+from keelworks.scratch import scratch_scope
 from keelworks.sources.inputs import scan_table
 from keelworks.sources.stored import StoredTable
 
@@ -19,8 +22,8 @@ Trigger = Mapping[str, Any]
 
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
-_TRIGGER_BYTES_PER_CORE = 256 * 1024 * 1024
-_CATCH_UP_BATCHES = 4
+# About how much input a micro-batch takes, whatever the backlog. A file is never split between two.
+BYTES_PER_TRIGGER = 8 * 1024**3
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,11 @@ class MicroBatch:
     def is_new_to(self, table: StoredTable) -> bool:
         return table.notes.get("micro_batch") != self.tag
 
+    def append_once(self, table: StoredTable, rows: DataFrame) -> None:
+        """Append rows as this batch's one folder of a table, unless it is there or would be empty."""
+        if self.is_new_to(table) and not rows.isEmpty():
+            table.append(rows, **self.stamp)
+
 
 class StreamJob(ABC):
     """A streaming job whose tables and checkpoint lie under ``target``."""
@@ -80,7 +88,8 @@ class StreamJob(ABC):
 
         def apply_tagged(rows: DataFrame, batch_id: int) -> None:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.apply(MicroBatch(rows, f"{query_id}/{batch_id}"))
+            with scratch_scope(self.spark):
+                self.apply(MicroBatch(rows, f"{query_id}/{batch_id}"))
 
         return (
             self.prepare(self.narrow(stream))
@@ -92,42 +101,40 @@ class StreamJob(ABC):
         )
 
     def watch(
-        self, inbox: str, trigger: Trigger = UNTIL_CAUGHT_UP, max_bytes: int | None = None
+        self, inbox: str, trigger: Trigger = UNTIL_CAUGHT_UP, bytes_per_trigger: int | None = BYTES_PER_TRIGGER
     ) -> StreamingQuery:
-        """Start on the Parquet files that land in a folder, about ``max_bytes`` per trigger."""
+        """Start on the Parquet files that land in a folder. Without a size, a trigger takes all that are new."""
         reader = self.spark.readStream.schema(self.input_layout.ddl)
-        if max_bytes is not None:
-            reader = reader.option("maxBytesPerTrigger", max_bytes)
+        if bytes_per_trigger is not None:
+            reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
         return self.start(reader.parquet(inbox), trigger)
 
-    def catch_up(self, path: str) -> DataFrame:
+    def catch_up(self, path: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
         """Stream all of a Parquet table through the job, and return the result.
 
-        The table's own files are the stream. They need not be in order, so each micro-batch may
-        revise the results of all earlier ones; taking only a few keeps the total work linear. For
-        a job that depends on the order, the rows are first sorted into waves.
+        The table's own files are the stream, unless the job depends on the order of arrival. Then the
+        rows are first sorted into waves of about that size.
         """
         if (arrival := self.arrival_order()) is not None:
-            return self.backfill(scan_table(self.spark, path, self.input_layout), arrival)
+            waves = max(ceil(Location(self.spark, path).size() / bytes_per_trigger), 1)
+            return self.backfill(scan_table(self.spark, path, self.input_layout), arrival, waves)
         folder, slash, name = path.rstrip("/").rpartition("/")
-        max_bytes = max(
-            self.spark.sparkContext.defaultParallelism * _TRIGGER_BYTES_PER_CORE,
-            Location(self.spark, path).size() // _CATCH_UP_BATCHES,
-        )
         # As a glob, the path may name a single file as well as a folder.
-        self.watch(f"{folder}{slash}{{{name}}}", max_bytes=max_bytes).awaitTermination()
+        self.watch(f"{folder}{slash}{{{name}}}", bytes_per_trigger=bytes_per_trigger).awaitTermination()
         return self.result()
 
-    def backfill(self, rows: DataFrame, arrival: ColumnOrName, waves: int = 2) -> DataFrame:
+    def backfill(self, rows: DataFrame, arrival: ColumnOrName, waves: int) -> DataFrame:
         """Feed rows through the job in order of a non-null integer, and return the result.
 
-        The rows land in ``<target>/inbox`` in waves of similar size, each written by many tasks.
-        After every wave the job resumes from its checkpoint, catches up and stops.
+        One sort cuts them into waves of similar size, each written by many tasks. Wave after wave then
+        lands in ``<target>/inbox``, and the job resumes from its checkpoint to take it as one micro-batch.
         """
-        inbox, arrival = f"{self.target}/inbox", as_column(arrival)
-        rows = waiting = self.narrow(rows)
-        for bound in quantile_bounds(rows, arrival, waves):
-            waiting.where(arrival <= bound).write.mode("append").parquet(inbox)
-            waiting = rows.where(arrival > bound)
-            self.watch(inbox).awaitTermination()
+        inbox, run = f"{self.target}/inbox", uuid.uuid4().hex
+        tasks, waiting = self.spark.sparkContext.defaultParallelism, f"{self.target}/backfill/{run}"
+        ranged = self.narrow(rows).repartitionByRange(waves * tasks, arrival)
+        ranged.withColumn("wave", F.floor(F.spark_partition_id() / tasks)).write.partitionBy("wave").parquet(waiting)
+        for wave in range(waves):
+            if (files := Location(self.spark, f"{waiting}/wave={wave}")).exists():
+                files.move_to(Location(self.spark, f"{inbox}/{run}-{wave}"))
+                self.watch(f"{inbox}/*", bytes_per_trigger=None).awaitTermination()
         return self.result()

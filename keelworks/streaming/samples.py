@@ -4,13 +4,14 @@ A sample is *late* if it was received more than the scrape timeout after its own
 property of the row, so which rows count never depends on how the stream is cut into batches.
 """
 
-from datetime import datetime
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelworks.functions.clock import EPOCH, duration, floor_micros, from_micros, micros, to_micros
-from keelworks.layouts import SAMPLES, SERIES_COLUMNS, Layout
+from keelworks.functions.clock import duration, floor_time
+from keelworks.jobs.merges import upsert
+from keelworks.layouts import SAMPLES, SERIES_COLUMNS, Layout, id_ranges, time_ranges
 from keelworks.operators.series import (
     SCRAPE_INTERVAL,
     SCRAPE_TIMEOUT,
@@ -22,77 +23,53 @@ from keelworks.operators.series import (
     select_series,
     usable_rows,
 )
-from keelworks.streaming.history import History
 from keelworks.streaming.runner import MicroBatch, StreamJob
 
 _SAMPLE = {"ts": "timestamp_ntz", "value": "double"}
+_COUNTS = ("received", "late", "unusable")
 
-INTERVAL_SAMPLES = Layout({**SERIES_COLUMNS, "slot": "bigint", **_SAMPLE}, key=("slot",))
+INTERVAL_SAMPLES = Layout(
+    {**SERIES_COLUMNS, "interval_start": "timestamp_ntz", **_SAMPLE}, section=time_ranges("interval_start")
+)
 CURRENT_VALUES = Layout(
-    {**SERIES_COLUMNS, **_SAMPLE, "status": "string", "color": "string"}, key=SERIES
+    {**SERIES_COLUMNS, **_SAMPLE, "status": "string", "color": "string"}, key=SERIES, section=id_ranges("inst_id")
 )
 ARRIVALS = Layout(
-    {
-        "inst_id": "bigint",
-        "minute_start": "timestamp_ntz",
-        "received": "bigint",
-        "late": "bigint",
-        "unusable": "bigint",
-    },
+    {"inst_id": "bigint", "minute_start": "timestamp_ntz", **dict.fromkeys(_COUNTS, "bigint")},
     key=("inst_id", "minute_start"),
+    section=time_ranges("minute_start", timedelta(hours=1)),
 )
 
-_MAX_UPSERTS_BEFORE_COMPACTION = 16
-
 
 def is_late() -> Column:
     return F.col("received_at") > F.col("ts") + duration(SCRAPE_TIMEOUT)
 
 
-def scrape_slot() -> Column:
-    """The start of a sample's scrape interval, in microseconds."""
-    return floor_micros(to_micros("ts"), SCRAPE_INTERVAL)
-
-
 class StoreSamples(StreamJob):
     """Stores the latest sample of each series and scrape interval, and the late rows apart.
 
-    Only the intervals that a micro-batch reaches are written again: when rows arrive in order,
-    the last one or two.
+    Only the time partitions that a micro-batch reaches are written again: when rows arrive in order,
+    the last one.
     """
 
     input_layout = SAMPLES
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        self.samples = History(spark, f"{target}/samples", INTERVAL_SAMPLES)
+        self.samples = self.table("samples", INTERVAL_SAMPLES)
         self.late = self.table("late", SAMPLES)
 
     def apply(self, batch: MicroBatch) -> None:
+        batch.append_once(self.late, batch.rows.where(is_late()))
         if not batch.is_new_to(self.samples):
             return
-        slot, slots = F.when(~is_late(), scrape_slot()), Observation()
-        observed = batch.rows.observe(slots, F.min(slot).alias("first"), F.max(slot).alias("last"))
-        late = self.late.stage(observed.where(is_late()))
-        if batch.is_new_to(self.late):
-            self.late.publish(late, "append", **batch.stamp)
-        if slots.get["first"] is None:
-            return
-
-        revised = self.samples.between(**slots.get)
-        latest = (
-            usable_rows(batch.rows.where(~is_late()))
-            .withColumn("slot", scrape_slot())
-            .unionByName(revised)
-            .groupBy("slot", *SERIES)
-            .agg(latest_sample())
-            .select("*", "latest.*")
-        )
-        self.samples.replace_keys(revised.select("slot").distinct(), latest, **batch.stamp)
+        new = usable_rows(batch.rows.where(~is_late())).withColumn("interval_start", floor_time("ts", SCRAPE_INTERVAL))
+        touched = self.samples.partitions_of(new)
+        intervals = new.unionByName(self.samples.read(touched)).groupBy("interval_start", *SERIES)
+        self.samples.replace_partitions(touched, intervals.agg(latest_sample()).select("*", "latest.*"), **batch.stamp)
 
     def result(self) -> DataFrame:
-        interval_start = from_micros("slot").alias("interval_start")
-        return self.samples.read().select(*SERIES, interval_start, *_SAMPLE)
+        return self.samples.read()
 
 
 class LatestValues(StreamJob):
@@ -114,9 +91,7 @@ class LatestValues(StreamJob):
 
     def apply(self, batch: MicroBatch) -> None:
         # Never skipped: the state advances only if the rows are read, and upserting twice is harmless.
-        self.current.upsert(batch.rows)
-        if len(self.current.parts) > _MAX_UPSERTS_BEFORE_COMPACTION:
-            self.current.compact()
+        upsert(self.current, batch.rows)
 
     def result(self) -> DataFrame:
         return self.current.read()
@@ -125,38 +100,27 @@ class LatestValues(StreamJob):
 class ScrapeHealth(StreamJob):
     """Counts, per instance and minute of arrival, the rows ``received``, ``late`` and ``unusable``.
 
-    The other jobs leave late and non-finite rows out; this one shows where they come from. The
-    watermark is on the arrival time, and closes a minute once ``allowed_disorder`` has passed.
+    The other jobs leave late and non-finite rows out; this one shows where they come from. Each
+    micro-batch adds its counts to the stored ones, so every row counts, however far out of order.
     """
 
     input_layout = SAMPLES
-    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, target: str, allowed_disorder: str = "10 minutes"):
+    def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
         self.arrivals = self.table("arrivals", ARRIVALS)
-        self.allowed_disorder = allowed_disorder
-
-    def arrival_order(self) -> Column:
-        return to_micros("received_at")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # A watermark starts at the epoch and drops what lies before, so count from the year 1.
-        shift = micros(EPOCH - datetime.min)
-        return (
-            stream.withColumn("arrived", F.timestamp_micros(self.arrival_order() + shift))
-            .withWatermark("arrived", self.allowed_disorder)
-            .groupBy("inst_id", F.window("arrived", "1 minute"))
-            .agg(
-                F.count("*").alias("received"),
-                F.count_if(is_late()).alias("late"),
-                (F.count("*") - F.count_if(has_finite_value())).alias("unusable"),
-            )
-            .withColumn("minute_start", from_micros(F.unix_micros("window.start") - shift))
-        )
+        flags = zip(_COUNTS, [F.lit(True), is_late(), ~has_finite_value().eqNullSafe(True)])
+        minute = floor_time("received_at", timedelta(minutes=1)).alias("minute_start")
+        return stream.select("inst_id", minute, *[flag.cast("bigint").alias(name) for name, flag in flags])
 
     def apply(self, batch: MicroBatch) -> None:
-        self.arrivals.upsert(batch.rows)
+        if batch.is_new_to(self.arrivals):
+            touched = self.arrivals.partitions_of(batch.rows)
+            minutes = batch.rows.union(self.arrivals.read(touched)).groupBy(*ARRIVALS.key)
+            totals = minutes.agg(*[F.sum(name).alias(name) for name in _COUNTS])
+            self.arrivals.replace_partitions(touched, totals, **batch.stamp)
 
     def result(self) -> DataFrame:
         return self.arrivals.read()

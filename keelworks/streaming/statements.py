@@ -5,18 +5,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelworks.functions.clock import floor_micros, from_micros, micros, to_micros
-from keelworks.layouts import STATEMENT_STATS, Layout
-from keelworks.operators.keyed import per_key
+from keelworks.functions.clock import to_micros
+from keelworks.layouts import STATEMENT_STATS, Layout, time_ranges
 from keelworks.operators.percentiles import sliding_percentiles
 from keelworks.operators.series import SCRAPE_INTERVAL
 from keelworks.operators.statements import LATENCY_PERCENTILES, RECENT, present_statements, slowest_readings
-from keelworks.streaming.history import History
 from keelworks.streaming.runner import MicroBatch, StreamJob
+from keelworks.streaming.windows import SlidingWindowJob
 
 _READING = {"inst_id": "bigint", "sql_id": "string", "elapsed_time": "bigint", "sql_text": "string"}
 SLOWEST_READINGS = Layout({**_READING, "place": "int"})
-ELAPSED_TIMES = Layout({"inst_id": "bigint", "slot": "bigint", "elapsed_time": "bigint"})
+ELAPSED_TIMES = Layout({"inst_id": "bigint", "elapsed_time": "bigint"})
 LATENCY_WINDOWS = Layout(
     {
         "inst_id": "bigint",
@@ -25,6 +24,7 @@ LATENCY_WINDOWS = Layout(
         **dict.fromkeys(LATENCY_PERCENTILES, "bigint"),
     },
     key=("inst_id", "window_end"),
+    section=time_ranges("window_end"),
 )
 
 
@@ -53,61 +53,18 @@ class TopStatements(StreamJob):
         return present_statements(self.slowest.read())
 
 
-class LatencyPercentiles(StreamJob):
-    """Keeps exact percentiles per instance for every window ``[t - span, t)`` on a grid of steps.
-
-    A reading may be late by any amount, so no watermark could ever release a window's state.
-    Elapsed times are instead appended to a table, and each micro-batch recomputes, for each of its
-    instances, the windows from its oldest reading to its newest.
-    """
+class LatencyPercentiles(SlidingWindowJob):
+    """Keeps exact percentiles per instance for every window ``[t - span, t)`` on a grid of steps."""
 
     input_layout = STATEMENT_STATS
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        target: str,
-        span: timedelta = RECENT,
-        step: timedelta = SCRAPE_INTERVAL,
-    ):
-        if span % step:
-            raise ValueError("The span must be a whole number of steps.")
-        super().__init__(spark, target)
-        self.readings = History(spark, f"{target}/readings", ELAPSED_TIMES)
-        self.windows = self.table("windows", LATENCY_WINDOWS)
-        self.step, self.width = step, span // step
+    def __init__(self, spark: SparkSession, target: str, span: timedelta = RECENT, step: timedelta = SCRAPE_INTERVAL):
+        super().__init__(spark, target, ELAPSED_TIMES, LATENCY_WINDOWS, span, step)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        start = floor_micros(to_micros("last_active_time"), self.step)
-        slot = F.call_function("div", start, F.lit(micros(self.step))).alias("slot")
         timed = stream.dropna(subset=["last_active_time", "elapsed_time"])
-        return timed.select("inst_id", slot, "elapsed_time")
+        return timed.select("inst_id", "elapsed_time", self.slot_of(to_micros("last_active_time")).alias("slot"))
 
-    def apply(self, batch: MicroBatch) -> None:
-        if not batch.is_new_to(self.readings):
-            return
-        part = self.readings.stage(batch.rows)
-        if self.readings.staged_slots and batch.is_new_to(self.windows):
-            first, last = self.readings.staged_slots
-            new = self.readings.read_staged(part)
-            earlier = self.readings.between(first - self.width, last + self.width)
-            self.windows.upsert(self._touched_windows(new, earlier), **batch.stamp)
-        self.readings.publish(part, "append", **batch.stamp)
-
-    def result(self) -> DataFrame:
-        return self.windows.read()
-
-    def _touched_windows(self, new: DataFrame, earlier: DataFrame) -> DataFrame:
-        reach = per_key(new, ["inst_id"], F.min("slot").alias("first"), F.max("slot").alias("last"))
-        first, last = F.col("first"), F.col("last")
-        shares_a_window = F.col("slot").between(first - self.width, last + self.width)
-        context = earlier.join(reach, "inst_id").where(shares_a_window).select(*new.columns)
-        windows = sliding_percentiles(
-            new.union(context), "inst_id", "elapsed_time", LATENCY_PERCENTILES, self.width
-        )
-        return (
-            windows.join(reach, "inst_id")
-            .where(F.col("end").between(first + 1, last + self.width))
-            .withColumn("window_end", from_micros(F.col("end") * micros(self.step)))
-            .withColumnRenamed("count", "statements")
-        )
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        windows = sliding_percentiles(rows, "inst_id", "elapsed_time", LATENCY_PERCENTILES, self.width)
+        return windows.withColumn("window_end", self.start_of(F.col("end"))).withColumnRenamed("count", "statements")

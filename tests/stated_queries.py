@@ -20,6 +20,7 @@ STATED_QUERIES = [
     (documents.route_manifest_rejects, documents_sql.ROUTED_MANIFEST),
     (documents.load_shred_verify, documents_sql.VERIFIED_LOAD),
     (documents.rebuild_fragments, documents_sql.NUMBERED_FRAGMENTS),
+    (documents.rebuild_with_shared_sequence, loads_sql.TWICE_REBUILT_STORE),
     (documents.write_back_header_totals, documents_sql.UPDATED_TOTALS),
     (documents.resume_fragment_rebuild, documents_sql.FRAGMENT_INVENTORY),
     (documents.upsert_headers, documents_sql.MERGED_DOCUMENTS),
@@ -50,6 +51,7 @@ STATED_QUERIES = [
     (loads.assign_shared_sequence, loads_sql.SHARED_SEQUENCE_IDS),
     (loads.load_partitioned_sales, loads_sql.LOADED_SALES),
     (loads.read_sales_range, loads_sql.SALES_PER_PRODUCT),
+    (loads.roll_sales_partitions, loads_sql.ROLLED_SALES),
     (loads.route_sales_rejects, loads_sql.REJECTED_SALES),
     (loads.stream_sales_load, loads_sql.SALES_PER_DESTINATION),
     (loads.load_linked_tables, loads_sql.LINKED_ROW_STATUSES),
@@ -86,6 +88,7 @@ STATED_QUERIES = [
     (queues.queue_overview, queues_sql.QUEUE_OVERVIEW),
     (queues.queue_summary_panels, queues_sql.SUMMARY_PANELS),
     (queues.subscriber_panels, queues_sql.SUBSCRIBER_PANELS),
+    (queues.dashboard_for_selection, queues_sql.SELECTED_DASHBOARDS),
     (queues.instance_rates, queues_sql.INSTANCE_RATES),
     (queues.queue_drain_ratio, queues_sql.DRAIN_RATIOS),
     (queues.queue_totals_over_time, queues_sql.QUEUE_TOTALS),

@@ -3,16 +3,15 @@ from random import Random
 
 import pytest
 
-from keelworks.jobs.schema_export import export_definitions
+from keelworks.jobs.schema_export import export_definitions, export_script
 from keelworks.layouts import CATALOG_CONSTRAINTS, CATALOG_OBJECTS
-from keelworks.operators import dependencies
 from keelworks.operators.dependencies import (
     deepest_placement,
+    dependency_order,
     flag_cycles,
     transitive_dependents,
     walk_hierarchy,
 )
-from keelworks.operators.scripts import schema_script
 from tests.support import frame, rows_of
 
 PLACEMENT = ("table_name", "depth", "parent")
@@ -53,6 +52,18 @@ def test_the_walk_and_its_cycle_flags_stop_at_the_depth_limit(spark):
     assert rows_of(flag_cycles(roots, edges, max_depth=6), "depth", "route") == [(6, "root>a>b>c>d>a")]
 
 
+def test_cycles_are_found_without_listing_the_paths_of_a_long_doubled_chain(spark):
+    chain = [*pairwise(["root", *(f"t{n}" for n in range(59))])] * 2
+    assert flag_cycles(*graph(spark, chain)).count() == 0
+    assert rows_of(flag_cycles(*graph(spark, [*chain, ("t0", "t0")])), "route") == [("root>t0>t0",)] * 2
+
+
+def test_a_table_that_the_catalog_lists_twice_is_ordered_once(catalog):
+    objects, constraints = catalog
+    ordered = dependency_order(objects.union(objects), constraints)
+    assert rows_of(ordered, "table_name", "create_rank", "drop_rank") == [("CHILD", 2, 1), ("PARENT", 1, 2)]
+
+
 def test_dependents_are_found_at_any_distance(spark):
     _, ring = graph(spark, [(str(n), str((n + 1) % 130)) for n in range(130)])
     expected = sorted((str(a), str(b), (b - a) % 130) for a in range(130) for b in range(130) if a != b)
@@ -68,8 +79,7 @@ def test_placement_copes_with_a_trillion_paths(spark):
     assert rows_of(deepest_placement(*graph(spark, edges)), *PLACEMENT) == [("root", 1, None), *expected]
 
 
-def test_merged_paths_place_tables_on_cycles_as_all_paths_would(spark, monkeypatch):
-    monkeypatch.setattr(dependencies, "_MAX_PATHS_PER_TABLE", 1)
+def test_merged_paths_place_tables_on_cycles_as_all_paths_would(spark):
     random, edges = Random(3), [("root", "a0"), ("root", "a3"), ("a1", "b2"), ("a4", "b0"), ("b3", "leaf")]
     for cluster in "ab":
         edges += [(f"{cluster}{n}", f"{cluster}{(n + 1) % 6}") for n in range(6)]
@@ -80,9 +90,11 @@ def test_merged_paths_place_tables_on_cycles_as_all_paths_would(spark, monkeypat
     assert rows_of(deepest_placement(*graph(spark, edges)), *PLACEMENT) == sorted(expected.values())
 
 
-def test_a_script_without_drops_and_prompts_only_creates(catalog):
-    script = schema_script(*catalog, drops=False, prompts=False)
+def test_a_script_without_drops_and_prompts_only_creates(catalog, as_if_large, tmp_path):
+    script = export_script(*catalog, str(tmp_path / "out"), drops=False, prompts=False)
     lines = [line for _, line in rows_of(script, "line_no", "line")]
+    files = sorted(tmp_path.glob("out/owner=APP/part-*"))
+    assert len(files) > 1 and "".join(path.read_text() for path in files).splitlines() == lines
     assert lines[0] == "SET TERMOUT ON" and set(lines[2::2]) == {"/"}
     assert lines[1::2] == [
         "CREATE SEQUENCE SEQ START WITH 1",

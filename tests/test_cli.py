@@ -26,6 +26,12 @@ def run(spark, tmp_path):
         "query top_segments data",
         "load-shred-verify manifest files store --terminator lf",
         "resume-rebuild store",
+        "rebuild-fragments store --sequence ids",
+        "append-records calls records ids",
+        "append rows children --parent parent_id=parents",
+        "audit-fragments fragments documents report --compared-with ADD2",
+        "roll-sales store sales_apr2023 2023-05-01 sales_jan2023",
+        "queue-dashboard samples --at 2024-03-01T00:25 --queue ORDER_.*",
         "diff-fragments one other --whole",
         "load-sales feed store",
         "export-schema objects constraints out --no-drops",
@@ -50,6 +56,8 @@ def test_documents_go_from_files_to_a_search(run, tmp_path, capsys):
     assert str(store / "documents" / "rows") in capsys.readouterr().out
     fragments = run("read-table", store / "fragments", output="fragments")
     assert rows_of(fragments) == [(1, 5, 1, "Red fox", 7, "ADD2"), (2, 5, 2, "hen", 3, "ADD2")]
+    audited = (store / "fragments", store / "documents", tmp_path / "audit")
+    assert run("audit-fragments", *audited, "--strategy", "ADD2", output="findings").isEmpty()
     run("index-documents", store, tmp_path / "index")
     assert rows_of(run("search", tmp_path / "index", "red HEN", output="found")) == [(5, 2)]
 

@@ -1,19 +1,23 @@
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
-from keelworks.jobs import documents, indexes
+from keelworks.jobs import documents, indexes, inserts
+from keelworks.jobs.audit import AuditReport, audit_fragments
 from keelworks.jobs.documents import DocumentStore
 from keelworks.jobs.manifest import load_documents
-from keelworks.layouts import DOCUMENT_INDEX, DOCUMENTS, FRAGMENTS, LINES
+from keelworks.jobs.sequences import SharedSequence
+from keelworks.layouts import DOCUMENT_INDEX, DOCUMENTS, FRAGMENTS, INSERT_CALLS, LINES, NUMBERED_RECORDS
 from keelworks.operators.constraints import ConstraintViolation
 from keelworks.operators.fragments import LITERAL, NTH, PATTERN, extract_fragments, filter_by_length
-from keelworks.operators.numbering import SequenceExhausted
+from keelworks.operators.numbering import IdSequence, SequenceExhausted
 from keelworks.operators.reconcile import diff_fragments, diff_strategies
 from keelworks.operators.text_index import lookup_terms
 from keelworks.sources.inputs import read_input
 from keelworks.sources.stored import StoredTable
-from tests.support import Interrupted, frame, interrupt_at_publish, plan_of, rows_of
+from tests.support import Interrupted, frame, interrupt_at_publish, plan_of, rows_of, rows_scanned
 
 SOURCE = [(4, "<p>d</p>"), (1, "<p>a</p><p></p>"), (3, None, 9, 9), (2, "none"), (6, "<P>f</P>"), (5, "<p>e</p>")]
 FRAGMENT_ROWS = [(1, 1, 1, "a"), (2, 1, 2, None), (3, 4, 1, "d"), (4, 5, 1, "e"), (5, 6, 1, "f")]
@@ -61,6 +65,59 @@ def test_a_rebuild_resumes_after_a_stop_within_or_between_portions(spark, store,
     assert committed_files < set(reopened.fragments.read().inputFiles())
 
 
+def test_a_portion_scans_only_its_own_share_of_unordered_documents(spark, store):
+    shuffled = spark.range(20_000).selectExpr("id * 7919 % 20000 - 3000 AS id", "'<p>x</p>' AS text")
+    store.documents.replace(shuffled)
+    documents.begin_rebuild(store, portions=4)
+    with patch.object(store.documents, "read", wraps=store.documents.read) as read:
+        assert documents.continue_rebuild(store)
+    scans = [rows_scanned(store.documents.read(*call.args)) for call in read.call_args_list]
+    assert len(scans) == 4 and max(scans) <= 5000 + 2 * 1024
+    assert store.fragments.read().where("id = header_id + 3001").count() == 20_000
+    assert rows_of(store.documents.read().groupBy("fragment_count").count()) == [(1, 20_000)]
+
+
+def test_a_shared_sequence_outlives_rebuilds_and_stops_and_never_reuses_an_id(spark, store, tmp_path):
+    def reopened():
+        return SharedSequence(spark, str(tmp_path / "sequence"), IdSequence(max_value=20))
+
+    def rebuild():
+        documents.rebuild_fragments(store.documents.read(), DocumentStore(spark, store.path, shared=reopened()))
+
+    records = StoredTable(spark, str(tmp_path / "records"), NUMBERED_RECORDS)
+    calls = [{"batch_id": 2, "records": [{"id": 1, "item1": "b"}]}, {"batch_id": 1, "records": [None, {"item1": "a"}]}]
+    rebuild()
+    inserts.append_with_new_ids(frame(spark, calls, INSERT_CALLS), "records", records, reopened())
+    with interrupt_at_publish(0), pytest.raises(Interrupted):
+        rebuild()
+    rebuild()
+    with pytest.raises(SequenceExhausted):
+        rebuild()
+    assert rows_of(records.read(), "id", "item1") == [(6, None), (7, "a"), (8, "b")]
+    assert rows_of(store.fragments.read(), "id") == [(n,) for n in range(14, 19)]
+
+
+def test_an_audit_finds_each_kind_of_damage_in_stored_rows(spark, tmp_path):
+    # Damaged on purpose: of five literal fragments one is lost, one doubled, one emptied and one mismeasured.
+    literal = [(1, None, 0), (3, "c", 1), (3, "c", 1), (4, None, 1), (5, "é", 2)]
+    pattern = [(1, None, 0), (2, "b", 1), (3, "c", 1)]
+    rows = [(0, 7, *row, memo) for memo, held in (("ADD3", literal), ("ADD2", pattern)) for row in held]
+    report = AuditReport(spark, str(tmp_path))
+    audit_fragments(frame(spark, rows, FRAGMENTS), frame(spark, [(7, None, 0, 5), (8, None, 0, 0)], DOCUMENTS), report)
+    assert rows_of(report.counts.read()) == [("ADD2", 7, 3, 1, 1), ("ADD3", 7, 5, 1, 2)]
+    assert rows_of(report.findings.read().drop("header_id")) == [
+        ("ADD2", 1, "empty", 1, 0),
+        ("ADD2", 2, "unmatched", 1, 1),
+        ("ADD3", 1, "empty", 1, 0),
+        ("ADD3", 2, "missing", 0, None),
+        ("ADD3", 3, "repeated", 2, 1),
+        ("ADD3", 4, "lost_text", 1, 1),
+        ("ADD3", 4, "unmatched", 1, 1),
+        ("ADD3", 5, "unmatched", 1, 2),
+        ("ADD3", 5, "wrong_length", 1, 2),
+    ]
+
+
 def test_changed_documents_get_new_ids_and_totals_while_others_keep_theirs(spark, store):
     documents.rebuild_fragments(store.documents.read(), store)
     documents.reshred_documents(frame(spark, [(7, "<p>g</p>"), (1, None), (4, "<p>DD</p>")], DOCUMENTS), store)
@@ -81,16 +138,22 @@ def test_a_load_replaces_the_table_and_sets_lines_aside_unchanged(spark, store,
     folder.mkdir()
     (folder / "_a.txt").write_bytes("\ufeffé\r\n".encode())
     (folder / "empty").touch()
+    (folder / "sub").mkdir()
+    (folder / "sub" / "b.txt").write_text("b")
+    # Made up for the test: one file in another encoding, and one cut off within a character.
+    (folder / "latin").write_bytes("é!".encode("latin-1"))
+    (folder / "cut").write_bytes("é".encode()[:1])
     (tmp_path / "outside").write_text("not to be loaded")
     lines = ["7,_a.txt", " , empty", '07,"empty"', "8,../outside", " ,", "9,_A.TXT", "3"]
+    lines += ["4,latin", "5,cut", "4,sub/b.txt", "6,sub"]
     rejects = load_documents(frame(spark, enumerate(lines), LINES), str(folder), store.documents)
 
     def set_aside(status):
         data = b"".join(path.read_bytes() for path in Path(rejects, f"status={status}").glob("part-*"))
         return sorted(data.decode().split("\r\n")[:-1])
 
-    assert rows_of(store.documents.read(), "id", "text") == [(3, None), (7, "\ufeffé\r\n"), (8, "")]
-    assert set_aside("bad") == ['07,"empty"', "8,../outside", "9,_A.TXT"]
+    assert rows_of(store.documents.read(), "id", "text") == [(3, None), (4, "b"), (7, "\ufeffé\r\n"), (8, "")]
+    assert set_aside("bad") == ['07,"empty"', "4,latin", "5,cut", "6,sub", "8,../outside", "9,_A.TXT"]
     assert set_aside("discarded") == [" ,"]
 
 
@@ -120,3 +183,17 @@ def test_an_index_refresh_is_repeatable_and_searches_reach_the_scan(spark, tmp_p
     found = lookup_terms(index.read(), {1: "RED fox red", 2: "?!"})
     assert rows_of(found) == [(1, 3, 3), (1, 4, 2)]
     assert "In(term, [fox,red])" in plan_of(found)
+
+
+def test_a_search_skips_the_files_of_other_terms_and_a_common_term_spreads(spark, tmp_path):
+    index = StoredTable(spark, str(tmp_path), DOCUMENT_INDEX)
+    indexes.build_document_index(spark.range(0, 150_000, 100).selectExpr("id", "'the w' || id AS text"), index)
+    bucket = index.read().where(F.col("term_bucket") == index.read().where("term = 'the'").first().term_bucket)
+    files, tasks = map(set, zip(*rows_of(bucket.select(F.input_file_name(), F.spark_partition_id()))))
+    assert len(files) == len(tasks) == 3
+
+    # All other files are overwritten with made-up junk, so opening one would fail the search.
+    others = set(index.read().inputFiles()) - files
+    for path in others:
+        Path(path.removeprefix("file:")).write_text("junk")
+    assert len(others) == 45 and lookup_terms(index.read(), {1: "The"}).count() == 1500

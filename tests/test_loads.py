@@ -4,15 +4,25 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from keelworks.jobs import inserts, linked, sales
-from keelworks.layouts import CALL_LOG, INSERT_CALLS, INSERTED_RECORDS, LINES, SEED_TABLE, STAGED_ROWS, Layout
+from keelworks.layouts import (
+    CALL_LOG,
+    INSERT_CALLS,
+    INSERTED_DOCUMENTS,
+    INSERTED_RECORDS,
+    LINES,
+    SEED_TABLE,
+    STAGED_ROWS,
+    Layout,
+)
 from keelworks.operators.calls import outrun_calls
 from keelworks.operators.constraints import ConstraintViolation, check_type_bounds, conform_to_schema
 from keelworks.operators.delimited import RecordFormat, parse_records
 from keelworks.operators.routing import SALES_PARTITIONS
 from keelworks.sources.stored import StoredTable
-from tests.support import frame, rows_of
+from tests.support import Interrupted, frame, interrupt_at_publish, rows_of
 
 PRICES = Layout({"id": "bigint", "name": "string", "price": "decimal(4,2)"}, ("id",), {"name": 4})
 RAW_PRICES = "id bigint, name string, price double"
@@ -36,9 +46,29 @@ def failing_calls(claims):
         pytest.param([set(Random(n).sample(range(120), 3)) for n in range(100)], id="random"),
     ],
 )
-def test_conflicts_too_many_for_one_sweep_resolve_as_if_in_order(spark, as_if_large, claims):
+def test_conflicts_resolve_as_if_in_order(spark, as_if_large, claims):
+    rows = frame(spark, [(call, id_) for call, ids in enumerate(claims) for id_ in ids], "batch_id bigint, id bigint")
+    assert rows_of(outrun_calls(rows)) == failing_calls(claims)
+
+
+def test_independent_conflicts_are_settled_in_several_tasks(spark, as_if_large):
+    claims = [{100 * chain + link, 100 * chain + link + 1} for chain in range(40) for link in range(6)]
     rows = frame(spark, [(call, id_) for call, ids in enumerate(claims) for id_ in ids], "batch_id bigint, id bigint")
-    assert rows_of(outrun_calls(rows, claims_per_sweep=45)) == failing_calls(claims)
+    refused = rows_of(outrun_calls(rows).select("batch_id", F.spark_partition_id()))
+    assert [(call,) for call, _ in refused] == failing_calls(claims)
+    assert len({task for call, task in refused if call % 6 == 5}) == 4
+
+
+@pytest.mark.parametrize("publishes", [0, 1])
+def test_bulk_calls_given_again_after_a_stop_are_stored_and_logged_once(spark, tmp_path, publishes):
+    calls = frame(spark, [{"batch_id": 1, "headers": [{"id": 5}]}, {"batch_id": 2, "headers": [{}]}], INSERT_CALLS)
+    table = StoredTable(spark, str(tmp_path / "table"), INSERTED_DOCUMENTS)
+    log = StoredTable(spark, str(tmp_path / "log"), CALL_LOG)
+    with interrupt_at_publish(publishes), pytest.raises(Interrupted):
+        inserts.bulk_insert_structs(calls, "headers", table, log, generate_ids=True)
+    inserts.bulk_insert_structs(calls, "headers", table, log, generate_ids=True)
+    assert rows_of(table.read(), "id", "batch_id") == [(5, 1), (6, 2)]
+    assert rows_of(log.read()) == [(1, 1, "committed"), (2, 1, "committed")]
 
 
 def test_every_call_is_logged_and_a_repaired_retry_commits(spark, tmp_path):
@@ -72,11 +102,11 @@ def test_one_bad_row_keeps_a_whole_append_out(spark, tmp_path):
 
 def test_an_append_keeps_required_unique_and_foreign_key_rules(spark, tmp_path):
     columns = {"id": "bigint", "price_id": "bigint", "no": "int"}
-    lines = Layout(columns, key=("id",), required=("no",), unique=(("price_id", "no"),))
+    lines = Layout(columns, key=("id",), required=("no",), unique={"line": ("price_id", "no")})
     table, prices = StoredTable(spark, str(tmp_path / "lines"), lines), StoredTable(spark, str(tmp_path), PRICES)
     prices.replace(frame(spark, [(1,)], PRICES))
     inserts.append_all_or_nothing(frame(spark, [(1, 1, 1), (2, None, 1)], lines), table, {"price_id": prices})
-    for bad_row, complaint in [((3, 1, None), "Required"), ((3, 1, 1), "Unique"), ((3, 2, 1), "Parents")]:
+    for bad_row, complaint in [((3, 1, None), "missing_value"), ((3, 1, 1), "repeated_line"), ((3, 2, 1), "no_parent")]:
         with pytest.raises(ConstraintViolation, match=complaint):
             inserts.append_all_or_nothing(frame(spark, [bad_row], lines), table, {"price_id": prices})
     assert table.read().count() == 2
@@ -140,6 +170,38 @@ def test_a_sales_reload_is_repeatable_and_a_range_read_skips_other_months(spark,
     assert rows_of(february, "partition_name", "sale_count") == [("sales_feb2023", 1)]
 
 
+@pytest.mark.parametrize("publishes", range(4))
+def test_a_roll_stopped_anywhere_is_finished_by_the_same_call(spark, tmp_path, publishes):
+    feed = tmp_path / "feed.txt"
+    feed.write_text("1,,,2022-12-31;2,,,2023-02-01;4,,,2023-04-30;4,,,2023-04-30;5,,,2023-05-01")
+    store = sales.SalesStore(spark, str(tmp_path / "store"))
+    sales.load_sales(str(feed), store, terminator=";")
+    february = store.sales.read(["sales_feb2023"]).inputFiles()
+    roll = ("sales_apr2023", datetime(2023, 5, 1), "sales_jan2023")
+    with interrupt_at_publish(publishes), pytest.raises(Interrupted):
+        sales.roll_partitions(store, *roll)
+    for _ in range(2):
+        sales.roll_partitions(store, *roll)
+    assert rows_of(sales.whereabouts(store), "place", "partition_name", "reason") == [
+        ("archive", "sales_jan2023", None),
+        ("rejected", None, "no_partition"),
+        *[("table", "sales_apr2023", None)] * 2,
+        ("table", "sales_feb2023", None),
+    ]
+    assert store.sales.read(["sales_feb2023"]).inputFiles() == february
+
+
+def test_later_loads_and_reads_use_the_rolled_bounds_and_only_the_oldest_partition_can_go(spark, tmp_path):
+    (tmp_path / "feed.txt").write_text("4,,,2023-04-30")
+    store = sales.SalesStore(spark, str(tmp_path / "store"))
+    with pytest.raises(ValueError, match="not the oldest"):
+        sales.roll_partitions(store, "sales_apr2023", datetime(2023, 5, 1), "sales_feb2023")
+    sales.roll_partitions(store, "sales_apr2023", datetime(2023, 5, 1), "sales_jan2023")
+    sales.load_sales(str(tmp_path / "feed.txt"), sales.SalesStore(spark, store.path))
+    april = sales.sales_per_product(store, datetime(2023, 4, 1), datetime(2023, 5, 1))
+    assert rows_of(april, "partition_name", "sale_count") == [("sales_apr2023", 1)]
+
+
 def test_a_range_touches_only_partitions_that_can_hold_its_keys():
     assert SALES_PARTITIONS.overlapping(datetime(1999, 1, 1), datetime(2023, 2, 1)) == ["sales_jan2023"]
     assert SALES_PARTITIONS.overlapping(datetime(2023, 4, 1), datetime(2024, 1, 1)) == []

@@ -87,7 +87,7 @@ def test_sliding_percentiles_of_busy_and_quiet_keys(spark, as_if_large):
         for end in range(slot + 1, slot + 4):
             windows.setdefault((key, end), []).append(value)
     readings = frame(spark, rows, "key string, slot bigint, n bigint")
-    assert rows_of(sliding_percentiles(readings, "key", "n", {"p95": 0.95}, width=3, max_gathered=30)) == [
+    assert rows_of(sliding_percentiles(readings, "key", "n", {"p95": 0.95}, width=3)) == [
         (*window, len(values), percentile(values, 95)) for window, values in sorted(windows.items())
     ]
 

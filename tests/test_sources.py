@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keelworks.layouts import FILES
 from keelworks.sources.database import read_jdbc_query
-from keelworks.sources.files import load_files_by_manifest, mark_existing, write_files
+from keelworks.sources.files import load_files_by_manifest, mark_text_files, write_files
 from keelworks.sources.inputs import scan_table
 from keelworks.sources.text import export_lines, read_lines, read_numbered_lines, write_ordered_text
 from tests.awkward_data import FILE_NAMES
@@ -26,7 +26,7 @@ def test_files_of_any_name_survive_writing_and_reading_and_stay_in_their_folder(
     assert [path.name for path in tmp_path.iterdir()] == ["100% files"]
 
     names = frame(spark, [(name,) for name in (*FILE_NAMES, "absent", None)], "file_name string")
-    present = mark_existing(names, folder, "file_name", "found").where("found").drop("found")
+    present = mark_text_files(names, folder, "file_name", "found").where("found").drop("found")
     assert rows_of(load_files_by_manifest(present, folder, "file_name", "content")) == sorted(files)
     with pytest.raises(FileExistsError):
         write_files(frame(spark, files, FILES), folder)

@@ -5,13 +5,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from keelworks.layouts import Layout
-from keelworks.scratch import materialize, shared_folder
+from keelworks.jobs import merges
+from keelworks.layouts import Layout, id_ranges
+from keelworks.scratch import materialize, scratch_scope, shared_folder
 from keelworks.sources.stored import StoredTable
-from keelworks.streaming.history import History
 from tests.support import frame, plan_of, rows_of
 
-ITEMS = Layout({"id": "bigint", "name": "string", "size": "int"}, key=("id",))
+ITEMS = Layout({"id": "bigint", "name": "string", "size": "int"}, key=("id",), section="id div 2")
 
 
 @pytest.fixture
@@ -31,23 +31,22 @@ def test_a_table_never_written_is_empty_and_cannot_be_opened(spark, tmp_path):
 
 
 def test_writes_apply_in_order_and_compaction_changes_nothing(spark, table):
-    table.upsert(frame(spark, [(2, "B"), (None, "C"), (4, "d")], ITEMS))
+    merges.upsert(table, frame(spark, [(2, "B"), (None, "C"), (4, "d")], ITEMS))
     table.append(frame(spark, [(4, "second d"), (5, "e")], ITEMS), step=2)
-    table.replace_keys(frame(spark, [(1,), (5,)], "id int"), frame(spark, [(5, "E")], ITEMS))
+    merges.replace_keys(table, frame(spark, [(1,), (5,)], "id int"), frame(spark, [(5, "E")], ITEMS))
     expected = [(None, "C"), (2, "B"), (4, "d"), (4, "second d"), (5, "E")]
     assert rows_of(table.read(), "id", "name") == expected
+    assert "Join" not in plan_of(table.read())
 
-    reopened = StoredTable.open(spark, table.path)
-    reopened.compact()
+    merges.compact(StoredTable.open(spark, table.path))
     assert rows_of(table.read(), "id", "name") == expected
     assert table.notes == {"owner": "first", "step": 2}
-    assert "Join" not in plan_of(table.read())
-    assert len(table.unused_folders()) == 5
+    assert len(table.unused_folders()) == 4
     assert all(Path(folder).is_dir() for folder in table.unused_folders())
 
 
 def test_update_overwrites_chosen_columns_of_matching_rows_only(spark, table):
-    table.update(frame(spark, [(1, None), (9, "new")], "id bigint, name string"))
+    merges.update(table, frame(spark, [(1, None), (9, "new")], "id bigint, name string"))
     assert rows_of(table.read()) == [(None, "c", 3), (1, None, 1), (2, "b", 2)]
 
 
@@ -59,7 +58,7 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(table):
     assert table.notes == {}
 
 
-@pytest.mark.parametrize("write", [StoredTable.replace, StoredTable.upsert])
+@pytest.mark.parametrize("write", [StoredTable.replace, merges.upsert])
 def test_a_failed_write_leaves_the_earlier_table(table, write):
     before = rows_of(table.read())
     failing = table.read().withColumn("size", F.when(F.col("id") == 2, F.raise_error("boom")))
@@ -69,31 +68,51 @@ def test_a_failed_write_leaves_the_earlier_table(table, write):
 
 
 def test_a_part_staged_before_another_write_cannot_be_published(spark, table):
-    outdated = table.stage(frame(spark, [(8,)], ITEMS))
+    outdated = table.stage(frame(spark, [(8,)], ITEMS), "append")
     table.truncate()
-    assert not table.awaits(outdated)
+    table.finish(outdated)
     with pytest.raises(FileExistsError):
-        table.publish(outdated, "append")
+        table.publish(outdated)
     assert table.read().isEmpty()
 
 
 def test_maintenance_leaves_a_part_that_may_yet_be_published_alone(spark, table):
-    waiting = table.stage(frame(spark, [(8,)], ITEMS))
+    waiting = table.stage(frame(spark, [(8,)], ITEMS), "append")
     with pytest.raises(RuntimeError, match="interrupted"):
-        table.compact()
+        merges.compact(table)
     assert table.unused_folders() == []
-    table.publish(waiting, "append")
+    table.finish(waiting)
     assert table.read().count() == 4
 
 
-def test_reading_a_stretch_of_history_opens_only_its_parts(spark, tmp_path):
-    history = History(spark, str(tmp_path), Layout({"slot": "bigint"}))
-    for slots in ([1, 2], [], [3, 5], [6]):
-        history.append(frame(spark, [(slot,) for slot in slots], history.layout).repartition(1))
-    assert rows_of(history.between(4, 5)) == [(5,)]
-    assert len(history.between(4, 5).inputFiles()) == 1
-    StoredTable.open(spark, history.path).compact()
-    assert rows_of(history.between(2, 3)) == [(2,), (3,)]
+def test_a_change_rewrites_and_a_read_opens_only_the_partitions_concerned(spark, table):
+    table.append(frame(spark, [(0, "appended"), (3, "appended")], ITEMS))
+    untouched = set(table.read(["0"]).inputFiles())
+    merges.upsert(table, frame(spark, [(2, "B")], ITEMS))
+    assert set(table.read().inputFiles()) - set(table.read(["1"]).inputFiles()) == untouched
+    assert rows_of(table.read(["1", "99"]), "id", "name") == [(2, "B"), (3, "appended")]
+    assert len(table.read(["1"]).inputFiles()) == 1
+
+
+def test_an_abandoned_append_never_shows_between_later_ones(spark, table):
+    table.append(frame(spark, [(7,)], ITEMS))
+    table.stage(frame(spark, [(8,)], ITEMS), "append")
+    table.append(frame(spark, [(9,)], ITEMS))
+    assert rows_of(table.read().where("id > 2"), "id") == [(7,), (9,)]
+
+
+def test_id_ranges_keep_the_order_of_ids_and_stay_few(spark):
+    ids = spark.range(100_000).selectExpr("shiftright(xxhash64(id), int(id % 64)) AS id")
+    sections = [section for _, section in rows_of(ids.selectExpr("id", id_ranges("id")))]
+    assert sections == sorted(sections) and len(set(sections)) < 7000
+
+
+def test_a_scope_releases_what_was_materialized_in_it_and_nothing_else(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope(spark):
+        files = [Path(path.removeprefix("file:")) for path in materialize(kept).inputFiles()]
+        assert all(path.exists() for path in files)
+    assert kept.count() == 3 and not any(path.exists() for path in files)
 
 
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):

@@ -1,6 +1,7 @@
 """Every streaming job gives its stated result however the stream is cut, and wherever it stops."""
 
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -8,9 +9,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from keelworks.functions.clock import to_micros
-from keelworks.layouts import INSERT_CALLS
+from keelworks.layouts import INSERT_CALLS, STATEMENT_STATS
+from keelworks.locations import Location
 from keelworks.operators.numbering import quantile_bounds
 from keelworks.plans import documents_sql, loads_sql, queues_sql, search_sql, workload_sql
+from keelworks.scratch import application_folder
 from keelworks.sources.inputs import read_input
 from keelworks.streaming import documents, loads, queues, samples, statements
 from tests.support import (
@@ -110,11 +113,51 @@ def test_a_call_delivered_again_keeps_its_outcome(spark, tmp_path):
     assert rows_of(job.result()) == [(1, 1, "committed", 1), (2, 1, "stored_key", 0)]
 
 
-def test_a_table_of_many_files_is_streamed_in_several_batches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("keelworks.streaming.runner._TRIGGER_BYTES_PER_CORE", 1)
-    monkeypatch.setattr(samples, "_MAX_UPSERTS_BEFORE_COMPACTION", 2)
-    one_series(spark, [(second, second) for second in range(30)]).repartition(3).write.parquet(str(tmp_path / "in"))
-    job = samples.LatestValues(spark, str(tmp_path / "job"))
-    assert rows_of(job.catch_up(str(tmp_path / "in")), "ts", "value") == [(at(29), 29)]
+@pytest.mark.parametrize("job_type", [samples.LatestValues, queues.BacklogEpisodes])
+def test_the_size_of_a_micro_batch_is_the_one_asked_for(spark, tmp_path, job_type):
+    rows = one_series(spark, [(second, 80 + second) for second in range(30)], "remained_msgs")
+    rows.repartition(3).write.parquet(str(tmp_path / "in"))
+    job, third = job_type(spark, str(tmp_path / "job")), Location(spark, str(tmp_path / "in")).size() // 3 + 1
+    [result] = rows_of(job.catch_up(str(tmp_path / "in"), bytes_per_trigger=third))
+    assert at(29) in result and 109 in result
     assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]"))) == 3
-    assert len(job.current.parts) == 1
+
+
+def test_pointers_scratch_and_side_tables_do_not_grow_with_the_age_of_a_stream(spark, tmp_path):
+    lines = spark.range(50).selectExpr("id AS line_no", "'1,1,,2023-01-05,1,1' AS line")
+    lines.write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "in"))
+    scratch = set(Path(application_folder(spark)).iterdir())
+    job = loads.LoadSales(spark, str(tmp_path / "job"))
+    assert rows_of(job.catch_up(str(tmp_path / "in"), bytes_per_trigger=1), "line_count") == [(50,)]
+    sizes = [path.stat().st_size for path in tmp_path.glob("job/sales/versions/*.json")]
+    assert len(sizes) == 50 and max(sizes) - min(sizes) < 10
+    assert not job.store.rejects.exists()
+    assert set(Path(application_folder(spark)).iterdir()) == scratch
+
+
+def test_two_readings_a_day_apart_revise_only_their_forty_windows(spark, tmp_path):
+    def readings(*seconds):
+        rows = [{"inst_id": 1, "sql_id": "s", "elapsed_time": 5, "last_active_time": at(second)} for second in seconds]
+        return frame(spark, rows, STATEMENT_STATS)
+
+    job = statements.LatencyPercentiles(spark, str(tmp_path))
+    deliver(job, readings(*range(0, 86_401, 7200)))
+    before = set(job.result().inputFiles())
+    assert rows_of(job.revise(job.prepare(readings(0, 86_400)))[1], "statements") == [(2,)] * 40
+    deliver(job, readings(0, 86_400))
+    assert spark.read.parquet(*set(job.result().inputFiles()) - before).count() == 40
+    assert job.result().count() == 13 * 20
+
+
+def test_the_rates_of_queues_without_new_samples_are_not_recomputed(spark, tmp_path):
+    job, earlier = queues.QueueRates(spark, str(tmp_path)), one_series(spark, [(0, 1), (15, 2)])
+    deliver(job, earlier.union(earlier.withColumn("queue_name", F.lit("idle"))))
+    _, revised = job.revise(job.prepare(one_series(spark, [(30, 3)])))
+    assert rows_of(revised, "queue_name", "step_ts") == [("Q", at(second)) for second in range(30, 181, 15)]
+
+
+def test_arrivals_count_however_far_out_of_order_they_are(spark, tmp_path):
+    job = samples.ScrapeHealth(spark, str(tmp_path))
+    for seconds in ([0, 86_400], [86_401], [1]):
+        deliver(job, one_series(spark, [(second, 1) for second in seconds]))
+    assert rows_of(job.result(), "minute_start", "received") == [(at(0), 2), (at(86_400), 2)]
