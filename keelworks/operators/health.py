@@ -9,7 +9,7 @@ from keelworks.operators.queues import DEPTH
 from keelworks.operators.relational import stack
 from keelworks.operators.series import instant_values, select_series
 from keelworks.operators.statements import latency_percentiles
-from keelworks.operators.system import select_metric_ids
+from keelworks.operators.system import CACHE_RATIO_METRIC, system_metrics
 
 
 def health_report(
@@ -19,10 +19,11 @@ def health_report(
 
     The inputs are stacked and aggregated once, which amounts to a full outer join of them all.
     """
+    ratios = system_metrics(readings).where(F.col("metric") == CACHE_RATIO_METRIC)
     measures = [
         latency_percentiles(stats, at).select("inst_id", "p95_time_usecs"),
         segments.select("inst_id", "bytes"),
-        select_metric_ids(readings).select("inst_id", F.col("value").alias("cache_ratio")),
+        ratios.select("inst_id", F.col("value").alias("cache_ratio")),
         instant_values(select_series(samples, DEPTH), at).select("inst_id", "value"),
         readings.select("inst_id"),
         samples.select("inst_id"),

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from keelworks.functions.parsing import parse_as
 
-# The settings reported, the codes of the cache hit ratios, and the spelling of a numeric reading.
+# The settings reported, the name and codes of the cache hit ratios, and the spelling of a numeric reading.
 RESOURCE_PARAMETERS = ("cpu_count", "sga_max_size", "pga_aggregate_limit")
+CACHE_RATIO_METRIC = "cache_hit_ratio_value"
 CACHE_RATIO_GROUP = 2
 CACHE_RATIO_IDS = (2000, 2050, 2110, 2112)
 READING_PATTERN = r"-?[0-9]+(\.[0-9]+)?"
@@ -38,7 +39,7 @@ def system_metrics(readings: DataFrame) -> DataFrame:
     platforms = info_metric(readings.where("view_name = 'database'"), ["inst_id", "name"])
     selections = [
         ("db_system_value", "name", select_parameters(readings)),
-        ("cache_hit_ratio_value", "cache_hit_type", select_metric_ids(readings)),
+        (CACHE_RATIO_METRIC, "cache_hit_type", select_metric_ids(readings)),
         ("db_platform_value", "platform_name", platforms),
     ]
     labelled = [
