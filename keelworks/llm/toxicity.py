@@ -23,6 +23,7 @@ from keelworks.scratch import materialize
 
 # The log-odds of a sentence before any evidence. About so much weight makes it likelier toxic than not.
 _PRIOR_LOG_ODDS = -4.0
+_LEAST_LOG_PENALTY = -13.0
 _SCORES = "doc_id long, score double, offending array<struct<start: long, length: long, score: double>>"
 
 
@@ -33,14 +34,16 @@ class Training:
     The sample is the distinct labelled texts in order of their hash, whole, up to ``max_documents`` of
     them and until ``max_bytes`` are reached. Candidates are the ``max_stems`` stems most typical of toxic
     documents, among those at least ``min_odds_ratio`` times as likely in one. ``penalty`` is the cost of a
-    unit of weight against the log-likelihood, which leaves most candidates with none.
+    unit of weight against the log-likelihood, which leaves most candidates with none. It fades for a stem whose
+    own log-likelihood ratio passes ``beyond_chance``, so an insult is learned even if others always accompany it.
     """
 
     max_documents: int = 10_000
     max_bytes: int = 32 * 1024 * 1024
     max_stems: int = 2_000
     min_odds_ratio: float = 4.0
-    penalty: float = 0.2
+    penalty: float = 0.6
+    beyond_chance: float = 10.0
     steps: int = 600
     step_size: float = 0.1
 
@@ -63,9 +66,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     sizes = dict(sample.groupBy("toxic").count().collect())
     if len(sizes) < 2:
         return ToxicityModel({}, 0.0)
-    vocabulary = _candidate_stems(sample, sizes[1], sizes[0], training)
+    candidates = _candidate_stems(sample, sizes[1], sizes[0], training)
+    vocabulary, ratios = list(candidates), np.fromiter(candidates.values(), float)
+    penalties = training.penalty * np.exp(np.clip(training.beyond_chance - ratios, _LEAST_LOG_PENALTY, 0))
     bags = map_texts(sample, lambda batch: _bags(batch, vocabulary), "doc_id long, toxic int, bag array<array<int>>")
-    weights, leak = _fit(bags.toArrow().sort_by("doc_id"), len(vocabulary), training)
+    weights, leak = _fit(bags.toArrow().sort_by("doc_id"), penalties, training)
     return ToxicityModel({stem: float(weight) for stem, weight in zip(vocabulary, weights) if weight > 0}, leak)
 
 
@@ -118,14 +123,20 @@ def _labelled_sample(texts: DataFrame, labels: DataFrame, training: Training) ->
     return texts.join(F.broadcast(chosen), "doc_id")
 
 
-def _candidate_stems(sample: DataFrame, toxic_total: int, clean_total: int, training: Training) -> list[str]:
+def _candidate_stems(sample: DataFrame, toxic_total: int, clean_total: int, training: Training) -> dict[str, float]:
+    """Stems with the log-likelihood ratio of their holders' labels, unless a shorter one explains them better."""
     counts = map_texts(sample, _count_stems, "stem string, toxic long, holders long").groupBy("stem")
-    totals = counts.agg(F.sum("toxic").alias("toxic"), F.sum(F.col("holders") - F.col("toxic")).alias("clean"))
-    toxic, clean = F.col("toxic"), F.col("clean")
+    totals = counts.agg(F.sum("toxic").alias("toxic"), F.sum("holders").alias("holders"))
+    toxic, clean = F.col("toxic"), F.col("holders") - F.col("toxic")
     odds_ratio = (toxic + 0.5) / (toxic_total - toxic + 0.5) / ((clean + 0.5) / (clean_total - clean + 0.5))
-    typical = totals.where((toxic > 1) & (odds_ratio >= training.min_odds_ratio))
-    best = typical.orderBy(F.desc(toxic * F.log(odds_ratio)), "stem").limit(training.max_stems)
-    return [row.stem for row in best.collect()]
+    share = F.col("holders") / (toxic_total + clean_total)
+    ratio = sum(
+        F.when(seen > 0, seen * F.log(seen / (share * total))).otherwise(0.0)
+        for seen, total in ((toxic, toxic_total), (clean, clean_total))
+    )
+    typical = totals.where((toxic > 1) & (odds_ratio >= training.min_odds_ratio)).select("stem", ratio.alias("ratio"))
+    best = dict(typical.orderBy(F.desc("ratio"), "stem").limit(training.max_stems).collect())
+    return {stem: own for stem, own in best.items() if all(best.get(stem[:end], 0) <= own for end in range(len(stem)))}
 
 
 def _count_stems(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -156,7 +167,7 @@ def _bags(batch: pa.RecordBatch, vocabulary: list[str]) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "bag": bags})
 
 
-def _fit(examples: pa.Table, stem_count: int, training: Training) -> tuple[np.ndarray, float]:
+def _fit(examples: pa.Table, penalties: np.ndarray, training: Training) -> tuple[np.ndarray, float]:
     """Maximise the penalised likelihood of the labels by Adam, keeping weights at or above zero."""
     is_toxic, bags = examples["toxic"].to_numpy() == 1, examples["bag"].combine_chunks()
     instances = bags.flatten()
@@ -168,12 +179,13 @@ def _fit(examples: pa.Table, stem_count: int, training: Training) -> tuple[np.nd
         hazards = np.exp(log_leak) + np.bincount(owners, _hazard(evidence), len(bags))
         by_document = np.where(is_toxic, 1 - 1 / _chance(hazards), 1.0)
         by_sentence = by_document[owners] / (1 + np.exp(-_PRIOR_LOG_ODDS - evidence))
-        by_stem = np.bincount(found, by_sentence[holders], stem_count) + training.penalty
+        by_stem = np.bincount(found, by_sentence[holders], len(penalties)) + penalties
         return np.append(by_stem, by_document.sum() * np.exp(log_leak))
 
     # The last parameter is the logarithm of the leak, which stays too small to reject a text alone.
-    lowest, highest = np.append(np.zeros(stem_count), -12.0), np.append(np.full(stem_count, np.inf), -1.0)
-    parameters = np.append(np.zeros(stem_count), -3.0)
+    no_weights = np.zeros_like(penalties)
+    lowest, highest = np.append(no_weights, -12.0), np.append(no_weights + np.inf, -1.0)
+    parameters = np.append(no_weights, -3.0)
     mean = square = np.zeros_like(parameters)
     for step in range(1, training.steps + 1):
         slope = gradient(parameters[:-1], parameters[-1])

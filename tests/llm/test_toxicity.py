@@ -37,7 +37,7 @@ def test_unlabelled_documents_are_classified_correctly(spark, model):
 
 def test_the_offending_sentence_is_located_though_only_documents_were_labelled(spark, model):
     text = "Ça va. Fine 😀!\nWhat a GWYXing thing? Fine again."
-    [(spans,)] = rows_of(score_toxicity(documents(spark, ["First. Text.", text]), model).where("doc_id = 1"), "offending")
+    spans = score_toxicity(documents(spark, ["First. Text.", text]), model).where("doc_id = 1").first().offending
     assert [text[span.start : span.start + span.length] for span in spans] == ["What a GWYXing thing? "]
 
 
