@@ -126,8 +126,8 @@ def _windows(stretches: DataFrame, budget: Budget) -> DataFrame:
         return F.when(fits, openings).otherwise(F.concat(openings, F.array(opening_at(turn))))
 
     def window(opening: Column, number: Column) -> Column:
-        until = F.coalesce(F.get("openings", number + 1)["position"], F.lit(_AFTER_ALL))
-        shown = F.filter(turns, lambda turn: turn["is_system"] | turn["start"].between(opening["shown_from"], until - 1))
+        last = F.coalesce(F.get("openings", number + 1)["position"] - 1, F.lit(_AFTER_ALL))
+        shown = F.filter(turns, lambda turn: turn["is_system"] | turn["start"].between(opening["shown_from"], last))
         return F.struct(opening["position"].alias("position"), shown.alias("turns"))
 
     own = F.filter(turns, lambda turn: turn["start"] >= F.col("stretch") * budget.stretch_tokens)

@@ -19,9 +19,9 @@ WITH RECURSIVE split AS (
 ), placed AS (
     SELECT doc_id, len(words) AS size, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ), shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id,
-        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
-    FROM placed QUALIFY place <= greatest(size - 4, 1)
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle
+    FROM placed WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place <= greatest(size - 4, 1)
 ), sizes AS (
     SELECT doc_id, count(*) AS n_shingles FROM shingles GROUP BY doc_id
 ), links AS MATERIALIZED (

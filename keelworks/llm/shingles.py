@@ -32,7 +32,7 @@ def full_sets(texts: DataFrame, width: int) -> DataFrame:
 
 
 def signatures(texts: DataFrame, width: int, seed: int) -> DataFrame:
-    """Per ``doc_id``: ``n_shingles``, a 128-bit ``set_digest``, minwise ``tokens``, and a byte of each as ``sketch``."""
+    """Per ``doc_id``: ``n_shingles``, a 128-bit ``set_digest``, minwise ``tokens`` and a ``sketch`` of those."""
     multipliers = _odd_numbers(f"minwise {seed}", MINWISE_TOKENS).astype(np.uint32)
 
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:

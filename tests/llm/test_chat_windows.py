@@ -60,7 +60,7 @@ def test_a_very_long_conversation_is_windowed_by_several_tasks_within_the_budget
     for window in sorted(read_windows(windows).collect(), key=lambda row: row.position):
         new = [tuple(turn) for turn in window.new_turns if turn.role != "system"]
         allowance = min(40, 120 - size([turns[0], *new]))
-        first = next(at for at in range(max(done - 10, 0), done + 1) if at == done or size(dialogue[at:done]) <= allowance)
+        first = next((at for at in range(max(done - 10, 0), done) if size(dialogue[at:done]) <= allowance), done)
         shown = [turns[0], *dialogue[first:done], *new]
         assert (window.text, window.n_tokens) == (formatted(*shown), size(shown))
         assert window.over_budget == (window.n_tokens > 120) and (not window.over_budget or len(shown) == 2)

@@ -14,7 +14,7 @@ def profiles(spark):
     """A corpus in which one source has most rows, and language and topic depend on the source."""
     return spark.range(60_000).selectExpr(
         "id AS doc_id",
-        "CASE WHEN id % 10 < 6 THEN 'web' WHEN id % 10 < 8 THEN 'books' WHEN id % 10 = 8 THEN 'site' || id END AS source",
+        "if(id % 10 < 6, 'web', if(id % 10 < 8, 'books', if(id % 10 = 8, 'site' || id, NULL))) AS source",
         "if(id % 7 < if(id % 10 < 6, 5, 3), 'en', 'de') AS lang",
         "string(if(id % 10 = 6, 0, id % 3)) AS topic",
         "1 + id % 101 AS n_tokens",

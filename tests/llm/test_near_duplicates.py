@@ -60,8 +60,8 @@ def test_groups_equal_brute_force_on_crowds_chains_shared_passages_and_boundary_
 def test_a_split_group_yields_what_comparing_all_its_pairs_would(spark):
     random = Random(5)
     sets = [set(random.sample(range(24), random.randint(14, 17))) for _ in range(150)]
-    members = frame(spark, [(0, at, len(s)) for at, s in enumerate(sets)], "group_id long, doc_id long, n_shingles long")
     stored = frame(spark, enumerate(map(sorted, sets)), "doc_id long, shingles array<long>")
+    members = stored.selectExpr("0L AS group_id", "doc_id", "bigint(size(shingles)) AS n_shingles")
     found = rows_of(confirm_groups(members, stored, 0.75, block_documents=6))
     labels = brute_force(sets)
     assert 10 < len(set(labels)) < 140
