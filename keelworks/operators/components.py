@@ -31,9 +31,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Every ``node`` in the two columns of ``links``, with the smallest one reachable as its ``component_id``.
 
     Each task joins up the links that it holds, every node merges into the first node that any task found
-    it joined to, and the links left between merged nodes go round again. What is first follows a new random
-    order each time, so any graph shrinks by a constant factor, and the rounds grow with the logarithm of
-    the largest component at worst.
+    it joined to, and the links left between merged nodes go into the next pass. What is first follows a new
+    random order each time, so any graph shrinks by a constant factor, and the passes grow with the logarithm
+    of the largest component at worst.
     """
     merges = []
     for number in count():
@@ -67,9 +67,9 @@ def renamed(rows: DataFrame, column: str, classes: DataFrame) -> DataFrame:
     return named.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
 
 
-def _join_locally(links: DataFrame, round_number: int) -> DataFrame:
-    """Each node with the ``root`` of least ``rank`` that some links lead to. The first round ranks by id."""
-    odd_factor = Random(round_number).getrandbits(63) | 1 if round_number else 1
+def _join_locally(links: DataFrame, pass_number: int) -> DataFrame:
+    """Each node with the ``root`` of least ``rank`` that some links lead to. The first pass ranks by id."""
+    odd_factor = Random(pass_number).getrandbits(63) | 1 if pass_number else 1
 
     def join(batches: Batches) -> Batches:
         for ends in _bounded_portions(batches):

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelworks.operators.keyed import per_key
+from keelworks.operators.keyed import as_lookup, per_key
 from keelworks.operators.numbering import number_rows
 from keelworks.operators.relational import exclude_by_pattern
 from keelworks.scratch import materialize, materialize_counted
@@ -122,7 +122,7 @@ def deepest_placement(roots: DataFrame, edges: DataFrame, max_depth: int = MAX_D
     agree in all they remember go on as one, so stacked diamonds do not multiply the work.
     """
     distinct_edges = materialize(edges.where("parent <> child").select("owner", "parent", "child").distinct())
-    links = materialize(_mark_cycle_edges(distinct_edges, max_depth))
+    links = as_lookup(*materialize_counted(_mark_cycle_edges(distinct_edges, max_depth)))
     remembered = "IF(on_cycle, sort_array(array_append(path, child)), array(child)) AS path"
 
     def descend(level: DataFrame) -> DataFrame:

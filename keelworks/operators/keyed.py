@@ -9,7 +9,7 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 
 def as_lookup(narrow: DataFrame, row_count: int) -> DataFrame:
-    """Mark a counted table of a few numeric columns as the side that a join holds in memory.
+    """Mark a counted table of a few short columns as the side that a join holds in memory.
 
     Up to ``MAX_BROADCAST_ROWS`` it is broadcast, and the wide side does not move. Beyond that it is
     hashed partition by partition, so the wide side is shuffled but still not sorted.

@@ -1,10 +1,12 @@
 from itertools import pairwise
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
 from keelworks.jobs.schema_export import export_definitions, export_script
 from keelworks.layouts import CATALOG_CONSTRAINTS, CATALOG_OBJECTS
+from keelworks.operators import dependencies
 from keelworks.operators.dependencies import (
     deepest_placement,
     dependency_order,
@@ -17,10 +19,10 @@ from tests.support import frame, rows_of
 PLACEMENT = ("table_name", "depth", "parent")
 
 
-def graph(spark, edges, roots=("root",)):
+def graph(spark, edges, roots=("root",), owner="APP"):
     return (
-        frame(spark, [("APP", name) for name in roots], "owner string, table_name string"),
-        frame(spark, [("APP", *edge) for edge in edges], "owner string, parent string, child string"),
+        frame(spark, [(owner, name) for name in roots], "owner string, table_name string"),
+        frame(spark, [(owner, *edge) for edge in edges], "owner string, parent string, child string"),
     )
 
 
@@ -70,13 +72,18 @@ def test_dependents_are_found_at_any_distance(spark):
     assert rows_of(transitive_dependents(ring), "table_name", "dependent", "distance") == expected
 
 
-def test_placement_copes_with_a_trillion_paths(spark):
+def test_one_walk_places_a_schema_of_a_trillion_paths_and_an_ordinary_one(spark):
     layers = [["root"], *([f"t{depth:02d}_{n}" for n in range(10)] for depth in range(2, 14))]
     edges = [(parent, child) for upper, lower in pairwise(layers) for parent in upper for child in lower]
     expected = [
         (name, depth, upper[0]) for depth, (upper, lower) in enumerate(pairwise(layers), 2) for name in lower
     ]
-    assert rows_of(deepest_placement(*graph(spark, edges)), *PLACEMENT) == [("root", 1, None), *expected]
+    ordinary = graph(spark, [("root", "child")], owner="SMALL")
+    with patch.object(dependencies, "_all_levels", wraps=dependencies._all_levels) as walk:
+        placed = deepest_placement(*(dense.union(small) for dense, small in zip(graph(spark, edges), ordinary)))
+    assert walk.call_count == 1
+    assert rows_of(placed.where("owner = 'APP'"), *PLACEMENT) == [("root", 1, None), *expected]
+    assert rows_of(placed.where("owner = 'SMALL'"), *PLACEMENT) == [("child", 2, "root"), ("root", 1, None)]
 
 
 def test_merged_paths_place_tables_on_cycles_as_all_paths_would(spark):
