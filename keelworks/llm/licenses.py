@@ -124,7 +124,8 @@ def _known_digests(catalog: DataFrame) -> DataFrame:
 def _unwrapped(lines: Column) -> Column:
     """An entire text regardless of where its lines break.
 
-    The phrase that reserves all rights belongs to a copyright line, unless it is all that the text says.
+    The one spelling of two words may have been parted by a line break. The phrase that reserves all rights
+    belongs to a copyright line, unless it is all that the text says.
     """
     joined = F.replace(F.replace(lines, F.lit("\n")), F.lit("copyrightowner"), F.lit("copyrightholder"))
     return F.when(joined == _RESERVATION, _RESERVATION).otherwise(F.replace(joined, F.lit(_RESERVATION)))

@@ -25,7 +25,7 @@ Targets = Mapping[str, Mapping[str | None, float]]
 
 MAX_COMBINATIONS = 2_000_000
 
-_MAX_ROUNDS = 500
+_MAX_SWEEPS = 500
 _TOLERANCE = 1e-7
 _MAX_FACTOR = 1e12
 
@@ -179,7 +179,7 @@ def rake(
     if not supply.any():
         return factors, float(tokens.any())
     goals = [_attainable(weight, most, budget) for weight, most in zip(weights, margins(supply))]
-    for _ in range(_MAX_ROUNDS):
+    for _ in range(_MAX_SWEEPS):
         for cell, factor, goal in zip(cells, factors, goals):
             reached = np.bincount(cell, drawn(), len(goal))
             step = np.divide(goal, reached, out=np.ones_like(goal), where=reached > 0)
