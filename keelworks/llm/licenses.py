@@ -6,11 +6,10 @@ The digest of that form is then looked up among the digests of known licences. A
 one word changed or added is not that licence.
 """
 
+import json
 import tomllib
-from collections.abc import Iterator
 from importlib import resources
 from itertools import product
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 from keelworks.layouts import Layout
 from keelworks.llm.corpus import whole_texts
 from keelworks.operators.keyed import as_lookup, per_key
-from keelworks.operators.literals import literal_rows
 from keelworks.scratch import materialize_counted
 
 CATALOG = Layout({"license_id": "string", "category": "string", "text": "string"})
@@ -60,6 +58,7 @@ NOTICE_PARTS = (
     ("under", "under a", "under the", "under the terms of the"),
 )
 
+_KNOWN = "array<struct<license_id: string, category: string, names: array<string>, texts: array<string>>>"
 _SIGNS = r"[^\p{L}\p{N}\n©]*+"
 _DATE = r"(?:\d{4}|year|yyyy)"
 _COPYRIGHT_LINE = rf"(?:copyright{_SIGNS}(?:©|c\)|{_DATE})|©|c\){_SIGNS}{_DATE}).*?(?=all rights reserved|$)"
@@ -80,8 +79,21 @@ def canonical_lines(text: Column) -> Column:
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in catalog: standard texts with and without a title, one-line notices, and SPDX tags."""
     licenses = tomllib.loads(resources.files(__package__).joinpath("known_licenses.toml").read_text())
-    rows = [(name, known["category"], text) for name, known in licenses.items() for text in _wordings(name, known)]
-    return literal_rows(spark, rows, CATALOG)
+    as_json = json.dumps([{"license_id": name, "names": [], "texts": [], **known} for name, known in licenses.items()])
+    listed = spark.range(1).select(F.inline(F.from_json(F.lit(as_json), _KNOWN)))
+
+    def all_joined(firsts: Column, separator: str, seconds: str) -> Column:
+        def after(first: Column) -> Column:
+            return F.transform(seconds, lambda second: F.concat_ws(separator, first, second))
+
+        return F.flatten(F.transform(firsts, after))
+
+    wordings = F.concat(
+        F.array(F.concat(F.lit("SPDX-License-Identifier: "), "license_id")),
+        all_joined(F.lit([" ".join(parts) for parts in product(*NOTICE_PARTS)]), " ", "names"),
+        all_joined(F.array_prepend("names", ""), "\n", "texts"),
+    )
+    return listed.select("license_id", "category", F.explode(wordings).alias("text"))
 
 
 def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
@@ -129,10 +141,3 @@ def _unwrapped(lines: Column) -> Column:
     """
     joined = F.replace(F.replace(lines, F.lit("\n")), F.lit("copyrightowner"), F.lit("copyrightholder"))
     return F.when(joined == _RESERVATION, _RESERVATION).otherwise(F.replace(joined, F.lit(_RESERVATION)))
-
-
-def _wordings(license_id: str, known: dict[str, Any]) -> Iterator[str]:
-    names = known.get("names", [])
-    yield f"SPDX-License-Identifier: {license_id}"
-    yield from map(" ".join, product(*NOTICE_PARTS, names))
-    yield from map("\n".join, product(["", *names], known.get("texts", [])))
