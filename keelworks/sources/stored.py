@@ -155,11 +155,13 @@ class StoredTable:
         return any(Location(self.spark, f"{self._folder(number)}/_SUCCESS").exists() for number in waiting)
 
     def unused_folders(self) -> list[str]:
-        """Writes that were wholly superseded or abandoned, for a retention job to remove."""
-        pointer = self._pointer()
-        used = set(pointer.appended_writes).union(*pointer.partitions.values())
-        unused = [self._folder(number) for number in range(1, pointer.last_write + 1) if number not in used]
-        return [folder for folder in unused if Location(self.spark, folder).exists()]
+        """Writes and partitions that were superseded or abandoned, for a retention job to remove."""
+        pointer, unused = self._pointer(), []
+        live = set(self._partition_folders(pointer.partitions))
+        for folder in map(self._folder, set(range(1, pointer.last_write + 1)) - set(pointer.appended_writes)):
+            held = {f"{folder}/{child}" for child in Location(self.spark, folder).children() if "=" in child}
+            unused += held - live if held & live else [folder]
+        return sorted(folder for folder in unused if Location(self.spark, folder).exists())
 
     def _pointer(self) -> _Pointer:
         return _latest_pointer(self.spark, self.path)

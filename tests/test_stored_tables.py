@@ -92,6 +92,7 @@ def test_a_change_rewrites_and_a_read_opens_only_the_partitions_concerned(spark,
     assert set(table.read().inputFiles()) - set(table.read(["1"]).inputFiles()) == untouched
     assert rows_of(table.read(["1", "99"]), "id", "name") == [(2, "B"), (3, "appended")]
     assert len(table.read(["1"]).inputFiles()) == 1
+    assert table.unused_folders() == [f"{table.path}/rows/write={number}/section=1" for number in (1, 2)]
 
 
 def test_an_abandoned_append_never_shows_between_later_ones(spark, table):
