@@ -112,4 +112,4 @@ def _common_values(values: DataFrame) -> DataFrame:
     """At most ``COMMON_VALUES`` values with their sorted rank. The choice affects only the balance of tasks."""
     probed = values.where(F.pmod(F.xxhash64("doc_id"), F.lit(PROBE_EVERY)) == 0)
     common = probed.groupBy("value").count().where("count > 1").orderBy(F.desc("count"), "value").limit(COMMON_VALUES)
-    return common.select("value", F.row_number().over(Window.orderBy("value")).alias("common_rank"))
+    return common.select(F.posexplode(F.sort_array(F.collect_list("value"))).alias("common_rank", "value"))

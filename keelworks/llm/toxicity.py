@@ -9,21 +9,25 @@ Chances are handled as hazards, ``-log(1 - chance)``, in which noisy-or is a sum
 """
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelworks.layouts import Layout
 from keelworks.llm.batches import map_texts
 from keelworks.llm.corpus import whole_texts, without_documents
 from keelworks.llm.sentences import find_stems, split_sentences, split_words, stems
+from keelworks.operators.literals import literal_rows
 from keelworks.scratch import materialize
 
 # The log-odds of a sentence before any evidence. About so much weight makes it likelier toxic than not.
 _PRIOR_LOG_ODDS = -4.0
 _LEAST_LOG_PENALTY = -13.0
+_CHOSEN = Layout({"doc_id": "bigint", "toxic": "int"})
 _SCORES = "doc_id long, score double, offending array<struct<start: long, length: long, score: double>>"
 
 
@@ -117,10 +121,10 @@ def _labelled_sample(texts: DataFrame, labels: DataFrame, training: Training) ->
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     sized = texts.select("doc_id", F.xxhash64("text").alias("draw"), F.octet_length("text").alias("bytes"))
     distinct = sized.join(known, "doc_id").groupBy("draw", "bytes", "toxic").agg(F.min("doc_id").alias("doc_id"))
-    bytes_before = F.sum("bytes").over(Window.orderBy("draw", "doc_id")) - F.col("bytes")
-    first = distinct.orderBy("draw", "doc_id").limit(training.max_documents).withColumn("before", bytes_before)
-    chosen = first.where(F.col("before") < training.max_bytes).select("doc_id", "toxic")
-    return texts.join(F.broadcast(chosen), "doc_id")
+    first = distinct.orderBy("draw", "doc_id").take(training.max_documents)
+    bytes_before = accumulate((row.bytes for row in first), initial=0)
+    chosen = [(row.doc_id, row.toxic) for row, before in zip(first, bytes_before) if before < training.max_bytes]
+    return texts.join(F.broadcast(literal_rows(texts.sparkSession, chosen, _CHOSEN)), "doc_id")
 
 
 def _candidate_stems(sample: DataFrame, toxic_total: int, clean_total: int, training: Training) -> dict[str, float]:
