@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from keelworks.functions.clock import floor_micros, from_micros, micros
 from keelworks.jobs.merges import replace_keys
 from keelworks.layouts import Layout
+from keelworks.scratch import materialize
 from keelworks.streaming.runner import MicroBatch, StreamJob
 
 SLOTS_PER_PARTITION = 60
@@ -47,7 +48,7 @@ class SlidingWindowJob(StreamJob):
     def apply(self, batch: MicroBatch) -> None:
         if not batch.is_new_to(self.history):
             return
-        new = batch.rows.select(*self.history.layout.columns)
+        new = materialize(batch.rows.select(*self.history.layout.columns))
         if batch.is_new_to(self.windows):
             replace_keys(self.windows, *self.revise(new), **batch.stamp)
         touched = self.history.partitions_of(new)
