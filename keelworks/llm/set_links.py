@@ -24,7 +24,7 @@ from keelworks.llm.batches import map_groups, runs
 from keelworks.operators.components import between_classes, connected_components, local_components, renamed
 from keelworks.operators.keyed import per_key
 from keelworks.scratch import materialize, materialize_counted
-from keelworks.tasks import Batches
+from keelworks.tasks import Batches, map_batches
 
 BLOCK_DOCUMENTS = 128
 
@@ -71,8 +71,9 @@ def _with_possible_partners(members: DataFrame, sets: DataFrame, least: Fraction
 
     That partner has every shingle of the member that anyone else has, and is otherwise as small as can be.
     """
-    held = sets.join(members, "doc_id", "left_semi").select("doc_id", F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+    their_sets = sets.join(members, "doc_id", "left_semi")
+    held = map_batches(their_sets, _count_holders, "shingle long, doc_id long, holders long")
+    holders = held.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.sum("holders").alias("holders"))
     own = holders.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
     shared = F.col("n_shingles") - F.col("own")
     least_union = F.col("own") + F.greatest(shared, "smallest")
@@ -81,6 +82,15 @@ def _with_possible_partners(members: DataFrame, sets: DataFrame, least: Fraction
     return hopeful.select("group_id", "doc_id", "load")
 
 
+def _count_holders(batches: Batches) -> Batches:
+    """The distinct shingles of each batch. Near copies share most of theirs, so far fewer rows leave than come."""
+    for batch in batches:
+        lists = batch["shingles"]
+        shingles, firsts, holders = np.unique(lists.flatten().to_numpy(), return_index=True, return_counts=True)
+        doc_ids = batch["doc_id"].take(lists.value_parent_indices().take(firsts))
+        yield pa.record_batch({"shingle": shingles, "doc_id": doc_ids, "holders": holders})
+
+
 def _outsider_tiles(members: DataFrame, block_load: int) -> DataFrame:
     """Pair each block of outsiders with every block of its group. Blocks of outsiders are numbered first."""
     class_loads = members.groupBy("group_id", "class").agg(F.sum("load").alias("load"))
