@@ -30,7 +30,8 @@ BLOCK_DOCUMENTS = 128
 
 # A longer document counts as several, which bounds the bytes of a block as well as its rows.
 _SHINGLES_PER_DOCUMENT = 2048
-_BLOCKS_PER_TILE_SIDE = 4
+_BLOCKS_TO_SPREAD = 32
+_MAX_GROWTH = 4
 _MATRIX_CELLS = 2**22
 
 
@@ -53,7 +54,7 @@ def confirm_groups(
 
     hopeful = _with_possible_partners(sized.where("blocks > 1"), sets, least)
     labelled = materialize(renamed(hopeful.withColumn("class", F.col("doc_id")), "class", classes))
-    unsettled, count = materialize_counted(_outsider_tiles(labelled, block_load * _BLOCKS_PER_TILE_SIDE))
+    unsettled, count = materialize_counted(_outsider_tiles(labelled, block_load))
     if not count:
         return classes
     merged = connected_components(between_classes(_links_in_tiles(unsettled, sets, least), classes))
@@ -91,8 +92,13 @@ def _count_holders(batches: Batches) -> Batches:
         yield pa.record_batch({"shingle": shingles, "doc_id": doc_ids, "holders": holders})
 
 
-def _outsider_tiles(members: DataFrame, block_load: int) -> DataFrame:
-    """Pair each block of outsiders with every block of its group. Blocks of outsiders are numbered first."""
+def _outsider_tiles(members: DataFrame, least_load: int) -> DataFrame:
+    """Pair each block of outsiders with every block of its group. Blocks of outsiders are numbered first.
+
+    Larger blocks mean fewer copies of each set, so they grow, up to a limit, once a group has enough to spread.
+    """
+    growth = F.sum("load") / (least_load * _BLOCKS_TO_SPREAD)
+    block_load = least_load * F.least(F.greatest(growth, F.lit(1)), F.lit(_MAX_GROWTH))
     class_loads = members.groupBy("group_id", "class").agg(F.sum("load").alias("load"))
     groups = per_key(
         class_loads,
