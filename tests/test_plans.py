@@ -85,9 +85,13 @@ def test_a_lookup_on_a_hot_key_is_split_among_tasks(spark):
     [
         documents.load_shred_verify,
         documents.resume_fragment_rebuild,
+        documents.rebuild_with_shared_sequence,
+        documents.reshred_changed_documents,
         search.search_fragments,
+        search.stream_index_sync,
         loads.insert_header_batches,
         loads.read_sales_range,
+        loads.roll_sales_partitions,
         catalog.export_schema_script,
         workload.export_workload_metrics,
         workload.stream_latency_percentiles,
