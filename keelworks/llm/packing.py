@@ -20,7 +20,6 @@ from keelworks.layouts import Layout
 from keelworks.llm.batches import map_texts
 from keelworks.llm.corpus import whole_texts
 from keelworks.llm.tokenizing import DocumentEncoder
-from keelworks.operators.keyed import as_lookup
 from keelworks.operators.literals import literal_rows
 from keelworks.operators.numbering import number_rows
 from keelworks.scratch import materialize
@@ -58,9 +57,8 @@ class Packing:
         return 1 - sum(pattern.tokens * pattern.sequences for pattern in self.patterns) / room if room else 0.0
 
     def place(self, pieces: DataFrame) -> DataFrame:
-        """Add ``sequence_id`` and ``offset`` to the pieces, or to rows derived from them."""
-        count = sum(pattern.sequences * copies for pattern in self.patterns for _, copies in pattern.runs)
-        return pieces.join(as_lookup(self.places, count), ["doc_id", "start"])
+        """Add ``sequence_id`` and ``offset`` to the pieces, or to rows derived from them, without sorting them."""
+        return pieces.join(self.places.hint("shuffle_hash"), ["doc_id", "start"])
 
     def sequences(self, pad_id: int) -> DataFrame:
         """Per sequence its padded ``token_ids``, ``n_tokens``, and ``doc_ids``, ``starts`` and ``lengths`` in order."""
