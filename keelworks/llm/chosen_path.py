@@ -24,7 +24,7 @@ from keelworks.llm.batches import flat_bytes, map_groups
 from keelworks.llm.shingles import MINWISE_TOKENS, TOKEN_BYTES
 from keelworks.operators.components import local_components
 from keelworks.operators.keyed import as_lookup, per_key
-from keelworks.scratch import materialize_counted
+from keelworks.scratch import materialize, materialize_counted
 from keelworks.tasks import Batches
 
 _DRAWS = 2**20
@@ -100,24 +100,24 @@ def _grow(signed: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
     children = in_roots.select(F.xxhash64("tree", _token_at(F.col("tree"))).alias("node"), "doc_id")
     is_large = F.col("size") > forest.leaf_size
     levels = []
-    for _ in range(forest.max_depth):
+    for depth in range(1, forest.max_depth + 1):
         sizes = per_key(children, ["node"], F.count("*").alias("size")).where("size > 1")
         level, in_large_nodes = materialize_counted(children.join(sizes, "node"), is_large)
         levels.append(level)
         large = level.where(is_large).drop("size")
-        if not in_large_nodes:
+        if not in_large_nodes or depth == forest.max_depth:
             break
-        children = _children(signed.join(as_lookup(large, in_large_nodes), "doc_id"), forest)
+        children = materialize(_children(signed.join(as_lookup(large, in_large_nodes), "doc_id"), forest))
     return reduce(DataFrame.union, levels).where(~is_large).drop("size"), large
 
 
 def _children(members: DataFrame, forest: Forest) -> DataFrame:
     """Draws are hashes of the node, so all its members make the same ones wherever they are."""
-    chances = F.array(*[F.lit(chance) for chance in forest.branch_chances])
-    branches = members.select("*", F.posexplode(chances).alias("branch", "chance"))
-    is_taken = F.pmod(F.xxhash64(F.lit("take"), "node", "branch"), F.lit(_DRAWS)) < F.col("chance") * _DRAWS
+    draw = F.pmod(F.xxhash64(F.lit("count"), "node"), F.lit(_DRAWS)) / _DRAWS
+    branches = F.floor(1 / forest.threshold + draw).cast("int")
     token = _token_at(F.xxhash64(F.lit("position"), "node", "branch"))
-    return branches.where(is_taken).select(F.xxhash64("node", "branch", token).alias("node"), "doc_id")
+    branched = members.withColumn("branch", F.explode(F.sequence(F.lit(1), branches)))
+    return branched.select(F.xxhash64("node", "branch", token).alias("node"), "doc_id")
 
 
 def _token_at(position: Column) -> Column:
