@@ -27,7 +27,13 @@ def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema
         if application not in _supplied_applications:
             _send_library(rows.sparkSession)
             _supplied_applications.add(application)
-    return rows.mapInArrow(transform, schema)
+
+    def transform_and_release(batches: Batches) -> Batches:
+        yield from transform(batches)
+        # The worker outlives its task, and Arrow would keep the memory of its busiest moment.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(transform_and_release, schema)
 
 
 def _send_library(spark: SparkSession) -> None:
