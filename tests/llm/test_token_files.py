@@ -25,7 +25,8 @@ def encoder(spark):
 
 
 @pytest.mark.parametrize("file_name", [WORD_BPE, BYTE_BPE])
-def test_encoding_word_by_word_equals_encoding_whole_texts(spark, file_name):
+def test_encoding_word_by_word_equals_encoding_whole_texts_as_the_cache_overflows(spark, monkeypatch, file_name):
+    monkeypatch.setattr("keelworks.llm.tokenizing.WORD_CACHE_BYTES", 2000)
     by_word = DocumentEncoder(spark, tokenizer_path(file_name), end_id=1)
     plain = Tokenizer.from_file(tokenizer_path(file_name))
     plain.encode_special_tokens = True
