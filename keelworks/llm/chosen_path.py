@@ -90,25 +90,25 @@ def suspect_groups(signed: DataFrame, forest: Forest) -> DataFrame:
     compared = map_groups(
         sketched, "node", "doc_id", lambda nodes: _compare_sketches(nodes, least_matches), "group_id long, doc_id long"
     )
-    crowd_names = per_key(crowds, ["node"], F.min("doc_id").alias("group_id"))
-    return compared.union(crowds.join(crowd_names, "node").select("group_id", "doc_id")).distinct()
+    return compared.union(crowds).distinct()
 
 
 def _grow(signed: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
-    """The members of the small nodes of all levels, and of the large nodes of the last."""
+    """The members of the small nodes of all levels, and those of the large nodes of the last, as groups."""
     in_roots = signed.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(forest.trees))))
     children = in_roots.select(F.xxhash64("tree", _token_at(F.col("tree"))).alias("node"), "doc_id")
     is_large = F.col("size") > forest.leaf_size
     levels = []
     for depth in range(1, forest.max_depth + 1):
-        sizes = per_key(children, ["node"], F.count("*").alias("size")).where("size > 1")
-        level, in_large_nodes = materialize_counted(children.join(sizes, "node"), is_large)
+        nodes = per_key(children, ["node"], F.count("*").alias("size"), F.min("doc_id").alias("group_id"))
+        level, in_large_nodes = materialize_counted(children.join(nodes.where("size > 1"), "node"), is_large)
         levels.append(level)
-        large = level.where(is_large).drop("size")
         if not in_large_nodes or depth == forest.max_depth:
             break
+        large = level.where(is_large).select("node", "doc_id")
         children = materialize(_children(signed.join(as_lookup(large, in_large_nodes), "doc_id"), forest))
-    return reduce(DataFrame.union, levels).where(~is_large).drop("size"), large
+    leaves = reduce(DataFrame.union, levels).where(~is_large)
+    return leaves.select("node", "doc_id"), levels[-1].where(is_large).select("group_id", "doc_id")
 
 
 def _children(members: DataFrame, forest: Forest) -> DataFrame:
