@@ -5,8 +5,9 @@ between turns. Each window starts with the conversation's system turn, repeats a
 turns as the history allowance and the budget permit, and then takes new turns until the budget is spent.
 Only new assistant turns are under the loss mask, so each is a target exactly once.
 
-No task holds a whole conversation. Sums run within blocks of turn numbers, and windows are chosen within
-stretches of some dozen budgets, each of which is sent the system turn and the history that it may need.
+Sums run within blocks of 1,024 turn numbers, and windows are chosen within stretches of some dozen budgets,
+each of which is sent the system turn and the history that it may need. The text of a conversation within one
+block is shuffled once. A longer one is shuffled by block and then by stretch, so that no task holds all of it.
 """
 
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelworks.llm.chat_template import TURN_END, escape, masked_texts, parse_turns, turn_head
+from keelworks.operators.keyed import as_lookup
+from keelworks.scratch import materialize_counted
 
 # The two marks, the role and two line feeds.
 TEMPLATE_TOKENS = 5
@@ -50,7 +53,8 @@ def chat_windows(turns: DataFrame, budget: Budget = Budget(), tokens: Column | N
 
     Returns per window ``conv_id``, ``position`` (the conversation's tokens before its first new turn), the
     formatted ``text``, ``loss_spans`` in it (``start`` from 0 and ``length``, in characters), ``n_tokens``,
-    and the number of leading ``repeated_turns``.
+    and the number of leading ``repeated_turns``. The result is partitioned by ``conv_id`` and ``part``, which
+    numbers the stretches of a conversation that was dealt over several tasks and is null for any other.
 
     A turn is never cut: one too long for the budget gets a window of its own, marked ``over_budget``. Null
     roles and texts are empty. Every row is a turn, repeated ones too; equal turn numbers go by role and text,
@@ -64,7 +68,7 @@ def chat_windows(turns: DataFrame, budget: Budget = Budget(), tokens: Column | N
         *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")],
         (F.greatest(counted, F.lit(0)).cast("long") + TEMPLATE_TOKENS).alias("tokens"),
     )
-    return _formatted(_windows(_stretches(_positioned(rows), budget), budget), budget)
+    return _formatted(_windows(_stretches(_in_parts(rows, budget), budget), budget), budget)
 
 
 def read_windows(windows: DataFrame) -> DataFrame:
@@ -73,10 +77,21 @@ def read_windows(windows: DataFrame) -> DataFrame:
     return windows.withColumns({"new_turns": turns, "targets": masked_texts(F.col("text"), F.col("loss_spans"))})
 
 
-def _positioned(rows: DataFrame) -> DataFrame:
+def _in_parts(rows: DataFrame, budget: Budget) -> DataFrame:
+    """Give the turns of conversations that span several blocks a ``part``, with a copy for each that needs them.
+
+    Such conversations are found from ids and turn numbers alone. The others stay where they are, without a part.
+    """
+    blocked = rows.withColumn("block", F.coalesce(F.shiftright("turn", _TURN_BLOCK_BITS), F.lit(_AFTER_ALL)))
+    spans = blocked.groupBy("conv_id").agg((F.min("block") < F.max("block")).alias("is_long"))
+    long_ids = as_lookup(*materialize_counted(spans.where("is_long").select("conv_id")))
+    positioned = _positioned_across_blocks(blocked.join(long_ids, "conv_id", "left_semi"))
+    dealt = positioned.withColumn("part", F.explode(_stretches_needing_turn(budget)))
+    return dealt.unionByName(blocked.join(long_ids, "conv_id", "left_anti"), allowMissingColumns=True)
+
+
+def _positioned_across_blocks(blocked: DataFrame) -> DataFrame:
     """Add the tokens of the conversation before a turn's ``start``, and its ``total``."""
-    block = F.coalesce(F.shiftright("turn", _TURN_BLOCK_BITS), F.lit(_AFTER_ALL))
-    blocked = rows.withColumn("block", block)
     conversation = Window.partitionBy("conv_id")
     blocks = (
         blocked.groupBy("conv_id", "block")
@@ -84,31 +99,47 @@ def _positioned(rows: DataFrame) -> DataFrame:
         .withColumn("before", F.sum("size").over(conversation.orderBy("block")) - F.col("size"))
         .withColumn("total", F.sum("size").over(conversation))
     )
-    in_block = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text", "tokens")
-    through = F.sum("tokens").over(in_block.rowsBetween(Window.unboundedPreceding, 0))
-    return blocked.join(blocks, ["conv_id", "block"]).withColumn("start", F.col("before") + through - F.col("tokens"))
+    return blocked.join(blocks, ["conv_id", "block"]).withColumn("start", F.col("before") + _tokens_before("block"))
+
+
+def _tokens_before(within: str) -> Column:
+    in_order = Window.partitionBy("conv_id", within).orderBy("turn", "role", "text", "tokens")
+    return F.sum("tokens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens")
 
 
-def _stretches(rows: DataFrame, budget: Budget) -> DataFrame:
-    """Per stretch, its ``turns`` in order: the system turn, possible history, and those that start in it."""
+def _is_system_turn() -> Column:
+    return (F.col("start") == 0) & (F.col("role") == "system")
 
-    def stretch_of(position: Column) -> Column:
-        return F.call_function("div", position, F.lit(budget.stretch_tokens))
 
-    start = F.col("start")
-    is_system = (start == 0) & (F.col("role") == "system")
-    last_needed_at = F.when(is_system, F.col("total")).otherwise(start + budget.history)
+def _stretches_needing_turn(budget: Budget) -> Column:
+    """The stretch in which a turn starts, and those that may repeat it."""
+    last_needed_at = F.when(_is_system_turn(), F.col("total")).otherwise(F.col("start") + budget.history)
+    first, last = (F.call_function("div", at, F.lit(budget.stretch_tokens)) for at in (F.col("start"), last_needed_at))
+    return F.sequence(first, last)
+
+
+def _stretches(parts: DataFrame, budget: Budget) -> DataFrame:
+    """Per stretch, its ``turns`` in order: the system turn, possible history, and those that start in it.
+
+    The one shuffle, by conversation and part, serves both the remaining prefix sums and the grouping.
+    """
+    positioned = parts.withColumns(
+        {
+            "start": F.coalesce("start", _tokens_before("part")),
+            "total": F.coalesce("total", F.sum("tokens").over(Window.partitionBy("conv_id", "part"))),
+        }
+    )
     turn = F.struct(
         "start",
-        (start + F.col("tokens")).alias("end"),
-        is_system.alias("is_system"),
+        (F.col("start") + F.col("tokens")).alias("end"),
+        _is_system_turn().alias("is_system"),
         (F.col("role") == "assistant").alias("is_target"),
         turn_head(F.col("role")).alias("head"),
         escape(F.col("text")).alias("body"),
     )
-    stretch = F.explode(F.sequence(stretch_of(start), stretch_of(last_needed_at)))
-    sent = rows.select("conv_id", turn.alias("turn"), stretch.alias("stretch"))
-    return sent.groupBy("conv_id", "stretch").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    stretch = F.explode(F.when(F.isnull("part"), _stretches_needing_turn(budget)).otherwise(F.array("part")))
+    sent = positioned.select("conv_id", "part", turn.alias("turn"), stretch.alias("stretch"))
+    return sent.groupBy("conv_id", "part", "stretch").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 
 
 def _windows(stretches: DataFrame, budget: Budget) -> DataFrame:
@@ -135,7 +166,7 @@ def _windows(stretches: DataFrame, budget: Budget) -> DataFrame:
     return (
         stretches.withColumn("system_tokens", F.when(turns[0]["is_system"], turns[0]["end"]).otherwise(0))
         .withColumn("openings", F.aggregate(own, none_yet, place))
-        .select("conv_id", F.inline(F.transform("openings", window)))
+        .select("conv_id", "part", F.inline(F.transform("openings", window)))
     )
 
 
@@ -155,6 +186,7 @@ def _formatted(windows: DataFrame, budget: Budget) -> DataFrame:
     n_tokens = F.aggregate("turns", F.lit(0).cast("long"), lambda total, turn: total + turn["end"] - turn["start"])
     return windows.select(
         "conv_id",
+        "part",
         "position",
         F.array_join(rendered, "").alias("text"),
         spans.alias("loss_spans"),

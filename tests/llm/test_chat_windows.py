@@ -67,6 +67,18 @@ def test_a_very_long_conversation_is_windowed_by_several_tasks_within_the_budget
         done += len(new)
 
 
+def test_the_windows_are_the_same_whether_a_conversation_is_dealt_out_or_not(spark, as_if_large):
+    random = Random(5)
+    turns = [("system", "rules"), *((("user", "assistant")[n % 2], "x" * random.randrange(60)) for n in range(200))]
+    spacings = {1: 1, 2: 300}
+    rows = [(conv_id, at * spacing, *turn) for conv_id, spacing in spacings.items() for at, turn in enumerate(turns)]
+    windows = chat_windows(frame(spark, rows, TURNS), Budget(120, 40, windows_per_stretch=3), F.length("text"))
+    found = rows_of(windows, "conv_id", "position", "text", "loss_spans", "repeated_turns", "part")
+    together, dealt = ([row[1:] for row in found if row[0] == conv_id] for conv_id in spacings)
+    assert [row[:-1] for row in together] == [row[:-1] for row in dealt]
+    assert {row[-1] for row in together} == {None} and len({row[-1] for row in dealt}) > 10
+
+
 def test_no_text_or_role_can_forge_a_turn_and_escaping_is_undone_exactly(spark):
     random, parts = Random(3), ["<", "|", "\\", "<|", "<\\|", TURN_START, TURN_END, "\n", "$1", "😀", "%", "+", " "]
     turns = [
