@@ -5,9 +5,10 @@ between turns. Each window starts with the conversation's system turn, repeats a
 turns as the history allowance and the budget permit, and then takes new turns until the budget is spent.
 Only new assistant turns are under the loss mask, so each is a target exactly once.
 
-Sums run within blocks of 1,024 turn numbers, and windows are chosen within stretches of some dozen budgets,
-each of which is sent the system turn and the history that it may need. The text of a conversation within one
-block is shuffled once. A longer one is shuffled by block and then by stretch, so that no task holds all of it.
+Windows are chosen within stretches of some dozen budgets, each of which is sent the system turn and the
+history that it may need. The text of an ordinary conversation is shuffled once. One of very many turns is
+first sorted into ranges that sum on their own, and then dealt out by stretch, so that no task holds all of it.
+The windows are the same either way.
 """
 
 from dataclasses import dataclass
@@ -17,12 +18,16 @@ from pyspark.sql import functions as F
 
 from keelworks.llm.chat_template import TURN_END, escape, masked_texts, parse_turns, turn_head
 from keelworks.operators.keyed import as_lookup
-from keelworks.scratch import materialize_counted
+from keelworks.scratch import materialize, materialize_counted
 
 # The two marks, the role and two line feeds.
 TEMPLATE_TOKENS = 5
 
-_TURN_BLOCK_BITS = 10
+# A conversation of more turns is dealt over several tasks.
+HOT_TURNS = 1024
+
+# So much of a text goes into the bounds of a range. Turns that tie up to there share one.
+_BOUND_CHARS = 64
 _AFTER_ALL = 2**63 - 1
 
 
@@ -78,32 +83,40 @@ def read_windows(windows: DataFrame) -> DataFrame:
 
 
 def _in_parts(rows: DataFrame, budget: Budget) -> DataFrame:
-    """Give the turns of conversations that span several blocks a ``part``, with a copy for each that needs them.
+    """Give the turns of hot conversations a ``part``, with a copy for each part that needs them.
 
-    Such conversations are found from ids and turn numbers alone. The others stay where they are, without a part.
+    Such conversations are found in the id column alone. The others stay where they are, without a part.
     """
-    blocked = rows.withColumn("block", F.coalesce(F.shiftright("turn", _TURN_BLOCK_BITS), F.lit(_AFTER_ALL)))
-    spans = blocked.groupBy("conv_id").agg((F.min("block") < F.max("block")).alias("is_long"))
-    long_ids = as_lookup(*materialize_counted(spans.where("is_long").select("conv_id")))
-    positioned = _positioned_across_blocks(blocked.join(long_ids, "conv_id", "left_semi"))
+    sizes = rows.groupBy("conv_id").count()
+    hot = as_lookup(*materialize_counted(sizes.where(F.col("count") > HOT_TURNS).select("conv_id")))
+    positioned = _positioned_across_ranges(rows.join(hot, "conv_id", "left_semi"))
     dealt = positioned.withColumn("part", F.explode(_stretches_needing_turn(budget)))
-    return dealt.unionByName(blocked.join(long_ids, "conv_id", "left_anti"), allowMissingColumns=True)
+    return dealt.unionByName(rows.join(hot, "conv_id", "left_anti"), allowMissingColumns=True)
+
 
+def _positioned_across_ranges(rows: DataFrame) -> DataFrame:
+    """Add the tokens of the conversation before a turn's ``start``, and its ``total``.
 
-def _positioned_across_blocks(blocked: DataFrame) -> DataFrame:
-    """Add the tokens of the conversation before a turn's ``start``, and its ``total``."""
+    Spark picks range bounds by sampling; the ranges are written out so that they are picked once.
+    """
+    in_ranges = rows.repartitionByRange("conv_id", *_turn_order(F.left("text", F.lit(_BOUND_CHARS))))
+    ranged = materialize(in_ranges.withColumn("range", F.spark_partition_id()))
     conversation = Window.partitionBy("conv_id")
-    blocks = (
-        blocked.groupBy("conv_id", "block")
+    ranges = (
+        ranged.groupBy("conv_id", "range")
         .agg(F.sum("tokens").alias("size"))
-        .withColumn("before", F.sum("size").over(conversation.orderBy("block")) - F.col("size"))
+        .withColumn("before", F.sum("size").over(conversation.orderBy("range")) - F.col("size"))
         .withColumn("total", F.sum("size").over(conversation))
     )
-    return blocked.join(blocks, ["conv_id", "block"]).withColumn("start", F.col("before") + _tokens_before("block"))
+    return ranged.join(ranges, ["conv_id", "range"]).withColumn("start", F.col("before") + _tokens_before("range"))
+
+
+def _turn_order(text: Column) -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.col("role"), text]
 
 
 def _tokens_before(within: str) -> Column:
-    in_order = Window.partitionBy("conv_id", within).orderBy("turn", "role", "text", "tokens")
+    in_order = Window.partitionBy("conv_id", within).orderBy(*_turn_order(F.col("text")), "tokens")
     return F.sum("tokens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens")
 
 

@@ -1,6 +1,7 @@
 """All conversations here are made up for the tests."""
 
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,15 +71,22 @@ def test_a_very_long_conversation_is_windowed_by_several_tasks_within_the_budget
 def test_the_windows_are_the_same_whether_a_conversation_is_dealt_out_or_not(spark, as_if_large):
     random = Random(5)
     turns = [("system", "rules"), *((("user", "assistant")[n % 2], "x" * random.randrange(60)) for n in range(200))]
-    spacings = {1: 1, 2: 300}
-    rows = [(conv_id, at * spacing, *turn) for conv_id, spacing in spacings.items() for at, turn in enumerate(turns)]
-    windows = chat_windows(frame(spark, rows, TURNS), Budget(120, 40, windows_per_stretch=3), F.length("text"))
+    rows = frame(spark, [(conv_id, at, *turn) for conv_id in (1, 2) for at, turn in enumerate(turns)], TURNS)
+    with patch("keelworks.llm.chat_windows.HOT_TURNS", len(turns)):
+        one_longer = rows.union(frame(spark, [(2, None, "user", "y" * 200)], TURNS))
+        windows = chat_windows(one_longer, Budget(120, 40, windows_per_stretch=3), F.length("text"))
     found = rows_of(windows, "conv_id", "position", "text", "loss_spans", "repeated_turns", "part")
-    together, dealt = ([row[1:] for row in found if row[0] == conv_id] for conv_id in spacings)
-    assert [row[:-1] for row in together] == [row[:-1] for row in dealt]
+    together, dealt = ([row[1:] for row in found if row[0] == conv_id] for conv_id in (1, 2))
+    assert [row[:-1] for row in together] == [row[:-1] for row in dealt[:-1]]
     assert {row[-1] for row in together} == {None} and len({row[-1] for row in dealt}) > 10
 
 
+def test_a_hot_conversation_without_turn_numbers_goes_by_role_and_whole_text(spark, as_if_large):
+    turns = [(("user", "assistant")[n % 2], f"{n % 50:02d} {'same ' * 20}{n * 7 % 1000}") for n in range(1500)]
+    rows = frame(spark, [(1, None, *turn) for turn in turns], TURNS).repartition(3)
+    assert read_back(chat_windows(rows)) == {1: with_targets(sorted(turns))}
+
+
 def test_no_text_or_role_can_forge_a_turn_and_escaping_is_undone_exactly(spark):
     random, parts = Random(3), ["<", "|", "\\", "<|", "<\\|", TURN_START, TURN_END, "\n", "$1", "😀", "%", "+", " "]
     turns = [
