@@ -126,13 +126,8 @@ def deepest_placement(roots: DataFrame, edges: DataFrame, max_depth: int = MAX_D
     remembered = "IF(on_cycle, sort_array(array_append(path, child)), array(child)) AS path"
 
     def descend(level: DataFrame) -> DataFrame:
-        return (
-            _follow(level, links)
-            .where(_NOT_YET_VISITED)
-            .selectExpr(*_NEXT_LEVEL, remembered)
-            .groupBy("owner", "table_name", "depth", "path")
-            .agg(F.min("parent").alias("parent"))
-        )
+        merged = level.drop("parent").distinct()
+        return _follow(merged, links).where(_NOT_YET_VISITED).selectExpr(*_NEXT_LEVEL, remembered)
 
     levels = _all_levels(_root_level(roots), descend, max_depth)
     return levels.groupBy("owner", "table_name").agg(
@@ -171,18 +166,17 @@ def _all_levels(
     level: DataFrame, descend: Callable[[DataFrame], DataFrame], max_depth: int
 ) -> DataFrame:
     """The root level and all levels below it, computed a few levels to a job."""
-    passes, depth, alive = [level], 1, True
-    while alive and depth < max_depth:
-        levels = []
-        for _ in range(min(_LEVELS_PER_PASS, max_depth - depth)):
+    passes, unstored, depth = [], [level], 1
+    while True:
+        for depth in range(depth + 1, min(depth + _LEVELS_PER_PASS, max_depth) + 1):
             level = descend(level)
-            levels.append(level)
-        depth += len(levels)
+            unstored.append(level)
         deepest = F.col("depth") == depth
-        stored, alive = materialize_counted(reduce(DataFrame.union, levels), deepest)
+        stored, alive = materialize_counted(reduce(DataFrame.unionByName, unstored), deepest)
         passes.append(stored)
-        level = stored.where(deepest)
-    return reduce(DataFrame.unionByName, passes)
+        if not alive or depth >= max_depth:
+            return reduce(DataFrame.union, passes)
+        level, unstored = stored.where(deepest), []
 
 
 def _leading_to_cycles(links: DataFrame) -> DataFrame:
