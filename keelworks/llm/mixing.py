@@ -4,8 +4,8 @@ Targets are set per dimension, such as source, language and topic, and the dimen
 independent. Raking finds a factor for each value such that, with every document drawn at the product of
 its factors, the expected tokens meet the targets of all dimensions at once.
 
-The fit needs only the tokens per combination of values. Values that the targets do not name are pooled,
-so that table's size follows from the targets and not from the corpus.
+The fit needs only the tokens per combination of values. Those totals, the targets and the factors are
+tables, so a dimension may have any number of values.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,17 +13,24 @@ from dataclasses import dataclass
 from math import prod
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelworks.llm.corpus import one_row_per_id
-from keelworks.scratch import materialize
+from keelworks.operators.keyed import as_lookup
+from keelworks.scratch import materialize, materialize_counted, new_folder
 
 # In the targets of a dimension, this key stands for null and for all values that are not named.
 REST = None
-Targets = Mapping[str, Mapping[str | None, float]]
+# Per dimension the weight of each value, as a mapping or as a table of ``value`` and ``weight``.
+Weights = Mapping[str | None, float] | DataFrame
+Targets = Mapping[str, Weights]
 
-MAX_COMBINATIONS = 2_000_000
+# Up to so many combinations and weights are raked in memory, which saves several Spark jobs per sweep.
+# More go through the same sweeps as joins, and get the same factors.
+MAX_ROWS_IN_MEMORY = 500_000
 
 _MAX_SWEEPS = 500
 _TOLERANCE = 1e-7
@@ -32,23 +39,26 @@ _MAX_FACTOR = 1e12
 
 @dataclass(frozen=True)
 class Mixture:
-    """A factor per dimension and value, and how often a document may be drawn at most.
+    """Per dimension a table of ``value`` and ``factor``, and how often a document may be drawn at most.
 
     ``gap`` is the largest difference between an expected share and its target. It is more than a rounding
     error where the corpus cannot supply the targets.
     """
 
-    factors: Targets
+    factors: Mapping[str, DataFrame]
     max_epochs: float
     gap: float
 
-    def rate(self) -> Column:
-        """How often a document is drawn on average."""
-        factors = [
-            F.lit([factors[REST], *(factors[value] for value in _named(factors))])[_class_of(dimension, factors)]
-            for dimension, factors in self.factors.items()
-        ]
-        return F.least(prod(factors), F.lit(float(self.max_epochs)))
+    def with_rates(self, profiles: DataFrame) -> DataFrame:
+        """Add ``rate``: how often a document is drawn on average."""
+        rated = profiles.withColumn("rate", F.lit(1.0))
+        for dimension, factors in self.factors.items():
+            size, rest = factors.agg(F.count("*"), F.max(F.when(F.isnull("value"), F.col("factor")))).first()
+            named = as_lookup(factors.toDF("_value", "_factor"), size)
+            joined = rated.join(named, F.col(dimension) == F.col("_value"), "left")
+            rate = F.col("rate") * F.coalesce("_factor", F.lit(rest))
+            rated = joined.withColumn("rate", rate).drop("_value", "_factor")
+        return rated.withColumn("rate", F.least("rate", F.lit(float(self.max_epochs))))
 
 
 def count_words(text: Column) -> Column:
@@ -95,20 +105,15 @@ def profile_documents(
     return materialize(one_row_per_id(docs).select("doc_id", *values, size.alias("n_tokens")))
 
 
-def tempered_targets(
-    profiles: DataFrame, dimensions: Sequence[str], exponent: float = 0.5, named_values: int = 100
-) -> Targets:
+def tempered_targets(profiles: DataFrame, dimensions: Sequence[str], exponent: float = 0.5) -> dict[str, DataFrame]:
     """Weights proportional to a power of each value's tokens. Below 1, that favours the small values.
 
-    The ``named_values`` largest of a dimension get a weight each, and all others one together.
+    Every value that has tokens gets a weight of its own, and so does null.
     """
-    total = profiles.agg(F.sum("n_tokens")).first()[0] or 0
     targets = {}
     for dimension in dimensions:
-        sizes = profiles.where(F.isnotnull(dimension)).groupBy(dimension).agg(F.sum("n_tokens").alias("n_tokens"))
-        tokens = dict(sizes.orderBy(F.desc("n_tokens"), dimension).limit(named_values).collect())
-        tokens[REST] = total - sum(tokens.values())
-        targets[dimension] = {value: float(size) ** exponent for value, size in tokens.items() if size}
+        sizes = profiles.groupBy(F.col(dimension).alias("value")).agg(F.sum("n_tokens").alias("n_tokens"))
+        targets[dimension] = sizes.where("n_tokens > 0").select("value", F.pow("n_tokens", exponent).alias("weight"))
     return targets
 
 
@@ -118,22 +123,15 @@ def fit_mixture(profiles: DataFrame, targets: Targets, budget_share: float, max_
     A value without a weight is not drawn, unless ``REST`` has one. No document is drawn more than
     ``max_epochs`` times, and what a value cannot supply goes to the others. An empty table fits any targets.
     """
-    weights = [np.array([wanted.get(REST, 0), *map(wanted.get, _named(wanted))], float) for wanted in targets.values()]
-    if not weights or budget_share <= 0 or max_epochs <= 0 or not all((weight >= 0).all() for weight in weights):
-        raise ValueError("Give at least one dimension, no negative weight, and a positive budget and epoch limit.")
-    if prod(map(len, weights)) > MAX_COMBINATIONS:
-        raise ValueError(f"The targets make over {MAX_COMBINATIONS:,} combinations; pool small values as REST.")
-    classes = [_class_of(dimension, wanted).alias(dimension) for dimension, wanted in targets.items()]
-    table = profiles.groupBy(*classes).agg(F.sum("n_tokens").alias("n_tokens")).toArrow()
-    table = table.sort_by([(dimension, "ascending") for dimension in targets])
-    tokens = table["n_tokens"].to_numpy().astype(float)
-    cells = [table[dimension].to_numpy() for dimension in targets]
-    factors, gap = rake(cells, tokens, weights, budget_share * tokens.sum(), max_epochs)
-    by_value = {
-        dimension: dict(zip([REST, *_named(wanted)], factor.tolist()))
-        for (dimension, wanted), factor in zip(targets.items(), factors)
-    }
-    return Mixture(by_value, max_epochs, gap)
+    if not targets or budget_share <= 0 or max_epochs <= 0:
+        raise ValueError("Give at least one dimension, and a positive budget and epoch limit.")
+    weights, sizes = zip(*(_weight_table(profiles.sparkSession, wanted) for wanted in targets.values()))
+    cells, cell_count = materialize_counted(_cell_totals(profiles, list(targets), weights, sizes))
+    if cell_count + sum(sizes) <= MAX_ROWS_IN_MEMORY:
+        factors, gap = _rake_in_memory(cells, weights, budget_share, max_epochs)
+    else:
+        factors, gap = _rake_by_joins(cells, weights, sizes, budget_share, max_epochs)
+    return Mixture(dict(zip(targets, factors)), max_epochs, gap)
 
 
 def draw_mixture(profiles: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -143,7 +141,7 @@ def draw_mixture(profiles: DataFrame, mixture: Mixture, seed: int = 0) -> DataFr
     """
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(f"mixture {seed}"), "doc_id"), 11) / 2.0**53
     copies = F.floor("rate") + (uniform < F.col("rate") % 1).cast("long")
-    return profiles.withColumn("rate", mixture.rate()).withColumn("copies", copies)
+    return mixture.with_rates(profiles).withColumn("copies", copies)
 
 
 def mix_documents(
@@ -201,11 +199,102 @@ def _attainable(weights: np.ndarray, supply: np.ndarray, budget: float) -> np.nd
     return goals
 
 
-def _named(values: Mapping[str | None, float]) -> list[str]:
-    return [value for value in values if value is not REST]
+def _weight_table(spark: SparkSession, wanted: Weights) -> tuple[DataFrame, int]:
+    """One row of ``value`` and ``weight`` per class, always with one for the rest, and the number of rows."""
+    schema = pa.schema({"value": pa.string(), "weight": pa.float64()})
+    if not isinstance(wanted, DataFrame):
+        wanted = spark.createDataFrame(pa.table([list(wanted), list(map(float, wanted.values()))], schema=schema))
+    weight = F.col("weight").cast("double")
+    given = materialize(wanted.select(F.col("value").cast("string"), weight))
+    if not given.where(F.isnull(weight) | F.isnan(weight) | (weight < 0)).isEmpty():
+        raise ValueError("Give no negative or missing weight.")
+    rest = spark.range(1, numPartitions=1).select(F.lit(REST).cast("string"), F.lit(0.0))
+    return materialize_counted(given.union(rest).groupBy("value").agg(F.sum("weight").alias("weight")))
 
 
-def _class_of(dimension: str, values: Mapping[str | None, float]) -> Column:
-    """The number of a row's value among the named ones, from 1, or 0 for the rest."""
-    named = F.lit(_named(values)).cast("array<string>")
-    return F.coalesce(F.array_position(named, F.col(dimension)), F.lit(0)).cast("int")
+def _cell_totals(
+    profiles: DataFrame, dimensions: Sequence[str], weights: Sequence[DataFrame], sizes: Sequence[int]
+) -> DataFrame:
+    """``n_tokens`` per combination of ``class0``, ``class1`` and so on: a named value, or null for the rest."""
+    classes = [f"class{axis}" for axis in range(len(dimensions))]
+    cells = profiles.select(*dimensions, "n_tokens").toDF(*classes, "n_tokens")
+    for name, table, size in zip(classes, weights, sizes):
+        named = cells.join(as_lookup(table.select("value"), size), F.col(name) == F.col("value"), "left")
+        cells = named.withColumn(name, F.col("value")).drop("value")
+    return cells.groupBy(*classes).agg(F.sum("n_tokens").cast("double").alias("n_tokens"))
+
+
+def _rake_in_memory(
+    cells: DataFrame, weights: Sequence[DataFrame], budget_share: float, max_rate: float
+) -> tuple[list[DataFrame], float]:
+    """``rake`` for small tables. They are sorted first, so that no sum depends on their partitions."""
+    totals = cells.toArrow().sort_by([(name, "ascending") for name in cells.columns])
+    tables = [table.toArrow().sort_by("value") for table in weights]
+    classes = [pc.index_in(totals[f"class{axis}"], table["value"]).to_numpy() for axis, table in enumerate(tables)]
+    tokens, wanted = totals["n_tokens"].to_numpy(), [table["weight"].to_numpy() for table in tables]
+    factors, gap = rake(classes, tokens, wanted, budget_share * tokens.sum(), max_rate)
+    fitted = [pa.table({"value": table["value"], "factor": factor}) for table, factor in zip(tables, factors)]
+    return [materialize(cells.sparkSession.createDataFrame(table)) for table in fitted], gap
+
+
+def _rake_by_joins(
+    cells: DataFrame, weights: Sequence[DataFrame], sizes: Sequence[int], budget_share: float, max_rate: float
+) -> tuple[list[DataFrame], float]:
+    """``rake`` for tables of any size. Nothing but single rows of totals is collected."""
+    spark, axes = cells.sparkSession, range(len(weights))
+    tokens, factor, goal, reached = F.col("n_tokens"), F.col("factor"), F.col("goal"), F.col("reached")
+    tables = [table.withColumn("factor", (F.col("weight") > 0).cast("double")) for table in weights]
+    drawn = tokens * F.least(prod(F.col(f"factor{axis}") for axis in axes), F.lit(float(max_rate)))
+
+    def rated() -> DataFrame:
+        joined = cells
+        for axis in axes:
+            factors = as_lookup(tables[axis].select("value", factor.alias(f"factor{axis}")), sizes[axis])
+            joined = joined.join(factors, F.col(f"class{axis}").eqNullSafe(F.col("value"))).drop("value")
+        return joined
+
+    def margin(axis: int, amount: Column = drawn, name: str = "reached") -> DataFrame:
+        sums = rated().groupBy(F.col(f"class{axis}").alias("class")).agg(F.sum(amount).alias(name))
+        return tables[axis].join(sums, F.col("value").eqNullSafe(F.col("class")), "left").drop("class").fillna(0, name)
+
+    def is_met(axis: int) -> bool:
+        return _one_number(margin(axis), F.max(F.abs(reached - goal))) <= _TOLERANCE * budget
+
+    budget = budget_share * _one_number(cells, F.sum(tokens))
+    if not _one_number(rated(), F.sum(drawn)):
+        return [table.select("value", "factor") for table in tables], float(budget > 0)
+    supply = F.when(drawn > 0, tokens * max_rate)
+    tables = [_with_goals(materialize(margin(axis, supply, "supply")), budget) for axis in axes]
+    step = F.when(reached > 0, goal / reached).otherwise(1.0)
+    scaled = F.least(F.greatest(factor * step, (factor > 0).cast("double") / _MAX_FACTOR), F.lit(_MAX_FACTOR))
+    folder = new_folder(spark, "factors")
+    for sweep in range(_MAX_SWEEPS):
+        for axis in axes:
+            # A sweep reads only the one before it, so two copies of each table take turns.
+            path = f"{folder}/{axis}-{sweep % 2}"
+            table = margin(axis).withColumn("factor", scaled).drop("reached")
+            table.write.parquet(path, mode="overwrite")
+            tables[axis] = spark.read.schema(table.schema).parquet(path)
+        if all(map(is_met, axes)):
+            break
+    share = reached / _one_number(rated(), F.sum(drawn))
+    wanted = [F.col("weight") / _one_number(table, F.sum("weight")) for table in weights]
+    gap = max(_one_number(margin(axis), F.max(F.abs(share - wanted[axis]))) for axis in axes)
+    return [table.select("value", "factor") for table in tables], gap
+
+
+def _with_goals(classes: DataFrame, budget: float) -> DataFrame:
+    """``_attainable`` for a table: each class's ``supply`` gives way to its ``goal``."""
+    weight, supply = F.col("weight"), F.col("supply")
+    per_weight = 0.0
+    while True:
+        has_more = (supply > 0) & (weight * per_weight <= supply)
+        open_weight, spent = classes.agg(F.sum(F.when(has_more, weight)), F.sum(F.when(~has_more, supply))).first()
+        if open_weight:
+            per_weight = max(per_weight, (budget - (spent or 0)) / open_weight)
+        if classes.where(has_more & (weight * per_weight > supply)).isEmpty():
+            return classes.withColumn("goal", F.least(supply, weight * per_weight)).drop("supply")
+
+
+def _one_number(rows: DataFrame, aggregate: Column) -> float:
+    return rows.agg(aggregate).first()[0] or 0.0

@@ -3,8 +3,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelworks.llm.mixing import REST, draw_mixture, fit_mixture, keyword_topic, mix_documents, rake, tempered_targets
-from tests.llm.support import documents, odd_documents
-from tests.support import rows_of
+from tests.llm.support import DOCUMENTS, documents, odd_documents
+from tests.support import frame, rows_of
 
 TARGETS = {"source": {"web": 2, "books": 1, REST: 1}, "lang": {"en": 3, "de": 2}, "topic": {"0": 1, "1": 1, "2": 2}}
 
@@ -58,9 +58,35 @@ def test_targets_that_contradict_each_other_give_finite_factors_and_a_gap():
     assert np.isfinite(factors).all() and gap > 0.3
 
 
-def test_tempered_targets_name_the_largest_values_and_pool_the_others(profiles):
-    weights = tempered_targets(profiles.withColumn("n_tokens", F.lit(3)), ["source"], named_values=2)["source"]
-    assert weights == pytest.approx({"web": 108_000**0.5, "books": 36_000**0.5, REST: 36_000**0.5})
+def test_tempered_targets_give_every_value_its_own_weight(profiles):
+    weights = dict(tempered_targets(profiles.withColumn("n_tokens", F.lit(3)), ["source"])["source"].collect())
+    sites = {f"site{doc_id}": 3**0.5 for doc_id in range(8, 60_000, 10)}
+    assert weights == pytest.approx({"web": 108_000**0.5, "books": 36_000**0.5, REST: 18_000**0.5, **sites})
+
+
+def test_a_hot_source_among_a_thousand_gets_the_share_of_its_square_root(spark):
+    sizes = {"hot": 999, **{f"site{number}": 2 for number in range(999)}}
+    rows = [(doc_id, "word " * size, "en", source) for doc_id, (source, size) in enumerate(sizes.items())]
+    per_root = 0.5 * sum(sizes.values()) / sum(size**0.5 for size in sizes.values())
+    rates = dict(rows_of(mix_documents(frame(spark, rows, DOCUMENTS)), "source", "rate"))
+    assert rates == pytest.approx({source: per_root / size**0.5 for source, size in sizes.items()})
+
+
+@pytest.mark.parametrize("languages", [{"en": 3, REST: 2}, {"en": 1, "absent": 1}, {"absent": 1}])
+def test_raking_by_joins_gives_the_rates_of_raking_in_memory(profiles, as_if_large, monkeypatch, languages):
+    few = profiles.where("doc_id < 2000 OR source IN ('web', 'books')")
+    targets = {**tempered_targets(few, ["source"]), "lang": languages}
+    in_memory = fit_mixture(few, targets, 0.3)
+    monkeypatch.setattr("keelworks.llm.mixing.MAX_ROWS_IN_MEMORY", 0)
+    monkeypatch.delattr("keelworks.llm.mixing.rake")
+    by_joins = fit_mixture(few, targets, 0.3)
+    found, wanted = (dict(rows_of(draw_mixture(few, fit), "doc_id", "rate")) for fit in (by_joins, in_memory))
+    assert found == pytest.approx(wanted, rel=1e-9) and by_joins.gap == pytest.approx(in_memory.gap)
+
+
+def test_a_negative_weight_is_refused(profiles):
+    with pytest.raises(ValueError, match="negative"):
+        fit_mixture(profiles, {"lang": {"en": 1, "de": -1}}, 0.5)
 
 
 def test_texts_with_the_same_leading_keyword_share_a_topic(spark):
