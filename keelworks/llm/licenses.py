@@ -8,9 +8,11 @@ one word changed or added is not that licence.
 
 import json
 import tomllib
+from collections.abc import Iterator
 from importlib import resources
 from itertools import product
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +67,7 @@ _COPYRIGHT_LINE = rf"(?:copyright{_SIGNS}(?:©|c\)|{_DATE})|©|c\){_SIGNS}{_DATE
 _LIST_MARKER = r"(?:\d{1,2}|[a-h])[.)](?=[ \t]++\S)"
 _IGNORED = rf"(?md)^{_SIGNS}(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})"
 _RESERVATION = "allrightsreserved"
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 
 def canonical_lines(text: Column) -> Column:
@@ -77,7 +80,7 @@ def canonical_lines(text: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalog: standard texts with and without a title, one-line notices, and SPDX tags."""
+    """The built-in catalog: long licences, short texts with and without a title, one-line notices, and SPDX tags."""
     licenses = tomllib.loads(resources.files(__package__).joinpath("known_licenses.toml").read_text())
     as_json = json.dumps([{"license_id": name, "names": [], "texts": [], **known} for name, known in licenses.items()])
     listed = spark.range(1).select(F.inline(F.from_json(F.lit(as_json), _KNOWN)))
@@ -93,7 +96,9 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         all_joined(F.lit([" ".join(parts) for parts in product(*NOTICE_PARTS)]), " ", "names"),
         all_joined(F.array_prepend("names", ""), "\n", "texts"),
     )
-    return listed.select("license_id", "category", F.explode(wordings).alias("text"))
+    long = [{"license_id": name, "category": licenses[name]["category"], "text": text} for name, text in _long_texts()]
+    short = listed.select("license_id", "category", F.explode(wordings).alias("text"))
+    return short.union(spark.createDataFrame(pa.Table.from_pylist(long)))
 
 
 def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
@@ -123,6 +128,16 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     )
 
 
+def _long_texts() -> Iterator[tuple[str, str]]:
+    """The id and entire text of each long licence, also without the advice on applying it that follows its terms."""
+    for file in resources.files(__package__).joinpath("license_texts").iterdir():
+        if file.name.endswith(".txt"):
+            text = file.read_text(encoding="utf-8")
+            terms, end, _ = text.partition(_END_OF_TERMS)
+            for wording in dict.fromkeys([text, terms + end, terms]):
+                yield file.name.removesuffix(".txt"), wording.strip()
+
+
 def _known_digests(catalog: DataFrame) -> DataFrame:
     rank = F.array_position(F.lit(list(CATEGORIES)), F.col("category"))
     strictness = F.when(rank > 0, rank).otherwise(len(CATEGORIES) + 1).alias("strictness")

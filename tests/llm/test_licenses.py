@@ -1,6 +1,7 @@
 """Copyright holders and the licences named ``Test`` are made up for the tests."""
 
 import textwrap
+from importlib import resources
 
 import pytest
 
@@ -34,6 +35,20 @@ def test_every_standard_text_is_recognised_however_it_is_wrapped_cased_and_credi
     assert not any(word in plan_of(found) for word in ("Python", "Arrow", "SortMergeJoin"))
 
 
+def test_long_licences_are_recognised_by_their_entire_text(spark):
+    copyleft = ["GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0", "CC-BY-SA-4.0"]
+    categories = {"Apache-2.0": "permissive", "CC0-1.0": "permissive", **dict.fromkeys(copyleft, "copyleft")}
+    cases = []
+    for name, category in categories.items():
+        text = resources.files("keelworks.llm").joinpath(f"license_texts/{name}.txt").read_text(encoding="utf-8")
+        same = [text, text.upper().replace("\n", "\r\n"), textwrap.indent(text, " * "), text.split("END OF TERMS")[0]]
+        cases += [(variant, name, category) for variant in same]
+        # This change of the terms is made up for the test.
+        cases.append((text.replace(" not ", " "), None, None))
+    found = scan_licenses(documents(spark, [text for text, _, _ in cases]))
+    assert rows_of(found, "doc_id", "license_id", "category") == [(at, *case[1:]) for at, case in enumerate(cases)]
+
+
 def test_a_changed_or_extended_text_is_not_the_licence(spark, standard_texts):
     text = standard_texts["MIT"]
     changed = [text.replace("free of charge", "for a fee"), f"{text}\nNot for resale.", "Not licensed under MIT."]
