@@ -13,11 +13,16 @@ from keelworks.operators.components import connected_components
 from keelworks.operators.constraints import exceeds_byte_limits
 from keelworks.operators.keyed import per_key
 from keelworks.operators.relational import list_elements
-from keelworks.scratch import materialize
+from keelworks.scratch import materialize, materialize_counted
 from keelworks.tasks import Batches, map_batches
 
 CHUNK_SIZE = 100
 
+# A pass is slow if it settles less than this share of the contested claims. One slow pass may still clear the way
+# to a hot id, so only several in a row end the parallel passes.
+_SIZEABLE_SHARE = 0.25
+_MAX_SLOW_PASSES = 2
+
 
 def latest_changes(calls: DataFrame, list_column: str = "headers") -> DataFrame:
     """Per non-null ``id`` the last element submitted, by ``batch_id`` and then list position.
@@ -85,15 +90,21 @@ def call_outcomes(
 def outrun_calls(claims: DataFrame) -> DataFrame:
     """The ``batch_id`` of each call that finds one of its ids taken by an earlier successful call.
 
-    Whether the earlier call succeeded can hinge on a still earlier one. A parallel pass first refuses every
-    call that is behind one with no rival ahead of it, which settles hot ids and retries at once. The calls
-    that still compete fall into connected groups, and each group is applied in order by itself.
+    Whether the earlier call succeeded can hinge on a still earlier one. Parallel passes refuse the calls that
+    are sure to fail, which settles hot ids and retries, for as long as they make headway. The calls that still
+    compete fall into connected groups, and each group is applied in order by itself.
     """
-    contested = materialize(_contested(claims))
-    beaten = _behind_a_leader(contested).distinct()
-    tangled = materialize(_contested(contested.join(beaten, "batch_id", "left_anti")))
+    tangled, size = materialize_counted(_contested(claims))
+    refused, slow_passes = tangled.select("batch_id").limit(0), 0
+    while size and slow_passes < _MAX_SLOW_PASSES:
+        beaten = materialize(_behind_a_leader(tangled).distinct())
+        tangled, left = materialize_counted(_contested(tangled.join(beaten, "batch_id", "left_anti")))
+        slow_passes = slow_passes + 1 if size - left < _SIZEABLE_SHARE * size else 0
+        refused, size = refused.union(beaten), left
+    if not size:
+        return refused
     groups = connected_components(tangled.select("batch_id", "first_call")).toDF("batch_id", "group")
-    return beaten.union(_apply_in_order(tangled.join(groups, "batch_id")))
+    return refused.union(_apply_in_order(tangled.join(groups, "batch_id")))
 
 
 def _contested(claims: DataFrame) -> DataFrame:
@@ -104,13 +115,15 @@ def _contested(claims: DataFrame) -> DataFrame:
 
 
 def _behind_a_leader(contested: DataFrame) -> DataFrame:
-    is_first = F.col("batch_id") == F.col("first_call")
-    leaders = (
-        per_key(contested, ["batch_id"], F.bool_and(is_first).alias("leads"))
-        .where("leads")
-        .select(F.col("batch_id").alias("first_call"))
-    )
-    return contested.where(~is_first).join(leaders, "first_call", "left_semi").select("batch_id")
+    """The calls that want an id after a leader, which is a call whose contested ids are taken once it has applied.
+
+    A call with no rival ahead of it leads, since it succeeds. So does one with a single contested id, however
+    long the chain ahead of it: it either takes that id or fails because it is taken.
+    """
+    leads = F.bool_and(F.col("batch_id") == F.col("first_call")) | (F.count("*") == 1)
+    leaders = per_key(contested, ["batch_id"], leads.alias("leads")).where("leads")
+    taken = per_key(contested.join(leaders, "batch_id", "left_semi"), ["id"], F.min("batch_id").alias("leader"))
+    return contested.join(taken, "id").where("batch_id > leader").select("batch_id")
 
 
 def _apply_in_order(claims: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@ from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from keelworks.layouts import (
     STAGED_ROWS,
     Layout,
 )
-from keelworks.operators.calls import outrun_calls
+from keelworks.operators.calls import _apply_in_order, outrun_calls
 from keelworks.operators.constraints import ConstraintViolation, check_type_bounds, conform_to_schema
 from keelworks.operators.delimited import RecordFormat, parse_records
 from keelworks.operators.routing import SALES_PARTITIONS
@@ -51,6 +52,16 @@ def test_conflicts_resolve_as_if_in_order(spark, as_if_large, claims):
     assert rows_of(outrun_calls(rows)) == failing_calls(claims)
 
 
+@pytest.mark.parametrize("links, shared", [(2, True), (20, False)], ids=["first claimant beaten", "behind a chain"])
+def test_a_hot_id_is_settled_in_parallel_and_only_chains_apply_in_order(spark, as_if_large, links, shared):
+    chain = [{link, link + 1} for link in range(links)]
+    claims = [*chain, *({links, 100 + (n // 2 if shared else n)} for n in range(300))]
+    rows = frame(spark, [(call, id_) for call, ids in enumerate(claims) for id_ in ids], "batch_id bigint, id bigint")
+    with patch("keelworks.operators.calls._apply_in_order", wraps=_apply_in_order) as in_order:
+        assert rows_of(outrun_calls(rows)) == failing_calls(claims)
+    assert sum(call.args[0].count() for call in in_order.call_args_list) <= 2 * links
+
+
 def test_independent_conflicts_are_settled_in_several_tasks(spark, as_if_large):
     claims = [{100 * chain + link, 100 * chain + link + 1} for chain in range(40) for link in range(6)]
     rows = frame(spark, [(call, id_) for call, ids in enumerate(claims) for id_ in ids], "batch_id bigint, id bigint")
