@@ -2,11 +2,15 @@
 
 A series is a metric with its four labels. No window here spans the samples of a whole series: each
 covers one block of time, so a series with a long history spreads over many tasks.
+
+Samples compress so well that a task sized by bytes gets millions of them. Operators that hash or sort
+samples therefore count them when they are called, and take as many tasks as that number needs.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -38,6 +42,10 @@ LOOKBACK = timedelta(minutes=5)
 
 BLOCK = timedelta(minutes=30)
 
+SAMPLES_PER_TASK = 500_000
+# Into so many partitions Spark shuffles rows as they come; for more, each task buffers all that it reads.
+UNBUFFERED_PARTITIONS = 200
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -110,9 +118,21 @@ def usable_rows(samples: DataFrame) -> DataFrame:
     return select_series(samples.where(has_finite_value())).select(*SERIES, "ts", "value")
 
 
-def distinct_samples(samples: DataFrame) -> DataFrame:
-    """One sample per series and ``ts``, the greatest. Copies collapse before they are shuffled."""
-    return usable_rows(samples).groupBy(*SERIES, "ts").agg(F.max("value").alias("value"))
+def tasks_for(samples: DataFrame) -> int:
+    """Enough tasks for a share of ``SAMPLES_PER_TASK`` at most, and equally many for every core."""
+    cores = samples.sparkSession.sparkContext.defaultParallelism
+    return cores * max(1, ceil(samples.count() / (cores * SAMPLES_PER_TASK)))
+
+
+def distinct_samples(samples: DataFrame, tasks: int | None = None) -> DataFrame:
+    """One sample per series and ``ts``, the greatest. Pass ``tasks_for(samples)`` if it is known.
+
+    Copies collapse after the shuffle, so that no task holds all the samples of a file. That shuffle
+    exceeds ``UNBUFFERED_PARTITIONS`` only as far as ``spark.sql.shuffle.partitions`` does.
+    """
+    widest = max(UNBUFFERED_PARTITIONS, int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spread = usable_rows(samples).repartition(min(tasks or tasks_for(samples), widest), *SERIES, "ts")
+    return spread.groupBy(*SERIES, "ts").agg(F.max("value").alias("value"))
 
 
 def latest_sample(where: Column | None = None) -> Column:
@@ -131,14 +151,17 @@ def in_blocks(samples: DataFrame, grid: Grid, span: timedelta) -> DataFrame:
     """Distinct samples with their time ``at`` in microseconds, once per ``block`` they bear on.
 
     A sample bears on the grid for ``span``. Near the end of a block it is copied into the next, so
-    that every block can be evaluated on its own.
+    that every block can be evaluated on its own. The rows come partitioned for ``block_window``.
     """
     at = F.col("at")
     first, last = floor_micros(at, BLOCK), floor_micros(at + (micros(span) - 1), BLOCK)
+    reached = grid.within_reach(samples, span)
+    tasks = tasks_for(reached)
     return (
-        distinct_samples(grid.within_reach(samples, span))
+        distinct_samples(reached, tasks)
         .select(*SERIES, to_micros("ts").alias("at"), "value")
         .withColumn("block", F.explode(F.sequence(first, last, F.lit(micros(BLOCK)))))
+        .repartition(tasks, *SORTABLE_SERIES, "block")
     )
 
 
@@ -172,7 +195,12 @@ def with_previous(samples: DataFrame) -> DataFrame:
     Within a block the predecessor is the row before. The first sample of a block takes the last
     one of the series' previous block, from a summary that has one row per block.
     """
-    blocks = distinct_samples(samples).withColumn("block", floor_micros(to_micros("ts"), BLOCK))
+    tasks = tasks_for(samples)
+    blocks = (
+        distinct_samples(samples, tasks)
+        .withColumn("block", floor_micros(to_micros("ts"), BLOCK))
+        .repartition(tasks, *SORTABLE_SERIES, "block")
+    )
     window = block_window("ts")
     inner = blocks.select(
         *SERIES,
