@@ -62,6 +62,7 @@ def rows_per_sorting_task(result: DataFrame) -> float:
     "query, sql",
     [
         pytest.param(queues.subscriber_panels, queues_sql.SUBSCRIBER_PANELS, id="subscriber_panels"),
+        pytest.param(queues.queue_drain_ratio, queues_sql.DRAIN_RATIOS, id="queue_drain_ratio"),
     ],
 )
 def test_a_task_sorts_a_bounded_share_of_the_samples(spark, fleet_dir, query, sql):
