@@ -64,6 +64,7 @@ def rows_per_sorting_task(result: DataFrame) -> float:
         pytest.param(queues.subscriber_panels, queues_sql.SUBSCRIBER_PANELS, id="subscriber_panels"),
         pytest.param(queues.queue_drain_ratio, queues_sql.DRAIN_RATIOS, id="queue_drain_ratio"),
         pytest.param(queues.instance_rates, queues_sql.INSTANCE_RATES, id="instance_rates"),
+        pytest.param(queues.counter_rates, queues_sql.COUNTER_RATES, id="counter_rates"),
     ],
 )
 def test_a_task_sorts_a_bounded_share_of_the_samples(spark, fleet_dir, query, sql):
