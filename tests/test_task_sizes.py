@@ -65,6 +65,7 @@ def rows_per_sorting_task(result: DataFrame) -> float:
         pytest.param(queues.queue_drain_ratio, queues_sql.DRAIN_RATIOS, id="queue_drain_ratio"),
         pytest.param(queues.instance_rates, queues_sql.INSTANCE_RATES, id="instance_rates"),
         pytest.param(queues.counter_rates, queues_sql.COUNTER_RATES, id="counter_rates"),
+        pytest.param(queues.dashboard_for_selection, queues_sql.SELECTED_DASHBOARDS, id="dashboard_for_selection"),
     ],
 )
 def test_a_task_sorts_a_bounded_share_of_the_samples(spark, fleet_dir, query, sql):
