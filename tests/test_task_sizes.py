@@ -66,6 +66,7 @@ def rows_per_sorting_task(result: DataFrame) -> float:
         pytest.param(queues.instance_rates, queues_sql.INSTANCE_RATES, id="instance_rates"),
         pytest.param(queues.counter_rates, queues_sql.COUNTER_RATES, id="counter_rates"),
         pytest.param(queues.dashboard_for_selection, queues_sql.SELECTED_DASHBOARDS, id="dashboard_for_selection"),
+        pytest.param(queues.range_values, queues_sql.GRID_VALUES, id="range_values"),
     ],
 )
 def test_a_task_sorts_a_bounded_share_of_the_samples(spark, fleet_dir, query, sql):
@@ -78,3 +79,12 @@ def test_predecessors_are_found_in_bounded_shares(spark, fleet_dir):
     gaps = queues.find_scrape_gaps(spark, fleet_dir)
     assert [row.gap_seconds for row in gaps.collect()] == [75] * 75
     assert rows_per_sorting_task(gaps) <= SHARE
+
+
+def test_the_task_that_reads_a_file_does_not_hold_its_samples(spark, fleet_dir, monkeypatch):
+    monkeypatch.setattr(series, "SAMPLES_PER_TASK", 10)
+    nodes = list(nodes_from(queues.range_values(spark, fleet_dir)._jdf.queryExecution().executedPlan()))
+    by_block, by_sample = (at for at, node in enumerate(nodes) if node.nodeName() == "Exchange")
+    assert not any(word in node.nodeName() for node in nodes[by_sample:] for word in ("Aggregate", "Sort"))
+    assert nodes[by_sample].numPartitions() == 200
+    assert nodes[by_block].numPartitions() == 1_780
