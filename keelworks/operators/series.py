@@ -119,19 +119,25 @@ def usable_rows(samples: DataFrame) -> DataFrame:
 
 
 def tasks_for(samples: DataFrame) -> int:
-    """Enough tasks for a share of ``SAMPLES_PER_TASK`` at most, and equally many for every core."""
+    """Enough tasks for a share of ``SAMPLES_PER_TASK`` at most: one, or equally many for every core."""
+    needed = ceil(samples.count() / SAMPLES_PER_TASK)
     cores = samples.sparkSession.sparkContext.defaultParallelism
-    return cores * max(1, ceil(samples.count() / (cores * SAMPLES_PER_TASK)))
+    return cores * ceil(needed / cores) if needed > 1 else 1
+
+
+def _spread(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Shuffle rows by their keys into ``tasks``. Where one task would do, any partitioning does."""
+    return rows.repartition(tasks, *keys) if tasks > 1 else rows
 
 
 def distinct_samples(samples: DataFrame, tasks: int | None = None) -> DataFrame:
     """One sample per series and ``ts``, the greatest. Pass ``tasks_for(samples)`` if it is known.
 
-    Copies collapse after the shuffle, so that no task holds all the samples of a file. That shuffle
-    exceeds ``UNBUFFERED_PARTITIONS`` only as far as ``spark.sql.shuffle.partitions`` does.
+    Samples too many for one task are shuffled before copies collapse, so that no task holds a whole
+    file. That shuffle exceeds ``UNBUFFERED_PARTITIONS`` only as far as ``spark.sql.shuffle.partitions`` does.
     """
     widest = max(UNBUFFERED_PARTITIONS, int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    spread = usable_rows(samples).repartition(min(tasks or tasks_for(samples), widest), *SERIES, "ts")
+    spread = _spread(usable_rows(samples), min(tasks or tasks_for(samples), widest), *SERIES, "ts")
     return spread.groupBy(*SERIES, "ts").agg(F.max("value").alias("value"))
 
 
@@ -151,18 +157,18 @@ def in_blocks(samples: DataFrame, grid: Grid, span: timedelta) -> DataFrame:
     """Distinct samples with their time ``at`` in microseconds, once per ``block`` they bear on.
 
     A sample bears on the grid for ``span``. Near the end of a block it is copied into the next, so
-    that every block can be evaluated on its own. The rows come partitioned for ``block_window``.
+    that every block can be evaluated on its own. Whole blocks are spread over ``tasks_for`` the samples.
     """
     at = F.col("at")
     first, last = floor_micros(at, BLOCK), floor_micros(at + (micros(span) - 1), BLOCK)
     reached = grid.within_reach(samples, span)
     tasks = tasks_for(reached)
-    return (
+    blocks = (
         distinct_samples(reached, tasks)
         .select(*SERIES, to_micros("ts").alias("at"), "value")
         .withColumn("block", F.explode(F.sequence(first, last, F.lit(micros(BLOCK)))))
-        .repartition(tasks, *SORTABLE_SERIES, "block")
     )
+    return _spread(blocks, tasks, *SORTABLE_SERIES, "block")
 
 
 def block_window(order: str = "at") -> WindowSpec:
@@ -196,11 +202,8 @@ def with_previous(samples: DataFrame) -> DataFrame:
     one of the series' previous block, from a summary that has one row per block.
     """
     tasks = tasks_for(samples)
-    blocks = (
-        distinct_samples(samples, tasks)
-        .withColumn("block", floor_micros(to_micros("ts"), BLOCK))
-        .repartition(tasks, *SORTABLE_SERIES, "block")
-    )
+    blocks = distinct_samples(samples, tasks).withColumn("block", floor_micros(to_micros("ts"), BLOCK))
+    blocks = _spread(blocks, tasks, *SORTABLE_SERIES, "block")
     window = block_window("ts")
     inner = blocks.select(
         *SERIES,
